@@ -1,0 +1,34 @@
+"""The one-step rule that turns sorted closes into peaks and troughs."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
+
+SWING_SCHEMA = (
+    "symbol string, swing_no bigint, kind string, price double, "
+    "recorded_time bigint, confirmed_time bigint"
+)
+_COLUMNS = [column.split()[0] for column in SWING_SCHEMA.split(", ")]
+
+
+def follow_swings(
+    batches: Iterable[pa.RecordBatch], fall: float, rise: float
+) -> Iterator[pa.RecordBatch]:
+    """Confirmed turning points from (`symbol`, `time`, `close`) rows in that sort order."""
+    current, rising, extreme, extreme_time, count = None, True, 0.0, 0, 0
+    for batch in batches:
+        turns = []
+        for symbol, time, close in zip(*(column.to_pylist() for column in batch.columns)):
+            if symbol != current:
+                current, rising, extreme, extreme_time, count = symbol, True, close, time, 0
+            elif (close > extreme) if rising else (close < extreme):
+                extreme, extreme_time = close, time
+            elif (close <= fall * extreme) if rising else (close >= rise * extreme):
+                count += 1
+                kind = "peak" if rising else "trough"
+                turns.append((symbol, count, kind, extreme, extreme_time, time))
+                rising, extreme, extreme_time = not rising, close, time
+        if turns:
+            yield pa.record_batch([pa.array(column) for column in zip(*turns)], names=_COLUMNS)
