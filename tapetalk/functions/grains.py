@@ -2,12 +2,16 @@
 
 Everything here is integer arithmetic on epoch microseconds. It is cheaper than `date_trunc`, and
 the session's time zone cannot change a result. A bucket includes its start and excludes its end.
+
+Arguments are column names or SQL expressions. Each function sends the JVM a single expression,
+where composing `Column` objects would take dozens of calls in every batch of a stream.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 from datetime import timedelta
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,52 +45,42 @@ def micros(span: timedelta) -> int:
     return span // timedelta(microseconds=1)
 
 
-def shift(instant: Column | str, span: timedelta) -> Column:
+def shift(instant: str, span: timedelta) -> Column:
     """Move `instant` by an exact amount of elapsed time."""
-    return F.timestamp_micros(F.unix_micros(instant) + micros(span))
+    return F.expr(f"timestamp_micros(unix_micros({instant}) + {micros(span)}L)")
 
 
-def floor_time(instant: Column | str, width: timedelta) -> Column:
+def floor_time(instant: str, width: timedelta) -> Column:
     """The start of the period holding `instant`, with periods counted from the epoch."""
-    epoch = F.unix_micros(instant)
-    return F.timestamp_micros(epoch - F.pmod(epoch, F.lit(micros(width))))
-
-
-def floor_div(value: Column, divisor: int) -> Column:
-    """Exact integer division towards minus infinity."""
-    return F.call_function("div", value - F.pmod(value, F.lit(divisor)), F.lit(divisor))
+    return F.expr(f"timestamp_micros({_floored_micros(instant, width)})")
 
 
-def period_number(instant: Column | str, width: timedelta) -> Column:
+def period_number(instant: str, width: timedelta) -> Column:
     """The number of the period holding `instant`; neighbouring periods differ by one."""
-    return floor_div(F.unix_micros(instant), micros(width))
+    return F.expr(_period_number(instant, width))
 
 
-def period_start(number: Column, width: timedelta) -> Column:
+def period_start(number: str, width: timedelta) -> Column:
     """The inverse of `period_number`."""
-    return F.timestamp_micros(number.cast("long") * micros(width))
+    return F.expr(f"timestamp_micros(({number}) * {micros(width)}L)")
 
 
-def utc_date(instant: Column | str) -> Column:
+def utc_date(instant: str) -> Column:
     """The UTC date of `instant`."""
-    return F.date_from_unix_date(period_number(instant, DAY).cast("int"))
+    return F.expr(_utc_date(instant))
 
 
-def day_start(day: Column | str) -> Column:
-    """The instant at which the UTC date `day` begins."""
-    return period_start(F.unix_date(day), DAY)
-
-
-def bucket_start(instant: Column | str, grain: str) -> Column:
+def bucket_start(instant: str, grain: str) -> Column:
     """The start of the calendar bucket holding `instant`. Weeks start on Monday."""
     if check_grain(grain) in FIXED_WIDTHS:
         return floor_time(instant, FIXED_WIDTHS[grain])
-    return day_start(F.trunc(utc_date(instant), grain))
+    return period_start(f"unix_date(trunc({_utc_date(instant)}, '{grain}'))", DAY)
 
 
-def local_day_start(instant: Column | str, zone: str) -> Column:
+def local_day_start(instant: str, zone: str) -> Column:
     """The start of the calendar day in `zone` that holds `instant`, following clock changes."""
-    return F.to_utc_timestamp(floor_time(F.from_utc_timestamp(instant, zone), DAY), zone)
+    name = ZoneInfo(zone).key
+    return F.to_utc_timestamp(floor_time(f"from_utc_timestamp({instant}, '{name}')", DAY), name)
 
 
 def fan_out(rows: DataFrame, starts: Mapping[str, Column]) -> DataFrame:
@@ -94,12 +88,9 @@ def fan_out(rows: DataFrame, starts: Mapping[str, Column]) -> DataFrame:
 
     Grouping the result by those two columns aggregates every bucket size from a single scan.
     """
-    buckets = [
-        F.struct(F.lit(name).alias("frequency"), start.alias("recorded_time"))
-        for name, start in starts.items()
-    ]
     others = [name for name in rows.columns if name not in ("frequency", "recorded_time")]
-    return rows.select(*others, F.inline(F.array(*buckets)))
+    buckets = [start.alias(name) for name, start in starts.items()]
+    return rows.unpivot(others, buckets, "frequency", "recorded_time")
 
 
 def at_grains(
@@ -107,3 +98,15 @@ def at_grains(
 ) -> DataFrame:
     """`fan_out` over the calendar buckets that hold the column `time`."""
     return fan_out(rows, {grain: bucket_start(time, grain) for grain in check_grains(grains)})
+
+
+def _floored_micros(instant: str, width: timedelta) -> str:
+    return f"(unix_micros({instant}) - pmod(unix_micros({instant}), {micros(width)}L))"
+
+
+def _period_number(instant: str, width: timedelta) -> str:
+    return f"({_floored_micros(instant, width)} div {micros(width)}L)"
+
+
+def _utc_date(instant: str) -> str:
+    return f"date_from_unix_date(int({_period_number(instant, DAY)}))"

@@ -13,21 +13,22 @@ _DECIMAL = r"\A[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+\z"
 _MILLIS = r"\A[0-9]{1,13}\z"
 
 
-def all_finite(*names: str) -> Column:
-    """Whether no named column is null, NaN or infinite.
+def finite_test(name: str) -> str:
+    """SQL that is false where the column `name` is null, NaN or infinite.
 
     These are plain comparisons, so they reach a Parquet scan. Spark sorts NaN above infinity.
     """
-    tests = (
-        f"`{name}` IS NOT NULL AND `{name}` > double('-inf') AND `{name}` < double('inf')"
-        for name in names
-    )
-    return F.expr(" AND ".join(tests))
+    return f"({name} IS NOT NULL AND {name} > double('-inf') AND {name} < double('inf'))"
+
+
+def all_finite(*names: str) -> Column:
+    """Whether every named column is finite."""
+    return F.expr(" AND ".join(map(finite_test, names)))
 
 
 def finite_or_null(name: str) -> Column:
     """The column `name` where it is finite, else null."""
-    return F.when(all_finite(name), F.col(name))
+    return F.expr(f"if({finite_test(name)}, {name}, NULL)")
 
 
 def or_zero(value: Column | str) -> Column:

@@ -9,18 +9,26 @@ from pyspark.sql import functions as F
 MIN_PAIRS = 3
 
 
-def varies(value: Column | str) -> Column:
+def varies(value: str) -> Column:
     """Whether the group holds two different values. Unlike a variance, this test is exact."""
-    return F.min(value) < F.max(value)
+    return F.expr(_varies(value))
 
 
-def pearson(x: Column | str, y: Column | str) -> Column:
+def pearson(x: str, y: str) -> Column:
     """The correlation of two non-null columns; null for too few rows or a constant side."""
-    defined = (F.count("*") >= MIN_PAIRS) & varies(x) & varies(y)
-    return F.when(defined, F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y)))
+    coefficient = f"try_divide(covar_pop({x}, {y}), stddev_pop({x}) * stddev_pop({y}))"
+    return _if_defined(coefficient, x, y)
 
 
-def slope(x: Column | str, y: Column | str) -> Column:
+def slope(x: str, y: str) -> Column:
     """The least-squares slope of `y` on `x`; null for too few rows or a constant `x`."""
-    defined = (F.count("*") >= MIN_PAIRS) & varies(x)
-    return F.when(defined, F.try_divide(F.covar_pop(x, y), F.var_pop(x)))
+    return _if_defined(f"try_divide(covar_pop({x}, {y}), var_pop({x}))", x)
+
+
+def _if_defined(statistic: str, *varying: str) -> Column:
+    defined = " AND ".join([f"count(*) >= {MIN_PAIRS}", *map(_varies, varying)])
+    return F.expr(f"if({defined}, {statistic}, NULL)")
+
+
+def _varies(value: str) -> str:
+    return f"min({value}) < max({value})"

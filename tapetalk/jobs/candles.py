@@ -17,7 +17,7 @@ from tapetalk.functions.grains import DAY, FIXED_WIDTHS, micros, utc_date
 from tapetalk.functions.instants import parse_day
 from tapetalk.operators.candles import fold_candles, ohlcv_all_grains
 from tapetalk.operators.ingest import clean_trades
-from tapetalk.schemas import CANDLE, ROLLUP_KEY
+from tapetalk.schemas import CANDLE, ROLLUP_ORDER
 from tapetalk.sources.archive import NO_MARK, FileRange, NumberedArchive
 from tapetalk.sources.keyed_table import KeyedTable
 
@@ -77,14 +77,13 @@ def repair_candles(
 
 def daily_run_table(spark: SparkSession, path: str) -> KeyedTable:
     """Partial candles, kept apart by the `run_date` on which their trades arrived."""
-    key = ["run_date", *ROLLUP_KEY]
+    key = ["run_date", *ROLLUP_ORDER]
     return KeyedTable(spark, path, f"run_date date, {CANDLE}", key, partition_by=["run_date"])
 
 
 def compacted_candle_table(spark: SparkSession, path: str) -> KeyedTable:
     """Candle totals, with the number of daily `partials` behind each."""
-    schema = f"{CANDLE}, partials bigint"
-    return KeyedTable(spark, path, schema, ROLLUP_KEY, partition_by=["frequency"])
+    return KeyedTable(spark, path, f"{CANDLE}, partials bigint", ROLLUP_ORDER)
 
 
 def store_daily_runs(trades: DataFrame, runs: KeyedTable) -> None:
@@ -95,4 +94,5 @@ def store_daily_runs(trades: DataFrame, runs: KeyedTable) -> None:
 
 def compact_daily_runs(runs: KeyedTable, totals: KeyedTable) -> None:
     """Fold all daily partials into `totals`. The partials stay as they are, and readable."""
-    totals.replace(fold_candles(runs.read(), ROLLUP_KEY, F.count("*").alias("partials")))
+    partials = runs.read().withColumn("partials", F.lit(1))
+    totals.replace(fold_candles(partials, counts=["trade_count", "partials"]))

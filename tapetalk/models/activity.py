@@ -68,14 +68,15 @@ def _hourly_counts(
     talk = posts.groupBy(
         F.upper("symbol").alias("symbol"), period_number("recorded_time", HOUR).alias("hour")
     ).agg(F.count("*").alias("post_count"))
-    every_hour = F.sequence(period_number(F.lit(start), HOUR), period_number(F.lit(end), HOUR) - 1)
+    first, last = (int(time.timestamp() // HOUR.total_seconds()) for time in (start, end - HOUR))
+    every_hour = F.sequence(F.lit(first), F.lit(last))
     return (
         watched_symbols(watchlist)
         .select("symbol", F.explode(every_hour).alias("hour"))
         .join(trading, ["symbol", "hour"], "left")
         .join(talk, ["symbol", "hour"], "left")
         .fillna(0)
-        .withColumn("recorded_time", period_start(F.col("hour"), HOUR))
+        .withColumn("recorded_time", period_start("hour", HOUR))
     )
 
 

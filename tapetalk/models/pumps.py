@@ -77,9 +77,9 @@ def detect_pumps(trades: DataFrame, posts: DataFrame, rules: PumpRules = PumpRul
         & (F.col("retraced") >= rules.min_retraced)
     ).select(
         "symbol",
-        period_start(-F.col("start.age"), HOUR).alias("start_time"),
-        period_start(F.col("hour"), HOUR).alias("peak_time"),
-        period_start(F.col("trough.hour"), HOUR).alias("trough_time"),
+        period_start("-start.age", HOUR).alias("start_time"),
+        period_start("hour", HOUR).alias("peak_time"),
+        period_start("trough.hour", HOUR).alias("trough_time"),
         F.col("start.price").alias("start_price"),
         F.col("price").alias("peak_price"),
         F.col("trough.price").alias("trough_price"),

@@ -53,7 +53,7 @@ def forecast_volatility(
         .where("log_return IS NOT NULL")
         .groupBy("symbol")
         .applyInArrow(fit, _FIT_SCHEMA)
-        .withColumn("last_period", period_start(F.col("last_period") + 1, HOUR))
+        .withColumn("last_period", period_start("last_period + 1", HOUR))
         .withColumnRenamed("last_period", "as_of")
         .withColumn("value_at_risk", 1 - F.exp(worst_return))
     )

@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapetalk.functions.grains import (
@@ -28,37 +28,35 @@ from tapetalk.functions.grains import (
     period_number,
     period_start,
 )
-from tapetalk.functions.numbers import finite_or_null
+from tapetalk.functions.numbers import finite_test
 from tapetalk.schemas import OHLCV, ROLLUP_KEY
 
 SERIES_KEY = ("symbol", "recorded_time")
 
+_ENDS = {"opening": ("open", "open_ms", "open_seq"), "closing": ("close", "close_ms", "close_seq")}
+
 
 def fold_candles(
-    candles: DataFrame, key: Sequence[str] = ROLLUP_KEY, *extra: Column
+    candles: DataFrame, key: Sequence[str] = ROLLUP_KEY, counts: Sequence[str] = ("trade_count",)
 ) -> DataFrame:
-    """Combine the candles that share `key`, along with any `extra` aggregates.
+    """Combine the candles that share `key`, and add up their `counts`.
 
     A null or non-finite value yields to a usable one, and a lone candle comes out unchanged.
     Imported candles may not know the place of their first and last trade. Null sorts first, so
     they count as the older side: on a tie they keep the open and give up the close.
     """
-    opening = F.struct(F.isnull(finite_or_null("open")), "open_ms", "open_seq", "open")
-    closing = F.struct(F.isnotnull(finite_or_null("close")), "close_ms", "close_seq", "close")
-    folded = candles.groupBy(*key).agg(
-        F.min(opening).alias("opening"),
-        F.max(closing).alias("closing"),
-        F.coalesce(F.max(finite_or_null("high")), F.max("high")).alias("high"),
-        F.coalesce(F.min(finite_or_null("low")), F.min("low")).alias("low"),
-        F.coalesce(F.sum(finite_or_null("volume")), F.sum("volume")).alias("volume"),
-        F.sum("trade_count").alias("trade_count"),
-        *extra,
-    )
-    return folded.select(
-        "*",
-        *(f"opening.{name}" for name in ("open", "open_ms", "open_seq")),
-        *(f"closing.{name}" for name in ("close", "close_ms", "close_seq")),
-    ).drop("opening", "closing")
+    aggregates = [
+        f"min(struct(NOT {finite_test('open')}, open_ms, open_seq, open)) AS opening",
+        f"max(struct({finite_test('close')}, close_ms, close_seq, close)) AS closing",
+        *(
+            f"coalesce({fold}(if({finite_test(name)}, {name}, NULL)), {fold}({name})) AS {name}"
+            for name, fold in {"high": "max", "low": "min", "volume": "sum"}.items()
+        ),
+        *(f"sum({name}) AS {name}" for name in counts),
+    ]
+    ends = [f"{end}.{name}" for end, names in _ENDS.items() for name in names]
+    folded = candles.groupBy(*key).agg(*map(F.expr, aggregates))
+    return folded.selectExpr(*key, "high", "low", "volume", *ends, *counts)
 
 
 def single_trade_candles(trades: DataFrame, *kept: str | Column) -> DataFrame:
@@ -89,19 +87,20 @@ def partial_candles(trades: DataFrame, width: timedelta, by: Sequence[str] = ())
     low_bits = 63 - width_ms.bit_length()
     low_mask = (1 << low_bits) - 1
     place = f"shiftleft(pmod(unix_millis(trade_time), {width_ms}), {low_bits}) + (seq & {low_mask})"
+    aggregates = (
+        "min_by(price, place) AS open",
+        "max(price) AS high",
+        "min(price) AS low",
+        "max_by(price, place) AS close",
+        "sum(quantity) AS volume",
+        "count(*) AS trade_count",
+        "min(place) AS open_place",
+        "max(place) AS close_place",
+    )
     grouped = (
-        trades.withColumn("place", F.expr(place))
-        .groupBy(*by, "symbol", start, F.shiftright("seq", low_bits).alias("seq_high"))
-        .agg(
-            F.min_by("price", "place").alias("open"),
-            F.max("price").alias("high"),
-            F.min("price").alias("low"),
-            F.max_by("price", "place").alias("close"),
-            F.sum("quantity").alias("volume"),
-            F.count("*").alias("trade_count"),
-            F.min("place").alias("open_place"),
-            F.max("place").alias("close_place"),
-        )
+        trades.selectExpr("*", f"{place} AS place", f"shiftright(seq, {low_bits}) AS seq_high")
+        .groupBy(*by, "symbol", start, "seq_high")
+        .agg(*map(F.expr, aggregates))
     )
     ends = [
         unpacked
@@ -183,7 +182,7 @@ def gap_filled_candles(trades: DataFrame, width: timedelta) -> DataFrame:
         .withColumn("traded", period_number("recorded_time", width))
         .withColumn("until", F.coalesce(F.lead("traded").over(in_order) - 1, "traded"))
         .withColumn("period", F.explode(F.sequence("traded", "until")))
-        .withColumn("recorded_time", period_start(F.col("period"), width))
+        .withColumn("recorded_time", period_start("period", width))
     )
     return spans.selectExpr(
         *SERIES_KEY,

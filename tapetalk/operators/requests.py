@@ -14,7 +14,8 @@ from tapetalk.operators.ranking import rank_by_mentions
 from tapetalk.schemas import OHLCV
 
 # Cell lengths in minutes. Each is 32 times the one before, and the last is about 64 years.
-_CELL_MINUTES = tuple(32**level for level in range(6))
+_FAN = 32
+_CELL_MINUTES = tuple(_FAN**level for level in range(6))
 
 
 def validate_requests(requests: DataFrame) -> DataFrame:
@@ -63,7 +64,7 @@ def answer_trending_requests(requests: DataFrame, mentions: DataFrame) -> DataFr
     """
     ranges = validate_requests(requests).where("verdict = 'ok' AND route = 'trending'")
     tiles = ranges.withColumns(
-        {"first_minute": _minute("range_start"), "last_minute": _minute("range_end")}
+        {"first": period_number("range_start", MINUTE), "last": period_number("range_end", MINUTE)}
     ).select("request_id", "range_start", "range_end", F.inline(_tiling()))
 
     # A range's two end minutes are only partly inside it, so one-minute cells keep their time.
@@ -73,7 +74,7 @@ def answer_trending_requests(requests: DataFrame, mentions: DataFrame) -> DataFr
     cells = fold_mentions(
         minutes.withColumns(
             {
-                "cell": F.floor(_minute("recorded_time") / F.col("length")),
+                "cell": F.floor(period_number("recorded_time", MINUTE) / F.col("length")),
                 "instant": F.expr("if(length = 1, recorded_time, NULL)"),
             }
         ),
@@ -112,34 +113,23 @@ def answer_series_requests(
     return price_rows.unionByName(mention_rows, allowMissingColumns=True)
 
 
-def _minute(instant: str) -> Column:
-    return period_number(instant, MINUTE)
-
-
 def _tiling() -> Column:
-    """The cells that cover `first_minute` to `last_minute`, each minute exactly once.
+    """The cells that cover the minutes `first` to `last`, each minute exactly once.
 
     Between the two end minutes, a cell is used if it fits and the longer cell around it does not.
     """
-    first, last = F.col("first_minute"), F.col("last_minute")
-
-    def cells(length: int, numbers: Column) -> Column:
-        return F.transform(
-            numbers, lambda cell: F.struct(F.lit(length).alias("length"), cell.alias("cell"))
-        )
-
-    def strictly_between(low: Column, high: Column) -> Column:
-        return F.when(high - low > 1, F.sequence(low + 1, high - 1)).otherwise(F.array())
-
-    parts = [cells(1, F.array_distinct(F.array(first, last)))]
-    for length, longer in zip(_CELL_MINUTES, (*_CELL_MINUTES[1:], None)):
-        low, high = F.floor(first / length), F.floor(last / length)
-        if longer is None:
-            numbers = strictly_between(low, high)
-        else:
-            ratio = longer // length
-            leading = strictly_between(low, F.least(high, (F.floor(first / longer) + 1) * ratio))
-            trailing = strictly_between(F.greatest(low, F.floor(last / longer) * ratio - 1), high)
-            numbers = F.array_union(leading, trailing)
-        parts.append(cells(length, numbers))
-    return F.concat(*parts)
+
+    def cells(length: int, numbers: str) -> str:
+        return f"transform({numbers}, cell -> struct({length} AS length, cell))"
+
+    def strictly_between(low: str, high: str) -> str:
+        return f"if({high} - {low} > 1, sequence({low} + 1, {high} - 1), array())"
+
+    parts = [cells(1, "array_distinct(array(first, last))")]
+    for length in _CELL_MINUTES:
+        low, high, longer = f"floor(first / {length})", f"floor(last / {length})", length * _FAN
+        leading = strictly_between(low, f"least({high}, (floor(first / {longer}) + 1) * {_FAN})")
+        trailing = strictly_between(f"greatest({low}, floor(last / {longer}) * {_FAN} - 1)", high)
+        edges = f"array_union({leading}, {trailing})"
+        parts.append(cells(length, edges if longer in _CELL_MINUTES else strictly_between(low, high)))
+    return F.expr(f"concat({', '.join(parts)})")

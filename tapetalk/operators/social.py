@@ -43,7 +43,7 @@ def mention_spikes(
         .agg(F.count("*").alias("tweet_count"), F.count_distinct("content").alias("distinct_texts"))
         .withColumn("previous_count", or_zero(F.sum("tweet_count").over(baseline)))
         .where((count >= min_posts) & (count * baseline_hours >= factor * F.col("previous_count")))
-        .withColumn("recorded_time", period_start(F.col("hour"), HOUR))
+        .withColumn("recorded_time", period_start("hour", HOUR))
         .select("symbol", "recorded_time", "tweet_count", "previous_count", "distinct_texts")
     )
 

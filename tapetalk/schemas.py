@@ -6,6 +6,8 @@ RECORD = "seq bigint, record_time timestamp, payload binary"
 # Candles and mentions are stored per symbol, grain and bucket start. The grain is part of the key
 # because the minute, the hour and the day that begin at midnight all share one start.
 ROLLUP_KEY = ("symbol", "frequency", "recorded_time")
+# The same key in the order that files are sorted by. Every read names a grain, and most a symbol.
+ROLLUP_ORDER = ("frequency", "symbol", "recorded_time")
 POST_KEY = ("symbol", "recorded_time")
 
 TRADE_FIELDS = ("symbol", "price", "quantity", "trade_time")

@@ -37,6 +37,7 @@ _CSV_OPTIONS = {
     "ignoreCorruptFiles": False,
     "ignoreMissingFiles": False,
 }
+_DATE_PARTS = ("year", "month", "day")
 _DAY_FOLDER = r"/([1-9][0-9]{0,3})/([1-9][0-9]?)/([1-9][0-9]?)"
 
 # File numbers are never negative, so every file is above this mark.
@@ -185,25 +186,25 @@ class PartitionedArchive:
             F.year(arrival),
             F.month(arrival),
             F.day(arrival),
-        ).toDF(*HEADER, "year", "month", "day")
+        ).toDF(*HEADER, *_DATE_PARTS)
         return (
             rows.writeStream.format("csv")
-            .partitionBy("year", "month", "day")
+            .partitionBy(*_DATE_PARTS)
             .options(**self._options(), path=self.root, maxRecordsPerFile=self.max_trades_per_file)
         )
 
     def read(self, spark: SparkSession) -> DataFrame:
-        reader = spark.read.schema(self._schema()).options(**self._options())
-        return self._trades(reader.csv(self.root))
+        lines = spark.read.schema(_CSV_SCHEMA).options(**self._options()).csv(self.root)
+        if "year" not in lines.columns:
+            # An archive without files has no folders to discover the date columns from.
+            lines = lines.withColumns(dict.fromkeys(_DATE_PARTS, F.lit(None).cast("int")))
+        return self._trades(lines)
 
     def stream(self, spark: SparkSession, max_files_per_batch: int | None = None) -> DataFrame:
-        reader = _stream_reader(spark, self._schema(), max_files_per_batch)
+        schema = ", ".join([_CSV_SCHEMA, *(f"{part} int" for part in _DATE_PARTS)])
+        reader = _stream_reader(spark, schema, max_files_per_batch)
         return self._trades(reader.options(**self._options()).csv(self.root))
 
-    @staticmethod
-    def _schema() -> str:
-        return f"{_CSV_SCHEMA}, year int, month int, day int"
-
     @staticmethod
     def _options() -> dict[str, object]:
         # A symbol may hold spaces, quotes or line breaks, and has to come back as it went in.
@@ -220,7 +221,7 @@ class PartitionedArchive:
     def _trades(lines: DataFrame) -> DataFrame:
         columns = {
             "source_file": F.col("_metadata.file_path"),
-            "arrival_date": F.make_date("year", "month", "day"),
+            "arrival_date": F.make_date(*_DATE_PARTS),
         }
         return _typed(lines.withColumns(columns)).select(*columns, *TRADE_FIELDS)
 

@@ -81,6 +81,7 @@ class KeyedTable:
         self.key = tuple(key)
         self._fold = fold
         self._partition_by = tuple(partition_by)
+        self._file_order = tuple(dict.fromkeys([*partition_by, *key]))
         self._files = FileSystem(spark, self.path)
         self._manifest = _Manifest()
 
@@ -116,12 +117,13 @@ class KeyedTable:
             self._commit(manifest, [self._write(manifest, rows, "inserted", self._BASE)], progress)
 
     def compact(self) -> None:
-        """Rewrite the table as one layer, which is then read without a shuffle."""
+        """Rewrite the table as one layer in key order.
+
+        It is then read without a shuffle, and a lookup finds its rows in one or two files.
+        """
         manifest = self._latest()
-        layers = manifest.layers
-        if len(layers) > 1 or any(layer.kind == "added" for layer in layers):
-            whole = self._write(manifest, self._combine(layers), "inserted", self._BASE)
-            self._commit(manifest, [whole], None)
+        ordered = self._combine(manifest.layers).repartitionByRange(*self._file_order)
+        self._commit(manifest, [self._write(manifest, ordered, "inserted", self._BASE)], None)
 
     def unused_folders(self) -> list[str]:
         """Layers that were superseded or never committed.
@@ -161,10 +163,10 @@ class KeyedTable:
             newest_total = F.max(F.when(name.isin(replacing), name).otherwise(""))
             rows = rows.withColumn("live", name >= newest_total.over(Window.partitionBy(*self.key)))
             rows = rows.where("live")
-        rows = rows.select(*self.schema.names)
+        rows = rows.selectExpr(*self.schema.names)
         if all(layer.kind != "added" for layer in layers):
             return rows
-        return self._fold(rows).select(*self.schema.names)
+        return self._fold(rows).selectExpr(*self.schema.names)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         """`rows` in the table's columns and types. Columns that they lack are null."""
@@ -184,8 +186,7 @@ class KeyedTable:
         if missing:
             raise ValueError(f"rows for {self.path} lack the key columns {sorted(missing)}")
         layer = _Layer(f"v{manifest.version + 1:012d}-{uuid.uuid4().hex}", kind, generation)
-        order = dict.fromkeys([*self._partition_by, *self.key])
-        writer = self._conform(rows).sortWithinPartitions(*order).write
+        writer = self._conform(rows).sortWithinPartitions(*self._file_order).write
         writer.parquet(self._folder(layer), partitionBy=list(self._partition_by))
         return layer
 

@@ -10,22 +10,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tapetalk.operators.candles import fold_candles
 from tapetalk.operators.mentions import fold_mentions, surviving_posts
-from tapetalk.schemas import CANDLE, MENTION, POST, POST_KEY, ROLLUP_KEY
+from tapetalk.schemas import CANDLE, MENTION, POST, POST_KEY, ROLLUP_ORDER
 from tapetalk.sources.keyed_table import KeyedTable, Progress
 
 
 def candle_table(spark: SparkSession, path: str) -> KeyedTable:
     """Candles per symbol, grain and bucket. Added candles merge with the stored ones."""
-    return KeyedTable(
-        spark, path, CANDLE, ROLLUP_KEY, fold=fold_candles, partition_by=["frequency"]
-    )
+    return KeyedTable(spark, path, CANDLE, ROLLUP_ORDER, fold=fold_candles)
 
 
 def mention_table(spark: SparkSession, path: str) -> KeyedTable:
     """Mentions per symbol, grain and bucket. Added counts sum with the stored ones."""
-    return KeyedTable(
-        spark, path, MENTION, ROLLUP_KEY, fold=fold_mentions, partition_by=["frequency"]
-    )
+    return KeyedTable(spark, path, MENTION, ROLLUP_ORDER, fold=fold_mentions)
 
 
 def post_table(spark: SparkSession, path: str) -> KeyedTable:

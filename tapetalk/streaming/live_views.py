@@ -104,7 +104,7 @@ class LiveChart:
 
     @staticmethod
     def _fold(rows: DataFrame) -> DataFrame:
-        return fold_candles(rows, SERIES_KEY, F.sum("tweet_count").alias("tweet_count"))
+        return fold_candles(rows, SERIES_KEY, counts=["trade_count", "tweet_count"])
 
 
 class BreakoutAlerts:

@@ -109,7 +109,7 @@ class SlidingTrends:
             totals = symbol_totals(nearby.select("*", ends).join(touched, "end_pane", "semi"), "end_pane")
             leaders = top(totals, most_mentioned_first(), self.limit, per=["end_pane"])
             # Symbols never leave a period, so its new ranks cover all of its old ones.
-            window_end = period_start(F.col("end_pane"), self.step)
+            window_end = period_start("end_pane", self.step)
             self.rankings.upsert(with_color(leaders).withColumn("window_end", window_end), progress)
 
 
