@@ -49,9 +49,11 @@ def _fold_new_files(
     saved = table.progress()
     marks = {day: max(lowest_mark, saved.get(_mark_name(day), NO_MARK)) for day in days}
     ranges = archive.new_files(table.spark, marks)
-    if ranges:
-        candles = ohlcv_all_grains(archive.read_files(table.spark, ranges))
-        table.add(candles, {_mark_name(files.day): files.last for files in ranges})
+    # A mark that was handed over is saved too, also for a day that has no file above it.
+    marks |= {files.day: files.last for files in ranges}
+    progress = {_mark_name(day): mark for day, mark in marks.items() if mark != NO_MARK}
+    if progress:
+        table.add(ohlcv_all_grains(archive.read_files(table.spark, ranges)), progress)
     return ranges
 
 

@@ -40,6 +40,11 @@ class Total:
     value: Column | str
     span: Span
 
+    def complete(self, near: Column, far: Column) -> Column:
+        """The total, from that of the row's own slice and that of the slices in the span."""
+        # The slices of a whole group include the row's own, which must not count twice.
+        return self.combine(F.when(F.isnull(far), near) if self.span == "all" else near, far)
+
 
 def sum_of(value: Column | str, span: Span = "before") -> Total:
     """The sum of `value` over `span`, or 0 if there is nothing to add."""
@@ -68,11 +73,11 @@ def with_running(
         result = result.withColumns({f"_far_{name}": F.lit(None) for name in totals})
     else:
         # A cut splits one group at most, so this side has fewer than 2 * MAX_SLICES rows.
-        result = result.join(F.broadcast(_other_slices(sliced, key, totals)), block, "left")
+        result = result.join(F.broadcast(_slice_totals(sliced, key, totals)), block, "left")
     return result.select(
         *rows.columns,
         *(
-            total.combine(F.col(f"_near_{name}"), F.col(f"_far_{name}")).alias(name)
+            total.complete(F.col(f"_near_{name}"), F.col(f"_far_{name}")).alias(name)
             for name, total in totals.items()
         ),
     )
@@ -87,8 +92,8 @@ def _frame(partition: Sequence[str], order: Sequence[str], span: Span) -> Window
     return window.rowsBetween(Window.unboundedPreceding, end)
 
 
-def _other_slices(sliced: DataFrame, key: Sequence[str], totals: dict[str, Total]) -> DataFrame:
-    """For each slice of a group that was split, the totals that its other slices contribute."""
+def _slice_totals(sliced: DataFrame, key: Sequence[str], totals: dict[str, Total]) -> DataFrame:
+    """For each slice of a group that was split, the totals over the slices in their span."""
     summaries = sliced.groupBy(*key, "_slice").agg(
         *(total.aggregate(total.value).alias(name) for name, total in totals.items())
     )
