@@ -31,11 +31,6 @@ def finite_or_null(name: str) -> Column:
     return F.expr(f"if({finite_test(name)}, {name}, NULL)")
 
 
-def or_zero(value: Column | str) -> Column:
-    """`value`, with null read as 0."""
-    return F.coalesce(value, F.lit(0))
-
-
 def try_decimal(text: Column) -> Column:
     """A decimal number with optional sign and exponent, else null. It may overflow to infinity."""
     return F.when(text.rlike(_DECIMAL), text.try_cast("double"))

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -73,20 +75,21 @@ class Lexicon:
 DEFAULT_LEXICON = Lexicon()
 
 
-def literal_pattern(text: str) -> str:
+def literal_pattern(text: Iterable[str]) -> str:
     """A Java regular expression that matches exactly `text`."""
     return "".join(c if c.isascii() and c.isalnum() else f"\\x{{{ord(c):x}}}" for c in text)
 
 
 def _contains_any(content: Column, words: Sequence[str]) -> Column:
-    if not words:
-        return F.lit(False)
     # Java tries every alternative at every position. Looking ahead for characters that can begin
-    # a word rules out most positions at once, which makes the match about four times faster.
-    lookahead = "".join(
-        f"[{literal_pattern(''.join(sorted(set(letters))))}]" for letters in zip(*words)
-    )
-    return content.rlike(f"(?={lookahead})(?:{'|'.join(map(literal_pattern, words))})")
+    # a word rules out most positions at once, which makes the match about four times faster. The
+    # shortest word limits the lookahead, so very short ones are searched for by themselves.
+    longer = [word for word in words if len(word) >= 3]
+    tests = [content.contains(word) for word in words if word not in longer]
+    if longer:
+        starts = "".join(f"[{literal_pattern(sorted(set(column)))}]" for column in zip(*longer))
+        tests.append(content.rlike(f"(?={starts})(?:{'|'.join(map(literal_pattern, longer))})"))
+    return reduce(or_, tests, F.lit(False))
 
 
 def sentiment_color(total: Column) -> Column:

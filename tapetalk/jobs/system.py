@@ -29,7 +29,9 @@ class System:
         self.mentions = mention_table(spark, f"{root}/mentions")
         self.posts = post_table(spark, f"{root}/posts")
 
-    def catch_up(self, feed: Topic, post_topic: Topic, watchlist: DataFrame, pairs: int = 5) -> None:
+    def catch_up(
+        self, feed: Topic, post_topic: Topic, watchlist: DataFrame, pairs: int = 5
+    ) -> None:
         """Take whatever is new on both inputs through every stage. Posts run beside the trades."""
         spark = self.spark
         talk = start_post_job(

@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapetalk.functions.grains import HOUR, MINUTE, micros, period_number, period_start
-from tapetalk.functions.numbers import or_zero
 from tapetalk.operators.ingest import watched_symbols
 from tapetalk.sources.scratch import materialize
 
@@ -51,7 +50,8 @@ def forecast_activity(
             regParam=1e-3,
             solver="normal",
         )
-        predicted = regression.fit(learnable.withColumn("weight", 1 / F.col("usual"))).transform(later)
+        model = regression.fit(learnable.withColumn("weight", 1 / F.col("usual")))
+        predicted = model.transform(later)
     return predicted.selectExpr(
         "symbol", "recorded_time", "trade_count", "greatest(prediction, 0D) AS forecast"
     )
@@ -99,6 +99,6 @@ def _with_features(hours: DataFrame, is_training: Column) -> DataFrame:
     return (
         hours.select("*", hour_of_day)
         .join(rhythm, "hour_of_day")
-        .withColumns({name: or_zero(value).cast("double") for name, value in features.items()})
+        .withColumns({name: F.zeroifnull(value).cast("double") for name, value in features.items()})
         .select("symbol", "recorded_time", "trade_count", *features)
     )

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapetalk.functions.grains import HOUR, period_number, period_start
-from tapetalk.functions.numbers import or_zero
 
 # The interquartile range of a normal distribution, in standard deviations.
 _NORMAL_IQR = 1.349
@@ -35,28 +34,29 @@ def detect_pumps(trades: DataFrame, posts: DataFrame, rules: PumpRules = PumpRul
     """One row per episode, at its peak hour.
 
     Three signals cover the `pump_hours` up to each hour: the rise from the lowest price, the volume
-    and the number of posts. A symbol's normal level and spread of each is learned from the quartiles
-    of its own history, which the episodes themselves barely move. An episode is a local peak where
-    all three are abnormal, after which the price loses `min_retraced` of the rise within
+    and the number of posts. A symbol's normal level and spread of each is learned from the
+    quartiles of its own history, which the episodes themselves barely move. An episode is a local
+    peak where all three are abnormal, after which the price loses `min_retraced` of the rise within
     `dump_hours`. Hourly prices are medians, so that a stray trade is no episode.
     """
     in_order = Window.partitionBy("symbol").orderBy("hour")
     before = in_order.rangeBetween(-rules.pump_hours, -1)
     during = in_order.rangeBetween(1 - rules.pump_hours, 0)
     after = in_order.rangeBetween(1, rules.dump_hours)
-    priced = F.isnotnull("price")
+    latest_first = F.expr("if(price IS NULL, NULL, struct(price, -hour AS age))")
+    earliest_first = F.expr("if(price IS NULL, NULL, struct(price, hour))")
     signals = (
         _hourly_activity(trades, posts)
         .select(
             "symbol",
             "hour",
             "price",
-            F.min(F.when(priced, F.expr("struct(price, -hour AS age)"))).over(before).alias("start"),
-            F.min(F.when(priced, F.struct("price", "hour"))).over(after).alias("trough"),
+            F.min(latest_first).over(before).alias("start"),
+            F.min(earliest_first).over(after).alias("trough"),
             F.max("price").over(before).alias("high_before"),
             F.max("price").over(in_order.rangeBetween(1, rules.pump_hours)).alias("high_after"),
             F.ln(F.sum("volume").over(during)).alias("volume_signal"),
-            F.log1p(or_zero(F.sum("posts").over(during))).alias("mention_signal"),
+            F.log1p(F.zeroifnull(F.sum("posts").over(during))).alias("mention_signal"),
         )
         .where("price IS NOT NULL AND start IS NOT NULL")
         .withColumn("price_signal", F.expr("ln(price / start.price)"))

@@ -41,7 +41,8 @@ class SentimentClassifier:
         if not ratings:
             return cls(None, [0])
         label = F.array_position(F.lit(ratings), F.col("rating")) - 1
-        return cls(NaiveBayes(smoothing=0.1).fit(_features(rated).withColumn("label", label)), ratings)
+        examples = _features(rated).withColumn("label", label)
+        return cls(NaiveBayes(smoothing=0.1).fit(examples), ratings)
 
     def predict(self, posts: DataFrame) -> DataFrame:
         """Add `predicted`, from the content alone. An untrained model says 0."""

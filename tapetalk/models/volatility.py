@@ -24,9 +24,9 @@ def forecast_volatility(
     """One row per symbol that has an hourly return, as of the end of its last such hour.
 
     `forecast_volatility` is the standard deviation of the log return over `horizon_hours`, and
-    `value_at_risk` the share of value that a normal loss stays within at `confidence`. A symbol gets
-    the `model` 'constant' instead of 'garch' if it has fewer than `min_returns` returns, or if its
-    volatility shows no significant clustering.
+    `value_at_risk` the share of value that a normal loss stays within at `confidence`. A symbol
+    gets the `model` 'constant' instead of 'garch' if it has fewer than `min_returns` returns, or if
+    its volatility shows no significant clustering.
 
     Symbols are fitted in parallel. A fit sees one number per hour, however much was traded.
     """

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapetalk.functions.grains import COARSE_GRAINS, GRAINS, at_grains, bucket_start
-from tapetalk.functions.numbers import all_finite, or_zero
+from tapetalk.functions.numbers import all_finite
 from tapetalk.operators.mentions import fold_mentions
 from tapetalk.schemas import OHLCV, ROLLUP_KEY
 
@@ -43,12 +43,14 @@ def audit_candles(candles: DataFrame, volume_tolerance: float = 1e-6) -> DataFra
     )
     aligned = proper_start == F.col("recorded_time")
     complete = all_finite(*OHLCV)
-    volume_differs = F.abs(volume - or_zero("minute_volume")) > volume_tolerance * F.abs(volume)
+    unexplained = F.abs(volume - F.zeroifnull("minute_volume"))
+    volume_differs = unexplained > volume_tolerance * F.abs(volume)
+    body_sticks_out = F.expr("low > least(open, close) OR high < greatest(open, close)")
     problems = {
         "unknown_frequency": ~frequency.isin(*GRAINS),
         "misaligned": ~aligned,
         "missing_value": ~complete,
-        "price_order": complete & F.expr("low > least(open, close) OR high < greatest(open, close)"),
+        "price_order": complete & body_sticks_out,
         "volume_mismatch": complete & aligned & (frequency != "minute") & volume_differs,
     }
     found = F.array(*(F.when(test, name) for name, test in problems.items()))
@@ -72,7 +74,8 @@ def audit_mentions(mentions: DataFrame) -> DataFrame:
     problem = """
         CASE WHEN stored_count IS NULL THEN 'missing_row'
              WHEN minute_count IS NULL THEN 'no_minutes'
-             WHEN stored_count <> minute_count OR stored_sentiment <> minute_sentiment THEN 'differs'
+             WHEN stored_count <> minute_count THEN 'differs'
+             WHEN stored_sentiment <> minute_sentiment THEN 'differs'
         END AS problem
     """
     totals = ("stored_count", "stored_sentiment", "minute_count", "minute_sentiment")

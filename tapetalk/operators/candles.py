@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapetalk.functions.grains import (
@@ -124,7 +124,7 @@ def ohlcv(trades: DataFrame, grain: str) -> DataFrame:
 def grain_partials(
     trades: DataFrame, grains: Iterable[str] = GRAINS, by: Sequence[str] = ()
 ) -> DataFrame:
-    """`partial_candles` at each of `grains`. Trades are reduced first, and fanned out afterwards."""
+    """`partial_candles` at each of `grains`. Trades are reduced first, then fanned out."""
     grains = check_grains(grains)
     return at_grains(partial_candles(trades, FIXED_WIDTHS.get(grains[0], DAY), by), grains)
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tapetalk.functions.grains import MINUTE, check_grain
 from tapetalk.functions.instants import parse_instant, parse_range
-from tapetalk.functions.numbers import all_finite, finite_or_null, or_zero
+from tapetalk.functions.numbers import all_finite, finite_or_null
 from tapetalk.functions.sentiment import DEFAULT_LEXICON, Lexicon, sentiment_color
 from tapetalk.operators.mentions import mention_stats, score_posts
 from tapetalk.operators.ranking import most_mentioned_first, rank_by_mentions, top
@@ -36,8 +36,8 @@ def series_lookup(rollup: DataFrame, symbol: str, grain: str) -> DataFrame:
 def symbol_totals(mentions: DataFrame, *per: str | Column) -> DataFrame:
     """`tweet_count` and `total_sentiment` per symbol and `per`. Nulls add nothing."""
     return mentions.groupBy(*per, "symbol").agg(
-        or_zero(F.sum("tweet_count")).alias("tweet_count"),
-        or_zero(F.sum("sentiment")).alias("total_sentiment"),
+        F.zeroifnull(F.sum("tweet_count")).alias("tweet_count"),
+        F.zeroifnull(F.sum("sentiment")).alias("total_sentiment"),
     )
 
 
@@ -127,7 +127,7 @@ def price_and_mentions(
         series_lookup(candles, name.upper(), grain)
         .select("recorded_time", "high", "low", "open", "close", "volume")
         .join(counts, "recorded_time", "left")
-        .withColumn("tweet_count", or_zero("tweet_count"))
+        .withColumn("tweet_count", F.zeroifnull("tweet_count"))
         .orderBy("recorded_time")
     )
 
@@ -141,7 +141,7 @@ def candles_with_mentions(candles: DataFrame, mentions: DataFrame) -> DataFrame:
     return (
         candles.select("*", folded)
         .join(counts, ["folded_symbol", "frequency", "recorded_time"], "left")
-        .select(*candles.columns, or_zero("tweet_count").alias("tweet_count"))
+        .select(*candles.columns, F.zeroifnull("tweet_count").alias("tweet_count"))
     )
 
 

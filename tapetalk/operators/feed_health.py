@@ -2,16 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapetalk.functions.grains import GRAINS, HOUR, MINUTE, bucket_start, floor_time, utc_date
+from tapetalk.functions.grains import (
+    GRAINS,
+    HOUR,
+    MINUTE,
+    bucket_start,
+    floor_time,
+    period_number,
+    utc_date,
+)
 from tapetalk.operators.ingest import check_trade_lines, on_watchlist, watched_symbols
 from tapetalk.operators.running import max_of, with_running
 from tapetalk.schemas import TRADE_FIELDS
-from tapetalk.sources.archive import DEFAULT_FILE_PREFIX, numbered_file_columns
+from tapetalk.sources.archive import DEFAULT_FILE_PREFIX, is_numbered_file, numbered_file_columns
 from tapetalk.sources.scratch import materialize
 
+_SILENCE_CELL = 10 * MINUTE
+
 
 def feed_gaps(feed_trades: DataFrame) -> DataFrame:
     """The ranges of each symbol's trade numbers that lie between two numbers that did arrive."""
@@ -33,14 +43,14 @@ def archive_redeliveries(lines: DataFrame, prefix: str = DEFAULT_FILE_PREFIX) ->
     Lines are never joined to each other. Each distinct trade credits its lines in the earliest file
     that holds it, and whatever a file has beyond its credits was redelivered.
     """
-    named = numbered_file_columns(F.col("file_path"), prefix, root=f"/{prefix}")
+    below_root = F.concat(F.lit(f"/{prefix}/"), F.substring_index("file_path", "/", -4))
     valid = F.isnull("reason")
     copies = materialize(
         check_trade_lines(lines.select("file_path", "line_text"))
         .groupBy("file_path", *(F.when(valid, F.col(name)).alias(name) for name in TRADE_FIELDS))
         .agg(F.count_if(valid).alias("lines"))
-        .withColumns(named)
-        .where("arrival_date IS NOT NULL")
+        .where(is_numbered_file("file_path", prefix) & (F.col("file_path") == below_root))
+        .withColumns(numbered_file_columns("file_path"))
     )
     originals = (
         copies.where("lines > 0")
@@ -91,18 +101,7 @@ def late_trades(trades: DataFrame) -> DataFrame:
 
 def watchlist_coverage(watchlist: DataFrame, trades: DataFrame, posts: DataFrame) -> DataFrame:
     """For each watched symbol, how many trades and posts came in and its longest silence."""
-    times = on_watchlist(trades, watchlist).selectExpr(
-        "symbol", "unix_millis(trade_time) AS millis", "seq"
-    )
-    trading = (
-        with_running(times, ["symbol"], ["millis", "seq"], previous=max_of("millis"))
-        .groupBy("symbol")
-        .agg(
-            F.count("*").alias("trade_count"),
-            F.timestamp_millis(F.max("millis")).alias("last_trade_time"),
-            F.expr("max(millis - previous)").alias("longest_silence_ms"),
-        )
-    )
+    trading = _trading_and_silence(on_watchlist(trades, watchlist))
     talk = posts.groupBy(F.upper("symbol").alias("symbol")).agg(F.count("*").alias("post_count"))
     return (
         watched_symbols(watchlist)
@@ -118,3 +117,35 @@ def watchlist_coverage(watchlist: DataFrame, trades: DataFrame, posts: DataFrame
             "longest_silence_ms",
         )
     )
+
+
+def _trading_and_silence(trades: DataFrame) -> DataFrame:
+    """Per symbol, the number of trades, the last one's time and the longest pause between two.
+
+    Pauses between cells of time follow from each cell's first and last trade. A longer one can only
+    hide in a cell that spans more than the longest of those, so only such cells are sorted.
+    """
+    timed = trades.withColumns(
+        {"cell": period_number("trade_time", _SILENCE_CELL), "millis": F.unix_millis("trade_time")}
+    )
+    history = Window.partitionBy("symbol").orderBy("cell")
+    cells = materialize(
+        timed.groupBy("symbol", "cell")
+        .agg(*map(F.expr, ["count(*) AS trades", "min(millis) AS first", "max(millis) AS last"]))
+        .withColumn("pause", F.col("first") - F.lag("last").over(history))
+        .withColumn("longest", F.max("pause").over(Window.partitionBy("symbol")))
+    )
+    key = ["symbol", "cell"]
+    unsettled = cells.where("last - first > coalesce(longest, 0)")
+    instants = materialize(timed.join(unsettled, key, "semi").select(*key, "millis").distinct())
+    inner_pauses = with_running(instants, key, ["millis"], previous=max_of("millis"))
+    return (
+        inner_pauses.selectExpr("symbol", "millis - previous AS pause")
+        .unionByName(cells, allowMissingColumns=True)
+        .groupBy("symbol")
+        .agg(
+            F.expr("sum(trades) AS trade_count"),
+            F.expr("timestamp_millis(max(last)) AS last_trade_time"),
+            F.expr("if(sum(trades) > 1, coalesce(max(pause), 0), NULL) AS longest_silence_ms"),
+        )
+    )

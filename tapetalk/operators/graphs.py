@@ -7,12 +7,16 @@ state along. A step therefore reads the state only once, and several steps chain
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapetalk.sources.scratch import materialize
+from tapetalk.sources.scratch import broadcast_if_small, materialize
+
+_RANK_STEPS_PER_PASS = 10
 
 
 def until_settled(
@@ -28,7 +32,7 @@ def until_settled(
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """Each `node` of the undirected (`source`, `target`) links, with its smallest reachable `root`."""
+    """Each `node` of the undirected (`source`, `target`) links, with the least `root` in reach."""
     ends = "array(source, target)"
     edges = materialize(
         links.selectExpr(f"{ends} AS ends", f"explode({ends}) AS node")
@@ -67,24 +71,57 @@ def page_rank(
 
     Random jumps and jumps from dead ends are both uniform, so they only scale the result. The
     steps solve `visits = 1 + damping * inflow`, which needs no global sum, and one division at the
-    end turns visits into shares.
+    end turns visits into shares. Each pass of ten steps ends by extrapolating from all ten, which
+    cuts the number of passes to about a third.
     """
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1")
     outflow = links.groupBy("source").agg(F.sum("weight").alias("outflow"))
-    edges = materialize(
+    shares = (
         links.join(outflow, "source")
         .selectExpr("source AS node", "target", f"{damping!r}D * weight / outflow AS share")
         .unionByName(nodes.selectExpr("node", "node AS target", "double(NULL) AS share"))
     )
-    visits = F.expr("1 + coalesce(sum(visits * share), 0) AS visits")
-    before = F.expr("max(if(share IS NULL, visits, NULL)) AS before")
-    changed = f"abs(visits - before) > {tolerance!r}D * visits AS changed"
+    edges = broadcast_if_small(materialize(shares))
+
+    state, residual = nodes.selectExpr("node", "1D AS visits_0"), math.inf
+    while residual > tolerance:
+        for step in range(_RANK_STEPS_PER_PASS):
+            kept = (f"max(if(share IS NULL, {name}, NULL)) AS {name}" for name in state.columns[1:])
+            new = f"1 + coalesce(sum(visits_{step} * share), 0) AS visits_{step + 1}"
+            arrived = state.join(edges, "node").groupBy("target").agg(*map(F.expr, [*kept, new]))
+            state = arrived.withColumnRenamed("target", "node")
+        state, residual = _extrapolate(materialize(state), damping)
+    all_visits = state.agg(F.sum("visits_0")).scalar()
+    return state.select("node", (F.col("visits_0") / all_visits).alias("score"))
 
-    def step(state: DataFrame) -> DataFrame:
-        arrived = state.join(edges, "node").groupBy("target").agg(visits, before)
-        return arrived.selectExpr("target AS node", "visits", changed)
 
-    settled = until_settled(nodes.selectExpr("node", "1D AS visits"), step, steps_per_pass=10)
-    all_visits = settled.agg(F.sum("visits")).scalar()
-    return settled.select("node", (F.col("visits") / all_visits).alias("score"))
+def _extrapolate(history: DataFrame, damping: float) -> tuple[DataFrame, float]:
+    """The mix of one pass's estimates that a further step would change least, and that change.
+
+    This is reduced rank extrapolation (Sidi, 2008). It needs only the inner products of the steps'
+    changes, which come from a single aggregation.
+    """
+    steps = range(_RANK_STEPS_PER_PASS)
+    changes = (
+        f"(visits_{n + 1} - visits_{n}) / sqrt(visits_{len(steps)}) AS change_{n}" for n in steps
+    )
+    upper = np.triu_indices(len(steps))
+    sums = ", ".join(f"coalesce(sum(change_{a} * change_{b}), 0)" for a, b in zip(*upper))
+    products = np.zeros((len(steps), len(steps)))
+    products[upper] = history.selectExpr(*changes).selectExpr(f"array({sums}) AS sums").first()[0]
+    products += np.triu(products, 1).T
+
+    sizes = np.sqrt(np.diag(products))
+    weights, residual = np.eye(len(steps))[-1], sizes[-1]
+    if sizes.all():
+        # The changes are nearly parallel. The ridge keeps their system solvable in floating point.
+        damped = products + np.diag(1e-13 * sizes**2)
+        mix = np.linalg.solve(damped / np.outer(sizes, sizes), 1 / sizes) / sizes
+        mix /= mix.sum()
+        remaining = math.sqrt(abs(mix @ damped @ mix))
+        # A mix that gains less than the plain steps are sure to could stall, and is not used.
+        if remaining < sizes[0] * damping ** len(steps):
+            weights, residual = mix, remaining
+    estimate = " + ".join(f"{share!r}D * visits_{n}" for n, share in enumerate(weights.tolist(), 1))
+    return history.selectExpr("node", f"greatest({estimate}, 1D) AS visits_0"), residual

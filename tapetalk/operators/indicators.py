@@ -110,7 +110,8 @@ def price_swings(trades: DataFrame, fall: float = 0.95, rise: float = 1.05) -> D
         .repartition("symbol")
         .sortWithinPartitions("symbol", "time")
         .mapInArrow(partial(follow_swings, fall=fall, rise=rise), SWING_SCHEMA)
-        .withColumns({name: F.timestamp_micros(name) for name in ("recorded_time", "confirmed_time")})
+        .withColumn("recorded_time", F.timestamp_micros("recorded_time"))
+        .withColumn("confirmed_time", F.timestamp_micros("confirmed_time"))
     )
 
 

@@ -24,6 +24,13 @@ from tapetalk.schemas import TRADE_FIELDS
 # The exchange's trade messages have this many keys; its control messages have fewer.
 TRADE_MESSAGE_KEYS = 11
 
+# A variant keeps its JSON type, a string takes any value, and a bigint takes only integers. Column
+# names ignore case, so `T` and `t` are renamed before use.
+_SEALED_MESSAGE = "struct<message struct<s variant, p string, q string, T long, t long>, seal long>"
+_RENAMED_MESSAGE = _SEALED_MESSAGE.replace("T long, t long", "millis long, number long")
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_MAX_TRADE_NUMBER = 10**18 - 1
+
 # A post record is "symbol","content". It only looks like CSV: nothing in the content is escaped.
 _ENVELOPE = r'(?s)\A"[^"]++",".*"\z'
 
@@ -112,31 +119,21 @@ def parse_feed_messages(messages: DataFrame) -> DataFrame:
     """The trades among the exchange's JSON messages, with its `trade_number` where usable.
 
     A trade is an object of exactly 11 keys, with a string `s`, decimals `p` and `q` given as
-    strings or numbers, and an integer `T`. Each message is parsed once, into a variant, which
-    keeps JSON types and the case of keys.
+    strings or numbers, and an integer `T`.
     """
-    # The parser ignores whatever follows a complete value. Placing the message in an array ahead
-    # of its own hash turns such trailing text into a parse error or a wrong second element.
-    text = decode_utf8(F.col("payload"))
-    seal = F.xxhash64("payload")
-    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
-
-    def field(key: str, json_type: str | None = None) -> Column:
-        value = F.try_variant_get("message", f"$[0].{key}", "string")
-        if json_type is None:
-            return value
-        found = F.schema_of_variant(F.try_variant_get("message", f"$[0].{key}", "variant"))
-        return F.when(found == json_type, value)
-
-    objects = _with_columns_once(messages, message=parsed).where(
-        (F.size(F.try_variant_get("message", "$[0]", "map<string,variant>")) == TRADE_MESSAGE_KEYS)
-        & (F.try_variant_get("message", "$[1]", "bigint") == seal)
-    )
-    fields = [field("s", "STRING"), field("p"), field("q"), field("T", "BIGINT")]
-    number = F.regexp_extract(field("t", "BIGINT"), r"\A[0-9]{1,18}\z", 0).try_cast("long")
-    return accepted(type_trade_fields(objects, fields)).select(
-        "seq", "record_time", *TRADE_FIELDS, number.alias("trade_number")
-    )
+    # The parser ignores whatever follows a complete value. Nesting the message ahead of its own
+    # hash turns such trailing text into a parse error or a missing hash.
+    seal = F.xxhash64("text")
+    sealed = F.concat(F.lit('{"message":'), "text", F.lit(',"seal":'), seal, F.lit("}"))
+    objects = _with_columns_once(
+        messages.withColumn("text", decode_utf8(F.col("payload"))),
+        parsed=F.from_json(sealed, _SEALED_MESSAGE, _STRICT_JSON).cast(_RENAMED_MESSAGE),
+        keys=F.size(F.json_object_keys("text")),
+    ).where((F.col("keys") == TRADE_MESSAGE_KEYS) & (F.col("parsed.seal") == seal))
+    fields = ("if(schema_of_variant(s) = 'STRING', string(s), NULL)", "p", "q", "string(millis)")
+    typed = type_trade_fields(objects.selectExpr("*", "parsed.message.*"), [*map(F.expr, fields)])
+    number = f"if(number BETWEEN 0 AND {_MAX_TRADE_NUMBER}, number, NULL) AS trade_number"
+    return accepted(typed).selectExpr("seq", "record_time", *TRADE_FIELDS, number)
 
 
 def parse_post_records(records: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Market statistics. Except for `tick_bars`, they take trades with positive amounts.
 
-Trades are reduced to time buckets before any window wherever the result allows it. The three
-functions that need every trade in order use `with_running`, which splits a busy symbol over tasks.
+Trades are reduced to time buckets before any window wherever the result allows it. Where single
+trades have to be put in order, `with_running` does so, which splits a busy symbol over tasks.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapetalk.functions.grains import DAY, HOUR, MINUTE, floor_time, micros, period_number, utc_date
-from tapetalk.functions.numbers import check_count, or_zero
+from tapetalk.functions.numbers import check_count
 from tapetalk.operators.candles import SERIES_KEY, candle_series, ohlcv
 from tapetalk.operators.ranking import top
 from tapetalk.operators.running import max_of, sum_of, with_running
@@ -21,6 +21,9 @@ from tapetalk.sources.scratch import materialize
 
 TRADE_ORDER = ("trade_time", "seq")
 
+# Prices within about a tenth of a percent share a bin.
+_PRICE_BIN = "floor(ln(price) * 1000)"
+
 
 def hourly_vwap(trades: DataFrame) -> DataFrame:
     """The volume-weighted average price of each hour, and of its day up to that hour."""
@@ -68,11 +71,11 @@ def rolling_ticker(trades: DataFrame, period: timedelta = DAY) -> DataFrame:
         "high": F.greatest(tail("max({})", "high"), head("max({})", "high")),
         "low": F.least(tail("min({})", "low"), head("min({})", "low")),
         "close": F.col("close"),
-        "volume": or_zero(tail("sum({})", "volume")) + head("sum({})", "volume"),
-        "trade_count": or_zero(tail("sum({})", "trade_count")) + head("sum({})", "trade_count"),
     }
+    for name in ("volume", "trade_count"):
+        totals[name] = F.zeroifnull(tail("sum({})", name)) + head("sum({})", name)
     return (
-        placed.select(*SERIES_KEY, "carried", *(total.alias(name) for name, total in totals.items()))
+        placed.withColumns(totals)
         .where("carried = 0")
         .selectExpr(*SERIES_KEY, *totals, "close / open - 1 AS price_change")
     )
@@ -96,13 +99,18 @@ def realized_volatility(trades: DataFrame) -> DataFrame:
 
 
 def max_drawdown(trades: DataFrame) -> DataFrame:
-    """Each symbol's largest fall from an earlier peak; the first such trade on a tie."""
+    """Each symbol's largest fall from an earlier peak; the first such trade on a tie.
+
+    Hourly highs and lows rule out nearly all hours, and only the rest are put in trade order.
+    """
+    hourly = trades.withColumn("hour", period_number("trade_time", HOUR))
+    suspects = hourly.join(materialize(_drawdown_hours(hourly)), ["symbol", "hour"], "semi")
+    slim = materialize(suspects.select("symbol", *TRADE_ORDER, "price").distinct())
     # Among equal prices the larger struct is the earlier trade.
-    height = F.expr("struct(price, -unix_micros(trade_time) AS earliness)")
-    slim = trades.select("symbol", *TRADE_ORDER, "price")
+    height = "struct(price, -unix_micros(trade_time) AS earliness)"
     falls = (
         with_running(slim, ["symbol"], TRADE_ORDER, earlier_peak=max_of(height))
-        .withColumn("peak", F.greatest("earlier_peak", height))
+        .withColumn("peak", F.expr(f"greatest(earlier_peak, {height})"))
         .withColumn("drawdown", F.expr("1 - price / peak.price"))
     )
     worst = F.expr("min(struct(-drawdown, trade_time, seq, drawdown, price, peak)) AS worst")
@@ -120,12 +128,30 @@ def max_drawdown(trades: DataFrame) -> DataFrame:
     )
 
 
+def _drawdown_hours(hourly: DataFrame) -> DataFrame:
+    """The hours that may hold a symbol's deepest trough, and those that hold the peaks before them.
+
+    An hour's low certainly falls from the peak of earlier hours, and at worst from its own high.
+    """
+    symbol = Window.partitionBy("symbol").orderBy("hour")
+    earlier = symbol.rowsBetween(Window.unboundedPreceding, -1)
+    whole = symbol.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return (
+        hourly.groupBy("symbol", "hour")
+        .agg(F.max("price").alias("high"), F.min("price").alias("low"))
+        .withColumn("peak", F.expr("max(struct(high, -hour AS earliness))").over(earlier))
+        .withColumn("certain_fall", F.expr("max(greatest(1 - low / peak.high, 0))").over(whole))
+        .where("1 - low / greatest(peak.high, high) >= certain_fall")
+        .selectExpr("symbol", "explode(array(hour, -peak.earliness)) AS hour")
+    )
+
+
 def tick_bars(trades: DataFrame, trades_per_bar: int = 100) -> DataFrame:
     """Each symbol's history cut into candles of `trades_per_bar` trades, numbered from 1."""
     check_count(trades_per_bar, "trades_per_bar", minimum=1)
     slim = trades.select("symbol", *TRADE_ORDER, "price", "quantity")
     return (
-        with_running(slim, ["symbol"], TRADE_ORDER, position=sum_of(F.lit(1)))
+        with_running(slim, ["symbol"], TRADE_ORDER, position=sum_of("1"))
         .groupBy("symbol", F.expr(f"position div {trades_per_bar} + 1").alias("bar_no"))
         .agg(
             F.min("trade_time").alias("start_time"),
@@ -171,34 +197,66 @@ def price_outliers(
 ) -> DataFrame:
     """Trades priced outside `below` to `above` times the exact median of their symbol and hour.
 
-    Spark's `median` holds all of a group's values in one task. Here the distinct prices are
-    counted, and running counts show which of them stand in the middle.
+    Spark's `median` holds all of a group's values in one task. Here a histogram first narrows each
+    median down to a bracket of prices. A second scan keeps only the trades inside the bracket and
+    those far enough from it to be outliers, so the bulk of the trades is never sorted.
     """
-    hourly = trades.withColumn("hour", period_number("trade_time", HOUR))
     key = ["symbol", "hour"]
-    levels = materialize(hourly.groupBy(*key, "price").agg(F.count("*").alias("trades")))
-    counted = with_running(
-        levels, key, ["price"], cheaper=sum_of("trades"), total=sum_of("trades", "all")
-    )
-
-    def price_at(position: str) -> Column:
-        return F.expr(f"max(if({position} BETWEEN cheaper + 1 AND cheaper + trades, price, NULL))")
+    hourly = trades.withColumn("hour", period_number("trade_time", HOUR))
 
-    def outside(lowest: str, highest: str) -> Column:
-        median = F.col("median_price")
-        return (F.col(lowest) < below * median) | (F.col(highest) > above * median)
+    def beyond(price: str, floor: str, ceiling: str) -> str:
+        return f"({price} < {below!r}D * {ceiling} OR {price} > {above!r}D * {floor})"
 
-    middle = (price_at("(total + 1) div 2") + price_at("total div 2 + 1")) / 2
-    affected_hours = (
-        counted.where(F.col("total") >= min_trades)
+    brackets = _median_brackets(hourly, key).where(
+        f"total >= {min_trades:d} "
+        f"AND ({beyond('low', 'floor', 'ceiling')} OR {beyond('high', 'floor', 'ceiling')})"
+    )
+    inside = "price BETWEEN floor AND ceiling"
+    kept = materialize(
+        hourly.join(materialize(brackets), key)
+        .where(f"{inside} OR {beyond('price', 'floor', 'ceiling')}")
+        .selectExpr(*key, "seq", "trade_time", "price", "total", "cheaper", f"{inside} AS inside")
+    )
+    levels = kept.where("inside").groupBy(*key, "total", "cheaper", "price").count()
+    medians = (
+        with_running(materialize(levels), key, ["price"], ahead=sum_of("count"))
+        .where(_holds_middle("cheaper + ahead"))
         .groupBy(*key)
-        .agg(middle.alias("median_price"), F.min("price").alias("low"), F.max("price").alias("high"))
-        .where(outside("low", "high"))
-        .select(*key, "median_price")
+        .agg(F.expr("min(price) / 2 + max(price) / 2 AS median_price"))
     )
     return (
-        hourly.join(materialize(affected_hours), key)
-        .where(outside("price", "price"))
+        kept.join(medians, key)
+        .where(beyond("price", "median_price", "median_price"))
         .select("seq", "symbol", "trade_time", "price", "median_price")
         .distinct()
     )
+
+
+def _median_brackets(trades: DataFrame, key: list[str]) -> DataFrame:
+    """Per group, a `floor` and `ceiling` around its middle prices, and how many are `cheaper`."""
+    by_price = Window.partitionBy(*key).orderBy("bin")
+    whole = by_price.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return (
+        trades.groupBy(*key, F.expr(_PRICE_BIN).alias("bin"))
+        .agg(*map(F.expr, ["count(*) AS count", "min(price) AS low", "max(price) AS high"]))
+        .withColumns(
+            {
+                "ahead": F.sum("count").over(by_price) - F.col("count"),
+                "total": F.sum("count").over(whole),
+            }
+        )
+        .withColumn("middle", F.expr(_holds_middle("ahead")))
+        .groupBy(*key, "total")
+        .agg(
+            F.expr("min(if(middle, low, NULL)) AS floor"),
+            F.expr("max(if(middle, high, NULL)) AS ceiling"),
+            F.expr("min(if(middle, ahead, NULL)) AS cheaper"),
+            F.expr("min(low) AS low"),
+            F.expr("max(high) AS high"),
+        )
+    )
+
+
+def _holds_middle(ahead: str) -> str:
+    """Whether `count` values that follow `ahead` others include a middle one of `total`."""
+    return f"2 * ({ahead}) <= total AND 2 * ({ahead} + count) >= total"

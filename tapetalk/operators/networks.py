@@ -16,7 +16,7 @@ from tapetalk.operators.candles import fold_candles, gap_filled_candles, ohlcv,
 from tapetalk.operators.graphs import connected_components, page_rank, until_settled
 from tapetalk.operators.ingest import on_watchlist
 from tapetalk.operators.reactions import consecutive_returns
-from tapetalk.sources.scratch import materialize
+from tapetalk.sources.scratch import broadcast_if_small, materialize
 from tapetalk.tasks import correlation
 
 # One side of a tile holds at most this many symbols, and this many symbol-by-period cells.
@@ -63,11 +63,12 @@ def conversion_rates(trades: DataFrame, listings: DataFrame, currency: str) -> D
           struct(base_asset AS asset, quote_asset AS target, 1D AS times, close AS per, symbol)))
     """
     assets = listings.selectExpr("explode(array(base_asset, quote_asset)) AS asset").distinct()
-    edges = materialize(
+    pairs_and_loops = (
         listings.join(last_prices, "symbol")
         .selectExpr(links, "trade_count")
         .unionByName(assets.selectExpr("asset", "asset AS target"), allowMissingColumns=True)
     )
+    edges = broadcast_if_small(materialize(pairs_and_loops))
     # Each step reaches the assets one hop further out, when all their nearer neighbours are final.
     offer = """
         if(symbol IS NULL, route, struct(
@@ -84,7 +85,8 @@ def conversion_rates(trades: DataFrame, listings: DataFrame, currency: str) -> D
         )
 
     origin = assets.where(F.col("asset") == currency).selectExpr(
-        "asset", "struct(0 AS hops, 0L AS thinness, string(NULL) AS via_symbol, 1D AS rate) AS route"
+        "asset",
+        "struct(0 AS hops, 0L AS thinness, string(NULL) AS via_symbol, 1D AS rate) AS route",
     )
     routes = until_settled(origin, step, steps_per_pass=4)
     return assets.join(routes, "asset", "left").select(

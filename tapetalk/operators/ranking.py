@@ -33,5 +33,5 @@ def top(rows: DataFrame, order: Sequence[Column], limit: int, per: Sequence[str]
 def rank_by_mentions(totals: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """Add a `rank` from 1 over all symbols of each group `per`, most mentioned first."""
     rows = materialize(totals).withColumn("descending_count", -F.col("tweet_count"))
-    ranked = with_running(rows, per, ["descending_count", "symbol"], ahead=sum_of(F.lit(1)))
+    ranked = with_running(rows, per, ["descending_count", "symbol"], ahead=sum_of("1"))
     return ranked.selectExpr(*totals.columns, "int(ahead + 1) AS rank")

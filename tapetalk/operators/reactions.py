@@ -14,11 +14,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapetalk.functions.grains import HOUR, MINUTE, at_grains, floor_time, micros, period_number
-from tapetalk.functions.numbers import or_zero
 from tapetalk.functions.statistics import pearson, slope
 from tapetalk.operators.candles import SERIES_KEY, candle_series, ohlcv_all_grains
 from tapetalk.operators.mentions import distinct_posts, mention_stats, with_trade_symbols
-from tapetalk.operators.running import max_of, sum_of, with_running
+from tapetalk.operators.running import last_of, max_of, sum_of, with_running
 from tapetalk.schemas import ROLLUP_KEY
 from tapetalk.sources.scratch import materialize
 
@@ -37,12 +36,12 @@ def consecutive_returns(trades: DataFrame, width: timedelta) -> DataFrame:
 def price_mention_correlation(
     trades: DataFrame, posts: DataFrame, grains: Sequence[str] = ("minute", "hour", "day")
 ) -> DataFrame:
-    """Per symbol and grain, how the post count of traded buckets correlates with close and volume."""
+    """Per symbol and grain, how a traded bucket's post count correlates with close and volume."""
     counts = at_grains(with_trade_symbols(posts), grains).groupBy(*ROLLUP_KEY).count()
     return (
         ohlcv_all_grains(trades, grains)
         .join(counts, list(ROLLUP_KEY), "left")
-        .withColumn("posts", or_zero("count"))
+        .withColumn("posts", F.zeroifnull("count"))
         .groupBy("symbol", "frequency")
         .agg(
             F.count("*").alias("buckets"),
@@ -53,7 +52,7 @@ def price_mention_correlation(
 
 
 def sentiment_lead_lag(trades: DataFrame, scored: DataFrame, max_lag_hours: int = 6) -> DataFrame:
-    """Per symbol and lag, how an hour's net sentiment correlates with the return that much later."""
+    """Per symbol and lag, how an hour's sentiment correlates with the return that much later."""
     lags = F.sequence(F.lit(-max_lag_hours), F.lit(max_lag_hours))
     shifted = (
         mention_stats(with_trade_symbols(scored), "hour")
@@ -81,7 +80,7 @@ def volume_mention_regression(trades: DataFrame, posts: DataFrame) -> DataFrame:
     fitted = slope("x", "y")
     return (
         volumes.join(counts, list(SERIES_KEY), "left")
-        .withColumn("x", F.log1p(or_zero("count")))
+        .withColumn("x", F.log1p(F.zeroifnull("count")))
         .groupBy("symbol")
         .agg(
             F.count("*").alias("hours"),
@@ -104,11 +103,11 @@ def with_last_trade(probes: DataFrame, trades: DataFrame, time: str) -> DataFram
         probes.selectExpr("symbol", time, "true AS is_probe", "seq", *carried),
         allowMissingColumns=True,
     )
-    trade = F.expr(f"if(is_probe, NULL, struct({time} AS trade_time, seq, traded_at AS price))")
+    latest = {"price": last_of("traded_at"), "trade_time": max_of(f"if(is_probe, NULL, {time})")}
     return (
-        with_running(events, ["symbol"], [time, "is_probe", "seq"], last_trade=max_of(trade))
+        with_running(events, ["symbol"], [time, "is_probe", "seq"], **latest)
         .where("is_probe")
-        .select(*probes.columns, "last_trade.price", "last_trade.trade_time")
+        .select(*probes.columns, *latest)
     )
 
 

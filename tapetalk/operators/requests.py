@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tapetalk.functions.grains import GRAINS, MINUTE, period_number
 from tapetalk.functions.instants import try_instant
-from tapetalk.functions.numbers import or_zero
 from tapetalk.operators.dashboard import TRENDING_COLUMNS, symbol_totals, with_color
 from tapetalk.operators.mentions import fold_mentions
 from tapetalk.operators.ranking import rank_by_mentions
@@ -108,7 +107,8 @@ def answer_series_requests(
         candles.join(wanted, ["symbol", "frequency"])
         .join(counts, ["post_symbol", "frequency", "recorded_time"], "left")
         .join(asked, chart_key)
-        .select("request_id", "recorded_time", *OHLCV, or_zero("tweet_count").alias("tweet_count"))
+        .withColumn("tweet_count", F.zeroifnull("tweet_count"))
+        .select("request_id", "recorded_time", *OHLCV, "tweet_count")
     )
     return price_rows.unionByName(mention_rows, allowMissingColumns=True)
 
@@ -131,5 +131,6 @@ def _tiling() -> Column:
         leading = strictly_between(low, f"least({high}, (floor(first / {longer}) + 1) * {_FAN})")
         trailing = strictly_between(f"greatest({low}, floor(last / {longer}) * {_FAN} - 1)", high)
         edges = f"array_union({leading}, {trailing})"
-        parts.append(cells(length, edges if longer in _CELL_MINUTES else strictly_between(low, high)))
+        numbers = edges if longer in _CELL_MINUTES else strictly_between(low, high)
+        parts.append(cells(length, numbers))
     return F.expr(f"concat({', '.join(parts)})")

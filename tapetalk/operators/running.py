@@ -1,147 +1,176 @@
 """Running totals over groups that are too large for one task.
 
 A window partitioned by symbol sends all of a busy symbol's trades to one task. Here the sort order
-is cut into slices of about equal size, at points taken from a sample. Each slice is windowed by
-itself, and receives the totals of its group's other slices through a small join. The sample only
-decides where the cuts fall; every row is processed and the totals are exact.
+is cut into slices of about equal size, at the quantiles of a sample. Each group is windowed slice
+by slice, and a slice receives the totals of the group's other slices from a summary with one row
+per group and slice. The sample only decides where the cuts fall: every row is processed, and the
+totals are exact.
 
 A row's slice depends on its values alone, so a recomputed task always agrees with the lost one.
-The input is read several times. Pass a plain scan, or materialize it first.
+The input is read three times. Pass a plain scan, or materialize it first.
 """
 
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import Literal
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tapetalk.functions.numbers import or_zero
+# No slice is planned to be smaller than this.
+ROWS_PER_SLICE_SETTING = "spark.tapetalk.minRowsPerSlice"
+DEFAULT_ROWS_PER_SLICE = 50_000
 
-ROWS_PER_SLICE_SETTING = "spark.tapetalk.rowsPerSlice"
-DEFAULT_ROWS_PER_SLICE = 100_000
-
-# Slices grow instead of multiplying beyond this number. It bounds the sample and the broadcast.
-MAX_SLICES = 65_536
+# Slices are hashed to tasks, so it takes several per task to even out the load.
+_SLICES_PER_TASK = 8
+_MAX_SLICES = 65_536
 _SAMPLES_PER_SLICE = 16
+_SKETCH_TASKS = 32
 
-Span = Literal["before", "after", "all"]
+Span = Literal["before", "after"]
 
 
 @dataclass(frozen=True)
 class Total:
-    """An aggregate over the rows strictly before a row, strictly after it, or its whole group."""
+    """An aggregate of the SQL expression `value` over the rows strictly before or after a row.
 
-    aggregate: Callable[[Column | str], Column]
-    combine: Callable[[Column, Column], Column]
-    value: Column | str
+    `combine` joins the total of the row's own slice with that of the slices further away.
+    """
+
+    value: str
     span: Span
+    aggregate: Callable[[Column], Column]
+    combine: Callable[[Column, Column], Column]
+    depends_on_order: bool = False
 
-    def complete(self, near: Column, far: Column) -> Column:
-        """The total, from that of the row's own slice and that of the slices in the span."""
-        # The slices of a whole group include the row's own, which must not count twice.
-        return self.combine(F.when(F.isnull(far), near) if self.span == "all" else near, far)
+    def of_slice(self, order: Sequence[str]) -> Column:
+        """The aggregate over a whole slice, whose rows come in no particular order."""
+        if not self.depends_on_order:
+            return self.aggregate(F.expr(self.value))
+        place = f"if(({self.value}) IS NULL, NULL, struct({', '.join(order)}))"
+        return F.expr(f"max_by({self.value}, {place})")
 
 
-def sum_of(value: Column | str, span: Span = "before") -> Total:
+def sum_of(value: str, span: Span = "before") -> Total:
     """The sum of `value` over `span`, or 0 if there is nothing to add."""
-    return Total(F.sum, lambda near, far: or_zero(near) + or_zero(far), value, span)
+    return Total(value, span, F.sum, lambda near, far: F.zeroifnull(near) + F.zeroifnull(far))
 
 
-def max_of(value: Column | str, span: Span = "before") -> Total:
+def max_of(value: str, span: Span = "before") -> Total:
     """The largest `value` over `span`, or null if there is none."""
-    return Total(F.max, F.greatest, value, span)
+    return Total(value, span, F.max, F.greatest)
+
+
+def last_of(value: str) -> Total:
+    """The nearest earlier `value` that is not null."""
+    last = partial(F.last, ignorenulls=True)
+    return Total(value, "before", last, F.coalesce, depends_on_order=True)
 
 
 def with_running(
     rows: DataFrame, key: Sequence[str], order: Sequence[str], **totals: Total
 ) -> DataFrame:
-    """Add one column per total, within each non-null `key`, in ascending `order`."""
-    cuts = _cut_points(rows, [*key, *order])
-    sliced = _with_slices(rows, [*key, *order], cuts)
-    block = [*key, "_slice"]
+    """Add one column per total, within each `key`, in ascending `order`. Neither may hold nulls."""
+    sliced, slice_columns = _with_slices(rows, order)
+    # Slices lead the partitioning, so that the window's sort can compare most rows by one number.
+    block = [*slice_columns, *key]
     result = sliced.withColumns(
         {
-            f"_near_{name}": total.aggregate(total.value).over(_frame(block, order, total.span))
+            f"_near_{name}": total.aggregate(F.expr(total.value)).over(_frame(block, order, total))
             for name, total in totals.items()
         }
     )
-    if cuts is None:
-        result = result.withColumns({f"_far_{name}": F.lit(None) for name in totals})
-    else:
-        # A cut splits one group at most, so this side has fewer than 2 * MAX_SLICES rows.
-        result = result.join(F.broadcast(_slice_totals(sliced, key, totals)), block, "left")
-    return result.select(
-        *rows.columns,
-        *(
-            total.complete(F.col(f"_near_{name}"), F.col(f"_far_{name}")).alias(name)
+    if slice_columns:
+        summaries = sliced.groupBy(*block).agg(
+            *(total.of_slice(order).alias(name) for name, total in totals.items())
+        )
+        further = (
+            total.aggregate(F.col(name))
+            .over(_frame(key, slice_columns, total))
+            .alias(f"_far_{name}")
             for name, total in totals.items()
-        ),
-    )
+        )
+        # The window leaves the rows partitioned and sorted by block, so they are not moved again.
+        result = result.join(summaries.select(*block, *further), block, "left")
+    else:
+        result = result.withColumns({f"_far_{name}": F.lit(None) for name in totals})
+    combined = {
+        name: total.combine(F.col(f"_near_{name}"), F.col(f"_far_{name}"))
+        for name, total in totals.items()
+    }
+    return result.withColumns(combined).selectExpr(*rows.columns, *totals)
 
 
-def _frame(partition: Sequence[str], order: Sequence[str], span: Span) -> WindowSpec:
+def _frame(partition: Sequence[str], order: Sequence[str], total: Total) -> WindowSpec:
     # Spark evaluates a frame that grows from the start in one pass, but rescans a shrinking one
     # for every row. So "after" is "before" in the opposite order.
-    direction = F.desc if span == "after" else F.asc
+    direction = F.desc if total.span == "after" else F.asc
     window = Window.partitionBy(*partition).orderBy(*map(direction, order))
-    end = Window.unboundedFollowing if span == "all" else -1
-    return window.rowsBetween(Window.unboundedPreceding, end)
-
-
-def _slice_totals(sliced: DataFrame, key: Sequence[str], totals: dict[str, Total]) -> DataFrame:
-    """For each slice of a group that was split, the totals over the slices in their span."""
-    summaries = sliced.groupBy(*key, "_slice").agg(
-        *(total.aggregate(total.value).alias(name) for name, total in totals.items())
+    return window.rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _with_slices(rows: DataFrame, order: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """Add columns that name each row's slice and sort like `order`; none if one slice will do.
+
+    The first order column is cut at its quantiles. A value that fills several slices by itself,
+    such as the instant of a sharp burst, is set apart and cut again by the last order column.
+    """
+    rows = rows.withColumn("_position", _as_number(rows, order[0]))
+    cuts = Counter(_quantiles(rows, "_position"))
+    if not cuts:
+        return rows, []
+    crowded = [cut for cut, slices in cuts.items() if slices > 1 and len(order) > 1]
+    just_above = [math.nextafter(value, math.inf) for value in crowded]
+    rows = _cut(rows, "_position", [*cuts, *just_above], "_slice")
+    if not crowded:
+        return rows, ["_slice"]
+
+    in_crowd = F.col("_position").isin(crowded)
+    rows = rows.withColumn("_tie", F.when(in_crowd, _as_number(rows, order[-1])).otherwise(0.0))
+    rows = _cut(rows, "_tie", _quantiles(rows.where(in_crowd), "_tie"), "_tie_slice")
+    types = dict(rows.dtypes)
+    leading = {
+        f"_tied_{name}": F.when(in_crowd, F.col(name)).otherwise(F.lit(0).cast(types[name]))
+        for name in order[:-1]
+    }
+    return rows.withColumns(leading), ["_slice", *leading, "_tie_slice"]
+
+
+def _as_number(rows: DataFrame, name: str) -> Column:
+    """A double that never decreases as the column `name` grows."""
+    conversions = {
+        "timestamp": f"unix_micros({name})",
+        # Text sorts by its bytes, of which a double can tell six apart.
+        "string": f"conv(hex(rpad(binary({name}), 6)), 16, 10)",
+    }
+    return F.expr(f"double({conversions.get(dict(rows.dtypes)[name], name)})")
+
+
+def _quantiles(rows: DataFrame, name: str) -> list[float]:
+    """Values of the column `name` that cut `rows` into as many slices as the cluster can use."""
+    settings = rows.sparkSession.conf
+    least_rows = int(settings.get(ROWS_PER_SLICE_SETTING, str(DEFAULT_ROWS_PER_SLICE)))
+    tasks = int(settings.get("spark.sql.shuffle.partitions"))
+    most = min(tasks * _SLICES_PER_TASK, _MAX_SLICES)
+    shares = ", ".join(f"{cut / most}D" for cut in range(most))
+    # One task merges the sketches in the end, so their number must not grow with the input.
+    sampled, grid = (
+        rows.select(name)
+        .sample(min(1.0, _SAMPLES_PER_SLICE / least_rows), seed=0)
+        .repartition(min(tasks, _SKETCH_TASKS))
+        .selectExpr("count(*)", f"percentile_approx({name}, array({shares}), {4 * most}) AS grid")
+        .first()
     )
-    carried = summaries.select(
-        *key,
-        "_slice",
-        F.count("*").over(_frame(key, ["_slice"], "all")).alias("_slices"),
-        *(
-            total.aggregate(name).over(_frame(key, ["_slice"], total.span)).alias(f"_far_{name}")
-            for name, total in totals.items()
-        ),
-    )
-    return carried.where("_slices > 1").drop("_slices")
+    slices = min(most, sampled // _SAMPLES_PER_SLICE)
+    return [grid[cut * most // slices] for cut in range(1, slices)]
 
 
-@dataclass(frozen=True)
-class _Cuts:
-    points: Column
-    count: int
-
-
-def _cut_points(rows: DataFrame, sort_key: Sequence[str]) -> _Cuts | None:
-    """Sorted values of `sort_key` that cut `rows` evenly; None if they all fit one slice."""
-    size = int(rows.sparkSession.conf.get(ROWS_PER_SLICE_SETTING, str(DEFAULT_ROWS_PER_SLICE)))
-    row_count = rows.count()
-    slices = min(math.ceil(row_count / size), MAX_SLICES)
-    if slices <= 1:
-        return None
-    sample = rows.select(F.struct(*sort_key).alias("point")).sample(
-        min(1.0, slices * _SAMPLES_PER_SLICE / row_count), seed=0
-    )
-    picked = sample.agg(F.sort_array(F.collect_list("point")).alias("points")).selectExpr(
-        f"array_compact(transform(sequence(1L, {slices - 1}L), "
-        f"i -> get(points, int(i * size(points) div {slices})))) AS cuts"
-    )
-    # One JSON string is a far cheaper literal to build than thousands of structs.
-    text = picked.select(F.to_json("cuts")).first()[0]
-    return _Cuts(F.sort_array(F.from_json(F.lit(text), picked.schema[0].dataType)), slices - 1)
-
-
-def _with_slices(rows: DataFrame, sort_key: Sequence[str], cuts: _Cuts | None) -> DataFrame:
-    """Add `_slice`, the number of cuts at or below the row, by an unrolled binary search."""
-    rows = rows.withColumn("_slice", F.lit(0))
-    if cuts is None:
-        return rows
-    point, found = F.struct(*sort_key), F.col("_slice")
-    for bit in reversed(range(cuts.count.bit_length())):
-        step = 1 << bit
-        passed = F.get(cuts.points, found + (step - 1)) <= point
-        rows = rows.withColumn("_slice", found + F.when(passed, step).otherwise(0))
-    return rows
+def _cut(rows: DataFrame, name: str, cuts: Sequence[float], output: str) -> DataFrame:
+    splits = sorted({-math.inf, 0.0, *cuts, math.inf})
+    return Bucketizer(splits=splits, inputCol=name, outputCol=output).transform(rows)

@@ -7,8 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapetalk.functions.grains import HOUR, floor_time, micros, period_number, period_start
-from tapetalk.functions.numbers import or_zero
+from tapetalk.functions.grains import HOUR, micros, period_number, period_start
 from tapetalk.functions.text import cashtags, hashtags
 from tapetalk.operators.mentions import count_mentions, mention_stats
 from tapetalk.operators.ranking import most_mentioned_first, top
@@ -41,7 +40,7 @@ def mention_spikes(
     return (
         posts.groupBy("symbol", period_number("recorded_time", HOUR).alias("hour"))
         .agg(F.count("*").alias("tweet_count"), F.count_distinct("content").alias("distinct_texts"))
-        .withColumn("previous_count", or_zero(F.sum("tweet_count").over(baseline)))
+        .withColumn("previous_count", F.zeroifnull(F.sum("tweet_count").over(baseline)))
         .where((count >= min_posts) & (count * baseline_hours >= factor * F.col("previous_count")))
         .withColumn("recorded_time", period_start("hour", HOUR))
         .select("symbol", "recorded_time", "tweet_count", "previous_count", "distinct_texts")
@@ -122,7 +121,7 @@ def symbol_comentions(posts: DataFrame) -> DataFrame:
     """
     named = F.array_sort(F.array_union(F.array("symbol"), cashtags("content")))
     sets = materialize(posts.groupBy(named.alias("symbols")).agg(F.count("*").alias("posts")))
-    reach = sets.select(F.explode("symbols").alias("symbol"), "posts").groupBy("symbol").sum("posts")
+    reach = sets.selectExpr("explode(symbols) AS symbol", "posts").groupBy("symbol").sum("posts")
 
     size = _SYMBOLS_PER_PIECE
     pairs = (

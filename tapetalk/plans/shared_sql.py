@@ -38,7 +38,9 @@ def is_decimal(text: str) -> str:
     return f"coalesce(regexp_full_match({text}, {DECIMAL}) AND {finite}, false)"
 
 
-def score(positive: Iterable[str] = POSITIVE_WORDS, negative: Iterable[str] = NEGATIVE_WORDS) -> str:
+def score(
+    positive: Iterable[str] = POSITIVE_WORDS, negative: Iterable[str] = NEGATIVE_WORDS
+) -> str:
     """The word-list score of `content`."""
     up, down = (" OR ".join(f"contains(content, '{w}')" for w in ws) for ws in (positive, negative))
     return f"CASE WHEN {up} THEN 1 WHEN {down} THEN -1 WHEN content IS NOT NULL THEN 0 END"
@@ -46,7 +48,7 @@ def score(positive: Iterable[str] = POSITIVE_WORDS, negative: Iterable[str] = NE
 
 def color(total: str) -> str:
     """The colour of a summed sentiment."""
-    return f"CASE WHEN {total} > 0 THEN '#5CFF5C' WHEN {total} < 0 THEN '#FF5C5C' ELSE '#5C5CFF' END"
+    return f"CASE sign({total}) WHEN 1 THEN '#5CFF5C' WHEN -1 THEN '#FF5C5C' ELSE '#5C5CFF' END"
 
 
 def pearson(x: str, y: str) -> str:
@@ -159,7 +161,8 @@ STORED_MENTIONS = f"""(
            tweet_count::BIGINT AS tweet_count, sentiment::BIGINT AS sentiment
     FROM stored_mentions)"""
 
-STORED_POSTS = f"(SELECT symbol, {utc('recorded_time')} AS recorded_time, content FROM stored_posts)"
+STORED_POSTS = f"""(
+    SELECT symbol, {utc("recorded_time")} AS recorded_time, content FROM stored_posts)"""
 
 FIRST_AND_LAST_MS = ", epoch_ms(min(trade_time)) AS open_ms, epoch_ms(max(trade_time)) AS close_ms"
 

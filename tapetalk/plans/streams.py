@@ -32,9 +32,8 @@ def feed_publish_job(spark: SparkSession, data_dir: str, pairs: int = 5) -> Data
     capture, (root, run) = Capture(spark, data_dir), _workspace(spark)
     feed, target = Replay(capture.feed_records()), FolderTopic(f"{root}/trade_topic")
     watchlist = capture.table("watchlist")
-    run_replay(
-        lambda: trades.start_feed_publisher(spark, feed.topic(), watchlist, target, run, pairs), feed
-    )
+    job = partial(trades.start_feed_publisher, spark, feed.topic(), watchlist, target, run, pairs)
+    run_replay(job, feed)
     return _published_lines(spark, target)
 
 
@@ -90,9 +89,8 @@ def post_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     source = Replay(capture.table("post_records"))
     kept = capture.restore_posts(f"{root}/posts")
     mentions = capture.restore_mentions(f"{root}/mentions")
-    run_replay(
-        partial(posts.start_post_job, spark, source.topic(), kept, mentions, run, "earliest"), source
-    )
+    job = partial(posts.start_post_job, spark, source.topic(), kept, mentions, run, "earliest")
+    run_replay(job, source)
     return mentions.read()
 
 
@@ -106,9 +104,8 @@ def post_stream_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     source = Replay(Capture(spark, data_dir).table("post_records"))
     kept, mentions = post_table(spark, f"{root}/posts"), mention_table(spark, f"{root}/mentions")
     crashing = CrashingTable(mentions, before={1}, after={3})
-    run_replay(
-        partial(posts.start_post_job, spark, source.topic(), kept, crashing, run, "earliest"), source
-    )
+    job = partial(posts.start_post_job, spark, source.topic(), kept, crashing, run, "earliest")
+    run_replay(job, source)
     day = utc_date("recorded_time").alias("day")
     stored = kept.read().groupBy("symbol", day).agg(F.count("*").alias("kept_posts"))
     days = mentions.read().where("frequency = 'day'")
@@ -229,7 +226,8 @@ def _replay_priced_trades(spark: SparkSession, data_dir: str) -> tuple[Replay, D
 
 def _published_lines(spark: SparkSession, topic: FolderTopic) -> DataFrame:
     lines = ingest.parse_trade_records(topic.read(spark))
-    return lines.selectExpr("symbol", "price", "quantity", "unix_millis(trade_time) AS trade_time_ms")
+    time = F.unix_millis("trade_time").alias("trade_time_ms")
+    return lines.select("symbol", "price", "quantity", time)
 
 
 def _subscribe(

@@ -26,7 +26,9 @@ def build_session(
     name: str = "tapetalk", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Get or create a session. `settings` and the cluster's own settings win over the defaults."""
-    builder = SparkSession.builder.appName(name).config(map=dict(settings or {}))
+    # Recording the Python call site of every column expression triples the cost of building it.
+    builder = SparkSession.builder.config("spark.python.sql.dataFrameDebugging.enabled", "false")
+    builder = builder.appName(name).config(map=dict(settings or {}))
     if master:
         builder = builder.master(master)
     spark = builder.getOrCreate()

@@ -38,7 +38,8 @@ _CSV_OPTIONS = {
     "ignoreMissingFiles": False,
 }
 _DATE_PARTS = ("year", "month", "day")
-_DAY_FOLDER = r"/([1-9][0-9]{0,3})/([1-9][0-9]?)/([1-9][0-9]?)"
+_FILE_PATH = "_metadata.file_path"
+_DAY_FOLDER = r"([1-9][0-9]{0,3})/([1-9][0-9]?)/([1-9][0-9]?)"
 
 # File numbers are never negative, so every file is above this mark.
 NO_MARK = -1
@@ -54,19 +55,22 @@ class Archive(Protocol):
         """The trades of complete files, as the files appear."""
 
 
-def numbered_file_columns(
-    path: Column, prefix: str = DEFAULT_FILE_PREFIX, root: str | None = None
-) -> dict[str, Column]:
-    """`arrival_date` and `file_epoch` of a path `<root>/Y/M/D/<prefix>.N`.
+def is_numbered_file(path: str, prefix: str = DEFAULT_FILE_PREFIX) -> Column:
+    """Whether the column `path` ends in `/Y/M/D/<prefix>.N`, with a real date."""
+    pattern = rf"\A{_DAY_FOLDER}/\Q{prefix}\E\.[0-9]{{1,18}}\z"
+    real_date = numbered_file_columns(path)["arrival_date"].isNotNull()
+    return F.substring_index(path, "/", -4).rlike(pattern) & real_date
 
-    The date is null for any other path. Without `root`, only the end of the path is checked.
+
+def numbered_file_columns(path: str) -> dict[str, Column]:
+    """The `arrival_date` and `file_epoch` in the column `path`, where `is_numbered_file` holds.
+
+    Spark evaluates these for every line of a file, so they avoid regular expressions.
     """
-    start = "" if root is None else rf"\A\Q{root}\E"
-    pattern = rf"{start}{_DAY_FOLDER}/\Q{prefix}\E\.([0-9]{{1,18}})\z"
-    year, month, day, number = (F.regexp_extract(path, pattern, group) for group in (1, 2, 3, 4))
+    folders = f"substring_index(substring_index({path}, '/', -4), '/', 3)"
     return {
-        "arrival_date": F.concat_ws("-", F.lpad(year, 4, "0"), month, day).try_cast("date"),
-        "file_epoch": number.try_cast("long"),
+        "arrival_date": F.expr(f"try_cast('000' || replace({folders}, '/', '-') AS date)"),
+        "file_epoch": F.expr(f"try_cast(substring_index({path}, '.', -1) AS bigint)"),
     }
 
 
@@ -114,8 +118,8 @@ class NumberedArchive:
             return []
         listing = spark.read.format("binaryFile").load([self._folder(day) for day in days])
         newest = (
-            listing.withColumns(numbered_file_columns(F.col("path"), self.prefix))
-            .where("arrival_date IS NOT NULL")
+            listing.where(is_numbered_file("path", self.prefix))
+            .withColumns(numbered_file_columns("path"))
             .groupBy("arrival_date")
             .agg(F.max("file_epoch"))
         )
@@ -127,7 +131,7 @@ class NumberedArchive:
 
     def read_files(self, spark: SparkSession, ranges: list[FileRange]) -> DataFrame:
         """The trades of the files in `ranges`. Other files are skipped by name, unopened."""
-        columns = self._file_columns()
+        columns = numbered_file_columns(_FILE_PATH)
         bounds = ", ".join(f"DATE'{r.day}', array({r.after}L, {r.last}L)" for r in ranges)
         bound = F.try_element_at(F.expr(f"map({bounds})"), columns["arrival_date"])
         number = columns["file_epoch"]
@@ -155,13 +159,9 @@ class NumberedArchive:
         reader = spark.read.schema(_CSV_SCHEMA).options(**self._options())
         return reader.csv([self._folder(day) for day in days])
 
-    def _file_columns(self) -> dict[str, Column]:
-        path = F.col("_metadata.file_path")
-        return {"source_file": path, **numbered_file_columns(path, self.prefix)}
-
     def _trades(self, lines: DataFrame) -> DataFrame:
-        columns = self._file_columns()
-        complete = lines.where(columns["arrival_date"].isNotNull()).withColumns(columns)
+        columns = {"source_file": F.col(_FILE_PATH), **numbered_file_columns(_FILE_PATH)}
+        complete = lines.where(is_numbered_file(_FILE_PATH, self.prefix)).withColumns(columns)
         return _typed(complete).select(*columns, *TRADE_FIELDS)
 
 
@@ -220,7 +220,7 @@ class PartitionedArchive:
     @staticmethod
     def _trades(lines: DataFrame) -> DataFrame:
         columns = {
-            "source_file": F.col("_metadata.file_path"),
+            "source_file": F.col(_FILE_PATH),
             "arrival_date": F.make_date(*_DATE_PARTS),
         }
         return _typed(lines.withColumns(columns)).select(*columns, *TRADE_FIELDS)
@@ -237,7 +237,7 @@ def _stream_reader(spark: SparkSession, schema: str, max_files: int | None) -> D
 
 
 def _folder_date(folder: str) -> date | None:
-    match = re.search(rf"{_DAY_FOLDER}\Z", folder)
+    match = re.search(rf"/{_DAY_FOLDER}\Z", folder)
     try:
         return date(*map(int, match.groups())) if match else None
     except ValueError:

@@ -5,9 +5,12 @@ from __future__ import annotations
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tapetalk.sources.filesystem import FileSystem
 
+MAX_BROADCAST_ROWS = 200_000
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that `spark.checkpoint.dir` names. Only a local session may leave it unset."""
@@ -37,3 +40,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = f"{scratch_folder(spark)}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Mark materialized `rows` for broadcast if a count shows them to be few; else leave them."""
+    return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows

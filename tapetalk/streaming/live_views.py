@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tapetalk.functions.grains import DAY, MINUTE, floor_time, shift, utc_date
-from tapetalk.functions.numbers import finite_or_null, or_zero
+from tapetalk.functions.numbers import finite_or_null
 from tapetalk.operators.candles import SERIES_KEY, fold_candles, partial_candles
 from tapetalk.operators.ingest import parse_post_records, parse_trade_records
 from tapetalk.schemas import CANDLE_VALUES, OHLCV, TRADE_FIELDS
@@ -61,7 +61,8 @@ class LiveTicker:
             trades.withColumn("age", F.dense_rank().over(newest_first))
             .where("age <= 2")
             .groupBy("symbol")
-            .agg(F.max("trade").alias("latest"), F.expr("max(if(age = 2, trade, NULL)) AS previous"))
+            .agg(F.expr("max(trade) AS latest"), F.expr("max(trade) FILTER (WHERE age = 2)"))
+            .toDF("symbol", "latest", "previous")
         )
 
 
@@ -90,7 +91,7 @@ class LiveChart:
     def read(self) -> DataFrame:
         """The chart: one row per symbol and minute with a trade."""
         traded = self.table.read().where("trade_count > 0")
-        return traded.select(*SERIES_KEY, *OHLCV, or_zero("tweet_count").alias("tweet_count"))
+        return traded.select(*SERIES_KEY, *OHLCV, F.zeroifnull("tweet_count").alias("tweet_count"))
 
     def _process(self, batch: DataFrame, progress: Progress) -> None:
         with cached(batch):

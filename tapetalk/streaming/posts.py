@@ -49,7 +49,8 @@ def start_post_job(
             posts.add(batch, progress)
             mentions.add(mention_stats_all_grains(score_posts(batch, lexicon)), progress)
 
-    return run.for_each_batch(parse_post_records(source.stream(spark, run.checkpoint, start)), write)
+    records = source.stream(spark, run.checkpoint, start)
+    return run.for_each_batch(parse_post_records(records), write)
 
 
 def start_running_mentions(
@@ -106,7 +107,8 @@ class SlidingTrends:
             first, last = new.agg(F.min("pane") - panes, F.max("pane") + panes).first()
             touched = new.select("pane").distinct().select(ends)
             nearby = self.counts.read().where(F.col("pane").between(first, last))
-            totals = symbol_totals(nearby.select("*", ends).join(touched, "end_pane", "semi"), "end_pane")
+            periods = nearby.select("*", ends).join(touched, "end_pane", "semi")
+            totals = symbol_totals(periods, "end_pane")
             leaders = top(totals, most_mentioned_first(), self.limit, per=["end_pane"])
             # Symbols never leave a period, so its new ranks cover all of its old ones.
             window_end = period_start("end_pane", self.step)

@@ -50,7 +50,9 @@ def unique_trade_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, TRADE, ["seq"])
 
 
-def start_trade_deduplication(trades: DataFrame, table: KeyedTable, run: StreamRun) -> StreamingQuery:
+def start_trade_deduplication(
+    trades: DataFrame, table: KeyedTable, run: StreamRun
+) -> StreamingQuery:
     """Append each trade of an at-least-once stream to `table` exactly once.
 
     A repeat may come any time later, so a state store would have to hold every `seq` for ever. The

@@ -82,7 +82,7 @@ def _feed_messages() -> list[str | None]:
         f"[{good}]",
         good.replace('"', "'"),
         *(trade_message(s=symbol) for symbol in [*SYMBOLS, "", 5, None, ["A"]]),
-        *(trade_message(p=price) for price in [1, -0.5, 1e-9, 1e300, "1e999", " 1", True, {"p": 1}]),
+        *(trade_message(p=p) for p in [1, -0.5, 1e-9, 1e300, "1e999", " 1", True, {"p": 1}]),
         *(trade_message(T=time) for time in [0, -1, 10**13, 1.0, "5", 10**30]),
         *(trade_message(t=number) for number in [0, 10**18 - 1, 10**18, -3, "20", 30.0, None]),
         trade_message(without="p", P="1"),
@@ -126,10 +126,11 @@ def _requests() -> list[tuple]:
     ]
     rows = [("trending", None, None, start, end) for start in starts]
     rows.append(("trending", "x", "x", "1969-12-31T23:00:00.0Z", "2200-01-01T00:00:00.0Z"))
+    series = [(" eDge ", "minute"), ("\tedge", "day"), ("edge", "Day"), (" ", "")]
     rows += [
         (route, symbol, frequency, None, None)
         for route in ["mentions", "prices"]
-        for symbol, frequency in [(" eDge ", "minute"), ("\tedge", "day"), ("edge", "Day"), (" ", "")]
+        for symbol, frequency in series
     ]
     return [(number, *row) for number, row in enumerate(rows)]
 
@@ -186,5 +187,6 @@ def write_awkward_capture(source: str, target: Path) -> None:
     for name, rows in awkward_rows().items():
         table = pq.read_table(f"{source}/{name}.parquet")
         columns = [column.split()[0] for column in CAPTURED[name].split(", ")]
-        added = pa.Table.from_pylist([dict(zip(columns, r, strict=True)) for r in rows], table.schema)
+        named = [dict(zip(columns, row, strict=True)) for row in rows]
+        added = pa.Table.from_pylist(named, table.schema)
         pq.write_table(pa.concat_tables([table, added]), target / f"{name}.parquet")

@@ -28,7 +28,8 @@ def spark():
         .config("spark.driver.memory", "4g")
         # The tests run thousands of tiny stages, which never repay the optimising JIT compiler.
         .config(
-            "spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+            "spark.driver.extraJavaOptions",
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         )
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")

@@ -43,14 +43,14 @@ def posts(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
     return score_posts(frame(spark, CAPTURED["posts"], padded))
 
 
-def records(spark: SparkSession, payloads: Iterable[str | bytes | None], first: int = 0) -> DataFrame:
+def records(spark: SparkSession, payloads: Iterable[str | bytes | None]) -> DataFrame:
     """Topic records, one second apart."""
     return frame(
         spark,
         RECORD,
         [
             (seq, at("2024-01-01") + timedelta(seconds=seq), as_bytes(payload))
-            for seq, payload in enumerate(payloads, first)
+            for seq, payload in enumerate(payloads)
         ],
     )
 

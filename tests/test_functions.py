@@ -16,7 +16,8 @@ from tests.rows import at, frame, values
 
 
 def test_buckets_are_utc_and_weeks_start_on_monday(spark):
-    times = frame(spark, "t timestamp", [(at("2025-01-01 00:00:59.999"),), (at("1969-12-31 23:59:30"),)])
+    instants = ["2025-01-01 00:00:59.999", "1969-12-31 23:59:30"]
+    times = frame(spark, "t timestamp", [(at(instant),) for instant in instants])
     starts = values(times.select(*(bucket_start("t", grain).alias(grain) for grain in GRAINS)))
     assert starts[0] == (*[at("2025-01-01")] * 3, at("2024-12-30"), *[at("2025-01-01")] * 2)
     before_1970 = ["12-31 23:59", "12-31 23:00", "12-31", "12-29", "12-01", "01-01"]

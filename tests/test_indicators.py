@@ -69,4 +69,5 @@ def test_the_rolling_period_is_clock_time_not_rows(spark):
     prices, gap = walk(400, 0.01), timedelta(minutes=10)
     ticker = market.rolling_ticker(traded_every(spark, gap, prices))
     np.testing.assert_array_equal(column(ticker, "high"), pd.Series(prices).rolling(144, 1).max())
-    np.testing.assert_array_equal(column(ticker, "open"), prices[np.maximum(np.arange(400) - 143, 0)])
+    first_in_period = np.maximum(np.arange(400) - 143, 0)
+    np.testing.assert_array_equal(column(ticker, "open"), prices[first_in_period])

@@ -54,7 +54,8 @@ def test_encoding_keeps_every_digit(spark):
 def test_envelopes_are_not_csv(spark):
     payloads = ['"AB","a","b"', '"ab",""', '" ab","x\n\\"y"', b'"ab","\xff"']
     payloads += ['"ab","x"\n', '"","x"', '"ab","', "junk", None]
-    assert sorted_values(ingest.parse_post_records(records(spark, payloads)).drop("recorded_time")) == [
+    parsed = ingest.parse_post_records(records(spark, payloads))
+    assert sorted_values(parsed, "seq", "symbol", "content") == [
         (0, "ab", 'a","b'),
         (1, "ab", ""),
         (2, " ab", 'x\n\\"y'),
@@ -64,6 +65,7 @@ def test_envelopes_are_not_csv(spark):
 
 def test_the_first_entries_of_the_watchlist_count_as_rows(spark):
     watchlist = frame(spark, CAPTURED["watchlist"], [(9, "ef"), (1, "ab"), (2, "AB"), (3, "Cd")])
-    traded = trades(spark, [(symbol, 1.0, 1.0, at("2025-01-01")) for symbol in ["AB", "CD", "EF", "GH"]])
+    symbols = ["AB", "CD", "EF", "GH"]
+    traded = trades(spark, [(symbol, 1.0, 1.0, at("2025-01-01")) for symbol in symbols])
     assert sorted_values(ingest.on_watchlist(traded, watchlist, 2), "symbol") == [("AB",)]
     assert ingest.on_watchlist(traded, watchlist).count() == 3

@@ -105,7 +105,8 @@ def test_repairs_and_daily_runs_can_be_repeated(spark, tmp_path, table):
 
 def test_post_jobs_can_be_repeated(spark, tmp_path):
     topic = topic_of(spark, tmp_path / "topic", ['"ab","buy"', '"AB","buy"', "junk"])
-    kept, history = post_table(spark, str(tmp_path / "p")), mention_table(spark, str(tmp_path / "m"))
+    kept = post_table(spark, str(tmp_path / "posts"))
+    history = mention_table(spark, str(tmp_path / "history"))
     for _ in range(2):
         posts.upsert_posts(topic, kept)
         posts.rebuild_mention_history(topic, history)
@@ -127,5 +128,6 @@ def test_compacting_the_archive_again_replaces_the_history(spark, tmp_path, arch
     history = trades.trade_history_table(spark, str(tmp_path / "history"))
     for _ in range(2):
         trades.compact_archive(archive, history)
-    assert values(trades.history_manifest(history.read())) == [(date(2025, 1, 9), "AB", 3, 111, 3, 1)]
+    manifest = trades.history_manifest(history.read())
+    assert values(manifest) == [(date(2025, 1, 9), "AB", 3, 111, 3, 1)]
     assert len(history.read().inputFiles()) == 1

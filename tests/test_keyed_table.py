@@ -55,7 +55,8 @@ def test_a_write_is_skipped_once_its_progress_is_stored(open_table, rows):
 def test_a_failed_write_changes_neither_rows_nor_progress(spark, open_table, rows):
     table = open_table()
     table.replace(rows(a=1))
-    failing = spark.range(8).selectExpr("'a' AS name", "if(id < 7, id, raise_error('disk')) AS total")
+    last_row_fails = "if(id < 7, id, raise_error('disk')) AS total"
+    failing = spark.range(8).selectExpr("'a' AS name", last_row_fails)
     for write in (table.add, table.upsert, table.replace):
         with pytest.raises(Exception, match="disk"):
             write(failing, {"job": 0})
@@ -74,7 +75,7 @@ def test_compaction_keeps_rows_progress_and_earlier_readers(open_table, rows):
 
 
 @pytest.mark.parametrize("write, expected", [("add", 121), ("upsert", 6)])
-def test_many_small_writes_are_merged_into_few_layers(monkeypatch, open_table, rows, write, expected):
+def test_small_writes_are_merged_into_few_layers(monkeypatch, open_table, rows, write, expected):
     monkeypatch.setattr(keyed_table, "LAYERS_PER_MERGE", 2)
     table = open_table()
     table.replace(rows(a=100, untouched=7))

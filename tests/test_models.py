@@ -67,7 +67,8 @@ def test_the_activity_forecast_beats_both_baselines(spark, captures):
     result = plans.trade_activity_forecast(spark, folder).toArrow().to_pandas()
     traded = Capture(spark, folder).trades().toArrow().to_pandas()
     counts = traded.groupby(["symbol", traded.trade_time.dt.floor("h")]).size()
-    before = counts.reindex(zip(result.symbol, result.recorded_time - timedelta(hours=1)), fill_value=0)
+    hour_before = zip(result.symbol, result.recorded_time - timedelta(hours=1))
+    before = counts.reindex(hour_before, fill_value=0)
     training = traded[traded.trade_time.between(at("2024-12-18"), at("2025-01-08"), "left")]
     usual = result.symbol.map(training.symbol.value_counts() / (21 * 24)).fillna(0)
 
@@ -86,7 +87,9 @@ def test_a_forecast_ignores_its_own_hour_and_later_ones(spark):
     def first_forecasts(future):
         traded = trades(spark, rows + [("AB", 1.0, 1.0, hour(48))] * future)
         talk = posts(spark, [("ab", hour(48), "")] * future)
-        result = activity.forecast_activity(traded, talk, watchlist, hour(48), hour(49), timedelta(2))
+        result = activity.forecast_activity(
+            traded, talk, watchlist, hour(48), hour(49), training=timedelta(days=2)
+        )
         return dict(values(result, "symbol", "forecast"))
 
     quiet = first_forecasts(0)
@@ -122,7 +125,8 @@ def test_garch_parameters_are_recovered(spark):
         for symbol, returns in series.items()
         for n, price in enumerate(np.exp(np.cumsum(returns)).tolist())
     ]
-    fits = {row.symbol: row for row in volatility.forecast_volatility(trades(spark, rows)).collect()}
+    forecasts = volatility.forecast_volatility(trades(spark, rows))
+    fits = {row.symbol: row for row in forecasts.collect()}
     assert {symbol: fit.model for symbol, fit in fits.items()} == {
         "CLUSTERED": "garch",
         "STEADY": "constant",

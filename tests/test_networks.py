@@ -22,7 +22,8 @@ START = at("2024-01-01")
 def test_components_close_over_long_shuffled_chains(spark):
     nodes = random.Random(0).sample(range(150), 150)
     chains = [nodes[:120], nodes[120:149], nodes[149:] * 2]
-    links = frame(spark, "source int, target int", [l for chain in chains for l in pairwise(chain)])
+    neighbours = [link for chain in chains for link in pairwise(chain)]
+    links = frame(spark, "source int, target int", neighbours)
     expected = {node: min(chain) for chain in chains for node in chain}
     assert dict(values(graphs.connected_components(links))) == expected
 
@@ -39,7 +40,8 @@ def test_page_rank_solves_the_walk_with_dead_ends_and_closed_loops(spark):
     walk /= walk.sum(axis=1, keepdims=True)
     expected = np.linalg.solve(np.eye(50) - 0.85 * walk.T, np.full(50, 0.15 / 50))
 
-    links = frame(spark, "source long, target long, weight int", [(*k, w) for k, w in weights.items()])
+    rows = [(*link, weight) for link, weight in weights.items()]
+    links = frame(spark, "source long, target long, weight int", rows)
     ranks = graphs.page_rank(spark.range(50).toDF("node"), links)
     np.testing.assert_allclose([score for _, score in sorted_values(ranks)], expected, rtol=1e-9)
 
@@ -63,7 +65,8 @@ def market(spark, returns: pd.DataFrame, gap: timedelta):
 
 def test_every_pair_is_found_in_exactly_one_tile(spark, monkeypatch):
     monkeypatch.setattr(networks, "MAX_TILE_SYMBOLS", 2)
-    returns = pd.DataFrame(np.random.default_rng(0).normal(0, 0.01, (30, 9)), columns=list("ABCDEFGHI"))
+    noise = np.random.default_rng(0).normal(0, 0.01, (30, 9))
+    returns = pd.DataFrame(noise, columns=list("ABCDEFGHI"))
     returns.loc[20:, "A"] = np.nan
     watchlist = frame(spark, CAPTURED["watchlist"], enumerate(returns))
     result = networks.watchlist_correlations(market(spark, returns, timedelta(hours=1)), watchlist)

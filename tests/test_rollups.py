@@ -67,12 +67,13 @@ def test_candles_at_every_grain(traded):
 
 
 def test_without_seq_the_price_breaks_ties(traded):
-    assert (after(60), 98, 99) in values(ohlcv(traded.drop("seq"), "minute"), "recorded_time", "open", "close")
+    candles = ohlcv(traded.drop("seq"), "minute")
+    assert (after(60), 98, 99) in values(candles, "recorded_time", "open", "close")
 
 
 def test_a_coarse_grain_by_itself(traded):
     weeks = ohlcv(traded, "week").where("symbol = 'AB'")
-    assert sorted_values(weeks, "recorded_time", "volume") == [(at("2023-12-25"), 1), (MONDAY, 5.25)]
+    assert dict(values(weeks, "recorded_time", "volume")) == {at("2023-12-25"): 1, MONDAY: 5.25}
 
 
 @settings(max_examples=6, deadline=None, database=None, derandomize=True)
@@ -110,7 +111,8 @@ def test_merged_mentions_equal_one_pass(posted):
 
 
 def test_the_highest_seq_survives_a_key(posted):
-    survivors = dict(values(surviving_posts(posted).where("symbol = 'ab'"), "recorded_time", "content"))
+    kept = surviving_posts(posted).where("symbol = 'ab'")
+    survivors = dict(values(kept, "recorded_time", "content"))
     assert len(survivors) == 4
     assert survivors[after(20)] == "BUY NOW"
 
@@ -142,11 +144,14 @@ def test_series_come_oldest_first_for_any_spelling(traded, posted):
     series = dashboard.mention_series(mentions, " aB ", "minute")
     assert values(series) == [(MONDAY, 4, 1), (after(120), 1, 1)]
     chart = dashboard.price_and_mentions(candles, mentions, " aB ", "minute")
-    assert values(chart, "recorded_time", "tweet_count") == [(after(-60), 0), (MONDAY, 4), (after(60), 0)]
+    counts = values(chart, "recorded_time", "tweet_count")
+    assert counts == [(after(-60), 0), (MONDAY, 4), (after(60), 0)]
     assert dashboard.mention_series(mentions, "ab' OR '1'='1", "minute").isEmpty()
 
 
-@pytest.mark.parametrize("symbol, grain", [("  ", "day"), (None, "day"), ("ab", None), ("ab", "daily")])
+@pytest.mark.parametrize(
+    "symbol, grain", [("  ", "day"), (None, "day"), ("ab", None), ("ab", "daily")]
+)
 def test_series_refuse_bad_arguments(posted, symbol, grain):
     mentions = mention_stats_all_grains(posted)
     with pytest.raises(ValueError):

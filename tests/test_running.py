@@ -7,11 +7,11 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tapetalk.operators.running import ROWS_PER_SLICE_SETTING, max_of, sum_of, with_running
+from tapetalk.operators.running import ROWS_PER_SLICE_SETTING, last_of, max_of, sum_of, with_running
 from tests.rows import frame, sorted_values
 
 
-@pytest.fixture(params=[1, 7, 100, 10_000])
+@pytest.fixture(params=[1, 80, 10_000])
 def sliced(spark, request):
     session = spark.newSession()
     session.conf.set(ROWS_PER_SLICE_SETTING, request.param)
@@ -26,17 +26,17 @@ def test_totals_match_a_plain_loop(sliced):
     ]
     expected = []
     for row in sorted(rows):
-        before = [other[3] for other in rows if other[0] == row[0] and other < row]
+        before = [other[3] for other in sorted(rows) if other[0] == row[0] and other < row]
         later = [other[3] for other in rows if other[0] == row[0] and other > row]
-        whole = sum(before) + row[3] + sum(later)
-        expected.append((*row, sum(before), sum(later), whole, max(before, default=None)))
+        large = [None, *(amount for amount in before if amount > 5)][-1]
+        expected.append((*row, sum(before), sum(later), large, max(before, default=None)))
     result = with_running(
         frame(sliced, "name string, time int, seq int, amount int", rows),
         ["name"],
         ["time", "seq"],
         before=sum_of("amount"),
         later=sum_of("amount", "after"),
-        whole=sum_of("amount", "all"),
+        large=last_of("if(amount > 5, amount, NULL)"),
         peak=max_of("amount"),
     )
     assert sorted_values(result) == expected
@@ -44,8 +44,9 @@ def test_totals_match_a_plain_loop(sliced):
 
 def test_copies_each_take_a_position(sliced):
     rows = frame(sliced, "time int", [(1,)] * 50 + [(0,), (2,)] * 5)
-    numbered = with_running(rows, [], ["time"], position=sum_of(F.lit(1)))
-    assert sorted_values(numbered, "position", "time") == list(enumerate([0] * 5 + [1] * 50 + [2] * 5))
+    numbered = with_running(rows, [], ["time"], position=sum_of("1"))
+    times = [0] * 5 + [1] * 50 + [2] * 5
+    assert sorted_values(numbered, "position", "time") == list(enumerate(times))
 
 
 def test_one_key_at_one_instant_is_spread_over_tasks(spark):
@@ -53,7 +54,7 @@ def test_one_key_at_one_instant_is_spread_over_tasks(spark):
     session.conf.set(ROWS_PER_SLICE_SETTING, 500)
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
     rows = session.range(40_000).selectExpr("'hot' AS symbol", "0 AS time", "id AS seq")
-    numbered = with_running(rows, ["symbol"], ["time", "seq"], position=sum_of(F.lit(1)))
+    numbered = with_running(rows, ["symbol"], ["time", "seq"], position=sum_of("1"))
     tasks = numbered.select("*", F.spark_partition_id().alias("task")).toPandas()
     assert (tasks.position == tasks.seq).all()
     assert tasks.task.value_counts(normalize=True).max() < 0.3

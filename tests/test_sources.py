@@ -47,7 +47,7 @@ def test_a_replay_delivers_every_row_in_order(spark):
 
 
 def test_unpacking_writes_nothing_outside_the_archive(spark):
-    paths = ["/tradeData/2025/1/9/tradeData.5", "/tradeData/../../../escaped", "/tradeData/1/1/1/.."]
+    paths = [f"/tradeData/{end}" for end in ["2025/1/9/tradeData.5", "../../../out", "1/1/1/.."]]
     lines = frame(spark, CAPTURED["archive_lines"], [(path, 1, "AB,1,2,3") for path in paths])
     archive, files = unpack_archive(lines)
     assert files == 1

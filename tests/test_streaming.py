@@ -74,7 +74,8 @@ def test_a_batch_that_is_replayed_adds_no_volume(spark, tmp_path, run):
 
 def test_the_post_tables_agree_after_both_kinds_of_crash(spark, tmp_path, run):
     replay = Replay(records(spark, ['"ab","buy"'] * 4), batches=2)
-    kept, mentions = post_table(spark, str(tmp_path / "p")), mention_table(spark, str(tmp_path / "m"))
+    kept = post_table(spark, str(tmp_path / "posts"))
+    mentions = mention_table(spark, str(tmp_path / "mentions"))
     crashing = CrashingTable(mentions, before={1}, after={3})
     start = partial(posts.start_post_job, spark, replay.topic(), kept, crashing, run, "earliest")
     assert run_replay(start, replay) == 2
@@ -91,7 +92,8 @@ def test_a_drill_does_not_hide_a_real_failure(feed, run):
 
 def test_starting_at_the_latest_record_skips_only_the_backlog(spark, tmp_path, feed, run):
     source = feed(RECORD)
-    kept, mentions = post_table(spark, str(tmp_path / "p")), mention_table(spark, str(tmp_path / "m"))
+    kept = post_table(spark, str(tmp_path / "posts"))
+    mentions = mention_table(spark, str(tmp_path / "mentions"))
     for seq, text in enumerate([b"backlog", b"sent while stopped"]):
         source.send((seq, minute(seq), b'"ab","%s"' % text))
         posts.start_post_job(spark, source.topic, kept, mentions, run, "latest").awaitTermination()
@@ -178,7 +180,8 @@ def test_late_posts_rerank_their_old_periods(spark, tmp_path, feed, run):
     for batch in ([("cd", 0), ("ef", 600)], [("ab", 29)]):
         source.send(*((symbol, minute(number), "", 0) for symbol, number in batch))
         trends.start(score_posts(source.stream()), run).awaitTermination()
-    leaders = [symbol for _, symbol in sorted_values(trends.rankings.read(), "window_end", "symbol")]
+    periods = sorted_values(trends.rankings.read(), "window_end", "symbol")
+    leaders = [symbol for _, symbol in periods]
     assert leaders == ["cd"] * 5 + ["ab"] * 6 + ["ef"] * 6
 
 
