@@ -18,6 +18,10 @@ _FEATURES = ("usual", "usual_now", "last_hour", "last_minutes", "last_day", "las
 # Trades in the last minutes of an hour hint at a burst that runs on into the next.
 _CLOSING_MINUTES = 10 * MINUTE
 
+# An hour with this many times the trades of a symbol's 99th percentile is a freak. A single one
+# would decide a least-squares fit, so it is kept out of training and capped in averages.
+_FREAK_FACTOR = 5
+
 
 def forecast_activity(
     trades: DataFrame,
@@ -35,9 +39,10 @@ def forecast_activity(
     hours = _hourly_counts(trades, posts, watchlist, start - training, end)
     is_training = F.col("recorded_time") < start
     examples = VectorAssembler(inputCols=list(_FEATURES), outputCol="features").transform(
-        materialize(_with_features(hours, is_training))
+        _with_features(hours, is_training)
     )
-    learnable = examples.where(is_training & (F.col("usual") > 0))
+    ordinary = "usual > 0 AND greatest(trade_count, last_hour) <= ceiling"
+    learnable = materialize(examples.where(is_training).where(ordinary))
     later = examples.where(~is_training)
     if learnable.isEmpty():
         predicted = later.withColumn("prediction", F.col("last_hour"))
@@ -52,9 +57,8 @@ def forecast_activity(
         )
         model = regression.fit(learnable.withColumn("weight", 1 / F.col("usual")))
         predicted = model.transform(later)
-    return predicted.selectExpr(
-        "symbol", "recorded_time", "trade_count", "greatest(prediction, 0D) AS forecast"
-    )
+    forecast = "least(greatest(prediction, 0D), greatest(ceiling, last_hour)) AS forecast"
+    return predicted.selectExpr("symbol", "recorded_time", "trade_count", forecast)
 
 
 def _hourly_counts(
@@ -81,24 +85,31 @@ def _hourly_counts(
 
 
 def _with_features(hours: DataFrame, is_training: Column) -> DataFrame:
-    history = Window.partitionBy("symbol").orderBy("hour")
-    trained = F.when(is_training, F.col("trade_count"))
+    symbol = Window.partitionBy("symbol")
+    history = symbol.orderBy("hour")
+    busy_hour = F.percentile(F.when(is_training, F.col("trade_count")), 0.99).over(symbol)
+    tamed = materialize(
+        hours.withColumn("ceiling", _FREAK_FACTOR * (busy_hour + 1)).withColumn(
+            "tamed", F.least("trade_count", "ceiling")
+        )
+    )
+    trained = F.when(is_training, F.col("tamed"))
     # The daily rhythm is the whole market's, which is far less noisy than one symbol's.
     hour_of_day = F.pmod("hour", F.lit(24)).alias("hour_of_day")
-    market_mean = hours.agg(F.avg(trained)).scalar()
-    rhythm = hours.groupBy(hour_of_day).agg(F.avg(trained).alias("mean_now"))
-    usual = F.avg(trained).over(Window.partitionBy("symbol"))
+    market_mean = tamed.agg(F.avg(trained)).scalar()
+    rhythm = tamed.groupBy(hour_of_day).agg(F.avg(trained).alias("mean_now"))
+    usual = F.avg(trained).over(symbol)
     features = {
         "usual": usual,
         "usual_now": usual * F.try_divide("mean_now", market_mean),
         "last_hour": F.lag("trade_count").over(history),
         "last_minutes": F.lag("closing_trades").over(history),
-        "last_day": F.avg("trade_count").over(history.rowsBetween(-24, -1)),
+        "last_day": F.avg("tamed").over(history.rowsBetween(-24, -1)),
         "last_posts": F.lag("post_count").over(history),
     }
     return (
-        hours.select("*", hour_of_day)
+        tamed.select("*", hour_of_day)
         .join(rhythm, "hour_of_day")
         .withColumns({name: F.zeroifnull(value).cast("double") for name, value in features.items()})
-        .select("symbol", "recorded_time", "trade_count", *features)
+        .select("symbol", "recorded_time", "trade_count", "ceiling", *features)
     )
