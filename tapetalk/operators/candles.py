@@ -3,7 +3,7 @@
 Trades are ordered by time, then by `seq`. Archive lines have no `seq`, so trades without that
 column are ordered by time, then by price. A candle keeps the place of its first and last trade in
 that order. `fold_candles` is therefore associative and commutative, and one function serves to
-roll minutes up, to merge late trades and to compact tables.
+merge late trades, to combine batches and to compact tables.
 """
 
 from __future__ import annotations
@@ -33,6 +33,9 @@ from tapetalk.schemas import OHLCV, ROLLUP_KEY
 
 SERIES_KEY = ("symbol", "recorded_time")
 
+# A year has fewer than 2**35 milliseconds, which leaves this many bits of a long for `seq`.
+_HIGH_SEQ_BITS = 28
+
 _ENDS = {"opening": ("open", "open_ms", "open_seq"), "closing": ("close", "close_ms", "close_seq")}
 
 
@@ -73,12 +76,14 @@ def single_trade_candles(trades: DataFrame, *kept: str | Column) -> DataFrame:
 
 
 def partial_candles(trades: DataFrame, width: timedelta, by: Sequence[str] = ()) -> DataFrame:
-    """Reduce trades to a few candles per symbol, `by` and period, ready for `fold_candles`.
+    """Reduce trades to a few candles per symbol, `by` and period of at most a day.
 
     This is the only step that sees every trade, so it has to be a hash aggregate, and ordering by
     a struct would make Spark sort instead. The offset within the period and the low bits of `seq`
     fit one long. The high bits of `seq`, which hardly ever differ, join the grouping key.
     """
+    if width > DAY:
+        raise ValueError("trades are first reduced to periods of at most a day")
     start = floor_time("trade_time", width).alias("recorded_time")
     if "seq" not in trades.columns:
         return fold_candles(single_trade_candles(trades, *by, "symbol", start), [*by, *SERIES_KEY])
@@ -113,27 +118,46 @@ def partial_candles(trades: DataFrame, width: timedelta, by: Sequence[str] = ())
     return grouped.selectExpr(*by, *SERIES_KEY, *OHLCV, "trade_count", *ends)
 
 
+def roll_up(partials: DataFrame, key: Sequence[str] = ROLLUP_KEY) -> DataFrame:
+    """Finish the result of one `partial_candles` call, in buckets of up to a year.
+
+    It equals `fold_candles`, but is a hash aggregate too: such partials have only usable values,
+    and those that end in the same millisecond differ in the high bits of `seq`.
+    """
+    first, last = (
+        f"shiftleft({end}_ms - unix_millis(recorded_time), {_HIGH_SEQ_BITS}) "
+        f"+ shiftright({end}_seq, {64 - _HIGH_SEQ_BITS})"
+        for end in ("open", "close")
+    )
+    aggregates = (
+        *(f"min_by({name}, {first}) AS {name}" for name in _ENDS["opening"]),
+        *(f"max_by({name}, {last}) AS {name}" for name in _ENDS["closing"]),
+        "max(high) AS high",
+        "min(low) AS low",
+        "sum(volume) AS volume",
+        "sum(trade_count) AS trade_count",
+    )
+    return partials.groupBy(*key).agg(*map(F.expr, aggregates))
+
+
 def ohlcv(trades: DataFrame, grain: str) -> DataFrame:
     """One candle per symbol and traded bucket of `grain`."""
     partials = partial_candles(trades, FIXED_WIDTHS.get(grain, DAY))
     if grain not in FIXED_WIDTHS:
         partials = partials.withColumn("recorded_time", bucket_start("recorded_time", grain))
-    return fold_candles(partials, SERIES_KEY).withColumn("frequency", F.lit(grain))
-
-
-def grain_partials(
-    trades: DataFrame, grains: Iterable[str] = GRAINS, by: Sequence[str] = ()
-) -> DataFrame:
-    """`partial_candles` at each of `grains`. Trades are reduced first, then fanned out."""
-    grains = check_grains(grains)
-    return at_grains(partial_candles(trades, FIXED_WIDTHS.get(grains[0], DAY), by), grains)
+    return roll_up(partials, SERIES_KEY).withColumn("frequency", F.lit(grain))
 
 
 def ohlcv_all_grains(
     trades: DataFrame, grains: Iterable[str] = GRAINS, by: Sequence[str] = ()
 ) -> DataFrame:
-    """Candles at each of `grains` from one scan, kept apart by the further columns `by`."""
-    return fold_candles(grain_partials(trades, grains, by), [*by, *ROLLUP_KEY])
+    """Candles at each of `grains`, kept apart by the further columns `by`.
+
+    The trades are scanned once and reduced to the finest grain before they are fanned out.
+    """
+    grains = check_grains(grains)
+    finest = partial_candles(trades, FIXED_WIDTHS.get(grains[0], DAY), by)
+    return roll_up(at_grains(finest, grains), [*by, *ROLLUP_KEY])
 
 
 def candle_series(trades: DataFrame, width: timedelta, block: timedelta | None = None) -> DataFrame:
@@ -147,7 +171,7 @@ def candle_series(trades: DataFrame, width: timedelta, block: timedelta | None =
     if block is not None:
         partials = partials.withColumn("block", period_number("recorded_time", block))
         groups.append("block")
-    return fold_candles(partials.repartition(*groups), [*groups, "recorded_time"])
+    return roll_up(partials.repartition(*groups), [*groups, "recorded_time"])
 
 
 def stack_rollups(first: DataFrame, *others: DataFrame) -> DataFrame:
@@ -158,7 +182,7 @@ def stack_rollups(first: DataFrame, *others: DataFrame) -> DataFrame:
 
 
 def merge_candles(stored: DataFrame, new: DataFrame) -> DataFrame:
-    """Fold `new` candles or partials into `stored` ones, without the trades behind either."""
+    """Fold `new` candles into `stored` ones, without the trades behind either."""
     return fold_candles(stack_rollups(stored, new))
 
 
@@ -171,7 +195,7 @@ def interval_candles(
             raise ValueError(f"the interval {name} must be a whole number of minutes")
     starts = {name: floor_time("recorded_time", width) for name, width in intervals.items()}
     starts |= {name: local_day_start("recorded_time", zone) for name, zone in local_days.items()}
-    return fold_candles(fan_out(partial_candles(trades, MINUTE), starts))
+    return roll_up(fan_out(partial_candles(trades, MINUTE), starts))
 
 
 def gap_filled_candles(trades: DataFrame, width: timedelta) -> DataFrame:

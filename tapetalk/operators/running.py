@@ -23,6 +23,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tapetalk.sources.scratch import estimated_bytes
+
 # No slice is planned to be smaller than this.
 ROWS_PER_SLICE_SETTING = "spark.tapetalk.minRowsPerSlice"
 DEFAULT_ROWS_PER_SLICE = 50_000
@@ -33,6 +35,9 @@ _MAX_SLICES = 65_536
 _SAMPLES_PER_SLICE = 16
 _SKETCH_TASKS = 32
 
+# A low guess, used only to spare inputs of a single slice the sampling pass.
+_STORED_BYTES_PER_ROW = 8
+
 Span = Literal["before", "after"]
 
 
@@ -156,6 +161,8 @@ def _quantiles(rows: DataFrame, name: str) -> list[float]:
     """Values of the column `name` that cut `rows` into as many slices as the cluster can use."""
     settings = rows.sparkSession.conf
     least_rows = int(settings.get(ROWS_PER_SLICE_SETTING, str(DEFAULT_ROWS_PER_SLICE)))
+    if estimated_bytes(rows) < least_rows * _STORED_BYTES_PER_ROW:
+        return []
     tasks = int(settings.get("spark.sql.shuffle.partitions"))
     most = min(tasks * _SLICES_PER_TASK, _MAX_SLICES)
     shares = ", ".join(f"{cut / most}D" for cut in range(most))

@@ -130,6 +130,9 @@ def running_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     root, run = _workspace(spark)
     source, scored = _replay_posts(spark, data_dir)
     table = mention_table(spark, f"{root}/mentions")
+    # Every state partition writes files in every batch, so there should be no more than cores.
+    cores = str(spark.sparkContext.defaultParallelism)
+    run = StreamRun(run.checkpoint, settings={"spark.sql.shuffle.partitions": cores})
     run_replay(partial(posts.start_running_mentions, scored, table, run), source)
     return table.read()
 

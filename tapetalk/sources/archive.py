@@ -143,9 +143,9 @@ class NumberedArchive:
 
     def stream(self, spark: SparkSession, max_files_per_batch: int | None = None) -> DataFrame:
         reader = _stream_reader(spark, _CSV_SCHEMA, max_files_per_batch)
-        # A listed file must still exist when its batch runs, so unfinished ones are not listed.
-        reader = reader.options(**self._options(), pathGlobFilter=f"{self.prefix}.*[0-9]")
-        return self._trades(reader.csv(f"{self.root}/*/*/*"))
+        folders = "/".join(_digits_glob(most, first="[1-9]") for most in (4, 2, 2))
+        lines = reader.options(**self._options()).csv(f"{self.root}/{folders}")
+        return self._trades(lines).where("arrival_date IS NOT NULL")
 
     def _folder(self, day: date) -> str:
         return f"{self.root}/{day.year}/{day.month}/{day.day}"
@@ -153,16 +153,21 @@ class NumberedArchive:
     def _options(self) -> dict[str, object]:
         # These files are unquoted, and files that were joined have headers in the middle. So the
         # header is not skipped by position: it fails the typing, like any other invalid line.
-        return _CSV_OPTIONS | {"header": False, "quote": "", "lineSep": self.line_end}
+        return _CSV_OPTIONS | {
+            "header": False,
+            "quote": "",
+            "lineSep": self.line_end,
+            "pathGlobFilter": f"{self.prefix}.{_digits_glob(18)}",
+        }
 
     def _read_days(self, spark: SparkSession, days: list[date]) -> DataFrame:
         reader = spark.read.schema(_CSV_SCHEMA).options(**self._options())
         return reader.csv([self._folder(day) for day in days])
 
-    def _trades(self, lines: DataFrame) -> DataFrame:
+    @staticmethod
+    def _trades(lines: DataFrame) -> DataFrame:
         columns = {"source_file": F.col(_FILE_PATH), **numbered_file_columns(_FILE_PATH)}
-        complete = lines.where(is_numbered_file(_FILE_PATH, self.prefix)).withColumns(columns)
-        return _typed(complete).select(*columns, *TRADE_FIELDS)
+        return _typed(lines.withColumns(columns)).select(*columns, *TRADE_FIELDS)
 
 
 @dataclass(frozen=True)
@@ -236,6 +241,11 @@ def _stream_reader(spark: SparkSession, schema: str, max_files: int | None) -> D
     return reader if max_files is None else reader.option("maxFilesPerTrigger", max_files)
 
 
+def _digits_glob(most: int, first: str = "[0-9]") -> str:
+    """A glob for one to `most` digits. It is tested once per file, where a filter runs per line."""
+    return "{" + ",".join(first + "[0-9]" * more for more in range(most)) + "}"
+
+
 def _folder_date(folder: str) -> date | None:
     match = re.search(rf"/{_DAY_FOLDER}\Z", folder)
     try:

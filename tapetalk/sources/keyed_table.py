@@ -93,14 +93,14 @@ class KeyedTable:
         """The furthest position that has been committed under each name."""
         return dict(self._latest().progress)
 
-    def add(self, partials: DataFrame, progress: Progress | None = None) -> None:
-        """Fold `partials` into the rows with the same key.
+    def add(self, partials: DataFrame, progress: Progress | None = None) -> DataFrame:
+        """Fold `partials` into the rows with the same key, and return them for cheap rereading.
 
         Like every write, it does nothing if the table has already reached `progress`.
         """
         if self._fold is None:
             raise TypeError(f"the table at {self.path} has no rule for adding rows up")
-        self._append(partials, "added", progress)
+        return self._append(partials, "added", progress)
 
     def upsert(self, totals: DataFrame, progress: Progress | None = None) -> None:
         """Put `totals`, one row per key, in place of the rows with the same key."""
@@ -135,11 +135,12 @@ class KeyedTable:
         folders = self._files.folders(f"{self.path}/data/layer=*")
         return [folder for folder in folders if folder.rsplit("/", 1)[-1] not in live]
 
-    def _append(self, rows: DataFrame, kind: _Kind, progress: Progress | None) -> None:
+    def _append(self, rows: DataFrame, kind: _Kind, progress: Progress | None) -> DataFrame:
         manifest = self._latest()
         if manifest.covers(progress):
-            return
-        layers = [*manifest.layers, self._write(manifest, rows, kind)]
+            return rows
+        written = self._write(manifest, rows, kind)
+        layers = [*manifest.layers, written]
         while len(layers) >= LAYERS_PER_MERGE:
             newest = layers[-LAYERS_PER_MERGE:]
             if len({(layer.kind, layer.generation) for layer in newest}) > 1:
@@ -147,15 +148,19 @@ class KeyedTable:
             merged = self._write(manifest, self._combine(newest), kind, newest[0].generation + 1)
             layers[-LAYERS_PER_MERGE:] = [merged]
         self._commit(manifest, layers, progress)
+        return self._scan([written]).drop("layer")
 
-    def _combine(self, layers: Sequence[_Layer]) -> DataFrame:
-        if not layers:
-            return self._conform(self.spark.range(0).drop("id").limit(0))
-        rows = (
+    def _scan(self, layers: Sequence[_Layer]) -> DataFrame:
+        return (
             self.spark.read.schema(StructType(list(self.schema)).add("layer", "string"))
             .option("basePath", f"{self.path}/data")
             .parquet(*(self._folder(layer) for layer in layers))
         )
+
+    def _combine(self, layers: Sequence[_Layer]) -> DataFrame:
+        if not layers:
+            return self._conform(self.spark.range(0).drop("id").limit(0))
+        rows = self._scan(layers)
         replacing = [layer.name for layer in layers[1:] if layer.kind == "upserted"]
         if replacing:
             # Layer names sort in commit order. A total hides what was written for its key before.

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,6 +44,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep `rows` while a block reads them more than once. It leaves no files, as streams need."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Mark materialized `rows` for broadcast if a count shows them to be few; else leave them."""
+    """Mark `rows` for broadcast if a count shows them to be few. Otherwise a join shuffles them."""
     return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate of the size of `rows`, which takes no job to make."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

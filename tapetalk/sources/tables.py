@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from functools import reduce
+from operator import or_
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tapetalk.operators.candles import fold_candles
 from tapetalk.operators.mentions import fold_mentions, surviving_posts
@@ -29,6 +32,13 @@ def post_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, POST, POST_KEY, fold=surviving_posts)
 
 
+class AdditiveTable(Protocol):
+    """Anywhere that a job can add a batch's partial rollups."""
+
+    def add(self, partials: DataFrame, progress: Progress | None = None) -> DataFrame:
+        """Fold `partials` into the stored rows unless `progress` was reached, and return them."""
+
+
 class TotalsTable(Protocol):
     """Anywhere that absolute totals can be written by key."""
 
@@ -43,8 +53,8 @@ class TotalsTable(Protocol):
 class ConnectorTable:
     """A table behind a Spark connector whose appends overwrite by primary key, like Cassandra's.
 
-    Such a store cannot add rows up, so it suits the jobs that write absolute totals. Writing those
-    twice is harmless, and no progress needs storing. `columns` maps our names to the store's.
+    Such a store cannot add rows up, so it is given absolute totals. Writing those twice is
+    harmless, and no progress needs storing. `columns` maps our names to the store's.
     """
 
     spark: SparkSession
@@ -59,3 +69,31 @@ class ConnectorTable:
     def upsert(self, totals: DataFrame, progress: Progress | None = None) -> None:
         rows = totals.select(*self.columns).toDF(*self.columns.values())
         rows.write.format(self.format).options(**self.options).mode("append").save()
+
+
+@dataclass(frozen=True)
+class MirroredRollup:
+    """A candle or mention table whose changed totals are copied to a serving `store`.
+
+    The copy is made even when the table skips a repeated batch, since the first attempt may have
+    failed between the two writes.
+    """
+
+    table: KeyedTable
+    store: TotalsTable
+
+    def add(self, partials: DataFrame, progress: Progress | None = None) -> DataFrame:
+        added = self.table.add(partials, progress)
+        self.store.upsert(self._totals_of(added), progress)
+        return added
+
+    def _totals_of(self, partials: DataFrame) -> DataFrame:
+        # Bounding the time for each grain lets the scan skip the table's older rows.
+        oldest = partials.groupBy("frequency").agg(F.unix_micros(F.min("recorded_time")))
+        recent = (
+            (F.col("frequency") == grain)
+            & (F.col("recorded_time") >= F.timestamp_micros(F.lit(start)))
+            for grain, start in oldest.collect()
+        )
+        nearby = self.table.read().where(reduce(or_, recent, F.lit(False)))
+        return nearby.join(partials, list(ROLLUP_ORDER), "semi")

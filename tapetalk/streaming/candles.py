@@ -10,22 +10,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tapetalk.functions.grains import GRAINS, MINUTE, at_grains, floor_time, micros
+from tapetalk.functions.grains import GRAINS, MINUTE, check_grains, floor_time, micros
 from tapetalk.functions.instants import parse_day
-from tapetalk.operators.candles import (
-    SERIES_KEY,
-    fold_candles,
-    ohlcv_all_grains,
-    partial_candles,
-    single_trade_candles,
-)
+from tapetalk.operators.candles import SERIES_KEY, fold_candles, ohlcv_all_grains, partial_candles
 from tapetalk.operators.ingest import parse_trade_records
 from tapetalk.schemas import CANDLE_VALUES, TRADE, TRADE_FIELDS
 from tapetalk.sources.archive import Archive
 from tapetalk.sources.keyed_table import KeyedTable, Progress
-from tapetalk.sources.tables import TotalsTable
+from tapetalk.sources.scratch import cached
+from tapetalk.sources.tables import AdditiveTable
 from tapetalk.sources.topics import Topic
-from tapetalk.streaming.runner import StreamRun, cached
+from tapetalk.streaming.runner import StreamRun
 
 _CLOCK = "arrival_clock_micros"
 _BEFORE_ALL_TIMES = -(2**63) + 1
@@ -34,7 +29,7 @@ _BEFORE_ALL_TIMES = -(2**63) + 1
 def start_archive_candles(
     spark: SparkSession,
     archive: Archive,
-    table: KeyedTable,
+    table: AdditiveTable,
     run: StreamRun,
     start_day: str | date | None = None,
     max_files_per_batch: int | None = None,
@@ -55,18 +50,21 @@ def start_archive_candles(
 def start_live_candles(
     spark: SparkSession,
     source: Topic,
-    table: TotalsTable,
+    table: AdditiveTable,
     run: StreamRun,
     grains: Iterable[str] = GRAINS,
 ) -> StreamingQuery:
-    """Build candles straight from the trade topic, and publish those that change as totals.
+    """Build candles straight from the trade topic. Each batch's commit publishes the updated ones.
 
-    The state store holds one row per candle, so use RocksDB for a long-running job.
+    Any candle may still get a late trade, so a state store could never let go of one. The table is
+    the only state instead.
     """
     trades = parse_trade_records(source.stream(spark, run.checkpoint))
-    points = single_trade_candles(trades, "symbol", "trade_time")
-    candles = fold_candles(at_grains(points, grains, "trade_time"))
-    return run.for_each_batch(candles, table.upsert, output_mode="update")
+    grains = check_grains(grains)
+    return run.for_each_batch(
+        trades.select("seq", *TRADE_FIELDS),
+        lambda batch, progress: table.add(ohlcv_all_grains(batch, grains), progress),
+    )
 
 
 @dataclass(frozen=True)
@@ -100,27 +98,28 @@ class CandleFinalizer:
 
     def finish(self) -> None:
         """Publish the candles that are still open. Call it once the input has ended for good."""
-        still_open = self.pending.read()
+        still_open = self.pending.read().where(self._deadline("recorded_time") > self._clock())
         last_deadline = still_open.agg(F.max(self._deadline("recorded_time"))).first()[0]
         if last_deadline is not None:
-            self._advance(still_open, last_deadline, {})
+            self.published.insert(still_open, {_CLOCK: last_deadline})
 
     def _process(self, batch: DataFrame, progress: Progress) -> None:
-        clock = self.pending.progress().get(_CLOCK, _BEFORE_ALL_TIMES)
+        # The clock moves with the last of the three writes, so a repeated batch sees the same one.
+        clock, deadline = self._clock(), self._deadline("recorded_time")
         # A trade that comes out of arrival order is late too if its candle is already out.
         arrival = F.greatest(F.unix_micros("arrived_at"), F.lit(clock))
         on_time = arrival < self._deadline("trade_time")
         now = batch.agg(F.coalesce(F.max(arrival), F.lit(clock))).first()[0]
+
         self.late.insert(batch.where(~on_time), progress)
-        candles = partial_candles(batch.where(on_time), MINUTE).unionByName(self.pending.read())
-        with cached(fold_candles(candles, SERIES_KEY)) as folded:
-            self._advance(folded, now, progress)
-
-    def _advance(self, candles: DataFrame, now: int, progress: Progress) -> None:
-        # The pending table is written last, so a batch that is repeated starts from the same state.
-        due = self._deadline("recorded_time") <= now
-        self.published.insert(candles.where(due), {**progress, _CLOCK: now})
-        self.pending.replace(candles.where(~due), {**progress, _CLOCK: now})
+        still_open = self.pending.read().where(deadline > clock)
+        candles = partial_candles(batch.where(on_time), MINUTE).unionByName(still_open)
+        self.pending.replace(fold_candles(candles, SERIES_KEY), progress)
+        self.published.insert(self.pending.read().where(deadline <= now), {**progress, _CLOCK: now})
+
+    def _clock(self) -> int:
+        """The time up to which candles have been published."""
+        return self.published.progress().get(_CLOCK, _BEFORE_ALL_TIMES)
 
     def _deadline(self, time: str) -> Column:
         return F.unix_micros(floor_time(time, MINUTE)) + micros(MINUTE + self.grace)

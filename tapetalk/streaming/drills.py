@@ -25,13 +25,14 @@ class CrashingTable:
         self._table, self._before, self._after = table, before, after
         self._calls = 0
 
-    def add(self, partials: DataFrame, progress: Progress | None = None) -> None:
+    def add(self, partials: DataFrame, progress: Progress | None = None) -> DataFrame:
         self._calls += 1
         if self._calls in self._before:
             raise PlannedCrash(f"before write {self._calls}")
-        self._table.add(partials, progress)
+        added = self._table.add(partials, progress)
         if self._calls in self._after:
             raise PlannedCrash(f"after write {self._calls}")
+        return added
 
 
 def run_through_crashes(start: Callable[[], StreamingQuery]) -> int:

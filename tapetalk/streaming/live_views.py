@@ -12,8 +12,9 @@ from tapetalk.operators.candles import SERIES_KEY, fold_candles, partial_candles
 from tapetalk.operators.ingest import parse_post_records, parse_trade_records
 from tapetalk.schemas import CANDLE_VALUES, OHLCV, TRADE_FIELDS
 from tapetalk.sources.keyed_table import KeyedTable, Progress
+from tapetalk.sources.scratch import broadcast_if_small, cached
 from tapetalk.sources.topics import Topic
-from tapetalk.streaming.runner import StreamRun, cached
+from tapetalk.streaming.runner import StreamRun
 
 
 class LiveTicker:
@@ -29,8 +30,8 @@ class LiveTicker:
         self.table = KeyedTable(spark, path, schema, ["symbol"])
 
     def start(self, trades: DataFrame, run: StreamRun) -> StreamingQuery:
-        """Process a stream of trades, rewriting only the symbols that each batch holds."""
-        slim = trades.selectExpr("symbol", "struct(trade_time, seq, price) AS trade")
+        """Process a stream of trades, rewriting only the symbols that each batch changes."""
+        slim = trades.select("symbol", "trade_time", "seq", "price")
         return run.for_each_batch(slim, self._process)
 
     def read(self) -> DataFrame:
@@ -44,26 +45,26 @@ class LiveTicker:
         )
 
     def _process(self, batch: DataFrame, progress: Progress) -> None:
-        with cached(self._last_two(batch)) as new:
-            known = self.table.read().join(new, "symbol", "semi")
-            both = new.unionByName(known).selectExpr(
-                "symbol", "explode(array_compact(array(latest, previous))) AS trade"
-            )
-            self.table.upsert(self._last_two(both), progress)
-
-    @staticmethod
-    def _last_two(trades: DataFrame) -> DataFrame:
-        # Spark applies this limit in every task before the shuffle. Copies share a dense rank.
-        newest_first = Window.partitionBy("symbol").orderBy(
-            F.desc("trade.trade_time"), F.desc("trade.seq")
+        known = self.table.read().selectExpr(
+            "symbol", "inline(array_compact(array(latest, previous)))", "false AS is_new"
         )
-        return (
-            trades.withColumn("age", F.dense_rank().over(newest_first))
+        # Spark applies this limit in every task before the shuffle. Copies share a dense rank.
+        newest_first = Window.partitionBy("symbol").orderBy(F.desc("trade_time"), F.desc("seq"))
+        trade = F.struct("trade_time", "seq", "price")
+        changed = (
+            batch.selectExpr("*", "true AS is_new")
+            .unionByName(known)
+            .withColumn("age", F.dense_rank().over(newest_first))
             .where("age <= 2")
             .groupBy("symbol")
-            .agg(F.expr("max(trade) AS latest"), F.expr("max(trade) FILTER (WHERE age = 2)"))
-            .toDF("symbol", "latest", "previous")
+            .agg(
+                F.max(trade).alias("latest"),
+                F.max(F.when(F.col("age") == 2, trade)).alias("previous"),
+                F.bool_or("is_new").alias("changed"),
+            )
+            .where("changed")
         )
+        self.table.upsert(changed, progress)
 
 
 class LiveChart:
@@ -128,6 +129,8 @@ class BreakoutAlerts:
             finite_or_null("high").alias("high"),
             finite_or_null("low").alias("low"),
         )
+        # Unless the ranges are too many, this keeps a busy symbol's trades out of the shuffle.
+        ranges = broadcast_if_small(ranges)
         return run.for_each_batch(
             trades.select("symbol", "trade_time", "seq", "price"),
             lambda batch, progress: self.table.add(self._breakouts(batch, ranges), progress),

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import timedelta
 from functools import partial
 
@@ -24,16 +24,24 @@ from tapetalk.operators.mentions import (
 from tapetalk.operators.ranking import most_mentioned_first, top
 from tapetalk.operators.social import burst_fragments, join_bursts
 from tapetalk.sources.keyed_table import KeyedTable, Progress
-from tapetalk.sources.tables import TotalsTable
+from tapetalk.sources.scratch import cached
+from tapetalk.sources.tables import AdditiveTable, TotalsTable
 from tapetalk.sources.topics import Start, Topic
-from tapetalk.streaming.runner import StreamRun, cached
+from tapetalk.streaming.runner import StreamRun
+
+_ROCKSDB_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def start_post_job(
     spark: SparkSession,
     source: Topic,
-    posts: KeyedTable,
-    mentions: KeyedTable,
+    posts: AdditiveTable,
+    mentions: AdditiveTable,
     run: StreamRun,
     start: Start = "latest",
     lexicon: Lexicon = DEFAULT_LEXICON,
@@ -58,10 +66,11 @@ def start_running_mentions(
 ) -> StreamingQuery:
     """Keep mention totals in Spark's state store, and publish those that change as totals.
 
-    This suits a store that can only overwrite by key. The state holds one row per bucket, so use
-    RocksDB for a long-running job.
+    This suits a store that can only overwrite by key. Every bucket stays open for late posts, so
+    the state is kept in RocksDB rather than on the heap.
     """
     totals = mention_stats_all_grains(scored, grains)
+    run = replace(run, settings={**_ROCKSDB_STATE, **run.settings})
     return run.for_each_batch(totals, table.upsert, output_mode="update")
 
 
@@ -102,17 +111,15 @@ class SlidingTrends:
     def _process(self, batch: DataFrame, progress: Progress) -> None:
         panes = self.length // self.step
         ends = F.expr(f"explode(sequence(pane + 1, pane + {panes})) AS end_pane")
-        with cached(count_mentions(batch, "pane", "symbol")) as new:
-            self.counts.add(new, progress)
-            first, last = new.agg(F.min("pane") - panes, F.max("pane") + panes).first()
-            touched = new.select("pane").distinct().select(ends)
-            nearby = self.counts.read().where(F.col("pane").between(first, last))
-            periods = nearby.select("*", ends).join(touched, "end_pane", "semi")
-            totals = symbol_totals(periods, "end_pane")
-            leaders = top(totals, most_mentioned_first(), self.limit, per=["end_pane"])
-            # Symbols never leave a period, so its new ranks cover all of its old ones.
-            window_end = period_start("end_pane", self.step)
-            self.rankings.upsert(with_color(leaders).withColumn("window_end", window_end), progress)
+        new = self.counts.add(count_mentions(batch, "pane", "symbol"), progress)
+        first, last = new.agg(F.min("pane") - panes, F.max("pane") + panes).first()
+        nearby = self.counts.read().where(F.col("pane").between(first, last))
+        periods = nearby.select("*", ends).join(new.select(ends).distinct(), "end_pane", "semi")
+        totals = symbol_totals(periods, "end_pane")
+        leaders = top(totals, most_mentioned_first(), self.limit, per=["end_pane"])
+        # Symbols never leave a period, so its new ranks cover all of its old ones.
+        window_end = period_start("end_pane", self.step)
+        self.rankings.upsert(with_color(leaders).withColumn("window_end", window_end), progress)
 
 
 class BurstTracker:

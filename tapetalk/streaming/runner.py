@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tapetalk.sources.keyed_table import Progress
@@ -18,16 +18,23 @@ class StreamRun:
 
     With an `interval` such as "1 minute" the job runs until it is stopped. Without one it processes
     what is available and ends, to be started again by a scheduler. Either way it resumes from
-    `checkpoint`, which must be on shared storage and belong to this job alone.
+    `checkpoint`, which must be on shared storage and belong to this job alone. `settings` are
+    Spark SQL settings for this query only.
     """
 
     checkpoint: str
     interval: str | None = None
+    settings: Mapping[str, str] = field(default_factory=dict)
 
-    def start(self, writer: DataStreamWriter) -> StreamingQuery:
-        """Start a fully described sink."""
+    def start(
+        self, rows: DataFrame, sink: Callable[[DataFrame], DataStreamWriter]
+    ) -> StreamingQuery:
+        """Start writing the stream `rows` with the writer that `sink` makes for them."""
         pace = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        return writer.option("checkpointLocation", self.checkpoint).trigger(**pace).start()
+        writer = sink(rows).option("checkpointLocation", self.checkpoint).trigger(**pace)
+        # A query takes a copy of the session's settings as it starts.
+        with _overridden(rows.sparkSession, self.settings):
+            return writer.start()
 
     def for_each_batch(
         self,
@@ -48,14 +55,21 @@ class StreamRun:
                 raise RuntimeError("the streaming query's id is needed to recognise repeats")
             write(batch, {f"stream/{query_id}": number})
 
-        return self.start(rows.writeStream.outputMode(output_mode).foreachBatch(on_batch))
+        return self.start(
+            rows, lambda stream: stream.writeStream.outputMode(output_mode).foreachBatch(on_batch)
+        )
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` for the duration of a block that reads them more than once."""
-    rows.persist()
+def _overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    before = {key: spark.conf.get(key, None) for key in settings}
     try:
-        yield rows
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
     finally:
-        rows.unpersist()
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

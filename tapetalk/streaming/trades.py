@@ -34,7 +34,7 @@ def start_feed_publisher(
 
 def start_trade_publisher(trades: DataFrame, target: Topic, run: StreamRun) -> StreamingQuery:
     """Publish a stream of trades as unkeyed lines `symbol,price,quantity,epoch_ms`."""
-    return run.start(target.writer(encode_trade_records(trades)))
+    return run.start(encode_trade_records(trades), target.writer)
 
 
 def start_trade_archiver(
@@ -42,7 +42,7 @@ def start_trade_archiver(
 ) -> StreamingQuery:
     """File the topic's valid trades under their arrival date, from its earliest record on."""
     records = source.stream(spark, run.checkpoint, "earliest")
-    return run.start(archive.writer(parse_trade_records(records)))
+    return run.start(parse_trade_records(records), archive.writer)
 
 
 def unique_trade_table(spark: SparkSession, path: str) -> KeyedTable:

@@ -33,6 +33,20 @@ def test_trade_size_quantiles(spark):
         assert_quantiles(estimates, (0.5, 0.9, 0.99), sizes[symbol])
 
 
+def test_weekly_size_quantiles_weigh_each_day_by_its_trades(spark):
+    rng = np.random.default_rng(0)
+    days = [rng.lognormal(day, 1, count) for day, count in enumerate([9000, 801, 799, 1300, 3])]
+    rows = [
+        ("AB", 1.0, size, MONDAY + timedelta(days=day))
+        for day, sizes in enumerate(days)
+        for size in sizes.tolist()
+    ]
+    week = distributions.trade_size_quantiles(trades(spark, rows), ["week"])
+    ((count, *estimates),) = values(week, "trade_count", "p50", "p90", "p99")
+    assert count == len(rows)
+    assert_quantiles(estimates, (0.5, 0.9, 0.99), np.concatenate(days))
+
+
 def test_arrival_delays_may_be_negative_and_are_whole_milliseconds(spark):
     delays = np.random.default_rng(0).integers(-5000, 900, 5000).tolist()
     arrival = MONDAY + timedelta(microseconds=999)

@@ -13,7 +13,7 @@ from tapetalk.operators.mentions import score_posts
 from tapetalk.schemas import CAPTURED, POST, RECORD, TRADE
 from tapetalk.sources.archive import NumberedArchive, PartitionedArchive
 from tapetalk.sources.replay import Replay
-from tapetalk.sources.tables import candle_table, mention_table, post_table
+from tapetalk.sources.tables import MirroredRollup, candle_table, mention_table, post_table
 from tapetalk.sources.topics import FolderTopic, stream_folder
 from tapetalk.streaming import candles, live_views, posts, trades
 from tapetalk.streaming.drills import CrashingTable, run_replay, run_through_crashes
@@ -83,6 +83,19 @@ def test_the_post_tables_agree_after_both_kinds_of_crash(spark, tmp_path, run):
     assert values(mentions.read(), "tweet_count") == [(4,)] * 6
 
 
+def test_a_serving_store_gets_the_totals_that_changed(spark, tmp_path, feed, run):
+    source = feed(RECORD)
+    table, store = (candle_table(spark, str(tmp_path / name)) for name in ("table", "store"))
+    mirror = MirroredRollup(table, store)
+    crashing = CrashingTable(mirror, after={2})
+    start = partial(candles.start_live_candles, spark, source.topic, crashing, run, ["day"])
+    source.send((0, minute(0), b"AB,5,1,9"), (1, minute(0), b"CD,5,1,9"))
+    run_through_crashes(start)
+    source.send((2, minute(0), b"AB,4,2,8"))
+    assert run_through_crashes(start) == 1
+    assert sorted_values(store.read(), "symbol", "open", "volume") == [("AB", 4, 3), ("CD", 5, 1)]
+
+
 def test_a_drill_does_not_hide_a_real_failure(feed, run):
     source = feed("n int")
     source.send((1,))
