@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -38,27 +37,29 @@ def forecast_activity(
     """
     hours = _hourly_counts(trades, posts, watchlist, start - training, end)
     is_training = F.col("recorded_time") < start
-    examples = VectorAssembler(inputCols=list(_FEATURES), outputCol="features").transform(
-        _with_features(hours, is_training)
-    )
+    examples = _with_features(hours, is_training)
     ordinary = "usual > 0 AND greatest(trade_count, last_hour) <= ceiling"
-    learnable = materialize(examples.where(is_training).where(ordinary))
+    weights = _least_squares(examples.where(is_training).where(ordinary))
+    prediction = " + ".join(f"{weight!r}D * {name}" for name, weight in weights.items())
+    forecast = f"least(greatest({prediction}, 0D), greatest(ceiling, last_hour)) AS forecast"
     later = examples.where(~is_training)
-    if learnable.isEmpty():
-        predicted = later.withColumn("prediction", F.col("last_hour"))
-    else:
-        # Counts scatter more as they grow. The weights keep the largest symbol from deciding alone.
-        regression = LinearRegression(
-            labelCol="trade_count",
-            weightCol="weight",
-            fitIntercept=False,
-            regParam=1e-3,
-            solver="normal",
-        )
-        model = regression.fit(learnable.withColumn("weight", 1 / F.col("usual")))
-        predicted = model.transform(later)
-    forecast = "least(greatest(prediction, 0D), greatest(ceiling, last_hour)) AS forecast"
-    return predicted.selectExpr("symbol", "recorded_time", "trade_count", forecast)
+    return later.selectExpr("symbol", "recorded_time", "trade_count", forecast)
+
+
+def _least_squares(examples: DataFrame) -> dict[str, float]:
+    """Each feature's weight, from normal equations that one aggregation sums up.
+
+    Counts scatter more as they grow, so rows are weighted down by their symbol's usual count. A
+    constant label and collinear features are fine. Without examples, the last hour is repeated.
+    """
+    columns = (*_FEATURES, "trade_count")
+    products = ", ".join(f"sum({a} * {b} / usual)" for a in _FEATURES for b in columns)
+    sums = examples.selectExpr(f"array({products}) AS sums").first().sums
+    if sums[0] is None:
+        return {"last_hour": 1.0}
+    equations = np.reshape(sums, (len(_FEATURES), len(columns)))
+    solution = np.linalg.lstsq(equations[:, :-1], equations[:, -1], rcond=1e-10)[0]
+    return dict(zip(_FEATURES, solution.tolist()))
 
 
 def _hourly_counts(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from tapetalk.functions.grains import (
     MINUTE,
     bucket_start,
     floor_time,
+    micros,
     period_number,
     utc_date,
 )
@@ -37,6 +40,23 @@ def feed_gaps(feed_trades: DataFrame) -> DataFrame:
     )
 
 
+def feed_outages(trades: DataFrame, longer_than: timedelta = 30 * MINUTE) -> DataFrame:
+    """Stretches in which no symbol at all traded, between the trades on either side of them.
+
+    No such stretch fits inside a cell of length `longer_than`, so only the first and last trade of
+    each cell matter.
+    """
+    cells = trades.groupBy(period_number("trade_time", longer_than).alias("cell")).agg(
+        F.min("trade_time").alias("resumed_at"), F.max("trade_time").alias("last")
+    )
+    return (
+        with_running(materialize(cells), [], ["cell"], stopped_at=max_of("last"))
+        .withColumn("silence_ms", F.unix_millis("resumed_at") - F.unix_millis("stopped_at"))
+        .where(F.col("silence_ms") * 1000 > micros(longer_than))
+        .select("stopped_at", "resumed_at", "silence_ms")
+    )
+
+
 def archive_redeliveries(lines: DataFrame, prefix: str = DEFAULT_FILE_PREFIX) -> DataFrame:
     """Per archive file, its valid lines and how many of them repeat a trade of an earlier file.
 

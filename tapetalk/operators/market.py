@@ -192,6 +192,34 @@ def daily_top_movers(trades: DataFrame, posts: DataFrame, limit: int = 10) -> Da
     )
 
 
+def volume_profile(trades: DataFrame, band: float = 1.005) -> DataFrame:
+    """How each symbol's daily volume spreads over price bands, each `band` times the one below.
+
+    The day's `busiest` band, the lowest one on a tie, is the price at which the market most agreed.
+    """
+    if band <= 1:
+        raise ValueError("each band must be more than 1 times the one below")
+    level = F.expr(f"floor(ln(price) / ln({band!r}D)) AS level")
+    day = Window.partitionBy("symbol", "day")
+    return (
+        trades.groupBy("symbol", utc_date("trade_time").alias("day"), level)
+        .agg(F.count("*").alias("trade_count"), F.sum("quantity").alias("volume"))
+        .withColumn("share", F.col("volume") / F.sum("volume").over(day))
+        # Rounding keeps the order in which volumes were summed from deciding a tie.
+        .withColumn("place", F.row_number().over(day.orderBy(F.round("share", 9).desc(), "level")))
+        .selectExpr(
+            "symbol",
+            "day",
+            f"pow({band!r}D, level) AS price_from",
+            f"pow({band!r}D, level + 1) AS price_to",
+            "trade_count",
+            "volume",
+            "share",
+            "place = 1 AS busiest",
+        )
+    )
+
+
 def price_outliers(
     trades: DataFrame, below: float = 0.9, above: float = 1.1, min_trades: int = 5
 ) -> DataFrame:

@@ -15,8 +15,13 @@ from pyspark.sql import functions as F
 
 from tapetalk.functions.grains import HOUR, MINUTE, at_grains, floor_time, micros, period_number
 from tapetalk.functions.statistics import pearson, slope
-from tapetalk.operators.candles import SERIES_KEY, candle_series, ohlcv_all_grains
-from tapetalk.operators.mentions import distinct_posts, mention_stats, with_trade_symbols
+from tapetalk.operators.candles import SERIES_KEY, candle_series, ohlcv, ohlcv_all_grains
+from tapetalk.operators.mentions import (
+    count_mentions,
+    distinct_posts,
+    mention_stats,
+    with_trade_symbols,
+)
 from tapetalk.operators.running import last_of, max_of, sum_of, with_running
 from tapetalk.schemas import ROLLUP_KEY
 from tapetalk.sources.scratch import materialize
@@ -67,6 +72,52 @@ def sentiment_lead_lag(trades: DataFrame, scored: DataFrame, max_lag_hours: int
     )
 
 
+def sentiment_backtest(trades: DataFrame, scored: DataFrame, fee: float = 0.001) -> DataFrame:
+    """What following the talk would have earned in each symbol, in summed log returns.
+
+    The strategy is long for the hour after a positive hour and short after a negative one. It acts
+    only where the hour has a return, and pays `fee` on opening and on closing each position.
+    """
+    signals = mention_stats(with_trade_symbols(scored), "hour").select(
+        "symbol",
+        (period_number("recorded_time", HOUR) + 1).alias("period"),
+        F.signum("sentiment").alias("side"),
+    )
+    hour_before = Window.partitionBy("symbol").orderBy("period").rangeBetween(-1, -1)
+    positions = "count_if(side <> 0 AND NOT side <=> side_before)"
+    return (
+        consecutive_returns(trades, HOUR)
+        .where("log_return IS NOT NULL")
+        .join(signals, ["symbol", "period"], "left")
+        .fillna(0, ["side"])
+        .withColumn("side_before", F.max("side").over(hour_before))
+        .groupBy("symbol")
+        .agg(
+            F.expr("count(*) AS hours"),
+            F.expr("count_if(side <> 0) AS hours_invested"),
+            F.expr("count_if(side * log_return > 0) AS hours_won"),
+            F.expr(f"{positions} AS positions"),
+            F.expr(f"sum(side * log_return) - {2 * fee!r}D * {positions} AS strategy_return"),
+            F.expr("sum(log_return) AS holding_return"),
+        )
+    )
+
+
+def market_breadth(trades: DataFrame, scored: DataFrame) -> DataFrame:
+    """Per traded hour, how many symbols rose, fell or held, beside the talk about all symbols."""
+    moves = (
+        ohlcv(trades, "hour")
+        .groupBy("recorded_time")
+        .agg(
+            F.expr("count_if(close > open) AS rising"),
+            F.expr("count_if(close < open) AS falling"),
+            F.expr("count_if(close = open) AS unchanged"),
+        )
+    )
+    talk = count_mentions(scored, floor_time("recorded_time", HOUR).alias("recorded_time"))
+    return moves.join(talk, "recorded_time", "left").fillna(0)
+
+
 def volume_mention_regression(trades: DataFrame, posts: DataFrame) -> DataFrame:
     """Per symbol, the least-squares line of ln(hourly volume) on ln(1 + hourly posts)."""
     volumes = trades.groupBy("symbol", floor_time("trade_time", HOUR).alias("recorded_time")).agg(

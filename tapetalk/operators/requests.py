@@ -11,6 +11,7 @@ from tapetalk.operators.dashboard import TRENDING_COLUMNS, symbol_totals, with_c
 from tapetalk.operators.mentions import fold_mentions
 from tapetalk.operators.ranking import rank_by_mentions
 from tapetalk.schemas import OHLCV
+from tapetalk.sources.scratch import materialize
 
 # Cell lengths in minutes. Each is 32 times the one before, and the last is about 64 years.
 _FAN = 32
@@ -79,7 +80,8 @@ def answer_trending_requests(requests: DataFrame, mentions: DataFrame) -> DataFr
         ),
         ["length", "cell", "instant", "symbol"],
     )
-    covered = cells.join(tiles, ["length", "cell"]).where(
+    # Spark cannot foresee how many tiles a request makes, and must not broadcast them on a guess.
+    covered = cells.join(materialize(tiles), ["length", "cell"]).where(
         "length > 1 OR instant BETWEEN range_start AND range_end"
     )
     ranked = rank_by_mentions(symbol_totals(covered, "request_id"), per=["request_id"])

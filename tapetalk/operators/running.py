@@ -23,7 +23,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tapetalk.sources.scratch import estimated_bytes
+from tapetalk.sources.scratch import estimated_bytes, materialize
 
 # No slice is planned to be smaller than this.
 ROWS_PER_SLICE_SETTING = "spark.tapetalk.minRowsPerSlice"
@@ -124,37 +124,43 @@ def _with_slices(rows: DataFrame, order: Sequence[str]) -> tuple[DataFrame, list
     """Add columns that name each row's slice and sort like `order`; none if one slice will do.
 
     The first order column is cut at its quantiles. A value that fills several slices by itself,
-    such as the instant of a sharp burst, is set apart and cut again by the last order column.
+    such as the instant of a sharp burst, is set apart and cut again by the next column, and so on.
     """
-    rows = rows.withColumn("_position", _as_number(rows, order[0]))
-    cuts = Counter(_quantiles(rows, "_position"))
-    if not cuts:
-        return rows, []
-    crowded = [cut for cut, slices in cuts.items() if slices > 1 and len(order) > 1]
-    just_above = [math.nextafter(value, math.inf) for value in crowded]
-    rows = _cut(rows, "_position", [*cuts, *just_above], "_slice")
-    if not crowded:
-        return rows, ["_slice"]
-
-    in_crowd = F.col("_position").isin(crowded)
-    rows = rows.withColumn("_tie", F.when(in_crowd, _as_number(rows, order[-1])).otherwise(0.0))
-    rows = _cut(rows, "_tie", _quantiles(rows.where(in_crowd), "_tie"), "_tie_slice")
     types = dict(rows.dtypes)
-    leading = {
-        f"_tied_{name}": F.when(in_crowd, F.col(name)).otherwise(F.lit(0).cast(types[name]))
-        for name in order[:-1]
-    }
-    return rows.withColumns(leading), ["_slice", *leading, "_tie_slice"]
-
-
-def _as_number(rows: DataFrame, name: str) -> Column:
+    columns, in_crowd = [], F.lit(True)
+    for name in order:
+        number, cut, exact = (f"_{role}_{name}" for role in ("number", "slice", "exact"))
+        rows = rows.withColumn(number, F.when(in_crowd, _as_number(name, types[name])).otherwise(0))
+        cuts = Counter(_quantiles(rows.where(in_crowd), number))
+        if not cuts:
+            return rows, columns
+        crowded = [value for value, slices in cuts.items() if slices > 1]
+        just_above = (math.nextafter(value, math.inf) for value in crowded)
+        splits = sorted({-math.inf, *cuts, *just_above, math.inf})
+        rows = Bucketizer(splits=splits, inputCol=number, outputCol=cut).transform(rows)
+        if not crowded:
+            return rows, [*columns, cut]
+        in_crowd &= F.col(number).isin(crowded)
+        filler = F.lit(0).cast(types[name])
+        rows = rows.withColumn(exact, F.when(in_crowd, F.col(name)).otherwise(filler))
+        columns += [cut, exact]
+
+    # What is still crowded are copies, which may stand in any order. They are salted at random, and
+    # written out so that every later read sees the same salt.
+    salt = F.floor(F.rand(0) * max(cuts.values()))
+    copies = materialize(rows.where(in_crowd).withColumn("_salt", salt))
+    others = rows.where(~in_crowd).withColumn("_salt", F.lit(0))
+    return others.unionByName(copies), [*columns, "_salt"]
+
+
+def _as_number(name: str, column_type: str) -> Column:
     """A double that never decreases as the column `name` grows."""
     conversions = {
         "timestamp": f"unix_micros({name})",
         # Text sorts by its bytes, of which a double can tell six apart.
         "string": f"conv(hex(rpad(binary({name}), 6)), 16, 10)",
     }
-    return F.expr(f"double({conversions.get(dict(rows.dtypes)[name], name)})")
+    return F.expr(f"double({conversions.get(column_type, name)})")
 
 
 def _quantiles(rows: DataFrame, name: str) -> list[float]:
@@ -176,8 +182,3 @@ def _quantiles(rows: DataFrame, name: str) -> list[float]:
     )
     slices = min(most, sampled // _SAMPLES_PER_SLICE)
     return [grid[cut * most // slices] for cut in range(1, slices)]
-
-
-def _cut(rows: DataFrame, name: str, cuts: Sequence[float], output: str) -> DataFrame:
-    splits = sorted({-math.inf, 0.0, *cuts, math.inf})
-    return Bucketizer(splits=splits, inputCol=name, outputCol=output).transform(rows)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapetalk.functions.grains import MINUTE
 from tapetalk.functions.instants import parse_day
 from tapetalk.operators import distributions, feed_health, ingest
 from tapetalk.schemas import TRADE_FIELDS
@@ -71,6 +72,11 @@ def feed_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_health.feed_gaps(trades)
 
 
+def feed_outage_report(spark: SparkSession, data_dir: str, minutes: int = 30) -> DataFrame:
+    """The stretches of more than `minutes` in which the whole market was silent."""
+    return feed_health.feed_outages(Capture(spark, data_dir).trades(), minutes * MINUTE)
+
+
 def late_trade_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per arrival date and grain, the late trades and the candles that they reopened."""
     return feed_health.late_trades(Capture(spark, data_dir).trades())

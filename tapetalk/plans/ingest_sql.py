@@ -53,6 +53,12 @@ FROM (SELECT *, lag(trade_number) OVER (PARTITION BY symbol ORDER BY trade_numbe
 WHERE trade_number - below > 1
 """
 
+FEED_OUTAGE_REPORT = f"""
+SELECT lag(trade_time) OVER (ORDER BY trade_time) AS stopped_at, trade_time AS resumed_at,
+       epoch_ms(resumed_at) - epoch_ms(stopped_at) AS silence_ms
+FROM {TRADES} QUALIFY silence_ms > 30 * 60000
+"""
+
 LATE_TRADE_REPORT = f"""
 SELECT arrived_at::DATE AS arrival_date, frequency, count(*) AS trade_count,
        count(*) FILTER (late) AS late_trades,

@@ -59,6 +59,11 @@ def daily_top_movers(spark: SparkSession, data_dir: str, limit: int = 10) -> Dat
     return market.daily_top_movers(capture.priced_trades(), capture.posts(), limit)
 
 
+def volume_profile(spark: SparkSession, data_dir: str, band: float = 1.005) -> DataFrame:
+    """Each symbol's daily volume by price band, showing where most trading took place."""
+    return market.volume_profile(Capture(spark, data_dir).priced_trades(), band)
+
+
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trades priced more than a tenth away from their hour's median."""
     return market.price_outliers(Capture(spark, data_dir).priced_trades())

@@ -109,6 +109,20 @@ SELECT day, side,
 FROM moves LEFT JOIN talk USING (symbol, day) QUALIFY rank <= 10
 """
 
+VOLUME_PROFILE = f"""
+WITH bands AS (
+    SELECT symbol, day, level, count(*) AS trade_count, sum(quantity) AS volume,
+           volume / sum(volume) OVER (PARTITION BY symbol, day) AS share
+    FROM (SELECT *, trade_time::DATE AS day, floor(ln(price) / ln(1.005)) AS level
+          FROM {PRICED_TRADES})
+    GROUP BY 1, 2, 3)
+SELECT symbol, day, 1.005 ** level AS price_from, 1.005 ** (level + 1) AS price_to, trade_count,
+       volume, share,
+       row_number() OVER (PARTITION BY symbol, day ORDER BY round(share, 9) DESC, level) = 1
+           AS busiest
+FROM bands
+"""
+
 PRICE_OUTLIERS = f"""
 SELECT DISTINCT seq, symbol, trade_time, price, median_price
 FROM (SELECT *, median(price) OVER hourly AS median_price, count(*) OVER hourly AS n

@@ -88,6 +88,18 @@ def sentiment_lead_lag(spark: SparkSession, data_dir: str, max_lag_hours: int =
     return reactions.sentiment_lead_lag(trades, scored, max_lag_hours)
 
 
+def sentiment_backtest(spark: SparkSession, data_dir: str, fee: float = 0.001) -> DataFrame:
+    """What trading each symbol on the previous hour's sentiment would have earned after fees."""
+    capture = Capture(spark, data_dir)
+    return reactions.sentiment_backtest(capture.priced_trades(), capture.scored_posts(), fee)
+
+
+def market_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many symbols rose and fell in each hour, beside the whole market's sentiment."""
+    capture = Capture(spark, data_dir)
+    return reactions.market_breadth(capture.priced_trades(), capture.scored_posts())
+
+
 def volume_mention_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly each symbol's hourly volume responds to mentions."""
     capture = Capture(spark, data_dir)

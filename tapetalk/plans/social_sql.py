@@ -162,6 +162,32 @@ JOIN {consecutive_returns("hour")} r
 GROUP BY 1, 2
 """
 
+SENTIMENT_BACKTEST = f"""
+WITH held AS (
+    SELECT r.*, coalesce(sign(m.sentiment), 0) AS side
+    FROM {consecutive_returns("hour")} r LEFT JOIN {mentions(_UPPER_POSTS)} m
+      ON m.symbol = r.symbol AND frequency = 'hour'
+     AND r.recorded_time = m.recorded_time + INTERVAL 1 HOUR)
+SELECT now.symbol, count(*) AS hours, count(*) FILTER (now.side <> 0) AS hours_invested,
+       count(*) FILTER (now.side * now.log_return > 0) AS hours_won,
+       count(*) FILTER (now.side <> 0 AND earlier.side IS NULL) AS positions,
+       sum(now.side * now.log_return) - 0.002 * positions AS strategy_return,
+       sum(now.log_return) AS holding_return
+FROM held now LEFT JOIN held earlier ON earlier.symbol = now.symbol AND earlier.side = now.side
+ AND now.recorded_time = earlier.recorded_time + INTERVAL 1 HOUR
+GROUP BY 1
+"""
+
+MARKET_BREADTH = f"""
+WITH moves AS (
+    SELECT recorded_time, count(*) FILTER (close > open) AS rising,
+           count(*) FILTER (close < open) AS falling, count(*) FILTER (close = open) AS unchanged
+    FROM {priced_candles("hour")} GROUP BY 1)
+SELECT moves.*, coalesce(sum(tweet_count), 0)::BIGINT AS tweet_count,
+       coalesce(sum(sentiment), 0)::BIGINT AS sentiment
+FROM moves LEFT JOIN {_HOURS} USING (recorded_time) GROUP BY ALL
+"""
+
 VOLUME_MENTION_REGRESSION = f"""
 SELECT symbol, count(*) AS hours,
        if(hours >= 3 AND min(x) < max(x), regr_slope(y, x), NULL) AS slope,

@@ -17,7 +17,6 @@ from tapetalk.operators.ingest import parse_trade_records
 from tapetalk.schemas import CANDLE_VALUES, TRADE, TRADE_FIELDS
 from tapetalk.sources.archive import Archive
 from tapetalk.sources.keyed_table import KeyedTable, Progress
-from tapetalk.sources.scratch import cached
 from tapetalk.sources.tables import AdditiveTable
 from tapetalk.sources.topics import Topic
 from tapetalk.streaming.runner import StreamRun

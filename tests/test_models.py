@@ -10,8 +10,10 @@ import pytest
 
 from tapetalk.models import activity, direction, pumps, segments, sentiment, topics, volatility
 from tapetalk.plans import models as plans
+from tapetalk.plans import shared_sql
 from tapetalk.schemas import CAPTURED
 from tapetalk.sources.capture import Capture
+from tests.compare import connect
 from tests.rows import at, frame, posts, sorted_values, trades, values
 
 START = at("2024-01-01")
@@ -56,6 +58,31 @@ def test_the_logistic_fit_is_the_optimum(spark, noise):
     assert np.abs(gradient).max() < 1e-10
 
 
+def test_direction_probabilities_match_a_fit_from_scratch(spark, captures):
+    folder = f"{captures}/sf0.01"
+    examples = connect(folder).sql(f"""
+        WITH hours AS {shared_sql.priced_candles("hour")}
+        SELECT now.recorded_time, next.close > now.close AS went_up, 1 AS constant,
+               100 * ln(now.close / now.open), ln(1 + coalesce(tweet_count, 0)),
+               coalesce(sentiment / tweet_count, 0)
+        FROM hours now
+        JOIN hours next ON next.symbol = now.symbol
+         AND next.recorded_time = now.recorded_time + INTERVAL 1 HOUR
+        LEFT JOIN {shared_sql.mentions(shared_sql.POSTS)} m ON upper(m.symbol) = now.symbol
+         AND m.frequency = 'hour' AND m.recorded_time = now.recorded_time
+        ORDER BY now.symbol, now.recorded_time
+    """).df()
+    training = examples[examples.recorded_time < "2025-01-07 23:00"]
+    x, y = training.iloc[:, 2:].to_numpy(), training.went_up.to_numpy()
+    weights = np.zeros(4)
+    for _ in range(20_000):
+        slope = x.T @ (1 / (1 + np.exp(-x @ weights)) - y) / len(y)
+        weights -= 0.1 * (slope + 0.002 * weights * [0, 1, 1, 1])
+    later = examples[examples.recorded_time >= "2025-01-08"].iloc[:, 2:].to_numpy()
+    found = [row[-1] for row in sorted_values(plans.price_direction_model(spark, folder))]
+    np.testing.assert_allclose(found, 1 / (1 + np.exp(-later @ weights)), rtol=1e-8)
+
+
 def test_one_sided_training_gives_no_probability(spark):
     traded = trades(spark, [("AB", p, 1.0, hour(n)) for n, p in enumerate([1.0, 2, 3, 2, 2, 4])])
     predicted = direction.predict_direction(traded, posts(spark, []), hour(3))
@@ -97,6 +124,15 @@ def test_a_forecast_ignores_its_own_hour_and_later_ones(spark):
     assert first_forecasts(99) == pytest.approx(quiet)
 
 
+def test_one_freak_hour_in_training_does_not_spoil_the_forecast(spark):
+    rows = [("AB", 1.0, 1.0, hour(n)) for n in range(520) for _ in range(20_000 if n == 99 else 4)]
+    watchlist = frame(spark, CAPTURED["watchlist"], [(1, "ab")])
+    result = activity.forecast_activity(
+        trades(spark, rows), posts(spark, []), watchlist, hour(504), hour(520)
+    )
+    assert [forecast for (forecast,) in values(result, "forecast")] == pytest.approx([4] * 16, 0.05)
+
+
 def test_segments_are_tight_and_settled(spark, captures):
     result = plans.symbol_segments(spark, f"{captures}/sf0.01").toPandas()
     traits = result[list(segments.TRAITS)]

@@ -49,12 +49,13 @@ def test_copies_each_take_a_position(sliced):
     assert sorted_values(numbered, "position", "time") == list(enumerate(times))
 
 
-def test_one_key_at_one_instant_is_spread_over_tasks(spark):
+@pytest.mark.parametrize("seq", ["id", "7"], ids=["distinct rows", "copies"])
+def test_one_key_at_one_instant_is_spread_over_tasks(spark, seq):
     session = spark.newSession()
     session.conf.set(ROWS_PER_SLICE_SETTING, 500)
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
-    rows = session.range(40_000).selectExpr("'hot' AS symbol", "0 AS time", "id AS seq")
+    rows = session.range(40_000).selectExpr("'hot' AS symbol", "0 AS time", f"{seq} AS seq")
     numbered = with_running(rows, ["symbol"], ["time", "seq"], position=sum_of("1"))
     tasks = numbered.select("*", F.spark_partition_id().alias("task")).toPandas()
-    assert (tasks.position == tasks.seq).all()
+    assert list(tasks.sort_values(["seq", "position"]).position) == list(range(40_000))
     assert tasks.task.value_counts(normalize=True).max() < 0.3
