@@ -47,10 +47,13 @@ def forecast_volatility(
         }
         return pa.Table.from_pylist([row])
 
+    # The series are small but slow to fit, and Spark would size its tasks by bytes alone.
+    tasks = trades.sparkSession.sparkContext.defaultParallelism
     worst_return = -NormalDist().inv_cdf(confidence) * F.col("forecast_volatility")
     return (
         consecutive_returns(trades, HOUR)
         .where("log_return IS NOT NULL")
+        .repartition(tasks, "symbol")
         .groupBy("symbol")
         .applyInArrow(fit, _FIT_SCHEMA)
         .withColumn("last_period", period_start("last_period + 1", HOUR))

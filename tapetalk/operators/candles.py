@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tapetalk.functions.grains import (
@@ -36,6 +36,12 @@ SERIES_KEY = ("symbol", "recorded_time")
 # A year has fewer than 2**35 milliseconds, which leaves this many bits of a long for `seq`.
 _HIGH_SEQ_BITS = 28
 
+_UNORDERED_AGGREGATES = (
+    "max(price) AS high",
+    "min(price) AS low",
+    "sum(quantity) AS volume",
+    "count(*) AS trade_count",
+)
 _ENDS = {"opening": ("open", "open_ms", "open_seq"), "closing": ("close", "close_ms", "close_seq")}
 
 
@@ -62,19 +68,6 @@ def fold_candles(
     return folded.selectExpr(*key, "high", "low", "volume", *ends, *counts)
 
 
-def single_trade_candles(trades: DataFrame, *kept: str | Column) -> DataFrame:
-    """Each trade as a candle of its own, beside the columns `kept`."""
-    seq = "seq" if "seq" in trades.columns else "0L"
-    values = [
-        *(f"price AS {name}" for name in ("open", "high", "low", "close")),
-        *(f"unix_millis(trade_time) AS {end}_ms" for end in ("open", "close")),
-        *(f"{seq} AS {end}_seq" for end in ("open", "close")),
-        "quantity AS volume",
-        "1L AS trade_count",
-    ]
-    return trades.select(*kept, *map(F.expr, values))
-
-
 def partial_candles(trades: DataFrame, width: timedelta, by: Sequence[str] = ()) -> DataFrame:
     """Reduce trades to a few candles per symbol, `by` and period of at most a day.
 
@@ -86,7 +79,7 @@ def partial_candles(trades: DataFrame, width: timedelta, by: Sequence[str] = ())
         raise ValueError("trades are first reduced to periods of at most a day")
     start = floor_time("trade_time", width).alias("recorded_time")
     if "seq" not in trades.columns:
-        return fold_candles(single_trade_candles(trades, *by, "symbol", start), [*by, *SERIES_KEY])
+        return _candles_by_price(trades.groupBy(*by, "symbol", start))
 
     width_ms = width // timedelta(milliseconds=1)
     low_bits = 63 - width_ms.bit_length()
@@ -94,13 +87,10 @@ def partial_candles(trades: DataFrame, width: timedelta, by: Sequence[str] = ())
     place = f"shiftleft(pmod(unix_millis(trade_time), {width_ms}), {low_bits}) + (seq & {low_mask})"
     aggregates = (
         "min_by(price, place) AS open",
-        "max(price) AS high",
-        "min(price) AS low",
         "max_by(price, place) AS close",
-        "sum(quantity) AS volume",
-        "count(*) AS trade_count",
         "min(place) AS open_place",
         "max(place) AS close_place",
+        *_UNORDERED_AGGREGATES,
     )
     grouped = (
         trades.selectExpr("*", f"{place} AS place", f"shiftright(seq, {low_bits}) AS seq_high")
@@ -118,6 +108,20 @@ def partial_candles(trades: DataFrame, width: timedelta, by: Sequence[str] = ())
     return grouped.selectExpr(*by, *SERIES_KEY, *OHLCV, "trade_count", *ends)
 
 
+def _candles_by_price(trades: GroupedData) -> DataFrame:
+    """Candles of trades that have no `seq`, so that the price orders those of one millisecond."""
+    aggregates = (
+        "min(struct(trade_time, price)).price AS open",
+        "max(struct(trade_time, price)).price AS close",
+        "unix_millis(min(trade_time)) AS open_ms",
+        "unix_millis(max(trade_time)) AS close_ms",
+        "0L AS open_seq",
+        "0L AS close_seq",
+        *_UNORDERED_AGGREGATES,
+    )
+    return trades.agg(*map(F.expr, aggregates))
+
+
 def roll_up(partials: DataFrame, key: Sequence[str] = ROLLUP_KEY) -> DataFrame:
     """Finish the result of one `partial_candles` call, in buckets of up to a year.
 

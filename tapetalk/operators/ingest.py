@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tapetalk.functions.evaluation import with_columns_once
 from tapetalk.functions.numbers import (
     MILLIS_LIMIT,
     all_finite,
@@ -65,7 +66,7 @@ def clean_posts(posts: DataFrame) -> DataFrame:
 def type_trade_fields(rows: DataFrame, fields: Sequence[Column]) -> DataFrame:
     """Add the trade columns typed from four text `fields`, and the `reason` if one is unusable."""
     symbol, price, quantity, millis = fields
-    typed = _with_columns_once(
+    typed = with_columns_once(
         rows,
         symbol=F.upper(symbol),
         price=try_decimal(price),
@@ -125,7 +126,7 @@ def parse_feed_messages(messages: DataFrame) -> DataFrame:
     # hash turns such trailing text into a parse error or a missing hash.
     seal = F.xxhash64("text")
     sealed = F.concat(F.lit('{"message":'), "text", F.lit(',"seal":'), seal, F.lit("}"))
-    objects = _with_columns_once(
+    objects = with_columns_once(
         messages.withColumn("text", decode_utf8(F.col("payload"))),
         parsed=F.from_json(sealed, _SEALED_MESSAGE, _STRICT_JSON).cast(_RENAMED_MESSAGE),
         keys=F.size(F.json_object_keys("text")),
@@ -166,14 +167,3 @@ def on_watchlist(rows: DataFrame, watchlist: DataFrame, first: int | None = None
         return rows.join(watchlist.select(F.upper("symbol").alias("symbol")), "symbol", "semi")
     head = watchlist.orderBy("list_no").limit(check_count(first, "the number of pairs"))
     return rows.join(F.broadcast(head.select(F.upper("symbol").alias("symbol"))), "symbol", "semi")
-
-
-def _with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """`withColumns` for costly expressions that are filtered on afterwards.
-
-    Catalyst pushes a filter below a projection by copying the expressions into it, which would
-    parse a row once per test. It cannot do that through a generator.
-    """
-    kept = [name for name in rows.columns if name not in columns]
-    values = F.struct(*(value.alias(name) for name, value in columns.items()))
-    return rows.select(*kept, F.inline(F.array(values)))

@@ -132,11 +132,17 @@ class NumberedArchive:
     def read_files(self, spark: SparkSession, ranges: list[FileRange]) -> DataFrame:
         """The trades of the files in `ranges`. Other files are skipped by name, unopened."""
         columns = numbered_file_columns(_FILE_PATH)
-        bounds = ", ".join(f"DATE'{r.day}', array({r.after}L, {r.last}L)" for r in ranges)
-        bound = F.try_element_at(F.expr(f"map({bounds})"), columns["arrival_date"])
-        number = columns["file_epoch"]
-        wanted = (number > bound[0]) & (number <= bound[1]) if ranges else F.lit(False)
-        return self._trades(self._read_days(spark, [r.day for r in ranges]).where(wanted))
+
+        def of_day(bounds: Mapping[date, int]) -> Column:
+            entries = ", ".join(f"DATE'{day}', {bound}L" for day, bound in bounds.items())
+            return F.try_element_at(F.expr(f"map({entries})"), columns["arrival_date"])
+
+        lines = self._read_days(spark, [files.day for files in ranges])
+        if any(files.after != NO_MARK for files in ranges):
+            lines = lines.where(columns["file_epoch"] > of_day({r.day: r.after for r in ranges}))
+        if ranges:
+            lines = lines.where(columns["file_epoch"] <= of_day({r.day: r.last for r in ranges}))
+        return self._trades(lines)
 
     def read(self, spark: SparkSession) -> DataFrame:
         return self._trades(self._read_days(spark, self.days(spark)))
