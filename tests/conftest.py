@@ -10,6 +10,19 @@ from pyspark.sql import SparkSession
 from tapetalk.operators.running import ROWS_PER_SLICE_SETTING
 from tests.awkward_rows import write_awkward_capture
 
+# The tests run thousands of tiny stages. These settings cut the cost of each, and change no result.
+_FOR_TINY_JOBS = {
+    "spark.driver.extraJavaOptions": (
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseSerialGC -Xmn1g"
+    ),
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.leafNodeDefaultParallelism": "3",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.buffer.pageSize": "1m",
+}
+
 
 def pytest_addoption(parser):
     parser.addoption(
@@ -26,12 +39,7 @@ def spark():
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")
         .config(ROWS_PER_SLICE_SETTING, "20")
         .config("spark.driver.memory", "4g")
-        # The tests run thousands of tiny stages, which never repay the optimising JIT compiler.
-        .config(
-            "spark.driver.extraJavaOptions",
-            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-        )
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config(map=_FOR_TINY_JOBS)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from importlib import import_module
 from importlib.util import find_spec
+from pathlib import Path
 
 import pytest
 
@@ -23,3 +24,8 @@ STATED = {name: plan for name, plan in all_plans().items() if sql_of(plan)}
 def test_plan_matches_its_sql(spark, awkward_capture, name):
     plan = STATED[name]
     assert_matches_sql(plan(spark, awkward_capture), sql_of(plan), awkward_capture)
+
+
+def test_every_plan_is_documented():
+    listing = (Path(__file__).parents[1] / "docs" / "plans.md").read_text()
+    assert [name for name in all_plans() if f"| `{name}` |" not in listing] == []
