@@ -5,14 +5,19 @@ from __future__ import annotations
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapetalk.session import TIMESTAMPS_WITH_STATISTICS, overridden
 from tapetalk.sources.filesystem import FileSystem
 
 MAX_BROADCAST_ROWS = 200_000
 
+# Once rows are written nothing reads their shuffles again, so Spark may free that disk at once.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that `spark.checkpoint.dir` names. Only a local session may leave it unset."""
@@ -22,8 +27,7 @@ def shared_folder(spark: SparkSession) -> str:
         return configured
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tapetalk-"))
-    return context.getCheckpointDir()
+    return Path(tempfile.gettempdir()).resolve().as_uri()
 
 
 def scratch_folder(spark: SparkSession) -> str:
@@ -40,7 +44,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
+    with overridden(spark, TIMESTAMPS_WITH_STATISTICS | _RELEASE_SHUFFLES):
+        rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -62,3 +67,9 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's estimate of the size of `rows`, which takes no job to make."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether written `rows` are within the size up to which this session broadcasts a table."""
+    settings = rows.sparkSession._jsparkSession.sessionState().conf()
+    return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
