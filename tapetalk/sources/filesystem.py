@@ -30,6 +30,11 @@ class FileSystem:
         matches = self._fs.globStatus(self._path(pattern)) or []
         return [match.getPath().toString() for match in matches if match.isDirectory()]
 
+    def files(self, pattern: str) -> list[str]:
+        """The files that match the glob `pattern`."""
+        matches = self._fs.globStatus(self._path(pattern)) or []
+        return [match.getPath().toString() for match in matches if match.isFile()]
+
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))
         try:
