@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import unicodedata
 from collections.abc import Iterable, Mapping
+from itertools import product
 
 import ahocorasick
 
@@ -14,8 +15,8 @@ _HOMOGLYPHS = {
     "j": "ј", "k": "кκ", "l": "ӏł", "m": "мμ", "n": "η", "o": "оοø", "p": "рρ", "s": "ѕ",
     "t": "тτ", "u": "υ", "v": "ν", "w": "ԝω", "x": "хχ", "y": "уγ", "z": "ζ",
 }
-# Digits that stand in for letters.
-_DIGITS = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g"}
+# Digits that stand in for letters. The digit 1 may be i or l, so the matcher resolves it.
+_DIGITS = {"0": "o", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g"}
 
 _LETTERS = str.maketrans(
     {fake: plain for plain, fakes in _HOMOGLYPHS.items() for fake in fakes}
@@ -27,6 +28,7 @@ _AT_INSIDE_WORD = re.compile(r"@(?<=\w@)(?=\w)")
 _DOLLAR_BEFORE_LETTER = re.compile(r"\$(?<!\$\$)(?=\d*[^\W\d])")
 _SEPARATOR = re.compile(r"\W+")
 _ANY_DIGIT = re.compile("[0-9]")
+_MAX_MIXED_LETTERS = 6
 
 
 def folded_words(text: str) -> list[str]:
@@ -55,13 +57,11 @@ class Matcher:
 
     def __init__(self, weights: Mapping[str, float], exceptions: Iterable[str]) -> None:
         self._automaton = ahocorasick.Automaton()
-        entries = [*weights.items(), *((phrase, None) for phrase in exceptions)]
-        # The digit 1 folds to i but also stands for l, so long terms are added with both.
-        misread = [(term.replace("l", "1"), weight) for term, weight in entries if len(term) > 4]
-        for term, weight in misread + entries:
+        for term, weight in [*weights.items(), *((phrase, None) for phrase in exceptions)]:
             if words := folded_words(term):
                 pattern = " " + " ".join(words) + ("" if term.endswith("*") else " ")
-                self._automaton.add_word(pattern, (len(pattern), term, weight))
+                for spelling in _with_ones(pattern):
+                    self._automaton.add_word(spelling, (len(pattern), term, weight))
         self._automaton.make_automaton()
 
     def find(self, words: list[str]) -> list[tuple[str, float]]:
@@ -78,3 +78,11 @@ class Matcher:
             elif end > excused_until:
                 hits.append((term, weight))
         return hits
+
+
+def _with_ones(pattern: str) -> Iterable[str]:
+    """`pattern` with any of its letters i and l written as 1; if they are many, all or none."""
+    choices = [letter + "1" if letter in "il" else letter for letter in pattern]
+    if pattern.count("i") + pattern.count("l") <= _MAX_MIXED_LETTERS:
+        return map("".join, product(*choices))
+    return (pattern.replace("i", i).replace("l", el) for i, el in product("i1", "l1"))
