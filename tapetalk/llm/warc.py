@@ -7,6 +7,7 @@ import zlib
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
 from typing import BinaryIO
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -178,8 +179,8 @@ def _members_without_last_byte(records: pa.Array) -> pa.Array:
     return pa.array(members, pa.binary())
 
 
-def _open(uri: str) -> BinaryIO:
-    filesystem, path = fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+def _open(file: str) -> BinaryIO:
+    filesystem, path = fs.FileSystem.from_uri(quote(file.replace("s3a://", "s3://", 1), "/:@"))
     return io.BufferedReader(filesystem.open_input_file(path), _BATCH_BYTES)
 
 
