@@ -75,7 +75,7 @@ def search(
     def search_tile(shard: pa.Table, block: pa.Table) -> pa.Table:
         found = [np.empty((3, 0), np.int64)]
         if len(shard):
-            reader = _Shard(shard)
+            reader = Shard(shard)
             vectors = _matrix(block["vector"], reader.vectors.shape[1])
             found += [reader.best(*query, k) for query in zip(block["vec_id"].to_numpy(), vectors)]
         return pa.table(list(np.hstack(found)), ["query_id", "vec_id", "score"])
@@ -136,7 +136,7 @@ def _index_shard(shard: pa.Table) -> pa.Table:
     return pa.table({"shard": shard["shard"][:1]} | cells)
 
 
-class _Shard:
+class Shard:
     """One row of the index, opened for queries."""
 
     def __init__(self, row: pa.Table) -> None:
@@ -153,12 +153,12 @@ class _Shard:
 
     def best(self, query_id: int, query: np.ndarray, k: int) -> np.ndarray:
         """The query id, vector id and score of the shard's `k` best, as three rows."""
-        possible = self._possible_members(query, np.flatnonzero(self.ids != query_id), k)
+        possible = self.possible_members(query, np.flatnonzero(self.ids != query_id), k)
         scores = self.vectors[possible] @ query
         top = np.argsort(-scores, kind="stable")[:k]
         return np.stack([np.full(len(top), query_id), self.ids[possible[top]], scores[top]])
 
-    def _possible_members(self, query: np.ndarray, possible: np.ndarray, k: int) -> np.ndarray:
+    def possible_members(self, query: np.ndarray, possible: np.ndarray, k: int) -> np.ndarray:
         """Narrow the rows `possible` down to a few, by proving that the others cannot rank."""
         factors = query[self.dimensions].astype(float)
         impacts = np.abs(factors) * self.magnitudes

@@ -68,7 +68,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache_path: str) -> DataF
 
         @F.arrow_udf("long")
         def n_tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            count = _counter(library, shipped.value)
+            count = text_counter(library, shipped.value)
             for batch in batches:
                 counts = (count([text.decode() for text in texts]) for _, texts in chunks(batch))
                 yield pa.array(chain.from_iterable(counts), pa.int64())
@@ -105,7 +105,8 @@ def _append(counts: DataFrame, folder: str) -> None:
     FileSystem(counts.sparkSession, folder).publish(f"{folder}/_{name}", f"{folder}/{name}")
 
 
-def _counter(library: str, model: bytes) -> Counter:
+def text_counter(library: str, model: bytes) -> Counter:
+    """A function from texts to their token counts, for the contents of a tokenizer file."""
     if library == "sentencepiece":
         pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
         return lambda texts: list(map(len, pieces.encode(texts, num_threads=1)))
