@@ -15,12 +15,13 @@ from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter
 
 from tapetalk.functions.grains import utc_date
-from tapetalk.operators.ingest import accepted, type_trade_fields
+from tapetalk.functions.text import decode_utf8
+from tapetalk.operators.ingest import accepted, check_trade_lines, type_trade_fields
 from tapetalk.schemas import TRADE_FIELDS
-from tapetalk.sources.filesystem import FileSystem
+from tapetalk.sources.filesystem import FileSystem, file_stream
 
 # The header line of every archive file.
 HEADER = ("Symbol", "Price", "Quantity", "Trade time")
@@ -29,14 +30,9 @@ DEFAULT_FILE_PREFIX = "tradeData"
 # Fields are read as text and typed by the rules that the trade topic uses.
 _TEXT_COLUMNS = ("symbol_text", "price_text", "quantity_text", "time_text")
 _CSV_SCHEMA = ", ".join(f"{name} string" for name in _TEXT_COLUMNS)
-_CSV_OPTIONS = {
-    "mode": "DROPMALFORMED",
-    # The parser raises on a line with more fields than this, whatever the mode.
-    "maxColumns": 1 << 18,
-    # A bad line is dropped, but an unreadable file has to fail the job: it may hold trades.
-    "ignoreCorruptFiles": False,
-    "ignoreMissingFiles": False,
-}
+_LINE_SCHEMA = "line_text string"
+# A bad line is dropped, but an unreadable file has to fail the job: it may hold trades.
+_EVERY_FILE = {"ignoreCorruptFiles": False, "ignoreMissingFiles": False}
 _DATE_PARTS = ("year", "month", "day")
 _FILE_PATH = "_metadata.file_path"
 _DAY_FOLDER = r"([1-9][0-9]{0,3})/([1-9][0-9]?)/([1-9][0-9]?)"
@@ -74,6 +70,14 @@ def numbered_file_columns(path: str) -> dict[str, Column]:
     }
 
 
+def mark_of_day(marks: Mapping[date, int], day: Column) -> Column:
+    """The entry of `marks` for the date in `day`, or `NO_MARK`."""
+    if not marks:
+        return F.lit(NO_MARK)
+    entries = ", ".join(f"DATE'{marked}', {mark}L" for marked, mark in marks.items())
+    return F.coalesce(F.try_element_at(F.expr(f"map({entries})"), day), F.lit(NO_MARK))
+
+
 @dataclass(frozen=True)
 class FileRange:
     """The files of one day's folder whose number is above `after` and at most `last`."""
@@ -92,7 +96,9 @@ def next_mark(ranges: list[FileRange]) -> int | None:
 class NumberedArchive:
     """Files `<root>/Y/M/D/<prefix>.N`, with an unpadded date and N the second of closing.
 
-    Other names, such as unfinished `.tmp` copies, are never opened.
+    Other names, such as unfinished `.tmp` copies, are never opened. The files are unquoted, so
+    each line is read whole and checked like a line of the trade topic; a CSV parser would stop at
+    a line with very many commas. Headers fail that check, also in the middle of joined files.
     """
 
     root: str
@@ -132,55 +138,49 @@ class NumberedArchive:
     def read_files(self, spark: SparkSession, ranges: list[FileRange]) -> DataFrame:
         """The trades of the files in `ranges`. Other files are skipped by name, unopened."""
         columns = numbered_file_columns(_FILE_PATH)
-
-        def of_day(bounds: Mapping[date, int]) -> Column:
-            entries = ", ".join(f"DATE'{day}', {bound}L" for day, bound in bounds.items())
-            return F.try_element_at(F.expr(f"map({entries})"), columns["arrival_date"])
-
+        day, number = columns["arrival_date"], columns["file_epoch"]
         lines = self._read_days(spark, [files.day for files in ranges])
         if any(files.after != NO_MARK for files in ranges):
-            lines = lines.where(columns["file_epoch"] > of_day({r.day: r.after for r in ranges}))
+            lines = lines.where(number > mark_of_day({r.day: r.after for r in ranges}, day))
         if ranges:
-            lines = lines.where(columns["file_epoch"] <= of_day({r.day: r.last for r in ranges}))
+            lines = lines.where(number <= mark_of_day({r.day: r.last for r in ranges}, day))
         return self._trades(lines)
 
     def read(self, spark: SparkSession) -> DataFrame:
         return self._trades(self._read_days(spark, self.days(spark)))
 
     def stream(self, spark: SparkSession, max_files_per_batch: int | None = None) -> DataFrame:
-        reader = _stream_reader(spark, _CSV_SCHEMA, max_files_per_batch)
+        reader = file_stream(spark, _LINE_SCHEMA, max_files_per_batch)
         folders = "/".join(_digits_glob(most, first="[1-9]") for most in (4, 2, 2))
-        lines = reader.options(**self._options()).csv(f"{self.root}/{folders}")
+        lines = reader.options(**self._options()).text(f"{self.root}/{folders}")
         return self._trades(lines).where("arrival_date IS NOT NULL")
 
     def _folder(self, day: date) -> str:
         return f"{self.root}/{day.year}/{day.month}/{day.day}"
 
     def _options(self) -> dict[str, object]:
-        # These files are unquoted, and files that were joined have headers in the middle. So the
-        # header is not skipped by position: it fails the typing, like any other invalid line.
-        return _CSV_OPTIONS | {
-            "header": False,
-            "quote": "",
+        return _EVERY_FILE | {
             "lineSep": self.line_end,
             "pathGlobFilter": f"{self.prefix}.{_digits_glob(18)}",
         }
 
     def _read_days(self, spark: SparkSession, days: list[date]) -> DataFrame:
-        reader = spark.read.schema(_CSV_SCHEMA).options(**self._options())
-        return reader.csv([self._folder(day) for day in days])
+        reader = spark.read.schema(_LINE_SCHEMA).options(**self._options())
+        return reader.text([self._folder(day) for day in days])
 
     @staticmethod
     def _trades(lines: DataFrame) -> DataFrame:
         columns = {"source_file": F.col(_FILE_PATH), **numbered_file_columns(_FILE_PATH)}
-        return _typed(lines.withColumns(columns)).select(*columns, *TRADE_FIELDS)
+        decoded = lines.withColumns(columns | {"line_text": decode_utf8(F.col("line_text"))})
+        return accepted(check_trade_lines(decoded)).select(*columns, *TRADE_FIELDS)
 
 
 @dataclass(frozen=True)
 class PartitionedArchive:
     """Files in `<root>/year=Y/month=M/day=D`, written by Spark's file sink.
 
-    The sink logs a batch's files once all are complete, and readers see only logged files.
+    The sink logs a batch's files once all are complete, and readers see only logged files. So
+    every line that is read has the four fields that the sink wrote.
     """
 
     root: str
@@ -213,13 +213,14 @@ class PartitionedArchive:
 
     def stream(self, spark: SparkSession, max_files_per_batch: int | None = None) -> DataFrame:
         schema = ", ".join([_CSV_SCHEMA, *(f"{part} int" for part in _DATE_PARTS)])
-        reader = _stream_reader(spark, schema, max_files_per_batch)
+        reader = file_stream(spark, schema, max_files_per_batch)
         return self._trades(reader.options(**self._options()).csv(self.root))
 
     @staticmethod
     def _options() -> dict[str, object]:
         # A symbol may hold spaces, quotes or line breaks, and has to come back as it went in.
-        return _CSV_OPTIONS | {
+        return _EVERY_FILE | {
+            "mode": "DROPMALFORMED",
             "header": True,
             "escape": '"',
             "multiLine": True,
@@ -234,17 +235,8 @@ class PartitionedArchive:
             "source_file": F.col(_FILE_PATH),
             "arrival_date": F.make_date(*_DATE_PARTS),
         }
-        return _typed(lines.withColumns(columns)).select(*columns, *TRADE_FIELDS)
-
-
-def _typed(lines: DataFrame) -> DataFrame:
-    return accepted(type_trade_fields(lines, [F.col(name) for name in _TEXT_COLUMNS]))
-
-
-def _stream_reader(spark: SparkSession, schema: str, max_files: int | None) -> DataStreamReader:
-    # By default Spark ignores files that are a week older than the newest, such as restored ones.
-    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
-    return reader if max_files is None else reader.option("maxFilesPerTrigger", max_files)
+        typed = type_trade_fields(lines.withColumns(columns), [*map(F.col, _TEXT_COLUMNS)])
+        return accepted(typed).select(*columns, *TRADE_FIELDS)
 
 
 def _digits_glob(most: int, first: str = "[0-9]") -> str:

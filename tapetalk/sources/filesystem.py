@@ -1,10 +1,11 @@
-"""Small metadata operations on whichever Hadoop file system a path names."""
+"""Small metadata operations on whichever Hadoop file system a path names, and file streams."""
 
 from __future__ import annotations
 
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 
 class FileSystem:
@@ -35,6 +36,10 @@ class FileSystem:
         matches = self._fs.globStatus(self._path(pattern)) or []
         return [match.getPath().toString() for match in matches if match.isFile()]
 
+    def names(self, folder: str) -> list[str]:
+        """The names of everything directly inside `folder`."""
+        return [entry.getPath().getName() for entry in self._fs.listStatus(self._path(folder))]
+
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))
         try:
@@ -65,3 +70,10 @@ class FileSystem:
         self.make_folder(path)
         self._fs.deleteOnExit(self._path(path))
         return path
+
+
+def file_stream(spark: SparkSession, schema: str, max_files: int | None = None) -> DataStreamReader:
+    """A reader that takes every file that appears, at most `max_files` in a batch."""
+    # By default Spark ignores files that are a week older than the newest, such as restored ones.
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    return reader if max_files is None else reader.option("maxFilesPerTrigger", max_files)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tapetalk.schemas import RECORD
-from tapetalk.sources.filesystem import FileSystem
+from tapetalk.sources.filesystem import FileSystem, file_stream
 
 Start = Literal["earliest", "latest"]
 
@@ -107,11 +107,8 @@ class FolderTopic:
 def stream_folder(
     spark: SparkSession, path: str, schema: str, max_files_per_batch: int | None = None
 ) -> DataFrame:
-    """The rows of the Parquet files that appear anywhere under `path`."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    if max_files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    return reader.parquet(path)
+    """The rows of the Parquet files that appear anywhere under `path`, however old they are."""
+    return file_stream(spark, schema, max_files_per_batch).parquet(path, recursiveFileLookup=True)
 
 
 def open_topic(location: str) -> Topic:

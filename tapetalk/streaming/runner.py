@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tapetalk.session import overridden
 from tapetalk.sources.keyed_table import Progress
 
 
@@ -33,7 +33,7 @@ class StreamRun:
         pace = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = sink(rows).option("checkpointLocation", self.checkpoint).trigger(**pace)
         # A query takes a copy of the session's settings as it starts.
-        with _overridden(rows.sparkSession, self.settings):
+        with overridden(rows.sparkSession, self.settings):
             return writer.start()
 
     def for_each_batch(
@@ -58,18 +58,3 @@ class StreamRun:
         return self.start(
             rows, lambda stream: stream.writeStream.outputMode(output_mode).foreachBatch(on_batch)
         )
-
-
-@contextmanager
-def _overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key, None) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
