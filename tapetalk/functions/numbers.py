@@ -31,6 +31,18 @@ def finite_or_null(name: str) -> Column:
     return F.expr(f"if({finite_test(name)}, {name}, NULL)")
 
 
+def ordinal(name: str) -> Column:
+    """A long that sorts exactly as the finite double `name` does, even for neighbouring values.
+
+    It is the binary exponent followed by the 52 bits of the fraction. Scaling by a power of two is
+    exact, and the three slopes make up for a logarithm that is rounded across such a power.
+    """
+    exponent = f"least(greatest(floor(log2(abs({name}))), -1022), 1023)"
+    scaled = f"(abs({name}) * pow(2, -{exponent}))"
+    fraction = f"bigint(least(2 * ({scaled} - 1), {scaled} - 1, {scaled} / 2) * {1 << 52})"
+    return F.expr(f"bigint(signum({name})) * (shiftleft({exponent} + 1024, 52) + {fraction})")
+
+
 def try_decimal(text: Column) -> Column:
     """A decimal number with optional sign and exponent, else null. It may overflow to infinity."""
     return F.when(text.rlike(_DECIMAL), text.try_cast("double"))

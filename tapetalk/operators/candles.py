@@ -2,8 +2,8 @@
 
 Trades are ordered by time, then by `seq`. Archive lines have no `seq`, so trades without that
 column are ordered by time, then by price. A candle keeps the place of its first and last trade in
-that order. `fold_candles` is therefore associative and commutative, and one function serves to
-merge late trades, to combine batches and to compact tables.
+that order. `fold_candles` is therefore associative and commutative, and one rule serves to merge
+late trades, to combine batches and to compact tables.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapetalk.functions.grains import (
@@ -28,7 +28,7 @@ from tapetalk.functions.grains import (
     period_number,
     period_start,
 )
-from tapetalk.functions.numbers import finite_test
+from tapetalk.functions.numbers import finite_test, ordinal
 from tapetalk.schemas import OHLCV, ROLLUP_KEY
 
 SERIES_KEY = ("symbol", "recorded_time")
@@ -43,6 +43,10 @@ _UNORDERED_AGGREGATES = (
     "count(*) AS trade_count",
 )
 _ENDS = {"opening": ("open", "open_ms", "open_seq"), "closing": ("close", "close_ms", "close_seq")}
+# The least opening and the greatest closing win.
+_OPENING = f"struct(NOT {finite_test('open')}, open_ms, open_seq, open)"
+_CLOSING = f"struct({finite_test('close')}, close_ms, close_seq, close)"
+_OPTIONAL_COLUMNS = ("open_ms", "open_seq", "close_ms", "close_seq", "trade_count")
 
 
 def fold_candles(
@@ -55,8 +59,8 @@ def fold_candles(
     they count as the older side: on a tie they keep the open and give up the close.
     """
     aggregates = [
-        f"min(struct(NOT {finite_test('open')}, open_ms, open_seq, open)) AS opening",
-        f"max(struct({finite_test('close')}, close_ms, close_seq, close)) AS closing",
+        f"min({_OPENING}) AS opening",
+        f"max({_CLOSING}) AS closing",
         *(
             f"coalesce({fold}(if({finite_test(name)}, {name}, NULL)), {fold}({name})) AS {name}"
             for name, fold in {"high": "max", "low": "min", "volume": "sum"}.items()
@@ -73,13 +77,14 @@ def partial_candles(trades: DataFrame, width: timedelta, by: Sequence[str] = ())
 
     This is the only step that sees every trade, so it has to be a hash aggregate, and ordering by
     a struct would make Spark sort instead. The offset within the period and the low bits of `seq`
-    fit one long. The high bits of `seq`, which hardly ever differ, join the grouping key.
+    fit one long. The high bits of `seq`, which hardly ever differ, join the grouping key. Where
+    trades have no `seq`, the bits of the price serve as one.
     """
     if width > DAY:
         raise ValueError("trades are first reduced to periods of at most a day")
     start = floor_time("trade_time", width).alias("recorded_time")
     if "seq" not in trades.columns:
-        return _candles_by_price(trades.groupBy(*by, "symbol", start))
+        trades = trades.withColumn("seq", ordinal("price"))
 
     width_ms = width // timedelta(milliseconds=1)
     low_bits = 63 - width_ms.bit_length()
@@ -108,20 +113,6 @@ def partial_candles(trades: DataFrame, width: timedelta, by: Sequence[str] = ())
     return grouped.selectExpr(*by, *SERIES_KEY, *OHLCV, "trade_count", *ends)
 
 
-def _candles_by_price(trades: GroupedData) -> DataFrame:
-    """Candles of trades that have no `seq`, so that the price orders those of one millisecond."""
-    aggregates = (
-        "min(struct(trade_time, price)).price AS open",
-        "max(struct(trade_time, price)).price AS close",
-        "unix_millis(min(trade_time)) AS open_ms",
-        "unix_millis(max(trade_time)) AS close_ms",
-        "0L AS open_seq",
-        "0L AS close_seq",
-        *_UNORDERED_AGGREGATES,
-    )
-    return trades.agg(*map(F.expr, aggregates))
-
-
 def roll_up(partials: DataFrame, key: Sequence[str] = ROLLUP_KEY) -> DataFrame:
     """Finish the result of one `partial_candles` call, in buckets of up to a year.
 
@@ -186,8 +177,32 @@ def stack_rollups(first: DataFrame, *others: DataFrame) -> DataFrame:
 
 
 def merge_candles(stored: DataFrame, new: DataFrame) -> DataFrame:
-    """Fold `new` candles into `stored` ones, without the trades behind either."""
-    return fold_candles(stack_rollups(stored, new))
+    """Fold `new` candles into `stored` ones by the rules of `fold_candles`, without their trades.
+
+    Each side has one row per key, so this is a join, and freshly built candles are not moved again.
+    """
+    numbers = {"high": "greatest({}, {})", "low": "least({}, {})", "volume": "{} + {}"}
+
+    def packed(candles: DataFrame, side: str) -> DataFrame:
+        unknown = (name for name in _OPTIONAL_COLUMNS if name not in candles.columns)
+        values = f"{_OPENING} AS opening, {_CLOSING} AS closing, {', '.join(numbers)}, trade_count"
+        complete = candles.selectExpr("*", *(f"bigint(NULL) AS {name}" for name in unknown))
+        return complete.selectExpr(*ROLLUP_KEY, f"struct({values}) AS {side}")
+
+    def combined(name: str, rule: str) -> str:
+        a, b = f"stored.{name}", f"new.{name}"
+        usable = f"if({finite_test(a)}, {a}, {b})"
+        both = f"coalesce({rule.format(a, b)}, {a}, {b})"
+        return f"if({finite_test(a)} = {finite_test(b)}, {both}, {usable}) AS {name}"
+
+    joined = packed(stored, "stored").join(packed(new, "new"), list(ROLLUP_KEY), "full")
+    return joined.selectExpr(
+        *ROLLUP_KEY,
+        *(combined(name, rule) for name, rule in numbers.items()),
+        *(f"least(stored.opening, new.opening).{name} AS {name}" for name in _ENDS["opening"]),
+        *(f"greatest(stored.closing, new.closing).{name} AS {name}" for name in _ENDS["closing"]),
+        combined("trade_count", "{} + {}"),
+    )
 
 
 def interval_candles(

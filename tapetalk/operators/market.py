@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tapetalk.functions.grains import DAY, HOUR, MINUTE, floor_time, micros, period_number, utc_date
 from tapetalk.functions.numbers import check_count
-from tapetalk.operators.candles import SERIES_KEY, candle_series, ohlcv
+from tapetalk.operators.candles import SERIES_KEY, candle_series, ohlcv, partial_candles, roll_up
 from tapetalk.operators.ranking import top
 from tapetalk.operators.running import max_of, sum_of, with_running
 from tapetalk.schemas import OHLCV
@@ -50,11 +50,14 @@ def rolling_ticker(trades: DataFrame, period: timedelta = DAY) -> DataFrame:
     """
     if period < MINUTE or period % MINUTE:
         raise ValueError("the period must be a whole number of minutes")
-    placed = (
-        ohlcv(trades, "minute")
-        .select(*SERIES_KEY, *OHLCV, "trade_count", F.explode(F.lit([0, 1])).alias("carried"))
+    partials = (
+        partial_candles(trades, MINUTE)
+        .withColumn("carried", F.explode(F.lit([0, 1])))
         .withColumn("block", period_number("recorded_time", period) + F.col("carried"))
-        .withColumn("offset", F.expr(f"pmod(unix_micros(recorded_time), {micros(period)})"))
+        .repartition("symbol", "block")
+    )
+    placed = roll_up(partials, ["symbol", "block", "carried", "recorded_time"]).withColumn(
+        "offset", F.expr(f"pmod(unix_micros(recorded_time), {micros(period)})")
     )
     block = Window.partitionBy("symbol", "block")
     head_frame = block.orderBy("offset").rangeBetween(Window.unboundedPreceding, 0)

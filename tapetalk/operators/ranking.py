@@ -8,8 +8,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapetalk.functions.numbers import check_count
-from tapetalk.operators.running import sum_of, with_running
-from tapetalk.sources.scratch import materialize
 
 
 def most_mentioned_first() -> list[Column]:
@@ -31,7 +29,14 @@ def top(rows: DataFrame, order: Sequence[Column], limit: int, per: Sequence[str]
 
 
 def rank_by_mentions(totals: DataFrame, per: Sequence[str] = ()) -> DataFrame:
-    """Add a `rank` from 1 over all symbols of each group `per`, most mentioned first."""
-    rows = materialize(totals).withColumn("descending_count", -F.col("tweet_count"))
-    ranked = with_running(rows, per, ["descending_count", "symbol"], ahead=sum_of("1"))
-    return ranked.selectExpr(*totals.columns, "int(ahead + 1) AS rank")
+    """Add a `rank` from 1 over all symbols of each group `per`, most mentioned first.
+
+    Symbols are only sorted among those with the same count. The rest of a rank comes from a table
+    of the distinct counts, of which n mentions can make no more than √(2n).
+    """
+    level = [*per, "tweet_count"]
+    descending = Window.partitionBy(*per).orderBy(F.desc("tweet_count"))
+    ahead = (F.sum("count").over(descending) - F.col("count")).alias("ahead")
+    levels = totals.groupBy(*level).count().select(*level, ahead)
+    rank = F.col("ahead") + F.row_number().over(Window.partitionBy(*level).orderBy("symbol"))
+    return totals.join(levels, level).select(*totals.columns, rank.cast("int").alias("rank"))

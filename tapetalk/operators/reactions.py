@@ -154,7 +154,11 @@ def with_last_trade(probes: DataFrame, trades: DataFrame, time: str) -> DataFram
         probes.selectExpr("symbol", time, "true AS is_probe", "seq", *carried),
         allowMissingColumns=True,
     )
-    latest = {"price": last_of("traded_at"), "trade_time": max_of(f"if(is_probe, NULL, {time})")}
+    place = f"CAST(unix_micros({time}) AS decimal(18)) * {1 << 64}BD + seq"
+    latest = {
+        "price": last_of("traded_at", place),
+        "trade_time": max_of(f"if(is_probe, NULL, {time})"),
+    }
     return (
         with_running(events, ["symbol"], [time, "is_probe", "seq"], **latest)
         .where("is_probe")

@@ -53,13 +53,14 @@ class Total:
     aggregate: Callable[[Column], Column]
     combine: Callable[[Column, Column], Column]
     depends_on_order: bool = False
+    place: str | None = None
 
     def of_slice(self, order: Sequence[str]) -> Column:
         """The aggregate over a whole slice, whose rows come in no particular order."""
         if not self.depends_on_order:
             return self.aggregate(F.expr(self.value))
-        place = f"if(({self.value}) IS NULL, NULL, struct({', '.join(order)}))"
-        return F.expr(f"max_by({self.value}, {place})")
+        place = self.place or f"struct({', '.join(order)})"
+        return F.expr(f"max_by({self.value}, if(({self.value}) IS NULL, NULL, {place}))")
 
 
 def sum_of(value: str, span: Span = "before") -> Total:
@@ -72,10 +73,14 @@ def max_of(value: str, span: Span = "before") -> Total:
     return Total(value, span, F.max, F.greatest)
 
 
-def last_of(value: str) -> Total:
-    """The nearest earlier `value` that is not null."""
+def last_of(value: str, place: str | None = None) -> Total:
+    """The nearest earlier `value` that is not null.
+
+    `place` is one number that sorts the rows with a value as the order does. With it, slices are
+    summarised by a hash aggregate, where a struct of the order columns makes Spark sort.
+    """
     last = partial(F.last, ignorenulls=True)
-    return Total(value, "before", last, F.coalesce, depends_on_order=True)
+    return Total(value, "before", last, F.coalesce, depends_on_order=True, place=place)
 
 
 def with_running(

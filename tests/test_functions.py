@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+import sys
 from datetime import date, datetime
 
 import pytest
@@ -11,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tapetalk.functions.grains import GRAINS, bucket_start, check_grains, local_day_start
 from tapetalk.functions.instants import parse_day, parse_instant, parse_range
+from tapetalk.functions.numbers import ordinal
 from tapetalk.functions.sentiment import DEFAULT_LEXICON, Lexicon
 from tests.rows import at, frame, values
 
@@ -108,3 +111,13 @@ def test_entries_are_literal_text(spark, positive, negative, contents):
 def test_word_lists_that_would_match_everything_are_refused(words):
     with pytest.raises(ValueError):
         Lexicon(positive=words)
+
+
+def test_ordinals_sort_like_their_doubles_across_every_power_of_two(spark):
+    sizes = {sys.float_info.max, 0.1, math.nextafter(0.1, 1)}
+    for power in (2.0**exponent for exponent in range(-1074, 1024)):
+        below = math.nextafter(power, 0)
+        sizes |= {math.nextafter(below, 0), below, power, math.nextafter(power, math.inf)}
+    numbers = sorted(sizes | {-size for size in sizes})
+    ranks = values(frame(spark, "x double", zip(numbers)).select(ordinal("x")))
+    assert ranks == sorted(set(ranks))
