@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import argparse
+import csv
 import inspect
 import json
 import logging
+import sys
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime, timedelta
 
@@ -23,18 +25,40 @@ from tapetalk.plans.catalog import all_plans
 from tapetalk.schemas import CAPTURED
 from tapetalk.session import build_session
 from tapetalk.sources.archive import DEFAULT_FILE_PREFIX, NumberedArchive, PartitionedArchive
-from tapetalk.sources.tables import candle_table, mention_table, post_table
+from tapetalk.sources.tables import (
+    LAYOUTS,
+    AdditiveTable,
+    MirroredTable,
+    ServingStore,
+    blocks_between,
+    candle_table,
+    mention_table,
+    open_table,
+)
 from tapetalk.sources.topics import open_topic
 from tapetalk.sources.watchlist import read_watchlist
 from tapetalk.streaming.candles import start_archive_candles, start_live_candles
 from tapetalk.streaming.posts import start_post_job
 from tapetalk.streaming.runner import StreamRun
-from tapetalk.streaming.trades import start_feed_publisher, start_trade_archiver
+from tapetalk.streaming.trades import (
+    start_publisher_quarantine,
+    start_trade_archiver,
+    start_trade_publisher,
+    watched_feed_trades,
+)
 
 Arguments = argparse.Namespace
 Command = Callable[[SparkSession, Arguments], DataFrame | StreamingQuery | None]
 
-_TABLES = {"candles": candle_table, "mentions": mention_table, "posts": post_table}
+
+def serving_store(text: str) -> ServingStore:
+    """Read a store from a JSON object: its `format`, beside the data source's own options."""
+    options = {name: str(value) for name, value in dict(json.loads(text)).items()}
+    if "format" not in options:
+        raise ValueError("a store needs a format")
+    return ServingStore(options.pop("format"), options)
+
+
 _TOPIC = {"type": open_topic, "required": True, "help": "a folder, or kafka://servers/topic"}
 _DAY = {"type": parse_day, "required": True, "help": "a UTC date such as 2025/1/9"}
 _TIME = {"type": parse_instant, "help": "such as 2025-01-09T12:00:00.000Z"}
@@ -54,7 +78,7 @@ _OPTIONS: dict[str, dict] = {
     "posts": {"required": True, "help": "the post table's folder"},
     "trades": {"required": True, "help": "typed trades in Parquet"},
     "root": {"required": True, "help": "the folder that holds everything the command writes"},
-    "kind": {"choices": list(_TABLES), "required": True},
+    "kind": {"choices": list(LAYOUTS), "required": True},
     "checkpoint": {"required": True, "help": "the job's own progress folder"},
     "interval": {"help": "keep running at this pace, such as '1 minute'; else catch up and end"},
     "position": {"choices": ["earliest", "latest"], "default": "latest"},
@@ -73,14 +97,19 @@ _OPTIONS: dict[str, dict] = {
     "name": {"choices": sorted(all_plans()), "required": True, "metavar": "NAME"},
     "data": {"required": True, "help": "a capture folder"},
     "arguments": {"type": json.loads, "default": {}, "help": "the plan's arguments, as JSON"},
-    "output": {"help": "write the result to this new Parquet folder, instead of showing its start"},
+    "output": {"help": "write the result to this new Parquet folder, instead of printing it as CSV"},
+    "quarantine": {"help": "a table's folder, for the trades that no line can carry"},
+    "store": {
+        "type": serving_store,
+        "help": 'a serving store, such as {"format": "orc", "path": "/serving/{table}"}',
+    },
 }
 
 _COMMANDS: dict[Command, Sequence[str]] = {}
 
 
 def command(*options: str) -> Callable[[Command], Command]:
-    """Make a function a command that takes the named options."""
+    """Make a function a command that takes the named options. A final ? makes one optional."""
 
     def register(function: Command) -> Command:
         _COMMANDS[function] = options
@@ -89,13 +118,24 @@ def command(*options: str) -> Callable[[Command], Command]:
     return register
 
 
-@command("feed", "watchlist", "pairs", "trade-topic", "checkpoint", "interval")
-def publish_feed(spark: SparkSession, given: Arguments) -> StreamingQuery:
+def question(*options: str) -> Callable[[Command], Command]:
+    """A `command` that only reads tables, each from its folder or else from `--store`."""
+    return command(*(f"{name}?" if name in LAYOUTS else name for name in options), "store", "output")
+
+
+@command("feed", "watchlist", "pairs", "trade-topic", "quarantine", "checkpoint", "interval")
+def publish_feed(spark: SparkSession, given: Arguments) -> None:
     """Turn the exchange feed into trade lines on the trade topic."""
-    watchlist = read_watchlist(spark, given.watchlist)
-    return start_feed_publisher(
-        spark, given.feed, watchlist, given.trade_topic, _run(given), given.pairs
-    )
+    watchlist, run = read_watchlist(spark, given.watchlist), _run(given)
+    trades = watched_feed_trades(spark, given.feed, watchlist, run, given.pairs)
+    running = [start_trade_publisher(trades, given.trade_topic, run)]
+    if given.quarantine:
+        rejects = trade_jobs.quarantine_table(spark, given.quarantine)
+        own_run = StreamRun(f"{given.checkpoint}/quarantine", given.interval)
+        running.append(start_publisher_quarantine(trades, rejects, own_run))
+    # Waiting on each in turn lets a failure of either end the command.
+    while running:
+        running = [query for query in running if not query.awaitTermination(1)]
 
 
 @command("trade-topic", "archive", "checkpoint", "interval")
@@ -105,24 +145,28 @@ def archive_trades(spark: SparkSession, given: Arguments) -> StreamingQuery:
     return start_trade_archiver(spark, given.trade_topic, archive, _run(given))
 
 
-@command("archive", "layout", "prefix", "candles", "start-day", "checkpoint", "interval")
+@command(
+    "archive", "layout", "prefix", "candles", "start-day", "mark", "store", "checkpoint", "interval"
+)
 def stream_candles(spark: SparkSession, given: Arguments) -> StreamingQuery:
-    """Fold archive files into the candle table as they appear."""
-    table = candle_table(spark, given.candles)
-    return start_archive_candles(spark, _archive(given), table, _run(given), given.start_day)
+    """Fold archive files into the candle table as they appear, also after a backfill."""
+    table, run = _writable(spark, given, "candles"), _run(given)
+    return start_archive_candles(
+        spark, _archive(given), table, run, given.start_day, mark=given.mark
+    )
 
 
-@command("trade-topic", "candles", "checkpoint", "interval")
+@command("trade-topic", "candles", "store", "checkpoint", "interval")
 def live_candles(spark: SparkSession, given: Arguments) -> StreamingQuery:
     """Build candles straight from the trade topic, into a table of their own."""
-    table = candle_table(spark, given.candles)
+    table = _writable(spark, given, "candles")
     return start_live_candles(spark, given.trade_topic, table, _run(given))
 
 
-@command("post-topic", "position", "posts", "mentions", "checkpoint", "interval")
+@command("post-topic", "position", "posts", "mentions", "store", "checkpoint", "interval")
 def stream_posts(spark: SparkSession, given: Arguments) -> StreamingQuery:
     """Store posts and keep the mention table current."""
-    posts, mentions = post_table(spark, given.posts), mention_table(spark, given.mentions)
+    posts, mentions = _writable(spark, given, "posts"), _writable(spark, given, "mentions")
     return start_post_job(spark, given.post_topic, posts, mentions, _run(given), given.position)
 
 
@@ -179,45 +223,49 @@ def compact_archive(spark: SparkSession, given: Arguments) -> None:
 @command("kind", "root")
 def compact_table(spark: SparkSession, given: Arguments) -> None:
     """Rewrite a table as one sorted layer, and list the folders that it no longer uses."""
-    table = _TABLES[given.kind](spark, given.root)
+    table = open_table(spark, given.kind, given.root)
     table.compact()
     print(*table.unused_folders(), sep="\n")
 
 
-@command("mentions", "posts", "now", "minutes", "symbol-limit", "tweet-limit", "output")
+@command("kind", "root", "store")
+def export_table(spark: SparkSession, given: Arguments) -> None:
+    """Copy a whole table to a serving store, to fill it at first or after a batch job."""
+    if given.store is None:
+        raise SystemExit("export-table needs --store")
+    given.store.table(spark, given.kind).upsert(open_table(spark, given.kind, given.root).read())
+
+
+@question("mentions", "posts", "now", "minutes", "symbol-limit", "tweet-limit")
 def overview(spark: SparkSession, given: Arguments) -> DataFrame:
     """Show the most mentioned symbols of the last minutes, and the newest posts."""
+    now, look_back = given.now or datetime.now(UTC), timedelta(minutes=given.minutes)
+    mentions = _stored(spark, given, "mentions", blocks_between(now - look_back))
+    posts = _stored(spark, given, "posts")
     return dashboard.overview(
-        mention_table(spark, given.mentions).read(),
-        post_table(spark, given.posts).read(),
-        given.now or datetime.now(UTC),
-        timedelta(minutes=given.minutes),
-        given.symbol_limit,
-        given.tweet_limit,
+        mentions, posts, now, look_back, given.symbol_limit, given.tweet_limit
     )
 
 
-@command("mentions", "start", "end", "output")
+@question("mentions", "start", "end")
 def trending(spark: SparkSession, given: Arguments) -> DataFrame:
     """Rank all symbols by mentions between two instants."""
-    stored = mention_table(spark, given.mentions).read()
+    stored = _stored(spark, given, "mentions", blocks_between(given.start, given.end))
     return dashboard.trending_between(stored, given.start, given.end)
 
 
-@command("mentions", "symbol", "frequency", "output")
+@question("mentions", "symbol", "frequency")
 def mention_series(spark: SparkSession, given: Arguments) -> DataFrame:
     """Show one symbol's mentions and sentiment over time."""
-    stored = mention_table(spark, given.mentions).read()
+    stored = _stored(spark, given, "mentions")
     return dashboard.mention_series(stored, given.symbol, given.frequency)
 
 
-@command("candles", "mentions", "symbol", "frequency", "output")
+@question("candles", "mentions", "symbol", "frequency")
 def price_series(spark: SparkSession, given: Arguments) -> DataFrame:
     """Show one symbol's candles with the number of posts in each."""
-    candles, mentions = candle_table(spark, given.candles), mention_table(spark, given.mentions)
-    return dashboard.price_and_mentions(
-        candles.read(), mentions.read(), given.symbol, given.frequency
-    )
+    candles, mentions = _stored(spark, given, "candles"), _stored(spark, given, "mentions")
+    return dashboard.price_and_mentions(candles, mentions, given.symbol, given.frequency)
 
 
 @command("name", "data", "arguments", "output")
@@ -237,7 +285,9 @@ def build_parser() -> argparse.ArgumentParser:
         )
         one.set_defaults(function=function)
         for option in options:
-            one.add_argument(f"--{option}", **_OPTIONS[option])
+            name = option.removesuffix("?")
+            optional = {} if name == option else {"required": False}
+            one.add_argument(f"--{name}", **_OPTIONS[name] | optional)
     return parser
 
 
@@ -252,7 +302,30 @@ def main(argv: Sequence[str] | None = None) -> None:
     elif result is not None and given.output:
         result.write.parquet(given.output)
     elif result is not None:
-        result.show(100, truncate=100)
+        _print_csv(result)
+
+
+def _print_csv(result: DataFrame) -> None:
+    """Print every row in full, fetching one partition at a time."""
+    output = csv.writer(sys.stdout, lineterminator="\n")
+    output.writerow(result.columns)
+    as_text = result.select(*(result[name].cast("string") for name in result.columns))
+    output.writerows(as_text.toLocalIterator())
+
+
+def _writable(spark: SparkSession, given: Arguments, kind: str) -> AdditiveTable:
+    table = open_table(spark, kind, getattr(given, kind))
+    return MirroredTable(table, given.store.table(spark, kind)) if given.store else table
+
+
+def _stored(
+    spark: SparkSession, given: Arguments, kind: str, blocks: range | None = None
+) -> DataFrame:
+    if folder := getattr(given, kind):
+        return open_table(spark, kind, folder).read(blocks)
+    if given.store is None:
+        raise SystemExit(f"give --{kind} or --store")
+    return given.store.table(spark, kind).read()
 
 
 def _run(given: Arguments) -> StreamRun:

@@ -1,24 +1,23 @@
 """Batch jobs that maintain the candle table.
 
-The jobs that read a numbered archive keep a mark for each day: the highest file number that has
-been folded in. Marks are committed together with the candles, so no file ever counts twice,
-whichever of these jobs runs next and wherever the last one failed.
+The jobs that read a numbered archive commit a mark for each day together with the candles. So no
+file counts twice, whichever job runs next and wherever the last one failed; see `folded_files`.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from datetime import date
+from datetime import UTC, date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapetalk.functions.grains import DAY, FIXED_WIDTHS, micros, utc_date
+from tapetalk.functions.grains import DAY, FIXED_WIDTHS, utc_date
 from tapetalk.functions.instants import parse_day
 from tapetalk.operators.candles import fold_candles, ohlcv_all_grains
-from tapetalk.operators.ingest import clean_trades
+from tapetalk.operators.ingest import trades_between
 from tapetalk.schemas import CANDLE, ROLLUP_ORDER
 from tapetalk.sources.archive import NO_MARK, FileRange, NumberedArchive
+from tapetalk.sources.folded_files import FoldedFiles, batch_progress
 from tapetalk.sources.keyed_table import KeyedTable
 
 
@@ -44,37 +43,32 @@ def resume_candles(
 
 
 def _fold_new_files(
-    archive: NumberedArchive, table: KeyedTable, days: Iterable[date], lowest_mark: int
+    archive: NumberedArchive, table: KeyedTable, days: list[date], lowest_mark: int
 ) -> list[FileRange]:
-    saved = table.progress()
-    marks = {day: max(lowest_mark, saved.get(_mark_name(day), NO_MARK)) for day in days}
+    folded = FoldedFiles(table.progress())
+    folded.check_unclaimed(max(days, default=date.min))
+    saved = folded.day_marks()
+    marks = {day: max(lowest_mark, saved.get(day, NO_MARK)) for day in days}
     ranges = archive.new_files(table.spark, marks)
     # A mark that was handed over is saved too, also for a day that has no file above it.
     marks |= {files.day: files.last for files in ranges}
-    progress = {_mark_name(day): mark for day, mark in marks.items() if mark != NO_MARK}
-    if progress:
+    if progress := batch_progress(marks):
         table.add(ohlcv_all_grains(archive.read_files(table.spark, ranges)), progress)
     return ranges
 
 
-def _mark_name(day: date) -> str:
-    return f"archive/{day.isoformat()}"
-
-
 def repair_candles(
     raw_trades: DataFrame, table: KeyedTable, first_day: str | date, last_day: str | date
 ) -> None:
     """Recompute the candles of whole UTC days from the trades, and put them over the stored ones.
 
     Weeks, months and years reach outside the range, so only minutes, hours and days are replaced.
-    The range is applied to the raw `trade_time_ms`, where it lets the scan skip row groups.
     """
     first, last = parse_day(first_day), parse_day(last_day)
     if last < first:
         raise ValueError(f"the last day {last_day} is before the first day {first_day}")
-    start, end = (micros(day - date(1970, 1, 1)) // 1000 for day in (first, last + DAY))
-    trades = clean_trades(raw_trades.where(F.col("trade_time_ms").between(start, end - 1)))
-    table.upsert(ohlcv_all_grains(trades, FIXED_WIDTHS))
+    start, end = (datetime.combine(day, time(), UTC) for day in (first, last + DAY))
+    table.upsert(ohlcv_all_grains(trades_between(raw_trades, start, end), FIXED_WIDTHS))
 
 
 def daily_run_table(spark: SparkSession, path: str) -> KeyedTable:

@@ -7,6 +7,7 @@ out in upper case and post symbols in lower case; nothing is trimmed.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -52,6 +53,12 @@ def clean_trades(trades: DataFrame) -> DataFrame:
     )
 
 
+def trades_between(trades: DataFrame, start: datetime, end: datetime) -> DataFrame:
+    """`clean_trades` from `start` up to `end`. Testing the raw column lets the scan skip rows."""
+    first, stop = (round(instant.timestamp() * 1000) for instant in (start, end))
+    return clean_trades(trades.where(F.col("trade_time_ms").between(first, stop - 1)))
+
+
 def priced_trades(trades: DataFrame) -> DataFrame:
     """Keep trades with a positive price and quantity, as ratios and logarithms need."""
     return trades.where("price > 0 AND quantity > 0")
@@ -111,9 +118,15 @@ def parse_trade_records(records: DataFrame) -> DataFrame:
 
 
 def encode_trade_records(trades: DataFrame) -> DataFrame:
-    """The inverse of `parse_trade_records`. Numbers keep their exact values."""
+    """The inverse of `parse_trade_records`. Numbers keep their exact values.
+
+    Nothing in a line is quoted, so a symbol that is empty or holds a comma could not be read back.
+    Such a record has a `reason`, as in `check_trade_records`.
+    """
     line = F.concat_ws(",", "symbol", "price", "quantity", F.unix_millis("trade_time"))
-    return trades.select("seq", "record_time", line.cast("binary").alias("payload"))
+    reason = F.when(F.col("symbol") == "", "empty_symbol")
+    reason = reason.when(F.col("symbol").contains(","), "comma_in_symbol").alias("reason")
+    return trades.select("seq", "record_time", line.cast("binary").alias("payload"), reason)
 
 
 def parse_feed_messages(messages: DataFrame) -> DataFrame:

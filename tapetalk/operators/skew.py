@@ -18,7 +18,7 @@ _NEVER_HOT_ROWS = 250
 def join_groups(
     rows: DataFrame, groups: DataFrame, key: Sequence[str], size: Column | str
 ) -> DataFrame:
-    """Inner-join `rows` to the written table `groups`, which has one row per `key`.
+    """Inner-join `rows` to `groups`, a written or cached table with one row per `key`.
 
     `size` is the number of rows in a group. Groups that hold more than one in `MAX_HOT_KEYS` of
     all rows are broadcast, so their rows stay where they are; there cannot be more of them than

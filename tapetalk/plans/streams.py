@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from tapetalk.functions.grains import utc_date
 from tapetalk.jobs.system import System
+from tapetalk.jobs.trades import quarantine_table
 from tapetalk.operators import ingest
 from tapetalk.operators.candles import SERIES_KEY
+from tapetalk.operators.dashboard import candles_with_mentions
 from tapetalk.operators.mentions import score_posts
 from tapetalk.schemas import OHLCV, POST, ROLLUP_KEY, TRADE, TRADE_FIELDS
 from tapetalk.sources.archive import PartitionedArchive
@@ -20,7 +22,14 @@ from tapetalk.sources.capture import Capture
 from tapetalk.sources.keyed_table import KeyedTable
 from tapetalk.sources.replay import Replay, unpack_archive
 from tapetalk.sources.scratch import scratch_folder
-from tapetalk.sources.tables import candle_table, mention_table, post_table
+from tapetalk.sources.tables import (
+    MirroredTable,
+    ServingStore,
+    candle_table,
+    mention_table,
+    open_table,
+    post_table,
+)
 from tapetalk.sources.topics import FolderTopic
 from tapetalk.streaming import candles, live_views, posts, trades
 from tapetalk.streaming.drills import CrashingTable, run_replay, run_through_crashes
@@ -38,11 +47,13 @@ def feed_publish_job(spark: SparkSession, data_dir: str, pairs: int = 5) -> Data
 
 
 def trade_topic_sink(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trade topic after every usable typed trade is published to it."""
+    """The trade topic after every usable typed trade is published to it, or else quarantined."""
     root, run = _workspace(spark)
     source, target = Replay(Capture(spark, data_dir).table("trades")), FolderTopic(f"{root}/topic")
     usable = ingest.clean_trades(source.stream()).withColumnRenamed("arrived_at", "record_time")
     run_replay(partial(trades.start_trade_publisher, usable, target, run), source)
+    rejects, own_run = quarantine_table(spark, f"{root}/quarantine"), StreamRun(f"{root}/rejects")
+    trades.start_publisher_quarantine(usable, rejects, own_run).awaitTermination()
     return _published_lines(spark, target)
 
 
@@ -71,15 +82,14 @@ def trade_archive_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The candle table built from archive files as they appear, with a crash on the way.
 
-    The crash falls after the second batch is written, before Spark records it as done.
+    The crash falls after the first batch is written, before Spark records it as done.
     """
     root, run = _workspace(spark)
     archive, files = unpack_archive(Capture(spark, data_dir).table("archive_lines"))
     table = candle_table(spark, f"{root}/candles")
-    crashing, batch_size = CrashingTable(table, after={2}), max(1, math.ceil(files / 3))
-    run_through_crashes(
-        partial(candles.start_archive_candles, spark, archive, crashing, run, None, batch_size)
-    )
+    crashing, batch_size = CrashingTable(table, after={1}), max(1, math.ceil(files / 3))
+    job = partial(candles.start_archive_candles, spark, archive, crashing, run, None, batch_size)
+    crashing.verify(run_through_crashes(job))
     return table.read().select(*ROLLUP_KEY, *OHLCV)
 
 
@@ -105,7 +115,7 @@ def post_stream_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     kept, mentions = post_table(spark, f"{root}/posts"), mention_table(spark, f"{root}/mentions")
     crashing = CrashingTable(mentions, before={1}, after={3})
     job = partial(posts.start_post_job, spark, source.topic(), kept, crashing, run, "earliest")
-    run_replay(job, source)
+    crashing.verify(run_replay(job, source))
     day = utc_date("recorded_time").alias("day")
     stored = kept.read().groupBy("symbol", day).agg(F.count("*").alias("kept_posts"))
     days = mentions.read().where("frequency = 'day'")
@@ -125,6 +135,31 @@ def feed_to_dashboard(spark: SparkSession, data_dir: str, grain: str = "hour") -
     return system.chart(grain)
 
 
+def serving_store_chart(
+    spark: SparkSession,
+    data_dir: str,
+    store_format: str = "orc",
+    options: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """The minute chart, read from a serving store that the candle and post jobs keep current."""
+    capture, root = Capture(spark, data_dir), scratch_folder(spark)
+    store = ServingStore(store_format, options or {"path": f"{root}/store/{{table}}"})
+    tape, talk = (Replay(capture.table(f"{name}_records"), batches=2) for name in ("trade", "post"))
+    prices, kept, mentions = (
+        MirroredTable(open_table(spark, kind, f"{root}/{kind}"), store.table(spark, kind))
+        for kind in ("candles", "posts", "mentions")
+    )
+    for mirror in (prices, kept, mentions):
+        mirror.store.upsert(mirror.table.read())
+    run = StreamRun(f"{root}/progress/candles")
+    run_replay(partial(candles.start_live_candles, spark, tape.topic(), prices, run), tape)
+    run = StreamRun(f"{root}/progress/posts")
+    job = partial(posts.start_post_job, spark, talk.topic(), kept, mentions, run, "earliest")
+    run_replay(job, talk)
+    minutes = (mirror.store.read().where("frequency = 'minute'") for mirror in (prices, mentions))
+    return candles_with_mentions(*minutes).select(*SERIES_KEY, *OHLCV, "tweet_count")
+
+
 def running_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running mention totals at the end of the post stream."""
     root, run = _workspace(spark)
@@ -228,7 +263,7 @@ def _replay_priced_trades(spark: SparkSession, data_dir: str) -> tuple[Replay, D
 
 
 def _published_lines(spark: SparkSession, topic: FolderTopic) -> DataFrame:
-    lines = ingest.parse_trade_records(topic.read(spark))
+    lines = ingest.check_trade_records(topic.read(spark))
     time = F.unix_millis("trade_time").alias("trade_time_ms")
     return lines.select("symbol", "price", "quantity", time)
 

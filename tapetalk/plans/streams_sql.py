@@ -58,6 +58,8 @@ FROM {TOPIC_POSTS} GROUP BY 1, 2
 
 FEED_TO_DASHBOARD = _chart(_WATCHED_FEED, "trade_time, price", "hour")
 
+SERVING_STORE_CHART = _chart(TOPIC_TRADES, "trade_time, seq", "minute")
+
 RUNNING_MENTIONS = f"SELECT * FROM {mentions(POSTS)}"
 
 SLIDING_TRENDING_STREAM = f"""

@@ -5,6 +5,9 @@ lists the live layers. So a write costs as much as its rows, not as much as the
 one leaves nothing that a reader can see. Reading combines the layers by key. Filters on key
 columns pass through that step to the files.
 
+Layers may be partitioned into blocks, such as weeks. Only the blocks that several layers share are
+combined then. All others, which is most of a long history, are read without a shuffle.
+
 The manifest also holds each writer's progress, such as a batch number. Rows and progress become
 visible together, which is what makes a replayed batch harmless.
 
@@ -15,14 +18,17 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from collections import Counter
+from collections.abc import Callable, Container, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
+from functools import reduce
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructType, TimestampType
 
+from tapetalk.session import TIMESTAMPS_WITH_STATISTICS, overridden
 from tapetalk.sources.filesystem import FileSystem
 
 Progress = Mapping[str, int]
@@ -31,6 +37,9 @@ Progress = Mapping[str, int]
 # then keeps a logarithmic number of layers, and rewrites each row a logarithmic number of times.
 LAYERS_PER_MERGE = 8
 
+# Beyond this many ranges, a filter costs more to plan than it saves, and whole blocks are read.
+_MAX_RANGES = 64
+
 # How a layer's rows relate to older rows with the same key.
 _Kind = Literal["added", "upserted", "inserted"]
 
@@ -40,6 +49,12 @@ class _Layer:
     name: str
     kind: _Kind
     generation: int = 0
+    blocks: Sequence[int] = ()
+
+    @property
+    def may_repeat_keys(self) -> bool:
+        """Partials are stored as they come, until their layer is merged with others."""
+        return self.kind == "added" and self.generation == 0
 
 
 @dataclass(frozen=True)
@@ -48,18 +63,20 @@ class _Manifest:
     layers: tuple[_Layer, ...] = ()
     progress: Progress = field(default_factory=dict)
 
-    def covers(self, progress: Progress | None) -> bool:
-        return bool(progress) and all(
-            name in self.progress and position <= self.progress[name]
-            for name, position in progress.items()
-        )
+
+def reached(committed: Progress, progress: Progress | None) -> bool:
+    """Whether `committed` is at or beyond every position in `progress`, and there is one."""
+    return bool(progress) and all(
+        name in committed and position <= committed[name] for name, position in progress.items()
+    )
 
 
 class KeyedTable:
     """The table in the folder `path`, with one row per `key`.
 
     `fold` combines rows that share a key into one, and must give the same answer for any order
-    and grouping of them. Only `add` needs it.
+    and grouping of them. Only `add` needs it. `block` is SQL for a row's block number, which must
+    be the same for rows that share a key, and should be bounded by the calendar.
     """
 
     # The generation of a layer that holds the whole table. Only `compact` rewrites such a layer.
@@ -74,20 +91,39 @@ class KeyedTable:
         *,
         fold: Callable[[DataFrame], DataFrame] | None = None,
         partition_by: Sequence[str] = (),
+        block: str | None = None,
     ) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = StructType.fromDDL(schema)
         self.key = tuple(key)
         self._fold = fold
-        self._partition_by = tuple(partition_by)
-        self._file_order = tuple(dict.fromkeys([*partition_by, *key]))
+        self._block = block
+        self._partition_by = ("block", *partition_by) if block else tuple(partition_by)
+        self._file_order = tuple(dict.fromkeys([*self._partition_by, *key]))
         self._files = FileSystem(spark, self.path)
         self._manifest = _Manifest()
 
-    def read(self) -> DataFrame:
-        """The rows as of now. Later writes do not change the returned DataFrame."""
-        return self._combine(self._latest().layers)
+    def read(self, blocks: Container[int] | None = None) -> DataFrame:
+        """The rows as of now, or only those in `blocks`. Later writes do not change the result."""
+        return self._combine(self._latest().layers, blocks)
+
+    def read_near(self, rows: DataFrame, position: str) -> DataFrame:
+        """At least the stored rows that lie within the range of `rows` in one of their blocks.
+
+        `position` names the integer or timestamp key column whose range is meant.
+        """
+        is_time = self.schema[position].dataType == TimestampType()
+        number, value = ("unix_micros", "timestamp_micros") if is_time else ("bigint", "bigint")
+        ranges = rows.groupBy(F.expr(self._block)).agg(
+            F.expr(f"min({number}({position}))"), F.expr(f"max({number}({position}))")
+        )
+        tests = {
+            block: f"{position} BETWEEN {value}({low}L) AND {value}({high}L)"
+            for block, low, high in ranges.collect()
+        }
+        near = self.read(tests.keys())
+        return near.where(" OR ".join(tests.values())) if 0 < len(tests) <= _MAX_RANGES else near
 
     def progress(self) -> dict[str, int]:
         """The furthest position that has been committed under each name."""
@@ -113,7 +149,7 @@ class KeyedTable:
     def replace(self, rows: DataFrame, progress: Progress | None = None) -> None:
         """Make `rows` the whole table."""
         manifest = self._latest()
-        if not manifest.covers(progress):
+        if not reached(manifest.progress, progress):
             self._commit(manifest, [self._write(manifest, rows, "inserted", self._BASE)], progress)
 
     def compact(self) -> None:
@@ -122,7 +158,8 @@ class KeyedTable:
         It is then read without a shuffle, and a lookup finds its rows in one or two files.
         """
         manifest = self._latest()
-        ordered = self._combine(manifest.layers).repartitionByRange(*self._file_order)
+        rows = self._with_block(self._combine(manifest.layers))
+        ordered = rows.repartitionByRange(*self._file_order)
         self._commit(manifest, [self._write(manifest, ordered, "inserted", self._BASE)], None)
 
     def unused_folders(self) -> list[str]:
@@ -137,7 +174,7 @@ class KeyedTable:
 
     def _append(self, rows: DataFrame, kind: _Kind, progress: Progress | None) -> DataFrame:
         manifest = self._latest()
-        if manifest.covers(progress):
+        if reached(manifest.progress, progress):
             return rows
         written = self._write(manifest, rows, kind)
         layers = [*manifest.layers, written]
@@ -148,19 +185,34 @@ class KeyedTable:
             merged = self._write(manifest, self._combine(newest), kind, newest[0].generation + 1)
             layers[-LAYERS_PER_MERGE:] = [merged]
         self._commit(manifest, layers, progress)
-        return self._scan([written]).drop("layer")
+        return self._scan([written]).drop("layer", "block")
 
     def _scan(self, layers: Sequence[_Layer]) -> DataFrame:
-        return (
-            self.spark.read.schema(StructType(list(self.schema)).add("layer", "string"))
-            .option("basePath", f"{self.path}/data")
-            .parquet(*(self._folder(layer) for layer in layers))
-        )
-
-    def _combine(self, layers: Sequence[_Layer]) -> DataFrame:
-        if not layers:
+        schema = StructType(list(self.schema)).add("layer", "string").add("block", "long")
+        reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
+        return reader.parquet(*(self._folder(layer) for layer in layers))
+
+    def _combine(self, layers: Sequence[_Layer], wanted: Container[int] | None = None) -> DataFrame:
+        writers = Counter(block for layer in layers for block in layer.blocks)
+        blocks = {block for block in writers if wanted is None or block in wanted}
+        contested = {block for block in blocks if writers[block] > 1}
+        for layer in layers:
+            if layer.may_repeat_keys:
+                contested |= blocks.intersection(layer.blocks)
+
+        def part(chosen: set[int], merge: bool) -> DataFrame:
+            holders = [layer for layer in layers if not chosen.isdisjoint(layer.blocks)]
+            rows = self._scan(holders)
+            if len(chosen) < len(writers):
+                rows = rows.where(f"block IN ({', '.join(map(str, sorted(chosen)))})")
+            return self._merge(rows, holders) if merge else rows.selectExpr(*self.schema.names)
+
+        parts = [(blocks - contested, False), (contested, True)]
+        if not blocks:
             return self._conform(self.spark.range(0).drop("id").limit(0))
-        rows = self._scan(layers)
+        return reduce(DataFrame.union, (part(chosen, merge) for chosen, merge in parts if chosen))
+
+    def _merge(self, rows: DataFrame, layers: Sequence[_Layer]) -> DataFrame:
         replacing = [layer.name for layer in layers[1:] if layer.kind == "upserted"]
         if replacing:
             # Layer names sort in commit order. A total hides what was written for its key before.
@@ -191,9 +243,18 @@ class KeyedTable:
         if missing:
             raise ValueError(f"rows for {self.path} lack the key columns {sorted(missing)}")
         layer = _Layer(f"v{manifest.version + 1:012d}-{uuid.uuid4().hex}", kind, generation)
-        writer = self._conform(rows).sortWithinPartitions(*self._file_order).write
-        writer.parquet(self._folder(layer), partitionBy=list(self._partition_by))
-        return layer
+        ordered = self._with_block(self._conform(rows)).sortWithinPartitions(*self._file_order)
+        with overridden(ordered.sparkSession, TIMESTAMPS_WITH_STATISTICS):
+            ordered.write.parquet(self._folder(layer), partitionBy=list(self._partition_by))
+        if not self._block:
+            return replace(layer, blocks=[0])
+        names = (name.partition("=") for name in self._files.names(self._folder(layer)))
+        return replace(layer, blocks=[int(value) for name, _, value in names if name == "block"])
+
+    def _with_block(self, rows: DataFrame) -> DataFrame:
+        if not self._block:
+            return rows
+        return rows.selectExpr("*", f"coalesce(bigint({self._block}), 0) AS block")
 
     def _commit(
         self, manifest: _Manifest, layers: Sequence[_Layer], progress: Progress | None

@@ -1,39 +1,66 @@
-"""The system's three stored tables, and their counterpart in an external keyed store."""
+"""The system's three stored tables, and their counterparts in a serving store."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import sys
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import reduce
-from operator import or_
+from datetime import datetime
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tapetalk.operators.candles import fold_candles
 from tapetalk.operators.mentions import fold_mentions, surviving_posts
 from tapetalk.schemas import CANDLE, MENTION, POST, POST_KEY, ROLLUP_ORDER
 from tapetalk.sources.keyed_table import KeyedTable, Progress
 
+# Each table's columns, its key, and how rows that are added under one key combine.
+LAYOUTS = {
+    "candles": (CANDLE, ROLLUP_ORDER, fold_candles),
+    "mentions": (MENTION, ROLLUP_ORDER, fold_mentions),
+    "posts": (POST, POST_KEY, surviving_posts),
+}
+
+_WEEK_SECONDS = 7 * 24 * 3600
+_FILE_FORMATS = ("parquet", "orc")
+
+
+def open_table(spark: SparkSession, kind: str, path: str) -> KeyedTable:
+    """The table of a `kind` in `LAYOUTS`, partitioned into blocks of seven days."""
+    schema, key, fold = LAYOUTS[kind]
+    week = f"floor(unix_seconds(recorded_time) / {_WEEK_SECONDS})"
+    return KeyedTable(spark, path, schema, key, fold=fold, block=week)
+
+
+def blocks_between(start: datetime, end: datetime | None = None) -> range:
+    """The blocks to pass to a table's `read`, so that it opens no file from outside the period."""
+    last = sys.maxsize if end is None else int(end.timestamp() // _WEEK_SECONDS)
+    return range(int(start.timestamp() // _WEEK_SECONDS), last + 1)
+
 
 def candle_table(spark: SparkSession, path: str) -> KeyedTable:
     """Candles per symbol, grain and bucket. Added candles merge with the stored ones."""
-    return KeyedTable(spark, path, CANDLE, ROLLUP_ORDER, fold=fold_candles)
+    return open_table(spark, "candles", path)
 
 
 def mention_table(spark: SparkSession, path: str) -> KeyedTable:
     """Mentions per symbol, grain and bucket. Added counts sum with the stored ones."""
-    return KeyedTable(spark, path, MENTION, ROLLUP_ORDER, fold=fold_mentions)
+    return open_table(spark, "mentions", path)
 
 
 def post_table(spark: SparkSession, path: str) -> KeyedTable:
     """One post per symbol and instant. Of the posts added for a key, the highest `seq` stays."""
-    return KeyedTable(spark, path, POST, POST_KEY, fold=surviving_posts)
+    return open_table(spark, "posts", path)
 
 
 class AdditiveTable(Protocol):
-    """Anywhere that a job can add a batch's partial rollups."""
+    """Anywhere that a job can add a batch's posts or partial rollups."""
+
+    def progress(self) -> dict[str, int]:
+        """The furthest position that has been committed under each name."""
 
     def add(self, partials: DataFrame, progress: Progress | None = None) -> DataFrame:
         """Fold `partials` into the stored rows unless `progress` was reached, and return them."""
@@ -55,25 +82,51 @@ class ConnectorTable:
 
     Such a store cannot add rows up, so it is given absolute totals. Writing those twice is
     harmless, and no progress needs storing. `columns` maps our names to the store's.
+
+    For a format that only ever appends, give `latest_by`. Rows are then stamped with the time of
+    writing, and reads keep the latest row for each value of those columns.
     """
 
     spark: SparkSession
     columns: Mapping[str, str]
     options: Mapping[str, str] = field(default_factory=dict)
     format: str = "org.apache.spark.sql.cassandra"
+    latest_by: Sequence[str] = ()
 
     def read(self) -> DataFrame:
         stored = self.spark.read.format(self.format).options(**self.options).load()
+        if self.latest_by:
+            versions = Window.partitionBy(*(self.columns[name] for name in self.latest_by))
+            age = F.row_number().over(versions.orderBy(F.desc("written_at")))
+            stored = stored.withColumn("age", age).where("age = 1")
         return stored.select(*self.columns.values()).toDF(*self.columns)
 
     def upsert(self, totals: DataFrame, progress: Progress | None = None) -> None:
         rows = totals.select(*self.columns).toDF(*self.columns.values())
+        if self.latest_by:
+            rows = rows.withColumn("written_at", F.current_timestamp())
         rows.write.format(self.format).options(**self.options).mode("append").save()
 
 
 @dataclass(frozen=True)
-class MirroredRollup:
-    """A candle or mention table whose changed totals are copied to a serving `store`.
+class ServingStore:
+    """A Spark data source and its `options`, in which `{table}` stands for a table's kind."""
+
+    format: str
+    options: Mapping[str, str]
+
+    def table(self, spark: SparkSession, kind: str) -> ConnectorTable:
+        """The store's copy of the table of a `kind` in `LAYOUTS`."""
+        schema, key, _ = LAYOUTS[kind]
+        columns = {name: name for name in StructType.fromDDL(schema).names}
+        options = {name: value.replace("{table}", kind) for name, value in self.options.items()}
+        latest_by = key if self.format in _FILE_FORMATS else ()
+        return ConnectorTable(spark, columns, options, self.format, latest_by)
+
+
+@dataclass(frozen=True)
+class MirroredTable:
+    """One of the three tables, whose changed rows are copied to a serving `store`.
 
     The copy is made even when the table skips a repeated batch, since the first attempt may have
     failed between the two writes.
@@ -82,18 +135,11 @@ class MirroredRollup:
     table: KeyedTable
     store: TotalsTable
 
+    def progress(self) -> dict[str, int]:
+        return self.table.progress()
+
     def add(self, partials: DataFrame, progress: Progress | None = None) -> DataFrame:
         added = self.table.add(partials, progress)
-        self.store.upsert(self._totals_of(added), progress)
+        nearby = self.table.read_near(added, "recorded_time")
+        self.store.upsert(nearby.join(added, list(self.table.key), "semi"), progress)
         return added
-
-    def _totals_of(self, partials: DataFrame) -> DataFrame:
-        # Bounding the time for each grain lets the scan skip the table's older rows.
-        oldest = partials.groupBy("frequency").agg(F.unix_micros(F.min("recorded_time")))
-        recent = (
-            (F.col("frequency") == grain)
-            & (F.col("recorded_time") >= F.timestamp_micros(F.lit(start)))
-            for grain, start in oldest.collect()
-        )
-        nearby = self.table.read().where(reduce(or_, recent, F.lit(False)))
-        return nearby.join(partials, list(ROLLUP_ORDER), "semi")

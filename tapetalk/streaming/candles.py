@@ -15,8 +15,9 @@ from tapetalk.functions.instants import parse_day
 from tapetalk.operators.candles import SERIES_KEY, fold_candles, ohlcv_all_grains, partial_candles
 from tapetalk.operators.ingest import parse_trade_records
 from tapetalk.schemas import CANDLE_VALUES, TRADE, TRADE_FIELDS
-from tapetalk.sources.archive import Archive
-from tapetalk.sources.keyed_table import KeyedTable, Progress
+from tapetalk.sources.archive import NO_MARK, Archive, NumberedArchive, mark_of_day
+from tapetalk.sources.folded_files import FoldedFiles, stream_progress
+from tapetalk.sources.keyed_table import KeyedTable, Progress, reached
 from tapetalk.sources.tables import AdditiveTable
 from tapetalk.sources.topics import Topic
 from tapetalk.streaming.runner import StreamRun
@@ -32,18 +33,40 @@ def start_archive_candles(
     run: StreamRun,
     start_day: str | date | None = None,
     max_files_per_batch: int | None = None,
+    mark: int | None = None,
 ) -> StreamingQuery:
     """Fold each archive file from `start_day` on into the candle table, exactly once.
 
-    The job holds no state and never reads the table: a batch adds its own partial candles.
+    The job holds no state and never reads the table's rows: a batch adds its own partial candles.
+    In a numbered archive it carries on from where the batch jobs stopped. It also skips the files
+    up to `mark`, which hands over the progress of whatever else filled the table.
     """
+    first_day = date.min if start_day is None else parse_day(start_day)
     trades = archive.stream(spark, max_files_per_batch)
     if start_day is not None:
-        trades = trades.where(F.col("arrival_date") >= parse_day(start_day))
-    return run.for_each_batch(
-        trades.select(*TRADE_FIELDS),
-        lambda batch, progress: table.add(ohlcv_all_grains(batch), progress),
-    )
+        trades = trades.where(F.col("arrival_date") >= first_day)
+    if not isinstance(archive, NumberedArchive):
+        if mark is not None:
+            raise ValueError("only the files of a numbered archive can be compared with a mark")
+        return run.for_each_batch(
+            trades.select(*TRADE_FIELDS),
+            lambda batch, progress: table.add(ohlcv_all_grains(batch), progress),
+        )
+
+    folded = FoldedFiles(table.progress())
+    lowest = max(folded.stream_mark(), NO_MARK if mark is None else mark)
+    covered = F.greatest(mark_of_day(folded.day_marks(), F.col("arrival_date")), F.lit(lowest))
+
+    def fold(batch: DataFrame, progress: Progress) -> None:
+        committed = table.progress()
+        FoldedFiles(committed).check_unclaimed(date.max, own=progress)
+        # A repeated batch must bring nothing new, or the table would not recognise it.
+        if not reached(committed, progress):
+            progress = stream_progress(progress, first_day, lowest)
+        table.add(ohlcv_all_grains(batch), progress)
+
+    unread = trades.where(F.col("file_epoch") > covered)
+    return run.for_each_batch(unread.select(*TRADE_FIELDS), fold)
 
 
 def start_live_candles(

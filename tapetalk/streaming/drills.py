@@ -25,6 +25,15 @@ class CrashingTable:
         self._table, self._before, self._after = table, before, after
         self._calls = 0
 
+    def progress(self) -> dict[str, int]:
+        return self._table.progress()
+
+    def verify(self, crashes: int) -> None:
+        """Fail unless the job went down, `crashes` times, at every planned point that it passed."""
+        planned = sum(call <= self._calls for call in {*self._before, *self._after})
+        if crashes != planned or (self._calls and not crashes):
+            raise RuntimeError(f"the drill saw {crashes} crashes in {self._calls} writes")
+
     def add(self, partials: DataFrame, progress: Progress | None = None) -> DataFrame:
         self._calls += 1
         if self._calls in self._before:

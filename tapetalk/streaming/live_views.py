@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,9 +12,10 @@ from tapetalk.functions.grains import DAY, MINUTE, floor_time, shift, utc_date
 from tapetalk.functions.numbers import finite_or_null
 from tapetalk.operators.candles import SERIES_KEY, fold_candles, partial_candles
 from tapetalk.operators.ingest import parse_post_records, parse_trade_records
+from tapetalk.operators.skew import join_groups
 from tapetalk.schemas import CANDLE_VALUES, OHLCV, TRADE_FIELDS
 from tapetalk.sources.keyed_table import KeyedTable, Progress
-from tapetalk.sources.scratch import broadcast_if_small, cached
+from tapetalk.sources.scratch import cached
 from tapetalk.sources.topics import Topic
 from tapetalk.streaming.runner import StreamRun
 
@@ -123,36 +126,37 @@ class BreakoutAlerts:
 
     def start(self, trades: DataFrame, candles: DataFrame, run: StreamRun) -> StreamingQuery:
         """Check a stream of trades against the day candles in `candles`."""
-        ranges = candles.where("frequency = 'day'").select(
-            "symbol",
-            shift("recorded_time", DAY).alias("midnight"),
-            finite_or_null("high").alias("high"),
-            finite_or_null("low").alias("low"),
-        )
-        # Unless the ranges are too many, this keeps a busy symbol's trades out of the shuffle.
-        ranges = broadcast_if_small(ranges)
-        return run.for_each_batch(
-            trades.select("symbol", "trade_time", "seq", "price"),
-            lambda batch, progress: self.table.add(self._breakouts(batch, ranges), progress),
-        )
+        midnight = floor_time("trade_time", DAY).alias("midnight")
+        slim = trades.select("symbol", midnight, "trade_time", "seq", "price")
+        return run.for_each_batch(slim, partial(self._process, candles.where("frequency = 'day'")))
 
     def read(self) -> DataFrame:
         """The alerts, each with its first trade and the number of all that broke its `level`."""
         return self.table.read().drop("seq")
 
+    def _process(self, day_candles: DataFrame, batch: DataFrame, progress: Progress) -> None:
+        """Read only the candles before the batch's days. A busy symbol's trades are not moved."""
+        key = ["symbol", "midnight"]
+        with cached(batch):
+            eves = batch.select(F.unix_seconds(shift("midnight", -DAY))).distinct().collect()
+            starts = [F.timestamp_seconds(F.lit(seconds)) for (seconds,) in eves]
+            ranges = day_candles.where(F.col("recorded_time").isin(starts)).select(
+                "symbol",
+                shift("recorded_time", DAY).alias("midnight"),
+                finite_or_null("high").alias("high"),
+                finite_or_null("low").alias("low"),
+            )
+            with cached(batch.groupBy(*key).count().join(ranges, key)) as needed:
+                self.table.add(self._breakouts(join_groups(batch, needed, key, "count")), progress)
+
     @classmethod
-    def _breakouts(cls, trades: DataFrame, ranges: DataFrame) -> DataFrame:
+    def _breakouts(cls, trades: DataFrame) -> DataFrame:
         # Against a stored candle whose high is below its low, one trade can break both ways.
         tests = """
             inline(array(struct('up' AS direction, high AS level, price > high AS broken),
                          struct('down' AS direction, low AS level, price < low AS broken)))
         """
-        broken = (
-            trades.withColumn("midnight", floor_time("trade_time", DAY))
-            .join(ranges, ["symbol", "midnight"])
-            .selectExpr("*", tests, "1L AS trade_count")
-            .where("broken")
-        )
+        broken = trades.selectExpr("*", tests, "1L AS trade_count").where("broken")
         return cls._fold(broken.withColumn("day", utc_date("midnight")))
 
     @classmethod

@@ -29,6 +29,9 @@ from tapetalk.sources.tables import AdditiveTable, TotalsTable
 from tapetalk.sources.topics import Start, Topic
 from tapetalk.streaming.runner import StreamRun
 
+# A day of five-minute steps.
+_PANES_PER_BLOCK = 288
+
 _ROCKSDB_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -78,7 +81,8 @@ def start_running_mentions(
 class SlidingTrends:
     """The most mentioned symbols of every period of `length` that ends on a multiple of `step`.
 
-    Posts are counted once, per step. A batch then re-ranks only the periods that it touched.
+    Posts are counted once, per step. A batch then re-ranks only the periods that it touched, and
+    reads only the counts near them, however far apart those periods lie.
     """
 
     counts: KeyedTable
@@ -97,8 +101,9 @@ class SlidingTrends:
         key = ["pane", "symbol"]
         counts = "pane bigint, symbol string, tweet_count bigint, sentiment bigint"
         rankings = "window_end timestamp, rank int, symbol string, tweet_count bigint, color string"
+        fold, block = partial(fold_mentions, key=key), f"pane div {_PANES_PER_BLOCK}"
         return cls(
-            KeyedTable(spark, f"{root}/counts", counts, key, fold=partial(fold_mentions, key=key)),
+            KeyedTable(spark, f"{root}/counts", counts, key, fold=fold, block=block),
             KeyedTable(spark, f"{root}/rankings", rankings, ["window_end", "rank"]),
             **settings,
         )
@@ -112,8 +117,9 @@ class SlidingTrends:
         panes = self.length // self.step
         ends = F.expr(f"explode(sequence(pane + 1, pane + {panes})) AS end_pane")
         new = self.counts.add(count_mentions(batch, "pane", "symbol"), progress)
-        first, last = new.agg(F.min("pane") - panes, F.max("pane") + panes).first()
-        nearby = self.counts.read().where(F.col("pane").between(first, last))
+        reach = f"explode(sequence(pane - {panes - 1}, pane + {panes - 1})) AS pane"
+        needed = new.select("pane").distinct().selectExpr(reach)
+        nearby = self.counts.read_near(needed, "pane").join(needed, "pane", "semi")
         periods = nearby.select("*", ends).join(new.select(ends).distinct(), "end_pane", "semi")
         totals = symbol_totals(periods, "end_pane")
         leaders = top(totals, most_mentioned_first(), self.limit, per=["end_pane"])

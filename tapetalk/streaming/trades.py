@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tapetalk.operators.ingest import (
+    accepted,
     encode_trade_records,
     on_watchlist,
     parse_feed_messages,
@@ -15,10 +16,18 @@ from tapetalk.operators.ingest import (
 from tapetalk.schemas import TRADE, TRADE_FIELDS
 from tapetalk.sources.archive import PartitionedArchive
 from tapetalk.sources.keyed_table import KeyedTable, Progress
+from tapetalk.sources.scratch import cached
 from tapetalk.sources.topics import Topic
 from tapetalk.streaming.runner import StreamRun
 
 
+def watched_feed_trades(
+    spark: SparkSession, feed: Topic, watchlist: DataFrame, run: StreamRun, pairs: int = 5
+) -> DataFrame:
+    """The stream of the feed's trades in the first `pairs` watchlist entries."""
+    return on_watchlist(parse_feed_messages(feed.stream(spark, run.checkpoint)), watchlist, pairs)
+
+
 def start_feed_publisher(
     spark: SparkSession,
     feed: Topic,
@@ -28,13 +37,25 @@ def start_feed_publisher(
     pairs: int = 5,
 ) -> StreamingQuery:
     """Publish the feed's trades in the first `pairs` watchlist entries to the trade topic."""
-    trades = parse_feed_messages(feed.stream(spark, run.checkpoint))
-    return start_trade_publisher(on_watchlist(trades, watchlist, pairs), target, run)
+    trades = watched_feed_trades(spark, feed, watchlist, run, pairs)
+    return start_trade_publisher(trades, target, run)
 
 
 def start_trade_publisher(trades: DataFrame, target: Topic, run: StreamRun) -> StreamingQuery:
-    """Publish a stream of trades as unkeyed lines `symbol,price,quantity,epoch_ms`."""
-    return run.start(encode_trade_records(trades), target.writer)
+    """Publish a stream of trades as unkeyed lines `symbol,price,quantity,epoch_ms`.
+
+    Trades that no such line can carry are left to `start_publisher_quarantine`.
+    """
+    return run.start(accepted(encode_trade_records(trades)), target.writer)
+
+
+def start_publisher_quarantine(
+    trades: DataFrame, quarantine: KeyedTable, run: StreamRun
+) -> StreamingQuery:
+    """Store, each with its reason, exactly the trades that `start_trade_publisher` holds back."""
+    rejects = encode_trade_records(trades).where("reason IS NOT NULL")
+    readable = rejects.withColumn("line_text", F.col("payload").cast("string"))
+    return run.for_each_batch(readable, quarantine.insert)
 
 
 def start_trade_archiver(
@@ -46,8 +67,8 @@ def start_trade_archiver(
 
 
 def unique_trade_table(spark: SparkSession, path: str) -> KeyedTable:
-    """The table that `start_trade_deduplication` fills: one row per `seq`."""
-    return KeyedTable(spark, path, TRADE, ["seq"])
+    """The table that `start_trade_deduplication` fills: one row per `seq`, a block per day."""
+    return KeyedTable(spark, path, TRADE, ["seq"], block="unix_seconds(trade_time) div 86400")
 
 
 def start_trade_deduplication(
@@ -56,13 +77,13 @@ def start_trade_deduplication(
     """Append each trade of an at-least-once stream to `table` exactly once.
 
     A repeat may come any time later, so a state store would have to hold every `seq` for ever. The
-    table already does. Its files are sorted by `seq`, and a batch reads back only that column, and
-    only the range that the batch covers.
+    table already does. A repeat has its original's trade time, so a batch opens only the days that
+    it holds trades of. There it reads only the `seq` column, and only the range that it covers.
     """
 
     def append_unseen(batch: DataFrame, progress: Progress) -> None:
-        lowest, highest = batch.agg(F.min("seq"), F.max("seq")).first()
-        seen = table.read().where(F.col("seq").between(lowest, highest))
-        table.insert(batch.distinct().join(seen, "seq", "anti"), progress)
+        with cached(batch):
+            seen = table.read_near(batch, "seq")
+            table.insert(batch.distinct().join(seen, "seq", "anti"), progress)
 
     return run.for_each_batch(trades.select("seq", *TRADE_FIELDS), append_unseen)

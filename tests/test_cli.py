@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import csv
+from datetime import timedelta
+
 import pytest
 
 from tapetalk import cli
-from tests.rows import at, millis, records, trade_message, values, write_archive_file
+from tapetalk.schemas import RECORD
+from tests.rows import at, frame, millis, records, trade_message, values, write_archive_file
 
 
 @pytest.fixture
@@ -21,7 +25,8 @@ def test_from_the_feed_to_the_chart(spark, tmp_path, run):
     records(spark, ['"ab","buy"'] * 3).write.parquet(f"{tmp_path}/talk")
     (tmp_path / "pairs.txt").write_text("ab\ncd\n")
 
-    run("publish-feed --feed ~/feed --watchlist ~/pairs.txt --trade-topic ~/tape --checkpoint ~/1")
+    outputs = "--trade-topic ~/tape --quarantine ~/rejects --checkpoint ~/1"
+    run(f"publish-feed --feed ~/feed --watchlist ~/pairs.txt {outputs}")
     run("archive-trades --trade-topic ~/tape --archive ~/csv --checkpoint ~/2")
     run("stream-candles --archive ~/csv --candles ~/c --start-day 2024/1/1 --checkpoint ~/3")
     run("rebuild-mentions --post-topic ~/talk --mentions ~/m")
@@ -38,6 +43,29 @@ def test_a_numbered_archive_may_use_any_prefix(tmp_path, run, capsys):
     assert "123.25" in capsys.readouterr().out
 
 
+def test_jobs_feed_a_serving_store_and_questions_print_all_of_it(spark, tmp_path, run, capsys):
+    store = '--store {"format":"orc","path":"~/store/{table}"}'
+    start, essay = at("2024-01-01"), "buy " * 99
+    minutes = [(n, start + timedelta(minutes=n), b'"ab","first"') for n in range(150)]
+    for batch in (minutes, [(150, minutes[-1][1], f'"ab","{essay}"'.encode())]):
+        frame(spark, RECORD, batch).write.parquet(f"{tmp_path}/talk", mode="append")
+        tables = "--posts ~/p --mentions ~/m --checkpoint ~/1"
+        run(f"stream-posts --post-topic ~/talk --position earliest {tables} {store}")
+    write_archive_file(tmp_path / "old", "2024/1/1/tradeData.7", f"AB,5,1,{millis(start)}")
+    run("backfill-candles --archive ~/old --candles ~/c --start-day 2024/1/1")
+    run(f"export-table --kind candles --root ~/c {store}")
+
+    def answer(question):
+        run(f"{question} {store}")
+        return list(csv.DictReader(capsys.readouterr().out.splitlines()))
+
+    series = answer("mention-series --symbol ab --frequency minute")
+    assert [row["tweet_count"] for row in series] == ["1"] * 149 + ["2"]
+    (day,) = answer("price-series --symbol ab --frequency day")
+    assert (day["close"], day["tweet_count"]) == ("5.0", "151")
+    assert [row["content"] for row in answer("overview --tweet-limit 2")] == [essay, "first"]
+
+
 def test_a_plan_takes_its_arguments_as_json(spark, tmp_path, captures, run):
     data = f"{captures}/sf0.001"
     run(f'plan --name latest_posts --data {data} --arguments {{"limit":3}} --output ~/out')

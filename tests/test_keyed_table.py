@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from tapetalk.operators.dashboard import latest_posts
+from tapetalk.schemas import POST
 from tapetalk.sources import keyed_table
 from tapetalk.sources.keyed_table import KeyedTable
-from tapetalk.sources.tables import ConnectorTable
-from tests.rows import frame, values
+from tapetalk.sources.tables import ConnectorTable, blocks_between, post_table
+from tests.rows import at, frame, values
 
 SCHEMA = "name string, total bigint"
 
@@ -96,3 +101,30 @@ def test_a_connector_table_uses_the_stores_column_names(spark, tmp_path, rows):
     table.upsert(rows(a=1))
     assert spark.read.parquet(options["path"]).columns == ["symbol", "count"]
     assert contents(table) == {"a": 1}
+
+
+@pytest.fixture
+def live_posts(spark, tmp_path):
+    """Ten weeks of posts, of which the newest has just been replaced."""
+    weeks = [at("2024-01-05") + timedelta(weeks=week) for week in range(10)]
+    table = post_table(spark, str(tmp_path))
+    table.replace(frame(spark, POST, [("ab", time, "old", None) for time in weeks]))
+    table.add(frame(spark, POST, [("ab", weeks[-1], "new", 1)]))
+    return table
+
+
+def test_untouched_weeks_reach_the_top_list_without_a_shuffle(live_posts, capsys):
+    newest = latest_posts(live_posts.read(), 2)
+    newest.explain("formatted")
+    plan = capsys.readouterr().out
+    untouched, folded = plan.split("Union", 1)[1].split("Scan parquet")[:2]
+    assert "Exchange" not in untouched and "Exchange" in folded
+    assert [line[-8:] for line in plan.splitlines() if "PartitionFilters" in line][1] == "= 2827)]"
+    assert values(newest, "content") == [("new",), ("old",)]
+
+
+def test_a_period_opens_only_its_own_files_and_they_have_time_statistics(live_posts):
+    period = live_posts.read(blocks_between(at("2024-01-12"), at("2024-01-20")))
+    opened = values(period.select(F.input_file_name()))
+    assert len(opened) == 2
+    assert pq.read_metadata(opened[0][0]).row_group(0).column(1).statistics.min.year == 2024

@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+import os
+import time
 from datetime import timedelta
 from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tapetalk.jobs.candles import backfill_candles, resume_candles
 from tapetalk.jobs.system import System
+from tapetalk.jobs.trades import quarantine_table
+from tapetalk.operators.ingest import parse_trade_records
 from tapetalk.operators.mentions import score_posts
 from tapetalk.schemas import CAPTURED, POST, RECORD, TRADE
 from tapetalk.sources.archive import NumberedArchive, PartitionedArchive
 from tapetalk.sources.replay import Replay
-from tapetalk.sources.tables import MirroredRollup, candle_table, mention_table, post_table
+from tapetalk.sources.tables import MirroredTable, candle_table, mention_table, post_table
 from tapetalk.sources.topics import FolderTopic, stream_folder
 from tapetalk.streaming import candles, live_views, posts, trades
 from tapetalk.streaming.drills import CrashingTable, run_replay, run_through_crashes
@@ -72,6 +77,115 @@ def test_a_batch_that_is_replayed_adds_no_volume(spark, tmp_path, run):
     assert values(table.read(), "open", "close", "volume") == [(2, 3, 11)] * 6
 
 
+def test_the_stream_carries_on_after_a_backfill_and_then_owns_the_archive(spark, tmp_path, run):
+    root, table = tmp_path / "archive", candle_table(spark, str(tmp_path / "candles"))
+    archive = NumberedArchive(str(root))
+    write_archive_file(root, "2025/1/9/tradeData.2", "AB,3,7,5")
+    backfill_candles(archive, table, "2025/1/9")
+    write_archive_file(root, "2025/1/9/tradeData.3", "AB,3,10,5")
+    write_archive_file(root, "2025/1/10/tradeData.1", "AB,3,100,5")
+    candles.start_archive_candles(spark, archive, table, run, "2025/1/9").awaitTermination()
+
+    for batch_job in (backfill_candles, resume_candles):
+        with pytest.raises(RuntimeError, match="already feeds"):
+            batch_job(archive, table, "2025/1/10")
+    assert resume_candles(archive, table, "2025/1/8") == []
+    second = StreamRun(str(tmp_path / "another checkpoint"))
+    with pytest.raises(StreamingQueryException, match="already feeds"):
+        candles.start_archive_candles(spark, archive, table, second).awaitTermination()
+    assert values(table.read(), "volume") == [(117,)] * 6
+
+
+def test_the_stream_remembers_the_mark_that_it_was_given(spark, tmp_path, run):
+    root, table = tmp_path / "archive", candle_table(spark, str(tmp_path / "candles"))
+    start = partial(candles.start_archive_candles, spark, NumberedArchive(str(root)), table, run)
+    for numbers, mark in [((9, 10), 9), ((8, 11), None)]:
+        for number in numbers:
+            write_archive_file(root, f"2025/1/9/tradeData.{number}", f"AB,1,{number},5")
+        start(mark=mark).awaitTermination()
+    assert values(table.read(), "volume") == [(21,)] * 6
+
+
+def test_a_line_of_a_million_commas_costs_only_itself(spark, tmp_path, run):
+    root, table = tmp_path / "archive", candle_table(spark, str(tmp_path / "candles"))
+    write_archive_file(root, "2025/1/9/tradeData.1", "AB,1,1,5", "," * 10**6, "AB,1,2,5")
+    archive = NumberedArchive(str(root))
+    assert values(archive.read(spark), "quantity") == [(1,), (2,)]
+    candles.start_archive_candles(spark, archive, table, run).awaitTermination()
+    assert values(table.read(), "volume") == [(3,)] * 6
+
+
+def test_a_topic_file_dated_a_month_back_is_consumed(spark, tmp_path, feed, run):
+    source, table = feed(RECORD), candle_table(spark, str(tmp_path / "candles"))
+    for seq, age in enumerate([0, 30 * 86_400]):
+        known = set((tmp_path / "feed").iterdir())
+        source.send((seq, minute(0), b"AB,1,1,5"))
+        for file in set((tmp_path / "feed").iterdir()) - known:
+            os.utime(file, (time.time() - age,) * 2)
+        candles.start_live_candles(spark, source.topic, table, run, ["day"]).awaitTermination()
+    assert values(table.read(), "volume") == [(2,)]
+
+
+def test_every_trade_is_either_published_or_quarantined(spark, tmp_path, feed, run):
+    source, target = feed(f"{TRADE}, record_time timestamp"), FolderTopic(str(tmp_path / "topic"))
+    symbols = ["AB", "", "A,B", 'C"D']
+    source.send(*((seq, name, 1.0, 1.0, minute(0), minute(0)) for seq, name in enumerate(symbols)))
+    rejects = quarantine_table(spark, str(tmp_path / "rejects"))
+    trades.start_trade_publisher(source.stream(), target, run).awaitTermination()
+    own_run = StreamRun(str(tmp_path / "rejects' progress"))
+    trades.start_publisher_quarantine(source.stream(), rejects, own_run).awaitTermination()
+    assert target.read(spark).count() == parse_trade_records(target.read(spark)).count() == 2
+    reasons = sorted_values(rejects.read(), "seq", "reason")
+    assert reasons == [(1, "empty_symbol"), (2, "comma_in_symbol")]
+
+
+def spoil_day(folder, day: int) -> None:
+    """Corrupt the files of one day on purpose, so that any read of them fails."""
+    files = list(folder.rglob(f"block={millis(minute(day * 1440)) // 86_400_000}/*.parquet"))
+    assert files
+    for file in files:
+        file.write_bytes(b"not to be read")
+
+
+def test_a_very_late_repeat_reads_only_its_own_day(spark, tmp_path, feed, run):
+    source, table = feed(TRADE), trades.unique_trade_table(spark, str(tmp_path / "trades"))
+    for days in (range(9), [0, 9]):
+        source.send(*((day, "AB", 1.0, 1.0, minute(day * 1440)) for day in days))
+        trades.start_trade_deduplication(source.stream(), table, run).awaitTermination()
+        spoil_day(tmp_path / "trades", 4)
+    ends = [millis(minute(day * 1440)) // 86_400_000 for day in (0, 9)]
+    assert sorted_values(table.read(ends), "seq") == [(0,), (9,)]
+
+
+def test_a_very_late_post_reads_only_the_counts_around_it(spark, tmp_path, feed, run):
+    source, trends = feed(POST), posts.SlidingTrends.at(spark, str(tmp_path))
+    for days in (range(9), [0, 9]):
+        source.send(*(("ab", minute(day * 1440 + 600), "", 0) for day in days))
+        trends.start(score_posts(source.stream()), run).awaitTermination()
+        spoil_day(tmp_path / "counts", 4)
+    assert sorted_values(trends.rankings.read(), "tweet_count") == [(1,)] * 54 + [(2,)] * 6
+
+
+def test_breakouts_read_only_the_candles_before_their_days(spark, tmp_path, feed, run):
+    schema = "symbol string, frequency string, recorded_time timestamp, high double, low double"
+    stored = frame(spark, schema, [("AB", "day", minute(day * 1440), 2.0, 1.0) for day in range(9)])
+    stored.write.parquet(str(tmp_path / "candles"), partitionBy="recorded_time")
+    for file in tmp_path.glob("candles/*2025-01-13*/*.parquet"):
+        file.write_bytes(b"corrupted on purpose")
+    source, alerts = feed(TRADE), live_views.BreakoutAlerts(spark, str(tmp_path / "alerts"))
+    source.send((0, "AB", 3.0, 1.0, minute(1440)), (1, "AB", 0.5, 1.0, minute(9 * 1440)))
+    history = spark.read.schema(schema).parquet(str(tmp_path / "candles"))
+    alerts.start(source.stream(), history, run).awaitTermination()
+    assert sorted_values(alerts.read(), "direction", "level") == [("down", 1), ("up", 2)]
+
+
+def test_a_drill_without_a_crash_fails(spark, tmp_path):
+    crashing = CrashingTable(post_table(spark, str(tmp_path)), after={2})
+    crashing.add(frame(spark, POST, []))
+    with pytest.raises(RuntimeError, match="0 crashes"):
+        crashing.verify(0)
+
+
 def test_the_post_tables_agree_after_both_kinds_of_crash(spark, tmp_path, run):
     replay = Replay(records(spark, ['"ab","buy"'] * 4), batches=2)
     kept = post_table(spark, str(tmp_path / "posts"))
@@ -86,7 +200,7 @@ def test_the_post_tables_agree_after_both_kinds_of_crash(spark, tmp_path, run):
 def test_a_serving_store_gets_the_totals_that_changed(spark, tmp_path, feed, run):
     source = feed(RECORD)
     table, store = (candle_table(spark, str(tmp_path / name)) for name in ("table", "store"))
-    mirror = MirroredRollup(table, store)
+    mirror = MirroredTable(table, store)
     crashing = CrashingTable(mirror, after={2})
     start = partial(candles.start_live_candles, spark, source.topic, crashing, run, ["day"])
     source.send((0, minute(0), b"AB,5,1,9"), (1, minute(0), b"CD,5,1,9"))
