@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from functools import partial
-
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tapetalk.functions.grains import DAY, HOUR, MINUTE
+from tapetalk.functions.grains import DAY, HOUR, MINUTE, floor_time
 from tapetalk.functions.numbers import check_count
 from tapetalk.operators.candles import SERIES_KEY, candle_series
 from tapetalk.operators.smoothing import Smoothing, rows_per_block, with_exponential_averages
-from tapetalk.tasks.swings import SWING_SCHEMA, follow_swings
+
+_TURN = "struct<kind: string, price: double, recorded_time: timestamp, confirmed_time: timestamp>"
+_NO_TURNS = f"CAST(array() AS array<{_TURN}>) AS turns"
+_FIRST_SWING = f"struct(true AS rising, 0D AS price, timestamp(NULL) AS time, {_NO_TURNS})"
 
 
 def moving_average_bands(trades: DataFrame, periods: int = 20, deviations: float = 2) -> DataFrame:
@@ -88,31 +89,65 @@ def price_swings(trades: DataFrame, fall: float = 0.95, rise: float = 1.05) -> D
     """The peaks and troughs of each symbol's minute closes.
 
     A peak is confirmed by a close of at most `fall` times it, a trough by one of at least `rise`
-    times it. Each turn depends on the one before, so a symbol's closes are finally followed in
-    order, as a stream of batches with one extreme as state. First, every day is thinned in
-    parallel: until a day's own range is wide enough for a turn, only a new high or low of that day
-    can move the extreme or confirm it, whatever happened on earlier days.
+    times it. Each turn depends on the one before, yet days are followed in parallel. A stretch too
+    narrow to hold a turn of its own leaves the same state behind as just its high and low would.
+    So each day is reduced to an outline of a few points, a pass over a symbol's outlines gives the
+    state in which each day starts, and from there every day finds its exact turns by itself.
     """
     if not 0 < fall < 1 < rise:
         raise ValueError("fall must lie between 0 and 1, and rise above 1")
-    earlier_today = (
-        Window.partitionBy("symbol", "block")
-        .orderBy("recorded_time")
-        .rowsBetween(Window.unboundedPreceding, -1)
+    turn = """struct(if(swing.rising, 'peak', 'trough') AS kind, swing.price AS price,
+                     swing.time AS recorded_time, now.time AS confirmed_time)"""
+    step = f"""(swing, now) -> CASE
+        WHEN if(swing.rising, now.close > swing.price, now.close < swing.price)
+        THEN struct(swing.rising AS rising, now.close AS price, now.time AS time,
+                    swing.turns AS turns)
+        WHEN if(swing.rising, now.close <= {fall!r}D * swing.price,
+                              now.close >= {rise!r}D * swing.price)
+        THEN struct(NOT swing.rising AS rising, now.close AS price, now.time AS time,
+                    array_append(swing.turns, {turn}) AS turns)
+        ELSE swing END"""
+    forget_turns = f"""swing -> struct(
+        swing.rising AS rising, swing.price AS price, swing.time AS time, {_NO_TURNS})"""
+    chain = f"""aggregate(days, array({_FIRST_SWING}), (starts, day) -> array_append(
+        starts, aggregate(day.outline, element_at(starts, -1), {step}, {forget_turns})))"""
+
+    days = _outlined_days(trades, fall, rise)
+    starts = (
+        days.groupBy("symbol")
+        .agg(F.expr("sort_array(collect_list(struct(block, outline))) AS days"))
+        .selectExpr("symbol", "days.block", f"slice({chain}, 1, size(days)) AS start")
+        .selectExpr("symbol", "inline(arrays_zip(block, start))")
     )
-    low, high = F.min("close").over(earlier_today), F.max("close").over(earlier_today)
-    idle = F.col("close").between(low, high) & (low > fall * high) & (high < rise * low)
     return (
-        candle_series(trades, MINUTE, block=DAY)
-        .select(*SERIES_KEY, "close", idle.alias("idle"))
-        .where("idle IS NOT TRUE")
-        .selectExpr("symbol", "unix_micros(recorded_time) AS time", "close")
-        .repartition("symbol")
-        .sortWithinPartitions("symbol", "time")
-        .mapInArrow(partial(follow_swings, fall=fall, rise=rise), SWING_SCHEMA)
-        .withColumn("recorded_time", F.timestamp_micros("recorded_time"))
-        .withColumn("confirmed_time", F.timestamp_micros("confirmed_time"))
+        days.join(starts, ["symbol", "block"])
+        .selectExpr("symbol", f"inline(aggregate(closes, start, {step}).turns)")
+        .withColumn("swing_no", F.row_number().over(_history()).cast("long"))
+        .select("symbol", "swing_no", "kind", "price", "recorded_time", "confirmed_time")
+    )
+
+
+def _outlined_days(trades: DataFrame, fall: float, rise: float) -> DataFrame:
+    """Per symbol and day, the minute `closes`, and their `outline`.
+
+    That is the day's high and low if it is narrow, and else the outlines of its hours. Only an hour
+    that is not narrow keeps all its closes.
+    """
+
+    def outlined(parts: GroupedData) -> DataFrame:
+        joined = (f"sort_array(flatten(collect_list({n}))) AS {n}" for n in ("closes", "outline"))
+        ends = (f"closes[array_position(closes.close, {end}) - 1]" for end in ("low", "high"))
+        narrow = f"low > {fall!r}D * high AND high < {rise!r}D * low"
+        whole = parts.agg(*map(F.expr, [*joined, "min(low) AS low", "max(high) AS high"]))
+        outline = f"if({narrow}, sort_array(array({', '.join(ends)})), outline)"
+        return whole.withColumn("outline", F.expr(outline))
+
+    point = F.expr("array(struct(recorded_time AS time, close))")
+    minutes = candle_series(trades, MINUTE, block=DAY).withColumns(
+        {"closes": point, "outline": point, "low": F.col("close"), "high": F.col("close")}
     )
+    hours = outlined(minutes.groupBy("symbol", "block", floor_time("recorded_time", HOUR)))
+    return outlined(hours.groupBy("symbol", "block"))
 
 
 def _history() -> WindowSpec:

@@ -16,7 +16,6 @@ from tapetalk.functions.numbers import check_count
 from tapetalk.operators.candles import SERIES_KEY, candle_series, ohlcv, partial_candles, roll_up
 from tapetalk.operators.ranking import top
 from tapetalk.operators.running import max_of, sum_of, with_running
-from tapetalk.schemas import OHLCV
 from tapetalk.sources.scratch import materialize
 
 TRADE_ORDER = ("trade_time", "seq")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapetalk.functions.grains import DAY, HOUR, period_number
-from tapetalk.functions.statistics import MIN_PAIRS
+from tapetalk.functions.statistics import pearson
 from tapetalk.functions.text import cashtags
 from tapetalk.operators.candles import fold_candles, gap_filled_candles, ohlcv, partial_candles
 from tapetalk.operators.graphs import connected_components, page_rank, until_settled
@@ -116,6 +116,7 @@ def watchlist_correlations(trades: DataFrame, watchlist: DataFrame) -> DataFrame
     """The correlation matrix of the watched symbols' hourly returns, one row per two symbols.
 
     A price carries through hours without trades, from a symbol's first traded hour to its last.
+    An hour holds one row per watched symbol, so its pairs do not grow with the number of trades.
     """
     history = Window.partitionBy("symbol").orderBy("recorded_time")
     returns = gap_filled_candles(on_watchlist(trades, watchlist), HOUR).select(
@@ -123,12 +124,17 @@ def watchlist_correlations(trades: DataFrame, watchlist: DataFrame) -> DataFrame
         period_number("recorded_time", HOUR).alias("period"),
         F.ln(F.col("close") / F.lag("close").over(history)).alias("log_return"),
     )
-    coefficients = _per_tile(
-        materialize(returns.where("log_return IS NOT NULL")),
-        lambda tile: correlation.coefficients(tile, MIN_PAIRS),
-        correlation.COEFFICIENT_SCHEMA,
+    # The rows multiply only after this shuffle, so Spark must not size the tasks by their bytes.
+    tasks = trades.sparkSession.sparkContext.defaultParallelism
+    by_hour = returns.where("log_return IS NOT NULL").repartition(tasks, "period")
+    other = by_hour.toDF("symbol_b", "period", "return_b").hint("shuffle_hash")
+    return (
+        by_hour.toDF("symbol_a", "period", "return_a")
+        .join(other, "period")
+        .where("symbol_a < symbol_b")
+        .groupBy("symbol_a", "symbol_b")
+        .agg(F.count("*").alias("hours"), pearson("return_a", "return_b").alias("correlation"))
     )
-    return coefficients.withColumnRenamed("periods", "hours")
 
 
 def comovement_groups(
@@ -172,11 +178,13 @@ def _per_tile(
 
     Symbols are hashed into bands, and a tile holds the series of two bands. Bands get narrower as
     histories get longer, so that a tile always fits a task, which compares its series with a few
-    matrix products. No row is ever made for two symbols and a period.
+    matrix products. There are always about as many tiles as cores, or more. No row is ever made
+    for two symbols and a period.
     """
     symbols, periods = returns.agg(F.count_distinct("symbol"), F.count_distinct("period")).first()
     band_size = max(1, min(MAX_TILE_SYMBOLS, MAX_TILE_CELLS // max(periods, 1)))
-    bands = max(1, math.ceil(symbols / band_size))
+    tasks = returns.sparkSession.sparkContext.defaultParallelism
+    bands = max(math.ceil(symbols / band_size), math.isqrt(2 * tasks))
     return (
         returns.selectExpr("*", f"pmod(xxhash64(symbol), {bands}) AS band")
         .selectExpr("*", f"explode(sequence(0, {bands - 1})) AS other")
@@ -189,6 +197,7 @@ def _per_tile(
             "least(band, other) AS tile_row",
             "greatest(band, other) AS tile_column",
         )
+        .repartition(2 * tasks, "tile_row", "tile_column")
         .groupBy("tile_row", "tile_column")
         .applyInArrow(compute, schema)
     )

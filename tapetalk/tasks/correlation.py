@@ -12,7 +12,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-COEFFICIENT_SCHEMA = "symbol_a string, symbol_b string, periods bigint, correlation double"
 FOREST_SCHEMA = "symbol string, root string, links bigint"
 
 # Below this share of the summed squares, a variance has lost too many digits to cancellation.
@@ -25,24 +24,9 @@ class _Pairs(NamedTuple):
     symbols: pa.Array
     first: np.ndarray
     second: np.ndarray
-    periods: np.ndarray
     correlation: np.ndarray
 
 
-def coefficients(tile: pa.Table, min_periods: int) -> pa.Table:
-    """Every two series that overlap. The coefficient is null if undefined or too short."""
-    pairs = _compare(tile, 1)
-    undefined = np.isnan(pairs.correlation) | (pairs.periods < min_periods)
-    return pa.table(
-        {
-            "symbol_a": pairs.symbols.take(pairs.first),
-            "symbol_b": pairs.symbols.take(pairs.second),
-            "periods": pairs.periods,
-            "correlation": pa.array(pairs.correlation, mask=undefined),
-        }
-    )
-
-
 def link_forest(tile: pa.Table, min_periods: int, min_correlation: float) -> pa.Table:
     """Each linked symbol with its number of links and the smallest symbol that they lead to."""
     pairs = _compare(tile, min_periods)
@@ -92,9 +76,7 @@ def _compare(tile: pa.Table, min_periods: int) -> _Pairs:
     for pair in np.flatnonzero(doubtful):
         both = (present[a[pair]] * present[b[pair]]).astype(bool)
         result[pair] = _centred_pearson(values[a[pair], both], values[b[pair], both])
-    return _Pairs(
-        symbols, np.minimum(a, b), np.maximum(a, b), count.astype(np.int64), result.clip(-1, 1)
-    )
+    return _Pairs(symbols, np.minimum(a, b), np.maximum(a, b), result.clip(-1, 1))
 
 
 def _centred_pearson(x: np.ndarray, y: np.ndarray) -> float:

@@ -50,9 +50,10 @@ def test_rsi_carries_over_blocks(spark):
     np.testing.assert_allclose(column(result, "rsi"), expected, rtol=1e-10)
 
 
-@pytest.mark.parametrize("step", [0.002, 0.006, 0.03])
-def test_thinning_the_days_loses_no_swing(spark, step):
+@pytest.mark.parametrize("step, wild", [(0.002, 1), (0.006, 1), (0.03, 1), (0.002, 40)])
+def test_outlining_the_days_loses_no_swing(spark, step, wild):
     prices, gap = walk(6000, step).round(1), timedelta(minutes=20)
+    prices[::777] *= wild
     expected, extreme, rising = [], 0, True
     for now, price in enumerate(prices):
         if price > prices[extreme] if rising else price < prices[extreme]:

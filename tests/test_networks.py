@@ -63,8 +63,7 @@ def market(spark, returns: pd.DataFrame, gap: timedelta):
     return trades(spark, rows)
 
 
-def test_every_pair_is_found_in_exactly_one_tile(spark, monkeypatch):
-    monkeypatch.setattr(networks, "MAX_TILE_SYMBOLS", 2)
+def test_every_two_watched_symbols_are_correlated_once(spark):
     noise = np.random.default_rng(0).normal(0, 0.01, (30, 9))
     returns = pd.DataFrame(noise, columns=list("ABCDEFGHI"))
     returns.loc[20:, "A"] = np.nan
@@ -99,5 +98,5 @@ def test_a_series_that_is_constant_where_it_overlaps_has_no_coefficient():
             for n, r in enumerate(returns)
         ]
     )
-    found = correlation.coefficients(tile, 3)["correlation"].to_pylist()
-    assert found == [None, None, pytest.approx(1, abs=1e-12)]
+    for least in (-1, 1 - 1e-12):
+        assert correlation.link_forest(tile, 3, least)["symbol"].to_pylist() == ["B", "C"]

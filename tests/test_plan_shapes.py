@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
+from tapetalk.operators.candles import ohlcv_all_grains
 from tapetalk.operators.dashboard import mention_series
+from tapetalk.operators.ingest import trades_between
 from tapetalk.plans.catalog import all_plans
 from tapetalk.sources.capture import Capture
+from tests.rows import at
 
 
 @pytest.fixture
@@ -41,7 +46,7 @@ def plan_of(session, captures, explain):
         ("candles_gap_filled", 2),
         ("moving_average_bands", 2),
         ("realized_volatility", 2),
-        ("rolling_day_ticker", 3),
+        ("rolling_day_ticker", 2),
     ],
 )
 def test_one_scan_few_shuffles_and_no_python(plan_of, name, shuffles):
@@ -57,6 +62,29 @@ def test_trades_are_hash_aggregated_before_anything_sorts_or_shuffles(plan_of):
     assert "Sort" not in first_stage and "arrived_at" not in first_stage
 
 
+def test_trades_without_a_seq_are_hash_aggregated_too(session, captures, explain):
+    trades = Capture(session, f"{captures}/sf0.001").trades().drop("seq")
+    assert "Sort" not in explain(ohlcv_all_grains(trades))
+
+
+@pytest.mark.parametrize("name", ["merge_candles", "post_price_asof"])
+def test_no_aggregate_sorts(plan_of, name):
+    assert "SortAggregate" not in plan_of(name)
+
+
+@pytest.mark.parametrize("name", ["price_swings", "pair_return_correlation", "trending_between"])
+def test_a_plan_is_native_and_reads_nothing_but_the_capture(session, captures, explain, name):
+    result = all_plans()[name](session, f"{captures}/sf0.001")
+    assert all("sf0.001" in file for file in result.inputFiles())
+    assert not re.search("Python|Arrow|Pandas", explain(result))
+
+
+def test_a_period_of_trades_is_cut_out_by_the_scan(session, captures, explain):
+    raw = Capture(session, f"{captures}/sf0.001").table("trades")
+    plan = explain(trades_between(raw, at("2025-01-01"), at("2025-01-02")))
+    assert "GreaterThanOrEqual(trade_time_ms,1735689600000)" in plan
+
+
 def test_messages_and_lines_are_parsed_once(plan_of):
     assert plan_of("trade_feed_normalize").count("from_json") == 1
     assert plan_of("trade_lines_parse").count("split(") == 1

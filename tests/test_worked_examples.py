@@ -31,7 +31,7 @@ def test_the_drawdown_is_relative_and_the_first_of_equal_ones(spark):
 
 
 def test_the_spans_around_a_post_include_their_start_and_not_their_end(spark):
-    rows = [("AB", 1.0, 10.0**n, minute(time)) for n, time in enumerate([4.9, 5, 9.9, 10, 14.9, 15])]
+    rows = [("AB", 1.0, 10.0**n, minute(t)) for n, t in enumerate([4.9, 5, 9.9, 10, 14.9, 15])]
     talk = posts(spark, [("ab", minute(10), ""), ("cd", minute(10), "")])
     found = reactions.trading_around_posts(talk, trades(spark, rows))
     columns = "symbol", "trades_before", "volume_before", "trades_after", "volume_after"
