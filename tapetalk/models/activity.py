@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapetalk.functions.grains import HOUR, MINUTE, micros, period_number, period_start
-from tapetalk.operators.ingest import watched_symbols
+from tapetalk.operators.ingest import on_watchlist, watched_symbols
+from tapetalk.operators.mentions import with_trade_symbols
 from tapetalk.sources.scratch import materialize
 
 _FEATURES = ("usual", "usual_now", "last_hour", "last_minutes", "last_day", "last_posts")
@@ -17,9 +18,10 @@ _FEATURES = ("usual", "usual_now", "last_hour", "last_minutes", "last_day", "las
 # Trades in the last minutes of an hour hint at a burst that runs on into the next.
 _CLOSING_MINUTES = 10 * MINUTE
 
-# An hour with this many times the trades of a symbol's 99th percentile is a freak. A single one
-# would decide a least-squares fit, so it is kept out of training and capped in averages.
+# An hour with this many times the trades of a symbol's 99th percentile is a freak, and a single one
+# would decide a least-squares fit. Beyond that size, the larger it is the less it weighs.
 _FREAK_FACTOR = 5
+_REWEIGHTINGS = 3
 
 
 def forecast_activity(
@@ -34,27 +36,37 @@ def forecast_activity(
 
     One linear model serves all symbols, and is fitted on the `training` period before `start`.
     Every feature is a count that grows with the symbol's size, and uses only earlier hours.
+    Every training hour takes part, under a loss that keeps a freak hour from deciding the fit.
     """
     hours = _hourly_counts(trades, posts, watchlist, start - training, end)
     is_training = F.col("recorded_time") < start
-    examples = _with_features(hours, is_training)
-    ordinary = "usual > 0 AND greatest(trade_count, last_hour) <= ceiling"
-    weights = _least_squares(examples.where(is_training).where(ordinary))
-    prediction = " + ".join(f"{weight!r}D * {name}" for name, weight in weights.items())
-    forecast = f"least(greatest({prediction}, 0D), greatest(ceiling, last_hour)) AS forecast"
+    examples = materialize(_with_features(hours, is_training))
+    weights = {"usual": 1.0}
+    for _ in range(_REWEIGHTINGS):
+        weights = _least_squares(examples.where(is_training), weights)
+    forecast = f"greatest({_prediction(weights)}, 0D) AS forecast"
     later = examples.where(~is_training)
     return later.selectExpr("symbol", "recorded_time", "trade_count", forecast)
 
 
-def _least_squares(examples: DataFrame) -> dict[str, float]:
+def _prediction(weights: dict[str, float]) -> str:
+    return " + ".join(f"{weight!r}D * {name}" for name, weight in weights.items())
+
+
+def _least_squares(examples: DataFrame, previous: dict[str, float]) -> dict[str, float]:
     """Each feature's weight, from normal equations that one aggregation sums up.
 
-    Counts scatter more as they grow, so rows are weighted down by their symbol's usual count. A
-    constant label and collinear features are fine. Without examples, the last hour is repeated.
+    Counts scatter more as they grow, so rows are weighted down by their symbol's usual count. They
+    are weighted down further where the `previous` weights miss by a freak amount, or where a
+    feature is a freak. A constant label and collinear features are fine. If no symbol has traded,
+    the last hour is repeated.
     """
     columns = (*_FEATURES, "trade_count")
-    products = ", ".join(f"sum({a} * {b} / usual)" for a in _FEATURES for b in columns)
-    sums = examples.selectExpr(f"array({products}) AS sums").first().sums
+    miss = f"greatest(abs(trade_count - ({_prediction(previous)})) / freak, 1)"
+    leverage = f"greatest({', '.join(_FEATURES)}, freak) / freak"
+    weight = F.expr(f"try_divide(1, usual * pow({miss}, 2) * pow({leverage}, 3))")
+    products = ", ".join(f"sum({a} * {b} * weight)" for a in _FEATURES for b in columns)
+    sums = examples.withColumn("weight", weight).selectExpr(f"array({products})").first()[0]
     if sums[0] is None:
         return {"last_hour": 1.0}
     equations = np.reshape(sums, (len(_FEATURES), len(columns)))
@@ -66,13 +78,16 @@ def _hourly_counts(
     trades: DataFrame, posts: DataFrame, watchlist: DataFrame, start: datetime, end: datetime
 ) -> DataFrame:
     """One row per watched symbol and hour, quiet hours included."""
+    trades = trades.where((F.col("trade_time") >= start) & (F.col("trade_time") < end))
+    posts = posts.where((F.col("recorded_time") >= start) & (F.col("recorded_time") < end))
+    trades, posts = (on_watchlist(rows, watchlist) for rows in (trades, with_trade_symbols(posts)))
     closing = f"pmod(unix_micros(trade_time), {micros(HOUR)}) >= {micros(HOUR - _CLOSING_MINUTES)}"
     trading = trades.groupBy("symbol", period_number("trade_time", HOUR).alias("hour")).agg(
         F.count("*").alias("trade_count"), F.expr(f"count_if({closing})").alias("closing_trades")
     )
-    talk = posts.groupBy(
-        F.upper("symbol").alias("symbol"), period_number("recorded_time", HOUR).alias("hour")
-    ).agg(F.count("*").alias("post_count"))
+    talk = posts.groupBy("symbol", period_number("recorded_time", HOUR).alias("hour")).agg(
+        F.count("*").alias("post_count")
+    )
     first, last = (int(time.timestamp() // HOUR.total_seconds()) for time in (start, end - HOUR))
     every_hour = F.sequence(F.lit(first), F.lit(last))
     return (
@@ -90,8 +105,8 @@ def _with_features(hours: DataFrame, is_training: Column) -> DataFrame:
     history = symbol.orderBy("hour")
     busy_hour = F.percentile(F.when(is_training, F.col("trade_count")), 0.99).over(symbol)
     tamed = materialize(
-        hours.withColumn("ceiling", _FREAK_FACTOR * (busy_hour + 1)).withColumn(
-            "tamed", F.least("trade_count", "ceiling")
+        hours.withColumn("freak", _FREAK_FACTOR * (busy_hour + 1)).withColumn(
+            "tamed", F.least("trade_count", "freak")
         )
     )
     trained = F.when(is_training, F.col("tamed"))
@@ -112,5 +127,5 @@ def _with_features(hours: DataFrame, is_training: Column) -> DataFrame:
         tamed.select("*", hour_of_day)
         .join(rhythm, "hour_of_day")
         .withColumns({name: F.zeroifnull(value).cast("double") for name, value in features.items()})
-        .select("symbol", "recorded_time", "trade_count", "ceiling", *features)
+        .select("symbol", "recorded_time", "trade_count", "freak", *features)
     )

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapetalk.functions.grains import HOUR, period_number, period_start
+from tapetalk.sources.scratch import materialize
 
 # The interquartile range of a normal distribution, in standard deviations.
 _NORMAL_IQR = 1.349
@@ -23,11 +24,11 @@ class PumpRules:
 
     pump_hours: int = 6
     dump_hours: int = 24
-    min_price_score: float = 2.0
+    min_price_score: float = 4.0
     min_volume_score: float = 1.0
     min_mention_score: float = 1.5
     min_retraced: float = 0.5
-    min_history_hours: int = 48
+    borrowed_hours: int = 24
 
 
 def detect_pumps(trades: DataFrame, posts: DataFrame, rules: PumpRules = PumpRules()) -> DataFrame:
@@ -35,42 +36,22 @@ def detect_pumps(trades: DataFrame, posts: DataFrame, rules: PumpRules = PumpRul
 
     Three signals cover the `pump_hours` up to each hour: the rise from the lowest price, the volume
     and the number of posts. A symbol's normal level and spread of each is learned from the
-    quartiles of its own history, which the episodes themselves barely move. An episode is a local
-    peak where all three are abnormal, after which the price loses `min_retraced` of the rise within
-    `dump_hours`. Hourly prices are medians, so that a stray trade is no episode.
+    quartiles of its own history, which the episodes themselves barely move. They are pooled with
+    the whole market's quartiles, which count as `borrowed_hours` hours, so that even the thinnest
+    pair is scored. An episode is a local peak where all three are abnormal, after which the price
+    loses `min_retraced` of the rise within `dump_hours`. Hourly prices are medians, so that a stray
+    trade among others is no episode.
     """
-    in_order = Window.partitionBy("symbol").orderBy("hour")
-    before = in_order.rangeBetween(-rules.pump_hours, -1)
-    during = in_order.rangeBetween(1 - rules.pump_hours, 0)
-    after = in_order.rangeBetween(1, rules.dump_hours)
-    latest_first = F.expr("if(price IS NULL, NULL, struct(price, -hour AS age))")
-    earliest_first = F.expr("if(price IS NULL, NULL, struct(price, hour))")
-    signals = (
-        _hourly_activity(trades, posts)
-        .select(
-            "symbol",
-            "hour",
-            "price",
-            F.min(latest_first).over(before).alias("start"),
-            F.min(earliest_first).over(after).alias("trough"),
-            F.max("price").over(before).alias("high_before"),
-            F.max("price").over(in_order.rangeBetween(1, rules.pump_hours)).alias("high_after"),
-            F.ln(F.sum("volume").over(during)).alias("volume_signal"),
-            F.log1p(F.zeroifnull(F.sum("posts").over(during))).alias("mention_signal"),
-        )
-        .where("price IS NOT NULL AND start IS NOT NULL")
-        .withColumn("price_signal", F.expr("ln(price / start.price)"))
-    )
-    scored = signals.withColumns(
-        {f"{name}_score": _robust_score(name) for name in _LEAST_SPREAD}
-        | {
-            "history_hours": F.count("*").over(Window.partitionBy("symbol")),
-            "retraced": F.expr("try_divide(price - trough.price, price - start.price)"),
-        }
-    )
+    signals = materialize(_signals(_hourly_activity(trades, posts), rules))
+    market = signals.agg(*map(_quartiles, _LEAST_SPREAD)).first()
+    scores = {
+        f"{name}_score": _robust_score(name, pooled or [0.0] * 3, rules.borrowed_hours)
+        for name, pooled in zip(_LEAST_SPREAD, market)
+    }
+    retraced = F.expr("try_divide(price - trough.price, price - start.price)")
+    scored = signals.withColumns(scores | {"retraced": retraced})
     return scored.where(
-        F.expr("price > high_before AND price >= coalesce(high_after, 0)")
-        & (F.col("history_hours") >= rules.min_history_hours)
+        F.expr("price > coalesce(high_before, start.price) AND price >= coalesce(high_after, 0)")
         & (F.col("price_score") >= rules.min_price_score)
         & (F.col("volume_score") >= rules.min_volume_score)
         & (F.col("mention_score") >= rules.min_mention_score)
@@ -98,8 +79,46 @@ def _hourly_activity(trades: DataFrame, posts: DataFrame) -> DataFrame:
     return trading.join(talk, ["symbol", "hour"], "full")
 
 
-def _robust_score(name: str) -> Column:
-    signal = F.col(f"{name}_signal")
-    quartiles = F.percentile_approx(signal, [0.25, 0.5, 0.75]).over(Window.partitionBy("symbol"))
-    spread = F.greatest((quartiles[2] - quartiles[0]) / _NORMAL_IQR, F.lit(_LEAST_SPREAD[name]))
-    return (signal - quartiles[1]) / spread
+def _signals(hours: DataFrame, rules: PumpRules) -> DataFrame:
+    """The signals of every traded hour but a symbol's first, in units that all symbols share.
+
+    Where a thin pair has no trade in the hours before or after, its nearest trade stands in. The
+    rise from an older price is scaled down to what a random walk would cover in `pump_hours`.
+    """
+    symbol = Window.partitionBy("symbol")
+    in_order = symbol.orderBy("hour")
+    before = in_order.rangeBetween(-rules.pump_hours, -1)
+    during = in_order.rangeBetween(1 - rules.pump_hours, 0)
+    after = in_order.rangeBetween(1, rules.dump_hours)
+    latest_first, earliest_first = F.expr("struct(price, -hour AS age)"), F.struct("price", "hour")
+    usual_volume = F.percentile_approx("volume", 0.5).over(symbol)
+    activity = {
+        "volume_signal": F.ln(F.sum("volume").over(during) / usual_volume),
+        "mention_signal": F.log1p(F.zeroifnull(F.sum("posts").over(during))),
+    }
+    prices = {
+        "start": F.coalesce(F.min(latest_first).over(before), F.lag(latest_first).over(in_order)),
+        "trough": F.coalesce(
+            F.min(earliest_first).over(after), F.lead(earliest_first).over(in_order)
+        ),
+        "high_before": F.max("price").over(before),
+        "high_after": F.max("price").over(in_order.rangeBetween(1, rules.pump_hours)),
+    }
+    rise = f"ln(price / start.price) / sqrt(greatest((hour + start.age) / {rules.pump_hours}, 1))"
+    traded = hours.withColumns(activity).where("price IS NOT NULL").withColumns(prices)
+    return traded.where("start IS NOT NULL").withColumn("price_signal", F.expr(rise))
+
+
+def _quartiles(name: str) -> Column:
+    return F.percentile_approx(f"{name}_signal", [0.25, 0.5, 0.75])
+
+
+def _robust_score(name: str, market: list[float], borrowed_hours: int) -> Column:
+    symbol = Window.partitionBy("symbol")
+    own, hours = _quartiles(name).over(symbol), F.count("*").over(symbol)
+    lower, middle, upper = (
+        (hours * own[n] + borrowed_hours * pooled) / (hours + borrowed_hours)
+        for n, pooled in enumerate(market)
+    )
+    spread = F.greatest((upper - lower) / _NORMAL_IQR, F.lit(_LEAST_SPREAD[name]))
+    return (F.col(f"{name}_signal") - middle) / spread

@@ -5,58 +5,95 @@ from __future__ import annotations
 from statistics import NormalDist
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from tapetalk.functions.grains import HOUR, period_start
-from tapetalk.operators.reactions import consecutive_returns
+from tapetalk.functions.grains import HOUR, period_number, period_start
+from tapetalk.functions.numbers import check_count
+from tapetalk.operators.candles import candle_series
+from tapetalk.sources.scratch import materialize
 from tapetalk.tasks import garch
 
 _FIT_SCHEMA = (
-    "symbol string, last_period bigint, returns bigint, model string, omega double, alpha double, "
-    "beta double, next_hour_volatility double, forecast_volatility double"
+    "symbol string, as_of bigint, returns bigint, status string, model string, omega double, "
+    "alpha double, beta double, next_hour_volatility double, forecast_volatility double, "
+    "held_out_loss double, constant_loss double"
 )
+_TRAINING_SHARE = 0.8
 
 
 def forecast_volatility(
     trades: DataFrame, horizon_hours: int = 24, confidence: float = 0.99, min_returns: int = 48
 ) -> DataFrame:
-    """One row per symbol that has an hourly return, as of the end of its last such hour.
+    """One row per traded symbol, all as of the end of the market's last traded hour.
 
     `forecast_volatility` is the standard deviation of the log return over `horizon_hours`, and
-    `value_at_risk` the share of value that a normal loss stays within at `confidence`. A symbol
-    gets the `model` 'constant' instead of 'garch' if it has fewer than `min_returns` returns, or if
-    its volatility shows no significant clustering.
+    `value_at_risk` the share of value that a normal loss stays within at `confidence`. A return
+    that spans quiet hours counts, scaled to one hour by the root of its length. The `status` says
+    what the forecast rests on:
+
+    - 'clustered': the `model` is 'garch'; in all other cases it is 'constant'.
+    - 'no_clustering': GARCH fits no better than a constant variance.
+    - 'short_history': under `min_returns` returns, pooled with the market's typical variance.
+    - 'no_returns': a single traded hour, so only the market's typical variance.
+
+    `held_out_loss` scores the same procedure on the last fifth of the returns after fitting the
+    rest, and `constant_loss` scores the plain variance of that rest. Lower is better.
 
     Symbols are fitted in parallel. A fit sees one number per hour, however much was traded.
     """
+    check_count(min_returns, "min_returns", minimum=1)
+    hours, schema = materialize(_scaled_returns(trades)), StructType.fromDDL(_FIT_SCHEMA)
+    arrow_schema = to_arrow_schema(schema)
+    last_period, market_variance = (
+        hours.groupBy("symbol")
+        .agg(F.max("period").alias("last"), F.expr("avg(log_return * log_return) AS variance"))
+        .selectExpr("max(last)", "coalesce(percentile_approx(variance, 0.5), 0D)")
+        .first()
+    )
 
     def fit(history: pa.Table) -> pa.Table:
         history = history.sort_by("period")
-        model = garch.fit(history["log_return"].to_numpy(), min_returns)
-        row = {
+        returns = history["log_return"].drop_null().to_numpy()
+        model = garch.fit(returns, min_returns, market_variance)
+        if len(returns) >= min_returns:
+            status = "clustered" if model.alpha else "no_clustering"
+        else:
+            status = "short_history" if len(returns) else "no_returns"
+        idle = last_period - history["period"][-1].as_py()
+        row = model._asdict() | {
             "symbol": history["symbol"][0].as_py(),
-            "last_period": history["period"][-1].as_py(),
-            "returns": len(history),
+            "as_of": last_period + 1,
+            "returns": len(returns),
+            "status": status,
             "model": "garch" if model.alpha else "constant",
-            "omega": model.omega,
-            "alpha": model.alpha,
-            "beta": model.beta,
-            "next_hour_volatility": model.volatility(1),
-            "forecast_volatility": model.volatility(horizon_hours),
+            "next_hour_volatility": model.volatility(1, idle),
+            "forecast_volatility": model.volatility(horizon_hours, idle),
         }
-        return pa.Table.from_pylist([row])
+        if split := int(_TRAINING_SHARE * len(returns)):
+            earlier, later = returns[:split], returns[split:]
+            row["held_out_loss"] = garch.fit(earlier, min_returns, market_variance).loss(later)
+            row["constant_loss"] = garch.Garch.constant((earlier**2).mean()).loss(later)
+        return pa.Table.from_pylist([row], arrow_schema)
 
     # The series are small but slow to fit, and Spark would size its tasks by bytes alone.
     tasks = trades.sparkSession.sparkContext.defaultParallelism
     worst_return = -NormalDist().inv_cdf(confidence) * F.col("forecast_volatility")
     return (
-        consecutive_returns(trades, HOUR)
-        .where("log_return IS NOT NULL")
-        .repartition(tasks, "symbol")
+        hours.repartition(tasks, "symbol")
         .groupBy("symbol")
-        .applyInArrow(fit, _FIT_SCHEMA)
-        .withColumn("last_period", period_start("last_period + 1", HOUR))
-        .withColumnRenamed("last_period", "as_of")
+        .applyInArrow(fit, schema)
+        .withColumn("as_of", period_start("as_of", HOUR))
         .withColumn("value_at_risk", 1 - F.exp(worst_return))
     )
+
+
+def _scaled_returns(trades: DataFrame) -> DataFrame:
+    """Each traded hour's `log_return` since the traded hour before, per root of an hour."""
+    history = Window.partitionBy("symbol").orderBy("period")
+    change = F.ln(F.col("close") / F.lag("close").over(history))
+    elapsed = F.col("period") - F.lag("period").over(history)
+    hours = candle_series(trades, HOUR).withColumn("period", period_number("recorded_time", HOUR))
+    return hours.select("symbol", "period", (change / F.sqrt(elapsed)).alias("log_return"))

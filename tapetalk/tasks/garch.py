@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from typing import NamedTuple
 
 import numpy as np
@@ -14,6 +15,8 @@ _LOWEST, _HIGHEST = np.array([0.01, 0.005]), np.array([0.999, 0.995])
 _GRID_POINTS = 12
 _REFINEMENTS = 4
 
+_BORROWED_RETURNS = 8
+
 
 class Garch(NamedTuple):
     """variance = omega + alpha * previous return**2 + beta * previous variance."""
@@ -23,20 +26,43 @@ class Garch(NamedTuple):
     beta: float
     next_variance: float
 
-    def volatility(self, periods: int) -> float:
-        """The standard deviation of the sum of the next `periods` returns."""
+    @classmethod
+    def constant(cls, variance: float) -> Garch:
+        return cls(variance, 0.0, 0.0, variance)
+
+    def volatility(self, periods: int, idle: int = 0) -> float:
+        """The standard deviation of the sum of `periods` returns, after `idle` unobserved ones."""
         persistence = self.alpha + self.beta
         long_run = self.omega / (1 - persistence)
-        fading = (self.next_variance - long_run) * (1 - persistence**periods) / (1 - persistence)
+        excess = (self.next_variance - long_run) * persistence**idle
+        fading = excess * (1 - persistence**periods) / (1 - persistence)
         return float(np.sqrt(periods * long_run + fading))
 
+    def loss(self, later_returns: np.ndarray) -> float | None:
+        """The mean negative log likelihood of forecasts one step ahead, if it is defined."""
+        if not len(later_returns) or not self.omega:
+            return None
+        variance, total = self.next_variance, 0.0
+        for square in (later_returns**2).tolist():
+            total += math.log(math.tau * variance) + square / variance
+            variance = self.omega + self.alpha * square + self.beta * variance
+        return total / (2 * len(later_returns))
+
+
+def fit(returns: np.ndarray, min_returns: int, market_variance: float) -> Garch:
+    """The best model whose long-run variance is that of `returns`, or a constant variance.
 
-def fit(returns: np.ndarray, min_returns: int) -> Garch:
-    """The best model whose long-run variance is that of `returns`, or a constant variance."""
+    Fewer than `min_returns` cannot show clustering, and are poor evidence of their own variance.
+    They are pooled with up to a few returns of `market_variance`: the fewer they are, the more.
+    """
     squares = returns**2
+    if len(returns) < min_returns:
+        borrowed = _BORROWED_RETURNS * (1 - len(returns) / min_returns)
+        pooled = (squares.sum() + borrowed * market_variance) / (len(returns) + borrowed)
+        return Garch.constant(float(pooled))
     long_run = float(squares.mean())
-    constant = Garch(long_run, 0.0, 0.0, long_run)
-    if len(returns) < min_returns or long_run == 0:
+    constant = Garch.constant(long_run)
+    if long_run == 0:
         return constant
 
     low, high = _LOWEST, _HIGHEST

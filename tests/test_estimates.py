@@ -5,9 +5,12 @@ from __future__ import annotations
 from datetime import timedelta
 
 import numpy as np
+import pytest
 
 from tapetalk.operators import distributions
+from tapetalk.plans.catalog import all_plans
 from tapetalk.schemas import TRADE
+from tapetalk.sources.capture import Capture
 from tests.rows import at, frame, posts, sorted_values, trades, values
 
 MONDAY = at("2024-01-01")
@@ -66,3 +69,17 @@ def test_a_text_seen_on_two_days_counts_once_in_the_week(spark):
     big, few = sorted_values(weeks, "symbol", "tweet_count", "distinct_texts")
     assert few == ("few", 6, 4)
     assert big[1] == 24_000 and abs(big[2] - 18_000) <= 0.05 * 18_000
+
+
+@pytest.mark.parametrize(
+    "name, rows, count",
+    [
+        ("arrival_delay_quantiles", Capture.trades, "trade_count"),
+        ("trade_size_quantiles", Capture.priced_trades, "trade_count"),
+        ("distinct_texts_estimate", Capture.posts, "tweet_count"),
+    ],
+)
+def test_an_estimate_covers_every_row_at_every_grain(spark, awkward_capture, name, rows, count):
+    result = all_plans()[name](spark, awkward_capture)
+    totals = result.groupBy(*{"frequency"} & set(result.columns)).sum(count)
+    assert {row[-1] for row in values(totals)} == {rows(Capture(spark, awkward_capture)).count()}

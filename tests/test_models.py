@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 from datetime import timedelta
 
@@ -163,21 +164,45 @@ def test_garch_parameters_are_recovered(spark):
     ]
     forecasts = volatility.forecast_volatility(trades(spark, rows))
     fits = {row.symbol: row for row in forecasts.collect()}
-    assert {symbol: fit.model for symbol, fit in fits.items()} == {
-        "CLUSTERED": "garch",
-        "STEADY": "constant",
-        "FLAT": "constant",
+    assert {symbol: (fit.model, fit.status) for symbol, fit in fits.items()} == {
+        "CLUSTERED": ("garch", "clustered"),
+        "STEADY": ("constant", "no_clustering"),
+        "FLAT": ("constant", "no_clustering"),
+        "ONCE": ("constant", "no_returns"),
     }
+    assert fits["CLUSTERED"].held_out_loss < fits["CLUSTERED"].constant_loss
+    assert fits["ONCE"].forecast_volatility > 0
     assert (fits["CLUSTERED"].alpha, fits["CLUSTERED"].beta) == pytest.approx((0.15, 0.8), abs=0.03)
     assert fits["CLUSTERED"].next_hour_volatility == pytest.approx(variance**0.5, rel=0.1)
     assert fits["STEADY"].forecast_volatility == pytest.approx(0.01 * 24**0.5, rel=0.05)
     assert fits["FLAT"].value_at_risk == 0
 
 
+def test_a_return_across_quiet_hours_counts_by_the_root_of_its_length(spark):
+    rows = [("THIN", math.exp(0.03 * (n % 2)), 1.0, hour(9 * n)) for n in range(5)]
+    fit = volatility.forecast_volatility(trades(spark, rows)).first()
+    assert (fit.returns, fit.status) == (4, "short_history")
+    assert fit.next_hour_volatility == pytest.approx(0.01)
+
+
+def test_every_traded_symbol_gets_a_forecast_as_of_the_same_hour(spark, awkward_capture):
+    forecasts = plans.volatility_forecast(spark, awkward_capture).toArrow().to_pandas()
+    traded = Capture(spark, awkward_capture).priced_trades().select("symbol").distinct()
+    assert sorted(zip(forecasts.symbol)) == sorted_values(traded)
+    assert forecasts.as_of.nunique() == 1 and forecasts.value_at_risk.between(0, 1).all()
+
+
+def test_every_post_counts_towards_the_topics_of_its_day(spark, awkward_capture):
+    shares = plans.post_topics(spark, awkward_capture).toArrow().to_pandas()
+    days = shares.groupby(["symbol", "day"])
+    assert days.tweet_count.first().sum() == Capture(spark, awkward_capture).posts().count()
+    np.testing.assert_allclose(days.share.sum(), 1)
+
+
 def test_planted_topics_are_told_apart(spark):
     themes = {
         "mine": "miners hashrate cooling rigs firmware difficulty".split(),
-        "law": "court ruling license regulator filing hearing".split(),
+        "law": "court ruling license régulateur суд hearing".split(),
     }
     rng = random.Random(0)
     rows = [
@@ -186,14 +211,18 @@ def test_planted_topics_are_told_apart(spark):
         for _ in range(200)
     ]
     shares = topics.topic_shares(posts(spark, [*rows, ("mute", START, "")]), topics=2).toPandas()
-    assert shares.groupby("symbol").share.sum().to_dict() == pytest.approx({"law": 1, "mine": 1})
-    for main in shares.sort_values("share").groupby("symbol").tail(1).itertuples():
+    totals = shares.groupby("symbol").share.sum().to_dict()
+    assert totals == pytest.approx({"law": 1, "mine": 1, "mute": 1})
+    leading = shares.sort_values("share").groupby("symbol").tail(1)
+    assert leading[leading.topic == topics.NO_TOPIC].symbol.tolist() == ["mute"]
+    for main in leading[leading.symbol != "mute"].itertuples():
         assert main.share > 0.8 and main.tweet_count == 200
         assert set(main.top_words.split()) == set(themes[main.symbol])
 
 
-def test_without_common_words_there_are_no_topics(spark):
-    assert topics.topic_shares(posts(spark, [("ab", START, "hello")])).isEmpty()
+def test_without_any_word_there_is_no_topic(spark):
+    shares = topics.topic_shares(posts(spark, [("ab", START, "the $AB 🚀")]))
+    assert values(shares, "topic", "share") == [(topics.NO_TOPIC, 1)]
 
 
 def test_only_a_hyped_rise_that_collapses_is_a_pump(spark):
@@ -212,3 +241,25 @@ def test_only_a_hyped_rise_that_collapses_is_a_pump(spark):
         talk += [(symbol.lower(), hour(100), "buy")] * (40 if hyped else 0)
     episodes = pumps.detect_pumps(trades(spark, traded), posts(spark, talk))
     assert values(episodes, "symbol", "peak_time") == [("PUMP", hour(101))]
+
+
+def test_a_pump_in_a_thin_pair_is_found_and_random_walks_raise_few_alarms(spark):
+    rng, traded, talk = np.random.default_rng(0), [], []
+    for walk in range(40):
+        for n, price in enumerate(np.exp(rng.normal(0, 0.015, 500).cumsum()).tolist()):
+            # Bursts of volume and talk come together, as they do on news, but move no price.
+            burst = rng.random() < 0.02
+            traded.append((f"W{walk}", price, rng.lognormal(4 * burst), hour(n)))
+            talk += [(f"w{walk}", hour(n), "")] * rng.poisson(15 if burst else 0.2)
+    thin = {0: 1.0, 30: 1.02, 70: 0.99, 90: 1.0, 100: 1.6, 140: 1.05}
+    traded += [("THIN", price, 500.0 if n == 100 else 2.0, hour(n)) for n, price in thin.items()]
+    talk += [("thin", hour(99.5), "")] * 25
+    found = values(pumps.detect_pumps(trades(spark, traded), posts(spark, talk)), "symbol")
+    assert ("THIN",) in found
+    assert len(found) - 1 <= len(traded) / 5000
+
+
+def test_episodes_in_a_capture_rise_and_then_fall(spark, awkward_capture):
+    episodes = plans.pump_and_dump_detection(spark, awkward_capture)
+    in_order = "start_time < peak_time AND peak_time < trough_time"
+    assert episodes.where(f"NOT ({in_order} AND peak_price > start_price)").isEmpty()
