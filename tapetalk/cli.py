@@ -97,7 +97,7 @@ _OPTIONS: dict[str, dict] = {
     "name": {"choices": sorted(all_plans()), "required": True, "metavar": "NAME"},
     "data": {"required": True, "help": "a capture folder"},
     "arguments": {"type": json.loads, "default": {}, "help": "the plan's arguments, as JSON"},
-    "output": {"help": "write the result to this new Parquet folder, instead of printing it as CSV"},
+    "output": {"help": "write the result to this new Parquet folder, instead of printing CSV"},
     "quarantine": {"help": "a table's folder, for the trades that no line can carry"},
     "store": {
         "type": serving_store,
@@ -120,7 +120,8 @@ def command(*options: str) -> Callable[[Command], Command]:
 
 def question(*options: str) -> Callable[[Command], Command]:
     """A `command` that only reads tables, each from its folder or else from `--store`."""
-    return command(*(f"{name}?" if name in LAYOUTS else name for name in options), "store", "output")
+    relaxed = (f"{name}?" if name in LAYOUTS else name for name in options)
+    return command(*relaxed, "store", "output")
 
 
 @command("feed", "watchlist", "pairs", "trade-topic", "quarantine", "checkpoint", "interval")

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamReader
@@ -71,6 +73,15 @@ class FileSystem:
         self._fs.deleteOnExit(self._path(path))
         return path
 
+    @contextmanager
+    def temporary_folder(self, parent: str, prefix: str) -> Iterator[str]:
+        """Create a uniquely named folder in `parent`, and remove it when the block ends."""
+        path = self.make_temporary_folder(parent, prefix)
+        try:
+            yield path
+        finally:
+            self._fs.delete(self._path(path), True)
+
 
 def file_stream(spark: SparkSession, schema: str, max_files: int | None = None) -> DataStreamReader:
     """A reader that takes every file that appears, at most `max_files` in a batch."""

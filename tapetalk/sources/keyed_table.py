@@ -48,8 +48,8 @@ _Kind = Literal["added", "upserted", "inserted"]
 class _Layer:
     name: str
     kind: _Kind
-    generation: int = 0
-    blocks: Sequence[int] = ()
+    generation: int
+    blocks: Sequence[int]
 
     @property
     def may_repeat_keys(self) -> bool:
@@ -242,12 +242,12 @@ class KeyedTable:
         missing = set(self.key) - set(rows.columns)
         if missing:
             raise ValueError(f"rows for {self.path} lack the key columns {sorted(missing)}")
-        layer = _Layer(f"v{manifest.version + 1:012d}-{uuid.uuid4().hex}", kind, generation)
+        layer = _Layer(f"v{manifest.version + 1:012d}-{uuid.uuid4().hex}", kind, generation, [0])
         ordered = self._with_block(self._conform(rows)).sortWithinPartitions(*self._file_order)
         with overridden(ordered.sparkSession, TIMESTAMPS_WITH_STATISTICS):
             ordered.write.parquet(self._folder(layer), partitionBy=list(self._partition_by))
         if not self._block:
-            return replace(layer, blocks=[0])
+            return layer
         names = (name.partition("=") for name in self._files.names(self._folder(layer)))
         return replace(layer, blocks=[int(value) for name, _, value in names if name == "block"])
 

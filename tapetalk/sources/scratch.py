@@ -42,8 +42,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts lineage, and it tells the optimizer the true size of the rows, so that a later join
     broadcasts them when they are small and shuffles them when they are not.
     """
+    return _write_and_read(rows, scratch_folder(rows.sparkSession))
+
+
+@contextmanager
+def scratch_table(rows: DataFrame) -> Iterator[DataFrame]:
+    """`materialize` for large rows that only one block needs. Their files go when it ends."""
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
+    parent = shared_folder(spark)
+    with FileSystem(spark, parent).temporary_folder(parent, "tapetalk") as folder:
+        yield _write_and_read(rows, folder)
+
+
+def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
+    spark, path = rows.sparkSession, f"{folder}/rows"
     with overridden(spark, TIMESTAMPS_WITH_STATISTICS | _RELEASE_SHUFFLES):
         rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

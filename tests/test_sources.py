@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -9,7 +10,7 @@ import pytest
 from tapetalk.schemas import CAPTURED
 from tapetalk.sources.archive import PartitionedArchive
 from tapetalk.sources.replay import Replay, unpack_archive
-from tapetalk.sources.scratch import materialize, shared_folder
+from tapetalk.sources.scratch import materialize, scratch_table, shared_folder
 from tapetalk.sources.topics import FolderTopic, KafkaTopic, kafka_records, open_topic
 from tapetalk.sources.watchlist import read_watchlist
 from tests.rows import at, frame, records, sorted_values, values
@@ -69,6 +70,13 @@ def test_intermediate_rows_go_to_the_shared_folder(spark):
     assert files and all(shared_folder(spark).removeprefix("file:") in path for path in files)
 
 
+def test_a_scratch_table_frees_its_own_files_and_no_others(spark):
+    with scratch_table(spark.range(3)) as numbers:
+        files, total = numbers.inputFiles(), materialize(numbers.selectExpr("sum(id) AS total"))
+    assert files and not any(Path(file.removeprefix("file:")).exists() for file in files)
+    assert values(total) == [(3,)]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
