@@ -7,7 +7,8 @@ from typing import NamedTuple
 
 import numpy as np
 
-from tapetalk.llm.words import ODD_CONSTANT, HashedWords, scramble, unroll
+from tapetalk.llm.arrays import ODD_CONSTANT, scramble, unroll
+from tapetalk.llm.words import HashedWords
 
 _POISSON_CDF = np.cumsum([math.exp(-1) / math.factorial(darts) for darts in range(18)])
 

@@ -81,11 +81,3 @@ def with_texts(wanted: DataFrame, docs: DataFrame) -> DataFrame:
     if fits_broadcast(wanted):
         texts = texts.join(F.broadcast(wanted.select(*KEY)), KEY, "left_semi")
     return texts.dropDuplicates(KEY).join(wanted, KEY)
-
-
-def bounded_sample(rows: DataFrame, limit: int) -> DataFrame:
-    """At most `limit` of `rows`, chosen by a hash of `KEY` and so the same on every run."""
-    draw = F.pmod(F.xxhash64(*KEY), F.lit(2**53)) / 2**53
-    # Thinning first keeps the rows that meet in the final sort independent of the task count.
-    share = 2 * limit / max(rows.count(), 1)
-    return rows.where(draw < share).orderBy(draw, *KEY).limit(limit)

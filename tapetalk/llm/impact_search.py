@@ -17,11 +17,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapetalk.llm.words import unroll
+from tapetalk.llm.arrays import unroll
 from tapetalk.sources.scratch import materialize
 
 COMPONENTS_PER_BLOCK = 1 << 19
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _IMPACT_LEVELS = 32
 _PROOF_ATTEMPTS = 8
 _RESCORED_SHARE = 1 / 16
@@ -66,11 +67,12 @@ def search(
         raise ValueError("k must be positive")
     blocked, blocks = _in_blocks(queries, block_components, "block")
     shards = index.agg(F.zeroifnull(F.max("shard"))).first()[0] + 1
+    tasks = min(2 * shards * blocks, int(index.sparkSession.conf.get(_SHUFFLE_PARTITIONS)))
 
     def tiled(rows: DataFrame, across: str, count: int):
         copies = rows.withColumn(across, F.explode(F.expr(f"sequence(0L, {count - 1})")))
         # A tile is little data and much work, so Spark must not merge tiles by their size.
-        return copies.repartition(2 * shards * blocks, "shard", "block").groupBy("shard", "block")
+        return copies.repartition(tasks, "shard", "block").groupBy("shard", "block")
 
     def search_tile(shard: pa.Table, block: pa.Table) -> pa.Table:
         found = [np.empty((3, 0), np.int64)]
@@ -165,7 +167,8 @@ class Shard:
         gains = np.maximum(factors * self.lows, factors * self.highs)
         order = np.argsort(-impacts)[: np.count_nonzero(impacts)]
         read = np.cumsum(self.sizes[order])
-        stops = np.searchsorted(read, np.linspace(0, read.max(initial=0), _PROOF_ATTEMPTS + 1), "right")
+        goals = np.linspace(0, read.max(initial=0), _PROOF_ATTEMPTS + 1)
+        stops = np.searchsorted(read, goals, "right")
         next_impacts = np.append(impacts[order], 0)
         rounding = 1e-9 * len(query) * next_impacts[0]
 

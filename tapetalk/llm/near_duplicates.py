@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tapetalk.llm.arrays import unroll
 from tapetalk.llm.darts import band_hashes, dart_minhash, weighted_shingles
 from tapetalk.llm.documents import (
     KEY,
@@ -31,7 +32,7 @@ from tapetalk.llm.documents import (
     whole_text,
     with_texts,
 )
-from tapetalk.llm.words import chunks, unroll
+from tapetalk.llm.words import chunks
 from tapetalk.operators.graphs import connected_components
 from tapetalk.operators.skew import join_groups
 from tapetalk.sources.scratch import materialize
@@ -267,4 +268,4 @@ def _spanning_links(tile: pa.Table, similarity: Similarity) -> pa.Table:
         merged = np.append(joined, classes[probe])
         classes[np.isin(classes, merged)] = merged.min()
     ends = {"source": sources, "target": targets}
-    return pa.table({end: tile["node"].take(np.array(rows, np.int64)) for end, rows in ends.items()})
+    return pa.table({end: tile["node"].take(np.array(rows, int)) for end, rows in ends.items()})

@@ -69,7 +69,7 @@ def token_counts(
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's class of texts that are at least 0.8 alike in five-word shingles."""
-    return near_duplicate_classes(read_table(spark, folder, "documents"))
+    return near_duplicate_classes(read_table(spark, folder, "documents")).drop("class_size")
 
 
 def line_dedup(spark: SparkSession, folder: str) -> DataFrame:

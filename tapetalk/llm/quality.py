@@ -4,20 +4,27 @@ Texts are described by language-neutral statistics, and the model by how far eac
 from that of trusted text. The share of good text in the corpus is estimated first (Garg et al.,
 2021). With it, the risk on the unseen bad texts follows from the risks on the trusted and the
 unlabelled ones, and training keeps that estimate from going negative (Kiryo et al., 2017).
+
+Nothing is sampled. Spark sums all documents into the cells of a fixed grid over their deviations,
+and the fit sees each occupied cell as its centre of mass and its count.
 """
 
 from __future__ import annotations
 
 import math
 import string
+from collections.abc import Callable
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapetalk.llm.documents import KEY, WHITESPACE, bounded_sample, document_key, whole_text
+from tapetalk.llm.arrays import sigmoid
+from tapetalk.llm.documents import KEY, WHITESPACE, document_key, whole_text
 from tapetalk.llm.words import HashedWords, chunks
 from tapetalk.sources.scratch import materialize
 
@@ -45,31 +52,38 @@ _EXTRA_WORDS, _EXTRA_BYTES = 5, 30
 _LEAST_SPREAD = 0.005
 # A statistic starts to count at this many deviations from the trusted mean, and counts fully there.
 _USUAL, _EXTREME = 2.0, 8.0
-_STRANGENESS_STEP = 0.05
+# Grid cells per unit of deviation. There are five per statistic, and so under two million in all.
+_CELLS_PER_UNIT = 2
 _STEPS, _LEARNING_RATE, _WEIGHT_DECAY = 500, 0.1, 1e-4
 
 
 @dataclass(frozen=True)
 class QualityModel:
-    """The `STATISTICS` of trusted text, a penalty for straying each way, and the class `prior`."""
+    """The `STATISTICS` of trusted text, and the corpus's share of good text as the `prior`.
+
+    `weights` are an intercept, the penalties for straying upwards, and those for straying down.
+    """
 
     means: np.ndarray
     spreads: np.ndarray
-    penalties: np.ndarray
-    intercept: float = 0.0
+    weights: np.ndarray
     prior: float = 1.0
 
     def deviations(self, statistics: np.ndarray) -> np.ndarray:
-        """How far above, and how far below, the usual range each statistic lies, from 0 to 1."""
+        """How far outside its usual range each statistic lies, from -1 to 1."""
         distances = (statistics - self.means) / self.spreads
-        return np.clip((np.hstack([distances, -distances]) - _USUAL) / (_EXTREME - _USUAL), 0, 1)
+        return np.sign(distances) * np.clip((abs(distances) - _USUAL) / (_EXTREME - _USUAL), 0, 1)
 
     def scores(self, statistics: np.ndarray) -> np.ndarray:
-        return sigmoid(self.intercept - self.deviations(statistics) @ self.penalties)
+        return sigmoid(_inputs(self.deviations(statistics)) @ self.weights)
 
 
-def sigmoid(values: np.ndarray) -> np.ndarray:
-    return np.exp(-np.logaddexp(0, -values))
+class _Cells(NamedTuple):
+    """The occupied cells of the grid, for the trusted texts or for all."""
+
+    counts: np.ndarray
+    strangeness: np.ndarray
+    centres: np.ndarray
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
@@ -86,17 +100,16 @@ def keep_good(docs: DataFrame, model: QualityModel, threshold: float = 0.5) -> D
     return docs.where(_quality(model) >= threshold)
 
 
-def fit_quality(docs: DataFrame, trusted: DataFrame, max_examples: int = 20_000) -> QualityModel:
+def fit_quality(docs: DataFrame, trusted: DataFrame) -> QualityModel:
     """Learn from the documents whose `doc_id` is in `trusted`, against all of `docs` unlabelled.
 
-    The prior is estimated from every document. The weights are fitted on at most `max_examples`
-    trusted texts and as many unlabelled ones. Repeated rows count once, and texts without words
-    not at all. With no trusted text, the model gives 0.5 to every text that has words.
+    Repeated rows count once, and texts without words not at all. With no trusted text, the model
+    gives 0.5 to every text that has words.
     """
 
     @F.arrow_udf("array<float>")
     def describe(texts: pa.Array) -> pa.Array:
-        return pa.array(list(_statistics(texts)), pa.list_(pa.float32()))
+        return _as_lists(_statistics(texts))
 
     ids = trusted.select(F.col("doc_id").cast("long").alias("id"), F.lit(True).alias("trusted"))
     described = materialize(
@@ -105,20 +118,16 @@ def fit_quality(docs: DataFrame, trusted: DataFrame, max_examples: int = 20_000)
         .dropDuplicates(KEY)
         .join(ids.distinct(), "id", "left")
     )
-    positive, unlabelled = (
-        _as_matrix(bounded_sample(rows, max_examples).toArrow()["statistics"].combine_chunks())
-        for rows in (described.where("trusted"), described)
-    )
     size = len(STATISTICS)
-    model = QualityModel(np.zeros(size), np.ones(size), np.zeros(2 * size))
-    if not len(positive):
+    model = QualityModel(np.zeros(size), np.ones(size), np.zeros(1 + 2 * size))
+    summary = (_for_each(aggregate, "statistics") for aggregate in (F.avg, F.stddev_pop))
+    means, spreads = described.where("trusted").agg(*summary).first()
+    if None in means:
         return model
-    model = replace(model, means=positive.mean(axis=0), spreads=positive.std(axis=0) + _LEAST_SPREAD)
-    prior = _estimate_prior(described, model)
-    intercept, penalties = _minimise_risk(
-        model.deviations(positive), model.deviations(unlabelled), prior
-    )
-    return replace(model, penalties=penalties, intercept=intercept, prior=prior)
+    model = replace(model, means=np.array(means), spreads=np.array(spreads) + _LEAST_SPREAD)
+    positive, unlabelled = _grid(described, model)
+    prior = _estimate_prior(positive, unlabelled)
+    return replace(model, weights=_minimise_risk(positive, unlabelled, prior), prior=prior)
 
 
 def _has_words() -> Column:
@@ -138,7 +147,8 @@ def _statistics(batch: pa.Array) -> np.ndarray:
     table = np.zeros((len(batch), len(STATISTICS)), np.float32)
     for first, texts in chunks(batch):
         words = HashedWords([text.split() for text in texts])
-        tallies = np.array([np.bincount(np.frombuffer(text, np.uint8), None, 256) for text in texts])
+        codes = (np.frombuffer(text, np.uint8) for text in texts)
+        tallies = np.array([np.bincount(text, minlength=256) for text in codes])
         owners, starts = words.places(2)
         pairs = words.firsts[owners] + starts
         doubled = np.bincount(owners, words.hashes[pairs] == words.hashes[pairs + 1], len(texts))
@@ -156,53 +166,82 @@ def _statistics(batch: pa.Array) -> np.ndarray:
     return table
 
 
-def _as_matrix(statistics: pa.Array) -> np.ndarray:
-    return statistics.flatten().to_numpy().reshape(-1, len(STATISTICS)).astype(float)
+def _as_lists(matrix: np.ndarray) -> pa.Array:
+    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * len(STATISTICS)
+    return pa.ListArray.from_arrays(offsets, matrix.astype(np.float32).ravel())
+
+
+def _inputs(deviations: np.ndarray) -> np.ndarray:
+    """What the `weights` of a model multiply."""
+    upwards, downwards = np.maximum(deviations, 0), np.maximum(-deviations, 0)
+    return np.column_stack([np.ones(len(deviations)), -upwards, -downwards])
+
+
+def _for_each(aggregate: Callable[[Column], Column], column: str) -> Column:
+    """`aggregate` per statistic, rounded so that the order of summation cannot change the model."""
+    return F.array(*(F.round(aggregate(F.col(column)[n]), 6) for n in range(len(STATISTICS))))
 
 
-def _estimate_prior(described: DataFrame, model: QualityModel) -> float:
+def _grid(described: DataFrame, model: QualityModel) -> tuple[_Cells, _Cells]:
+    """The cells of the trusted texts, and those of the whole corpus."""
+
+    @F.arrow_udf("array<float>")
+    def deviations(statistics: pa.Array) -> pa.Array:
+        matrix = statistics.flatten().to_numpy().reshape(-1, len(STATISTICS))
+        return _as_lists(model.deviations(matrix))
+
+    cell = F.expr(f"transform(deviations, x -> tinyint(round(x * {_CELLS_PER_UNIT}))) AS cell")
+    cells = (
+        described.withColumn("deviations", deviations("statistics"))
+        .groupBy(cell, F.isnotnull("trusted").alias("trusted"))
+        .agg(F.count("*").alias("count"), _for_each(F.avg, "deviations").alias("centre"))
+        .orderBy("cell", "trusted")
+        .toArrow()
+    )
+    places, centres = (
+        pc.list_flatten(cells[name]).to_numpy().reshape(len(cells), -1)
+        for name in ("cell", "centre")
+    )
+    corpus = _Cells(cells["count"].to_numpy(), abs(places).sum(axis=1), centres)
+    return _Cells(*(column[cells["trusted"].to_numpy()] for column in corpus)), corpus
+
+
+def _estimate_prior(positive: _Cells, unlabelled: _Cells) -> float:
     """The share of good texts, read off where the corpus looks most like the trusted texts.
 
     Up to any degree of strangeness, the share of the corpus over the share of the trusted texts is
     at least the prior, and equals it if no bad text is that ordinary. The degree with the lowest
     upper confidence bound is used.
     """
-
-    @F.arrow_udf("long")
-    def strangeness(statistics: pa.Array) -> pa.Array:
-        total = model.deviations(_as_matrix(statistics)).sum(axis=1)
-        return pa.array(np.ceil(total / _STRANGENESS_STEP).astype(np.int64))
-
-    histogram = described.groupBy(strangeness("statistics")).agg(F.count("*"), F.count("trusted"))
-    corpus, positive = np.array(sorted(histogram.collect()))[:, 1:].cumsum(axis=0).T
-    margin = sum(math.sqrt(math.log(40) / (2 * count[-1])) for count in (corpus, positive))
-    corpus, positive = (count[positive > 0] / count[-1] for count in (corpus, positive))
-    best = np.argmin((corpus + margin) / positive)
-    return float(min(1.0, corpus[best] / positive[best]))
+    degrees = np.unique(positive.strangeness)[:, None]
+    trusted, corpus = (
+        (cells.strangeness <= degrees) @ cells.counts / cells.counts.sum()
+        for cells in (positive, unlabelled)
+    )
+    margin = sum(math.sqrt(math.log(40) / 2 / one.counts.sum()) for one in (positive, unlabelled))
+    best = np.argmin((corpus + margin) / trusted)
+    return float(min(1.0, corpus[best] / trusted[best]))
 
 
-def _minimise_risk(
-    positive: np.ndarray, unlabelled: np.ndarray, prior: float
-) -> tuple[float, np.ndarray]:
-    """The intercept and non-negative penalties of least non-negative risk, found with Adam.
+def _minimise_risk(positive: _Cells, unlabelled: _Cells, prior: float) -> np.ndarray:
+    """The weights of least non-negative risk, with no penalty below zero, found with Adam.
 
     Under the logistic loss, the risk is `prior` times the loss of the trusted texts as good, plus
     the loss of the bad texts as bad. That second part is the loss of the unlabelled texts as bad,
     less `prior` times that of the trusted ones. It can only be negative by overfitting, and a step
     that finds it so goes back up it.
     """
-    positive, unlabelled = (
-        np.column_stack([np.ones(len(rows)), -rows]) for rows in (positive, unlabelled)
-    )
-    weights, momentum, energy = np.zeros((3, positive.shape[1]))
-    for step in range(1, _STEPS + 1):
-        good, unknown = positive @ weights, unlabelled @ weights
-        bad_risk = np.logaddexp(0, unknown).mean() - prior * np.logaddexp(0, good).mean()
-        good_slope = -prior * sigmoid(-good) @ positive / len(good)
-        bad_slope = sigmoid(unknown) @ unlabelled / len(unknown)
-        bad_slope -= prior * sigmoid(good) @ positive / len(good)
+    trusted, corpus = _inputs(positive.centres), _inputs(unlabelled.centres)
+    trusted_mass = prior * positive.counts / positive.counts.sum()
+    corpus_mass = unlabelled.counts / unlabelled.counts.sum()
+    weights, momentum, energy = np.zeros((3, corpus.shape[1]))
+    for step in range(_STEPS):
+        good, unknown = trusted @ weights, corpus @ weights
+        bad_risk = corpus_mass @ np.logaddexp(0, unknown) - trusted_mass @ np.logaddexp(0, good)
+        good_slope = -trusted_mass * sigmoid(-good) @ trusted
+        bad_slope = corpus_mass * sigmoid(unknown) @ corpus - trusted_mass * sigmoid(good) @ trusted
         slope = (good_slope + bad_slope if bad_risk >= 0 else -bad_slope) + _WEIGHT_DECAY * weights
         momentum, energy = 0.9 * momentum + 0.1 * slope, 0.99 * energy + 0.01 * slope**2
         weights -= _LEARNING_RATE * (1 - step / _STEPS) * momentum / (np.sqrt(energy) + 1e-8)
         weights[1:] = np.maximum(weights[1:], 0)
-    return float(weights[0]), weights[1:]
+    return weights

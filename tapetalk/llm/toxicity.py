@@ -11,11 +11,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tapetalk.llm.arrays import sigmoid
 from tapetalk.llm.darts import weighted_shingles
-from tapetalk.llm.documents import KEY, bounded_sample, document_key, whole_text, with_fields
-from tapetalk.llm.words import chunks
+from tapetalk.llm.documents import KEY, document_key, whole_text, with_fields
 from tapetalk.llm.lexicon import Matcher, folded_words
-from tapetalk.llm.quality import sigmoid
+from tapetalk.llm.words import chunks
 from tapetalk.sources.scratch import materialize
 
 # Common English insults that a lexicon starts from, and phrases in which such words are harmless.
@@ -32,8 +32,8 @@ HARMLESS_PHRASES = (
 # Counted as part of every text, so that one term cannot condemn a very short one.
 _EXTRA_WORDS = 100
 _STEM_LENGTHS = (4, 5, 6, 7)
-_MIN_TOXIC_DOCUMENTS = 3
-_MIN_LIFT = 6
+_MIN_TOXIC_DOCUMENTS = 2
+_MIN_LIFT = 4
 _FINGERPRINTS = 3
 
 
@@ -75,9 +75,9 @@ def learn_lexicon(
     verdicts = (
         labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)")
         .groupBy(F.col("doc_id").cast("long").alias("id"))
-        .agg(F.expr("max(toxic) = 1 AS toxic"), F.lit(0).alias("tag"))
+        .agg(F.expr("max(toxic) = 1 AS toxic"))
     )
-    chosen = F.broadcast(bounded_sample(verdicts, max_examples).drop("tag"))
+    chosen = F.broadcast(_sample(verdicts, max_examples))
     texts = docs.select(*document_key(), whole_text().alias("text"))
     examples = materialize(_without_copies(materialize(texts.join(chosen, "id"))))
     if examples.select("toxic").distinct().count() < 2:
@@ -105,6 +105,14 @@ def _assessment(lexicon: Lexicon) -> Column:
     return assess(whole_text())
 
 
+def _sample(verdicts: DataFrame, limit: int) -> DataFrame:
+    """At most `limit` rows, chosen by a hash of `id` and so the same on every run."""
+    draw = F.pmod(F.xxhash64("id"), F.lit(2**53)) / 2**53
+    # Thinning first keeps the rows that meet in the final sort independent of the task count.
+    share = 2 * limit / max(verdicts.count(), 1)
+    return verdicts.where(draw < share).orderBy(draw, "id").limit(limit)
+
+
 def _without_copies(examples: DataFrame) -> DataFrame:
     """One of each group of exact or near copies, whose every word would otherwise look telling.
 

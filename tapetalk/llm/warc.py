@@ -46,9 +46,10 @@ def write_warc(
     """Write a record for each (`page_id`, `url`, `html`) row to .warc.gz files in a new `folder`.
 
     Equal payloads of at least `min_revisit_bytes` are stored once, in the response record of the
-    largest id. The other ids get revisit records that refer to it. A null `html` is empty, and a
-    null `url` is about:blank. A null id counts as the largest and is left out of the headers.
-    Repeated rows give repeated records. Other columns are not stored.
+    largest id. The other ids get revisit records that refer to it. A null `html` is empty. A
+    null `url` is about:blank, and spaces and control characters in one become %20. A null id counts
+    as the largest and is left out of the headers. Repeated rows give repeated records, and an empty
+    table an empty archive. Other columns are not stored.
 
     Files go through Spark's own commit protocol, so a lost executor leaves no partial archive.
     """
@@ -60,7 +61,9 @@ def write_warc(
     payload = ["sha1", "tag"]
     large = rows.where(F.octet_length("html") >= min_revisit_bytes)
     holders = materialize(large.select("id", *payload))
-    shared = holders.groupBy(*payload).agg(F.max("id").alias("original"), F.count("*").alias("size"))
+    shared = holders.groupBy(*payload).agg(
+        F.max("id").alias("original"), F.count("*").alias("size")
+    )
     revisits = materialize(
         join_groups(holders, materialize(shared.where("size > 1")), payload, "size")
         .where("id < original")
@@ -101,8 +104,9 @@ def read_warc(
     def parse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for file, content in zip(batch["path"].to_pylist(), batch["content"]):
-                with pa.BufferReader(content.as_buffer()) if content.is_valid else _open(file) as data:
-                    yield from _in_batches(file, read_records(data, max_record_bytes))
+                stream = pa.BufferReader(content.as_buffer()) if content.is_valid else _open(file)
+                with stream:
+                    yield from _in_batches(file, read_records(stream, max_record_bytes))
 
     return fetched.union(streamed).mapInArrow(parse, from_arrow_schema(_RECORDS))
 
@@ -130,10 +134,8 @@ def archived_pages(records: DataFrame) -> DataFrame:
 def _record(captured_at: datetime) -> Column:
     """The whole uncompressed record of a page. It is a revisit if the page has an `original`."""
     revisit = F.col("original").isNotNull()
-    http_head = _head(
-        "HTTP/1.1 200 OK",
-        {"Content-Type": F.lit("text/html; charset=utf-8"), "Content-Length": F.octet_length("html")},
-    )
+    media_type, size = F.lit("text/html; charset=utf-8"), F.octet_length("html")
+    http_head = _head("HTTP/1.1 200 OK", {"Content-Type": media_type, "Content-Length": size})
     block = F.when(revisit, http_head).otherwise(F.concat(http_head, "html"))
     fields = {
         "WARC-Type": F.when(revisit, "revisit").otherwise("response"),
@@ -161,7 +163,8 @@ def _head(first_line: str, fields: dict[str, Column]) -> Column:
 def _record_id(id_column: str) -> Column:
     """A name-based UUID of page and payload, so that a revisit can name its original unseen."""
     name = F.md5(F.concat_ws(" ", F.col(id_column).cast("string"), "sha1"))
-    return F.regexp_replace(name, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>")
+    groups = "(.{8})(.{4}).(.{3}).(.{3})(.{12})"
+    return F.regexp_replace(name, groups, "<urn:uuid:$1-$2-3$3-8$4-$5>")
 
 
 def _members_without_last_byte(records: pa.Array) -> pa.Array:

@@ -9,13 +9,11 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
+from tapetalk.llm.arrays import ODD_CONSTANT, unroll
+
 _CHUNK_BYTES = 1 << 19
 _CHUNK_ROWS = 256
 
-# The increment and the two multipliers of the SplitMix64 generator.
-ODD_CONSTANT = np.uint64(0x9E3779B97F4A7C15)
-_MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
-
 
 def chunks(texts: pa.Array) -> Iterator[tuple[int, list[bytes]]]:
     """The UTF-8 `texts` a few at a time, each chunk with the position of its first text.
@@ -33,19 +31,6 @@ def chunks(texts: pa.Array) -> Iterator[tuple[int, list[bytes]]]:
         yield first, chunk
 
 
-def scramble(values: np.ndarray) -> np.ndarray:
-    """Unsigned 64-bit `values` mapped one to one onto numbers that look random."""
-    values = (values ^ (values >> 30)) * _MULTIPLIERS[0]
-    values = (values ^ (values >> 27)) * _MULTIPLIERS[1]
-    return values ^ (values >> 31)
-
-
-def unroll(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each `i`, the pairs (`i`, 0) to (`i`, `counts[i]` - 1), as two arrays."""
-    owners = np.repeat(np.arange(len(counts)), counts)
-    return owners, np.arange(len(owners)) - (np.cumsum(counts) - counts)[owners]
-
-
 def word_starts(is_separator: np.ndarray) -> np.ndarray:
     """The byte at which each word of a text starts, given which of its bytes separate words."""
     return np.flatnonzero(np.diff(is_separator, prepend=True))[::2]

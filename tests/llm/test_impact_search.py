@@ -23,7 +23,8 @@ MATRICES = {
 def test_many_shards_and_blocks_give_the_brute_force_ranking(spark, kind):
     matrix = MATRICES[kind].astype(np.int64)
     vectors, width = frame(spark, VECTOR, enumerate(matrix.tolist())), matrix.shape[1]
-    found = search(build_index(vectors, 300 * width), vectors.where("vec_id % 9 = 0"), 4, 50 * width)
+    index = build_index(vectors, 300 * width)
+    found = search(index, vectors.where("vec_id % 9 = 0"), 4, 50 * width)
     expected = []
     for query in range(0, 900, 9):
         scores = matrix @ matrix[query]

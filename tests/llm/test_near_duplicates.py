@@ -28,7 +28,8 @@ def test_signatures_agree_as_often_as_the_weighted_jaccard_says(elements, noise)
     rng = np.random.default_rng(0)
     weights = 1 + rng.random(elements) + noise * rng.random((2, elements))
     names = np.tile(rng.integers(2**64, size=elements, dtype=np.uint64), 2)
-    first, second = dart_minhash(Shingles(np.repeat([0, 1], elements), names, weights.ravel()), 8000)
+    sets = Shingles(np.repeat([0, 1], elements), names, weights.ravel())
+    first, second = dart_minhash(sets, 8000)
     similarity = weights.min(axis=0).sum() / weights.max(axis=0).sum()
     assert (first == second).mean() == pytest.approx(similarity, abs=0.02)
 

@@ -16,7 +16,7 @@ def test_the_decisions_of_every_stage_take_effect(spark, tmp_path):
     texts |= {n: f"{texts[n]}\n{FOOTER}" for n in range(10, 20)}
     texts |= {100 + n: "BUY NOW!!! $$$ " * (20 + n) for n in range(15)} | {120: None, 121: ""}
     texts |= {200: texts[1], 201: f"{texts[2]} again", None: " ".join(prose(99, 30_000))}
-    rows = [(n, text, "en" if n else None, "src1" if n else None, None) for n, text in texts.items()]
+    rows = [(n, text, *(("en", "src1") if n else (None, None)), 0) for n, text in texts.items()]
     tables = {
         "labels": frame(spark, "doc_id long, quality int", [(n, 1) for n in range(0, 60, 2)]),
         "benchmark": frame(spark, "item_id long, text string", [(0, " ".join(prose(3, 12)))]),
@@ -32,7 +32,8 @@ def test_the_decisions_of_every_stage_take_effect(spark, tmp_path):
         after[name] = as_dicts(docs)
         assert clashing_columns_survive(after[name])
 
-    ids, clean = {name: {row["doc_id"] for row in kept} for name, kept in after.items()}, {*range(60), None}
+    ids = {name: {row["doc_id"] for row in kept} for name, kept in after.items()}
+    clean = {*range(60), None}
     assert ids["quality"] == ids["line_dedup"] == clean | {200, 201}
     assert [row["doc_id"] for row in after["line_dedup"] if FOOTER in row["text"]] == [19]
     assert all(row["n_chars"] == len(row["text"]) for row in after["line_dedup"])

@@ -34,7 +34,7 @@ def bad(seed: int) -> str:
 @pytest.mark.parametrize("n_bad", [60, 900])
 def test_the_prior_and_unseen_texts_are_recognised(spark, n_bad):
     docs = documents(spark, [*map(good, range(600)), *map(bad, range(n_bad))])
-    model = fit_quality(docs, docs.where("doc_id < 600 AND doc_id % 3 = 0"), max_examples=500)
+    model = fit_quality(docs, docs.where("doc_id < 600 AND doc_id % 3 = 0"))
     assert model.prior == pytest.approx(600 / (600 + n_bad), abs=0.03)
     unseen = documents(spark, [*map(good, range(2000, 2100)), *map(bad, range(2000, 2100))])
     assert values(keep_good(unseen, model), "doc_id") == [(n,) for n in range(100)]

@@ -23,7 +23,8 @@ def member(block: bytes, length: int | None = None, digest_of: bytes | None = No
     """A record as other crawlers write it, with a base-32 digest and a folded header."""
     digest = base64.b32encode(hashlib.sha1(digest_of or block).digest())
     head = b"WARC/1.0\r\nwarc-type:\r\n resource\r\nWARC-Block-Digest: sha1:%b\r\n" % digest
-    return gzip.compress(b"%bContent-Length: %d\r\n\r\n%b\r\n\r\n" % (head, length or len(block), block))
+    head += b"Content-Length: %d\r\n" % (length or len(block))
+    return gzip.compress(b"%b\r\n%b\r\n\r\n" % (head, block), mtime=0)
 
 
 def test_pages_come_back_whole_whether_files_are_fetched_or_streamed(spark, tmp_path):
