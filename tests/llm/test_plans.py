@@ -56,7 +56,11 @@ def test_both_classes_are_recognised_on_held_out_rows(spark, captures, plan, lab
     scored = plan(spark, f"{captures}/sf0.1").toPandas().merge(labels)
     assert list(scored.held_out) == [zlib.crc32(b"%d" % n) % folds == fold for n in scored.doc_id]
     held_out = scored[scored.held_out]
-    assert (held_out.predicted == held_out[label]).groupby(held_out[label]).mean().min() >= 0.95
+    right = held_out.predicted == held_out[label]
+    assert right.groupby(held_out[label]).mean().min() >= 0.9
+    # Some junk is labelled toxic although none of its offending words is left in it.
+    knowable = (label == "quality") | (held_out.quality == 1) | (held_out.toxic == 0)
+    assert right[knowable].groupby(held_out[label]).mean().min() >= 0.98
 
 
 @pytest.mark.parametrize("plan, label, folds, fold", CLASSIFIERS)
