@@ -2,11 +2,15 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the folder with the
 `labels` and `benchmark` tables. All but the last return the columns that they were given.
-`tapetalk.llm.documents` states how nulls, repeated rows, other columns and empty tables are treated.
+`tapetalk.llm.documents` has the rules for nulls, repeated rows, other columns and empty tables.
+
+Run it as `python corpus_pipeline.py CORPUS OUTPUT`, or through `spark-submit`.
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +20,7 @@ from tapetalk.llm.mixing import mix_sources
 from tapetalk.llm.near_duplicates import drop_near_duplicates
 from tapetalk.llm.plans import TRAINING_MIXTURE, read_table
 from tapetalk.llm.quality import fit_quality, keep_good
+from tapetalk.session import build_session
 from tapetalk.sources.scratch import materialize
 
 
@@ -60,3 +65,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into a training mix.")
+    parser.add_argument("corpus", help="a folder with documents, labels and benchmark in Parquet")
+    parser.add_argument("output", help="a new folder for the mix")
+    given = parser.parse_args()
+    run(build_session("corpus pipeline"), given.corpus).write.parquet(given.output)
+
+
+if __name__ == "__main__":
+    main()
