@@ -16,6 +16,7 @@ from tapetalk.functions.numbers import check_count
 from tapetalk.operators.candles import SERIES_KEY, candle_series, ohlcv, partial_candles, roll_up
 from tapetalk.operators.ranking import top
 from tapetalk.operators.running import max_of, sum_of, with_running
+from tapetalk.operators.skew import join_groups
 from tapetalk.sources.scratch import materialize
 
 TRADE_ORDER = ("trade_time", "seq")
@@ -106,7 +107,7 @@ def max_drawdown(trades: DataFrame) -> DataFrame:
     Hourly highs and lows rule out nearly all hours, and only the rest are put in trade order.
     """
     hourly = trades.withColumn("hour", period_number("trade_time", HOUR))
-    suspects = hourly.join(materialize(_drawdown_hours(hourly)), ["symbol", "hour"], "semi")
+    suspects = join_groups(hourly, materialize(_drawdown_hours(hourly)), ["symbol", "hour"], "size")
     slim = materialize(suspects.select("symbol", *TRADE_ORDER, "price").distinct())
     # Among equal prices the larger struct is the earlier trade.
     height = "struct(price, -unix_micros(trade_time) AS earliness)"
@@ -138,13 +139,15 @@ def _drawdown_hours(hourly: DataFrame) -> DataFrame:
     symbol = Window.partitionBy("symbol").orderBy("hour")
     earlier = symbol.rowsBetween(Window.unboundedPreceding, -1)
     whole = symbol.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    first_high = F.expr("max(struct(high, -hour AS earliness, hour, size))")
     return (
         hourly.groupBy("symbol", "hour")
-        .agg(F.max("price").alias("high"), F.min("price").alias("low"))
-        .withColumn("peak", F.expr("max(struct(high, -hour AS earliness))").over(earlier))
+        .agg(F.max("price").alias("high"), F.min("price").alias("low"), F.count("*").alias("size"))
+        .withColumn("peak", first_high.over(earlier))
         .withColumn("certain_fall", F.expr("max(greatest(1 - low / peak.high, 0))").over(whole))
         .where("1 - low / greatest(peak.high, high) >= certain_fall")
-        .selectExpr("symbol", "explode(array(hour, -peak.earliness)) AS hour")
+        .selectExpr("symbol", "inline(array(struct(hour, size), struct(peak.hour, peak.size)))")
+        .distinct()
     )
 
 
@@ -243,7 +246,7 @@ def price_outliers(
     )
     inside = "price BETWEEN floor AND ceiling"
     kept = materialize(
-        hourly.join(materialize(brackets), key)
+        join_groups(hourly, materialize(brackets), key, "total")
         .where(f"{inside} OR {beyond('price', 'floor', 'ceiling')}")
         .selectExpr(*key, "seq", "trade_time", "price", "total", "cheaper", f"{inside} AS inside")
     )

@@ -30,6 +30,12 @@ def test_the_classifier_beats_the_word_lists_on_later_posts(spark, captures):
     assert report.model_accuracy > report.lexicon_accuracy
 
 
+def test_every_later_post_is_classified_once(spark, awkward_capture):
+    later = Capture(spark, awkward_capture).posts().where(f"recorded_time >= '{plans.CUTOFF}'")
+    classified = plans.sentiment_classifier(spark, awkward_capture)
+    assert sorted_values(classified, "seq") == sorted_values(later.select("seq").distinct())
+
+
 @pytest.mark.parametrize(
     "training, expected",
     [
