@@ -23,6 +23,7 @@ from tapetalk.sources.scratch import materialize
 COMPONENTS_PER_BLOCK = 1 << 19
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_LONG = np.iinfo(np.int64)
 _IMPACT_LEVELS = 32
 _PROOF_ATTEMPTS = 8
 _RESCORED_SHARE = 1 / 16
@@ -35,12 +36,12 @@ _INDEX = (
 def integer_vectors(embeddings: DataFrame, scale: int = 256) -> DataFrame:
     """Each `vec_id` with the `vector` of floor(`scale` * x) over its `embedding`.
 
-    Rows take no part if the id, the embedding or a component is null, if a component is not
-    finite, or if the vector is so long (2^31.5) that its inner products would overflow 64 bits.
+    Rows take no part if the id, the embedding or a component is null, or if a component is not
+    finite or does not fit a long.
     """
     scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
-    squared_length = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + (F.abs(x) + 1) ** 2)
-    return embeddings.where(F.col("vec_id").isNotNull() & (squared_length < 2.0**63)).select(
+    usable = F.col("vec_id").isNotNull() & F.forall(scaled, lambda x: F.abs(x) < 2.0**63)
+    return embeddings.where(usable).select(
         F.col("vec_id").cast("long"), F.transform(scaled, lambda x: F.floor(x)).alias("vector")
     )
 
@@ -61,7 +62,8 @@ def search(
 
     `queries` are `integer_vectors`. Ties go to the smaller id, and vectors with the query's own id
     are passed over. The shorter of two vectors is padded with zeros, so an empty one scores 0.
-    Different queries under one id share one ranking. With nothing to find, there are no rows.
+    Different queries under one id share one ranking. A score beyond the range of a long counts as
+    the nearest one within it. With nothing to find, there are no rows.
     """
     if k < 1:
         raise ValueError("k must be positive")
@@ -150,14 +152,15 @@ class Shard:
             field.to_numpy() for field in row["segments"][0].values.flatten()
         )
         self.magnitudes = np.maximum(-self.lows, self.highs)
+        self.largest = self.magnitudes.max(initial=0)
         self.postings = np.split(postings.astype(np.intp), np.cumsum(self.sizes))
         self.nonzeros = np.count_nonzero(self.vectors, axis=1)
 
     def best(self, query_id: int, query: np.ndarray, k: int) -> np.ndarray:
         """The query id, vector id and score of the shard's `k` best, as three rows."""
         possible = self.possible_members(query, np.flatnonzero(self.ids != query_id), k)
-        scores = self.vectors[possible] @ query
-        top = np.argsort(-scores, kind="stable")[:k]
+        scores = self._scores(possible, query)
+        top = np.argsort(~scores, kind="stable")[:k]
         return np.stack([np.full(len(top), query_id), self.ids[possible[top]], scores[top]])
 
     def possible_members(self, query: np.ndarray, possible: np.ndarray, k: int) -> np.ndarray:
@@ -186,7 +189,13 @@ class Shard:
             # Any k exact scores bound the kth best from below, and no unread posting adds more
             # than the next segment's impact.
             leaders = possible[np.argpartition(gained[possible], -k)[-k:]]
-            bar = (self.vectors[leaders] @ query).min()
+            bar = self._scores(leaders, query).min()
             ceilings = gained[possible] + unread[possible] * next_impacts[stop]
-            possible = possible[ceilings + rounding >= bar]
+            possible = possible[np.maximum(ceilings + rounding, _LONG.min) >= bar]
         return possible
+
+    def _scores(self, rows: np.ndarray, query: np.ndarray) -> np.ndarray:
+        if self.largest * np.abs(query.astype(float)).sum() < 2.0**62:
+            return self.vectors[rows] @ query
+        unbounded = self.vectors[rows].astype(object) @ query.astype(object)
+        return unbounded.clip(_LONG.min, _LONG.max).astype(np.int64)

@@ -46,3 +46,9 @@ def test_odd_rows(spark):
     first, empty = vectors.where("vec_id = 1"), vectors.where("vec_id = 3")
     assert sorted_values(search(build_index(vectors), first)) == [(1, 1, 3, 0), (1, 2, 2, -1)]
     assert sorted_values(search(build_index(empty), first.union(empty))) == [(1, 1, 3, 0)]
+
+
+def test_huge_components_are_exact_until_a_score_leaves_the_range_of_a_long(spark):
+    vectors = frame(spark, VECTOR, enumerate([[2**40, 1], [2**40], [-(2**40)], [1, 2**62 + 1]]))
+    found = search(build_index(vectors), vectors.where("vec_id = 0"), k=3)
+    assert sorted_values(found, "score") == [(-(2**63),), (2**62 + 2**40 + 1,), (2**63 - 1,)]
