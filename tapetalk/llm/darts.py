@@ -10,6 +10,7 @@ import numpy as np
 from tapetalk.llm.arrays import ODD_CONSTANT, scramble, unroll
 from tapetalk.llm.words import HashedWords
 
+_ELEMENTS_AT_ONCE = 1 << 14
 _POISSON_CDF = np.cumsum([math.exp(-1) / math.factorial(darts) for darts in range(18)])
 
 
@@ -50,8 +51,10 @@ def dart_minhash(sets: Shingles, size: int) -> np.ndarray:
     # By this time, about six in seven sets have a hit in every coordinate.
     deadlines = size * (math.log(size) + 2) / totals
     while len(sets.owners):
-        owners, times, lots = _hits(sets, deadlines[sets.owners])
-        np.minimum.at(earliest.reshape(-1), owners * size + lots % size, times)
+        for first in range(0, len(sets.owners), _ELEMENTS_AT_ONCE):
+            some = Shingles(*(column[first : first + _ELEMENTS_AT_ONCE] for column in sets))
+            owners, times, lots = _hits(some, deadlines[some.owners])
+            np.minimum.at(earliest.reshape(-1), owners * size + lots % size, times)
         unfinished = np.isinf(earliest).any(axis=1)[sets.owners]
         sets, deadlines = Shingles(*(column[unfinished] for column in sets)), 2 * deadlines
     return earliest

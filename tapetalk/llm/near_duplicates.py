@@ -172,7 +172,7 @@ def _links(members: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _blocks(members: DataFrame, similarity: Similarity, name: str) -> DataFrame:
     """The `size` of each star in rows, and as `name` the number of blocks that they fill."""
-    blocks = F.ceil(F.sum("weight") / similarity.block_weight)
+    blocks = F.least(F.ceil(F.sum("weight") / similarity.block_weight), F.count("*"))
     return members.groupBy("hub").agg(F.count("*").alias("size"), blocks.alias(name))
 
 

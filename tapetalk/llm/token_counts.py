@@ -33,6 +33,7 @@ MAX_TOKENIZER_BYTES = 64 << 20
 
 _LIBRARIES = {".json": "tokenizers", ".model": "sentencepiece"}
 _REMEMBERED_WORDS = 500_000
+_LONGEST_REMEMBERED = 32
 _SPACE_AFTER_WORD = re.compile(r" (?<=\S )")
 
 Counter = Callable[[list[str]], list[int]]
@@ -149,6 +150,10 @@ def _word_by_word(count: Counter) -> Counter:
         leads = count([words.pop(0) for words in split])
         new = list(set(chain.from_iterable(split)).difference(known))
         known.update(zip(new, count([f" {word}" for word in new])))
-        return [lead + sum(map(known.__getitem__, words)) for lead, words in zip(leads, split)]
+        counts = [lead + sum(map(known.__getitem__, words)) for lead, words in zip(leads, split)]
+        for word in new:
+            if len(word) > _LONGEST_REMEMBERED:
+                del known[word]
+        return counts
 
     return by_words

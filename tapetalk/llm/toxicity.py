@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tapetalk.llm.arrays import sigmoid
 from tapetalk.llm.darts import weighted_shingles
-from tapetalk.llm.documents import KEY, document_key, whole_text, with_fields
+from tapetalk.llm.documents import whole_text, with_fields
 from tapetalk.llm.lexicon import Matcher, folded_words
 from tapetalk.llm.words import chunks
 from tapetalk.sources.scratch import materialize
@@ -69,8 +69,8 @@ def learn_lexicon(
     """Extend `start` by the words and stems that mark toxic texts, and calibrate its curve.
 
     `labels` has `doc_id` and `toxic` (0 or 1). Null labels are ignored, and an id with both labels
-    is toxic. The fit uses at most `max_examples` labelled ids and adds at most `max_terms` terms.
-    Without examples of both kinds, `start` is returned as it is.
+    is toxic. The fit uses one text each of at most `max_examples` labelled ids, and adds at most
+    `max_terms` terms. Without examples of both kinds, `start` is returned as it is.
     """
     verdicts = (
         labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)")
@@ -78,8 +78,13 @@ def learn_lexicon(
         .agg(F.expr("max(toxic) = 1 AS toxic"))
     )
     chosen = F.broadcast(_sample(verdicts, max_examples))
-    texts = docs.select(*document_key(), whole_text().alias("text"))
-    examples = materialize(_without_copies(materialize(texts.join(chosen, "id"))))
+    texts = (
+        docs.select(F.col("doc_id").cast("long").alias("id"), whole_text().alias("text"))
+        .join(chosen, "id")
+        .groupBy("id", "toxic")
+        .agg(F.min("text").alias("text"))
+    )
+    examples = materialize(_without_copies(materialize(texts)))
     if examples.select("toxic").distinct().count() < 2:
         return start
     lexicon = replace(start, weights={**start.weights, **_telling_terms(examples, max_terms)})
@@ -128,10 +133,10 @@ def _without_copies(examples: DataFrame) -> DataFrame:
             least += [hashes[:_FINGERPRINTS].tolist() for hashes in by_text]
         return pa.array(least, pa.list_(pa.int64()))
 
-    place = F.rank().over(Window.partitionBy("toxic", "fingerprint").orderBy(*KEY))
-    marked = examples.select(*KEY, "toxic", F.explode(fingerprints("text")).alias("fingerprint"))
+    place = F.rank().over(Window.partitionBy("toxic", "fingerprint").orderBy("id"))
+    marked = examples.select("id", "toxic", F.explode(fingerprints("text")).alias("fingerprint"))
     later = marked.withColumn("place", place).where("place > 1")
-    return examples.dropDuplicates(["id"]).join(later, KEY, "left_anti")
+    return examples.join(later, "id", "left_anti")
 
 
 def _telling_terms(examples: DataFrame, max_terms: int) -> dict[str, float]:
