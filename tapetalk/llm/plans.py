@@ -120,8 +120,8 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """The documents of `TRAINING_MIXTURE`, one row per epoch, without their texts."""
-    return mix_sources(read_table(spark, folder, "documents"), TRAINING_MIXTURE).drop("text")
+    """The documents of `TRAINING_MIXTURE`, one row for each epoch that takes them."""
+    return mix_sources(read_table(spark, folder, "documents"), TRAINING_MIXTURE)
 
 
 def _in_fold(fold: int, folds: int) -> Column:
