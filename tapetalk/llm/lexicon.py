@@ -5,7 +5,8 @@ from __future__ import annotations
 import re
 import unicodedata
 from collections.abc import Iterable, Mapping
-from itertools import product
+from itertools import chain, product
+from operator import itemgetter
 
 import ahocorasick
 
@@ -22,8 +23,14 @@ _LETTERS = str.maketrans(
     {fake: plain for plain, fakes in _HOMOGLYPHS.items() for fake in fakes}
     | {chr(code): " " for code in range(128) if not chr(code).isalnum()}
 )
+# Each accented Latin, Greek or Cyrillic letter, and the one plain letter that it folds to.
+_PLAIN = {
+    code: parts[0].translate(_LETTERS)
+    for code in (*range(0xC0, 0x500), *range(0x1E00, 0x2000))
+    if len(parts := unicodedata.normalize("NFD", chr(code))) > 1
+}
 _DIGITS_AS_LETTERS = str.maketrans(_DIGITS)
-_ACCENT_OR_INVISIBLE = re.compile("[\u00ad\u0300-\u036f\u200b-\u200f\u2060\ufeff]+")
+_LOOSE_OR_INVISIBLE = re.compile("[\u00ad\u0300-\u036f\u200b-\u200f\u2060\ufeff]+")
 _AT_INSIDE_WORD = re.compile(r"@(?<=\w@)(?=\w)")
 _DOLLAR_BEFORE_LETTER = re.compile(r"\$(?<!\$\$)(?=\d*[^\W\d])")
 _SEPARATOR = re.compile(r"\W+")
@@ -32,13 +39,13 @@ _MAX_MIXED_LETTERS = 6
 
 
 def folded_words(text: str) -> list[str]:
-    """The words of `text` without case, accents, look-alike letters, or digits used as letters.
+    """The words of `text` without case, look-alike letters, or digits used as letters.
 
-    Plain numbers stay numbers.
+    Plain numbers stay numbers. Accented letters stay too, since they tell real words apart.
     """
-    text = unicodedata.normalize("NFKD", text).lower()
+    text = unicodedata.normalize("NFKC", text).lower()
     if not text.isascii():
-        text = _ACCENT_OR_INVISIBLE.sub("", text).replace("ß", "ss")
+        text = _LOOSE_OR_INVISIBLE.sub("", text).replace("ß", "ss")
     text = _DOLLAR_BEFORE_LETTER.sub("s", _AT_INSIDE_WORD.sub("a", text)).translate(_LETTERS)
     words = (text if text.isascii() else _SEPARATOR.sub(" ", text)).split()
     if not _ANY_DIGIT.search(text):
@@ -49,10 +56,16 @@ def folded_words(text: str) -> list[str]:
     ]
 
 
+def without_accents(folded: str) -> str:
+    """Folded text with plain letters for accented ones. Its length does not change."""
+    return folded if folded.isascii() else folded.translate(_PLAIN)
+
+
 class Matcher:
     """An automaton of weighted terms and of the harmless phrases that some of them occur in.
 
-    A term is a word or a phrase. It matches whole words, or any ending if it closes with `*`.
+    A term is a word or a phrase. It matches whole words, or any ending if it closes with `*`. A
+    term with accents needs them in the text; one without also matches where some were added.
     """
 
     def __init__(self, weights: Mapping[str, float], exceptions: Iterable[str]) -> None:
@@ -68,8 +81,10 @@ class Matcher:
         """The longest term that starts at each of the folded `words`, outside of any exception."""
         if not len(self._automaton):
             return []
-        found = {}
-        for end, (length, term, weight) in self._automaton.iter(f" {' '.join(words)} "):
+        text, found = f" {' '.join(words)} ", {}
+        views = dict.fromkeys([without_accents(text), text])
+        matches = sorted(chain.from_iterable(map(self._automaton.iter, views)), key=itemgetter(0))
+        for end, (length, term, weight) in matches:
             found[end - length + 1] = term, weight, end
         hits, excused_until = [], -1
         for _, (term, weight, end) in sorted(found.items()):

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tapetalk.llm.arrays import sigmoid
 from tapetalk.llm.darts import weighted_shingles
 from tapetalk.llm.documents import whole_text, with_fields
-from tapetalk.llm.lexicon import Matcher, folded_words
+from tapetalk.llm.lexicon import Matcher, folded_words, without_accents
 from tapetalk.llm.words import chunks
 from tapetalk.sources.scratch import materialize
 
@@ -31,7 +31,8 @@ HARMLESS_PHRASES = (
 
 # Counted as part of every text, so that one term cannot condemn a very short one.
 _EXTRA_WORDS = 100
-_STEM_LENGTHS = (4, 5, 6, 7)
+# The lengths of the stems that are tried.
+_STEMS = (4, 5, 6, 7)
 _MIN_TOXIC_DOCUMENTS = 2
 _MIN_LIFT = 4
 _FINGERPRINTS = 3
@@ -151,6 +152,10 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> dict[str, float]:
         words = (list(set(folded_words(text.as_py()))) for text in texts)
         return pa.array(words, pa.list_(pa.string()), size=len(texts))
 
+    @F.arrow_udf("string")
+    def plain(words: pa.Array) -> pa.Array:
+        return pa.array(map(without_accents, words.to_pylist()), pa.string())
+
     # Each toxic text sets one of 64 bits, which shows whether a stem comes from several texts.
     text_bit = F.expr("if(toxic, shiftleft(1L, pmod(hash(id), 64)), 0L)")
     words = materialize(
@@ -167,9 +172,11 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> dict[str, float]:
     ).first()
     if not toxic_words or not clean_words:
         return {}
-    stems = (f"if(length(word) >= {n}, left(word, {n}) || '*', NULL)" for n in _STEM_LENGTHS)
+    forms = ["{0}", *(f"if(length(word) >= {n}, left({{0}}, {n}) || '*', NULL)" for n in _STEMS)]
+    candidates = ", ".join(form.format(column) for form in forms for column in ("word", "plain"))
     terms = (
-        words.withColumn("term", F.explode(F.expr(f"array(word, {', '.join(stems)})")))
+        words.withColumn("plain", plain("word"))
+        .withColumn("term", F.explode(F.expr(f"array_distinct(array({candidates}))")))
         .where("term IS NOT NULL")
         .groupBy("term")
         .agg(

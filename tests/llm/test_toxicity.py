@@ -42,6 +42,11 @@ def test_matching(text, hits):
     assert len(Matcher(lexicon.weights, lexicon.exceptions).find(folded_words(text))) == hits
 
 
+def test_a_term_with_an_accent_does_not_match_the_plain_word():
+    matcher = Matcher({"zoño": 1.0}, [])
+    assert matcher.find(folded_words("zono Z0N\u0303O zoño")) == [("zoño", 1.0)] * 2
+
+
 def test_the_score_falls_with_length_and_reads_to_the_end(spark):
     rows = [(1, "stupid moron"), (1, " ".join([*prose(0, 100_000), "stupid moron"])), (None, None)]
     result = score_toxicity(with_clashing_columns(frame(spark, DOCUMENT, rows)))
