@@ -34,7 +34,7 @@ _EXTRA_WORDS = 100
 # The lengths of the stems that are tried.
 _STEMS = (4, 5, 6, 7)
 _MIN_TOXIC_DOCUMENTS = 2
-_MIN_LIFT = 4
+_MIN_LIFT, _FULL_LIFT = 4.0, 1000.0
 _FINGERPRINTS = 3
 
 
@@ -143,8 +143,8 @@ def _without_copies(examples: DataFrame) -> DataFrame:
 def _telling_terms(examples: DataFrame, max_terms: int) -> dict[str, float]:
     """The words and stems that are far more frequent in toxic texts than chance would allow.
 
-    A word counts once per text. A term's weight is the share of its rate in toxic texts that its
-    rate in clean ones leaves unexplained.
+    A word counts once per text. A term's lift is its rate in toxic texts over that in clean ones,
+    and its weight grows with the logarithm of the lift, up to 1.
     """
 
     @F.arrow_udf("array<string>")
@@ -198,7 +198,7 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> dict[str, float]:
         & (log_likelihood_ratio >= math.log(n_words))
     )
     strongest = telling.orderBy(log_likelihood_ratio.desc(), "term").limit(max_terms)
-    return dict(strongest.select("term", 1 - 1 / lift).collect())
+    return dict(strongest.select("term", F.least(F.log(_FULL_LIFT, lift), F.lit(1.0))).collect())
 
 
 def _calibrated(lexicon: Lexicon, density: np.ndarray, toxic: np.ndarray) -> Lexicon:
