@@ -28,9 +28,9 @@ from tapetalk.sources.scratch import scratch_folder
 
 # Curated sources and smaller languages are raised, at up to two epochs, at the cost of the web.
 TRAINING_MIXTURE = Mixture(
-    domains={f"src{n}": "reference" for n in range(12, 16)}
+    domains={f"src{n}": "curated" for n in range(12, 16)}
     | {f"src{n}": "forums" for n in range(16, 20)},
-    domain_weights={"web": 5, "reference": 3, "forums": 2},
+    domain_weights={"web": 5, "curated": 3, "forums": 2},
     lang_weights={"en": 5, "de": 2, "es": 1.5, "fr": 1.5},
     source_weights={"src0": 2},
     max_epochs=2,

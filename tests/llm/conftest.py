@@ -11,6 +11,7 @@ import pytest
 from tapetalk.session import overridden
 from tests.llm.corpus import prose
 
+# All these rows are made up, to sit on the edges of what the operators define.
 _PASSAGE = " ".join(prose(1, 60))
 _LINE = "A line of exactly forty code points: ÄÖ🙂"
 _TEXTS = [

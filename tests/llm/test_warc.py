@@ -44,8 +44,8 @@ def test_pages_come_back_whole_whether_files_are_fetched_or_streamed(spark, tmp_
     lines = b"".join(gzip.decompress(file.read_bytes()) for file in folder.glob("*.warc.gz"))
     fields = Counter(lines.split(b"\r\n"))
     assert fields[b"WARC/1.1"] == fields[b"WARC-Date: 2024-05-06T00:00:00Z"] == 5
-    (reference,) = (line for line in fields if line.startswith(b"WARC-Refers-To:"))
-    assert fields[reference.replace(b"Refers-To", b"Record-ID")] == 1
+    (pointer,) = (line for line in fields if line.startswith(b"WARC-Refers-To:"))
+    assert fields[pointer.replace(b"Refers-To", b"Record-ID")] == 1
 
 
 def test_each_kind_of_damage_is_reported_and_reading_goes_on():
