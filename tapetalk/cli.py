@@ -242,7 +242,10 @@ def overview(spark: SparkSession, given: Arguments) -> DataFrame:
     """Show the most mentioned symbols of the last minutes, and the newest posts."""
     now, look_back = given.now or datetime.now(UTC), timedelta(minutes=given.minutes)
     mentions = _stored(spark, given, "mentions", blocks_between(now - look_back))
-    posts = _stored(spark, given, "posts")
+    if given.posts:
+        posts = open_table(spark, "posts", given.posts).read_last(given.tweet_limit)
+    else:
+        posts = _stored(spark, given, "posts")
     return dashboard.overview(
         mentions, posts, now, look_back, given.symbol_limit, given.tweet_limit
     )

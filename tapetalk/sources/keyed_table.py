@@ -108,6 +108,16 @@ class KeyedTable:
         """The rows as of now, or only those in `blocks`. Later writes do not change the result."""
         return self._combine(self._latest().layers, blocks)
 
+    def read_last(self, count: int) -> DataFrame:
+        """The rows of the highest blocks: enough blocks for `count` rows, or else all of them."""
+        layers = self._latest().layers
+        blocks, taken = sorted({block for layer in layers for block in layer.blocks}), 1
+        while True:
+            rows = self._combine(layers, blocks[-taken:])
+            if taken >= len(blocks) or rows.limit(count).count() == count:
+                return rows
+            taken *= 2
+
     def read_near(self, rows: DataFrame, position: str) -> DataFrame:
         """At least the stored rows that lie within the range of `rows` in one of their blocks.
 

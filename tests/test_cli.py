@@ -63,7 +63,9 @@ def test_jobs_feed_a_serving_store_and_questions_print_all_of_it(spark, tmp_path
     assert [row["tweet_count"] for row in series] == ["1"] * 149 + ["2"]
     (day,) = answer("price-series --symbol ab --frequency day")
     assert (day["close"], day["tweet_count"]) == ("5.0", "151")
-    assert [row["content"] for row in answer("overview --tweet-limit 2")] == [essay, "first"]
+    for folder in ("", "--posts ~/p"):
+        newest = answer(f"overview --tweet-limit 2 {folder}")
+        assert [row["content"] for row in newest] == [essay, "first"]
 
 
 def test_a_plan_takes_its_arguments_as_json(spark, tmp_path, captures, run):

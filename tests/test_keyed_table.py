@@ -128,3 +128,10 @@ def test_a_period_opens_only_its_own_files_and_they_have_time_statistics(live_po
     opened = values(period.select(F.input_file_name()))
     assert len(opened) == 2
     assert pq.read_metadata(opened[0][0]).row_group(0).column(1).statistics.min.year == 2024
+
+
+@pytest.mark.parametrize("wanted, weeks", [(1, 1), (3, 4), (99, 10)])
+def test_the_newest_posts_are_found_in_the_last_weeks_alone(live_posts, wanted, weeks):
+    recent = live_posts.read_last(wanted)
+    assert recent.count() == weeks
+    assert values(latest_posts(recent, wanted)) == values(latest_posts(live_posts.read(), wanted))
