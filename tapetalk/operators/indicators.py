@@ -9,6 +9,7 @@ from tapetalk.functions.grains import DAY, HOUR, MINUTE, floor_time
 from tapetalk.functions.numbers import check_count
 from tapetalk.operators.candles import SERIES_KEY, candle_series
 from tapetalk.operators.smoothing import Smoothing, rows_per_block, with_exponential_averages
+from tapetalk.sources.scratch import materialize
 
 _TURN = "struct<kind: string, price: double, recorded_time: timestamp, confirmed_time: timestamp>"
 _NO_TURNS = f"CAST(array() AS array<{_TURN}>) AS turns"
@@ -112,7 +113,7 @@ def price_swings(trades: DataFrame, fall: float = 0.95, rise: float = 1.05) -> D
     chain = f"""aggregate(days, array({_FIRST_SWING}), (starts, day) -> array_append(
         starts, aggregate(day.outline, element_at(starts, -1), {step}, {forget_turns})))"""
 
-    days = _outlined_days(trades, fall, rise)
+    days = materialize(_outlined_days(trades, fall, rise))
     starts = (
         days.groupBy("symbol")
         .agg(F.expr("sort_array(collect_list(struct(block, outline))) AS days"))

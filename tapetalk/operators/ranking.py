@@ -37,6 +37,8 @@ def rank_by_mentions(totals: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     level = [*per, "tweet_count"]
     descending = Window.partitionBy(*per).orderBy(F.desc("tweet_count"))
     ahead = (F.sum("count").over(descending) - F.col("count")).alias("ahead")
-    levels = totals.groupBy(*level).count().select(*level, ahead)
+    # Counting whole rows keeps both uses of `totals` alike, so that Spark computes it only once.
+    symbols = F.count_distinct(F.struct(*totals.columns)).alias("count")
+    levels = totals.groupBy(*level).agg(symbols).select(*level, ahead)
     rank = F.col("ahead") + F.row_number().over(Window.partitionBy(*level).orderBy("symbol"))
     return totals.join(levels, level).select(*totals.columns, rank.cast("int").alias("rank"))

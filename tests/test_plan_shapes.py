@@ -72,11 +72,18 @@ def test_no_aggregate_sorts(plan_of, name):
     assert "SortAggregate" not in plan_of(name)
 
 
-@pytest.mark.parametrize("name", ["price_swings", "pair_return_correlation", "trending_between"])
-def test_a_plan_is_native_and_reads_nothing_but_the_capture(session, captures, explain, name):
+def test_swings_are_folded_natively_from_days_that_are_built_once(plan_of):
+    assert not re.search("Python|Arrow|Pandas|trades.parquet", plan_of("price_swings"))
+
+
+@pytest.mark.parametrize("name", ["pair_return_correlation", "trending_between"])
+def test_a_plan_is_native_and_scans_only_the_capture_once(session, captures, explain, name):
     result = all_plans()[name](session, f"{captures}/sf0.001")
     assert all("sf0.001" in file for file in result.inputFiles())
-    assert not re.search("Python|Arrow|Pandas", explain(result))
+    result.collect()
+    executed = explain(result).split("Initial Plan")[0]
+    assert executed.count("FileScan") == len(result.inputFiles())
+    assert not re.search("Python|Arrow|Pandas", executed)
 
 
 def test_a_period_of_trades_is_cut_out_by_the_scan(session, captures, explain):
