@@ -38,7 +38,7 @@ from tapetalk.llm.documents import (
 )
 from tapetalk.llm.words import HashedWords, chunks, without_words, word_starts
 from tapetalk.operators.skew import join_groups
-from tapetalk.sources.scratch import materialize
+from tapetalk.sources.scratch import materialize, scratch_table
 
 _IS_SPACE = np.isin(np.arange(256), list(WHITESPACE.encode()))
 
@@ -82,21 +82,20 @@ def remove_repeated_spans(docs: DataFrame, width: int = 20, hash_bits: int = 64)
 def _spans(docs: DataFrame, width: int, hash_bits: int) -> DataFrame:
     if width < 1 or not 1 <= hash_bits <= 64:
         raise ValueError("width must be positive, and hash_bits between 1 and 64")
-    suspects = materialize(_suspect_stretches(docs, width).join(_later_copies(docs), KEY, "left"))
-    copies = suspects.where("original IS NOT NULL").selectExpr(
-        *KEY,
-        "0 AS start",
-        f"array_max(stretches.stop) + {width - 1} AS stop",
-        "struct(original AS id, tag, 0 AS start) AS source",
+    runs = docs.select(*document_key(), whole_text().alias("text")).mapInArrow(
+        partial(_minimizer_runs, width=width),
+        "id long, tag long, start int, stop int, seed long, recurs boolean",
     )
-    texts = materialize(with_texts(suspects.where("original IS NULL").drop("original"), docs))
-    visits = materialize(
-        texts.mapInArrow(
-            partial(_edge_visits, width=width, hash_bits=hash_bits),
-            "id long, tag long, start int, edge long, previous long",
-        )
+    with scratch_table(runs) as runs:
+        copies = materialize(_copied_texts(docs, runs, width))
+        suspects = materialize(_suspect_stretches(runs).join(copies, KEY, "left_anti"))
+    texts = materialize(with_texts(suspects, docs))
+    visits = texts.mapInArrow(
+        partial(_edge_visits, width=width, hash_bits=hash_bits),
+        "id long, tag long, start int, edge long, previous long",
     )
-    repeats, variants = _verify(_walks(visits, width), texts)
+    with scratch_table(visits) as visits:
+        repeats, variants = _verify(_walks(visits, width), texts)
     disputed = materialize(variants.groupBy("path").count().where("count > 1"))
     if not disputed.isEmpty():
         windows = _single_windows(variants.join(disputed, "path", "left_semi"), width)
@@ -104,25 +103,30 @@ def _spans(docs: DataFrame, width: int, hash_bits: int) -> DataFrame:
     return repeats.unionByName(copies)
 
 
-def _later_copies(docs: DataFrame) -> DataFrame:
-    """The documents whose whole text also stands under the smaller id `original`."""
+def _copied_texts(docs: DataFrame, runs: DataFrame, width: int) -> DataFrame:
+    """One span for each document with a window whose whole text also stands under a smaller id."""
     prints = materialize(docs.select(*document_key(), digest(whole_text()).alias("digest")))
     groups = prints.groupBy("digest").agg(F.min("id").alias("original"), F.count("*").alias("size"))
     copies = join_groups(prints, materialize(groups.where("size > 1")), ["digest"], "size")
-    return copies.where("id > original").select(*KEY, "original").distinct()
+    lengths = runs.groupBy(*KEY).agg((F.max("stop") + width - 1).alias("stop"))
+    return (
+        copies.where("id > original")
+        .selectExpr(*KEY, "0 AS start", "struct(original AS id, tag, 0 AS start) AS source")
+        .distinct()
+        .join(lengths, KEY)
+    )
 
 
-def _suspect_stretches(docs: DataFrame, width: int) -> DataFrame:
-    """Per document, the `stretches` of window starts whose minimizer occurs more than once."""
-    runs = materialize(
-        docs.select(*document_key(), whole_text().alias("text")).mapInArrow(
-            partial(_minimizer_runs, width=width),
-            "id long, tag long, start int, stop int, seed long, uses int",
-        )
-    )
-    seeds = materialize(runs.groupBy("seed").agg(F.sum("uses").alias("size")).where("size > 1"))
+def _suspect_stretches(runs: DataFrame) -> DataFrame:
+    """Per document, the `stretches` of window starts whose minimizer also has another place.
+
+    The same place in whole copies of one text counts once, so being copied makes no text suspect.
+    """
+    place = "xxhash64(tag, start)"
+    elsewhere = F.expr(f"min({place}) < max({place}) OR bool_or(recurs) AS repeated")
+    seeds = runs.groupBy("seed").agg(F.count("*").alias("size"), elsewhere).where("repeated")
     return (
-        join_groups(runs, seeds, ["seed"], "size")
+        join_groups(runs, materialize(seeds.drop("repeated")), ["seed"], "size")
         .groupBy(*KEY)
         .agg(F.collect_set(F.struct("start", "stop")).alias("stretches"))
     )
@@ -208,7 +212,7 @@ def _single_windows(variants: DataFrame, width: int) -> DataFrame:
 
 
 def _minimizer_runs(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    """Each run of windows with the same minimizer `seed`, and at how many places it `uses` it."""
+    """Each run of windows with the same minimizer `seed`, and whether it `recurs` in the run."""
     seed_width = (width + 1) // 2
     for batch in batches:
         for first, texts in chunks(batch["text"]):
@@ -228,7 +232,7 @@ def _minimizer_runs(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[p
                 start=starts[heads].astype(np.int32),
                 stop=(starts[heads] + np.diff(heads, append=len(starts))).astype(np.int32),
                 seed=seeds[heads],
-                uses=np.add.reduceat(moved, heads, dtype=np.int32),
+                recurs=np.add.reduceat(moved, heads, dtype=np.int32) > 1,
             )
 
 
