@@ -69,12 +69,13 @@ def search(
         raise ValueError("k must be positive")
     blocked, blocks = _in_blocks(queries, block_components, "block")
     shards = index.agg(F.zeroifnull(F.max("shard"))).first()[0] + 1
-    tasks = min(2 * shards * blocks, int(index.sparkSession.conf.get(_SHUFFLE_PARTITIONS)))
+    tasks = min(shards * blocks, int(index.sparkSession.conf.get(_SHUFFLE_PARTITIONS)))
 
     def tiled(rows: DataFrame, across: str, count: int):
         copies = rows.withColumn(across, F.explode(F.expr(f"sequence(0L, {count - 1})")))
-        # A tile is little data and much work, so Spark must not merge tiles by their size.
-        return copies.repartition(tasks, "shard", "block").groupBy("shard", "block")
+        # A tile is little data and much work, so tiles are dealt in turn and not merged by size.
+        placed = copies.withColumn("task", F.expr(f"int((shard * {blocks} + block) % {tasks})"))
+        return placed.repartitionById(tasks, "task").groupBy("task", "shard", "block")
 
     def search_tile(shard: pa.Table, block: pa.Table) -> pa.Table:
         found = [np.empty((3, 0), np.int64)]
