@@ -8,7 +8,7 @@ from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapetalk.llm.arrays import sigmoid
@@ -134,10 +134,14 @@ def _without_copies(examples: DataFrame) -> DataFrame:
             least += [hashes[:_FINGERPRINTS].tolist() for hashes in by_text]
         return pa.array(least, pa.list_(pa.int64()))
 
-    place = F.rank().over(Window.partitionBy("toxic", "fingerprint").orderBy("id"))
-    marked = examples.select("id", "toxic", F.explode(fingerprints("text")).alias("fingerprint"))
-    later = marked.withColumn("place", place).where("place > 1")
-    return examples.join(later, "id", "left_anti")
+    first_holders = (
+        examples.select("id", "toxic", fingerprints("text").alias("prints"))
+        .selectExpr("id", "toxic", "size(prints) AS held", "explode(prints) AS fingerprint")
+        .groupBy("toxic", "fingerprint")
+        .agg(F.min("id").alias("id"), F.min_by("held", "id").alias("held"))
+    )
+    originals = first_holders.groupBy("id", "held").count().where("count = held")
+    return examples.join(originals, "id", "left_semi")
 
 
 def _telling_terms(examples: DataFrame, max_terms: int) -> dict[str, float]:
