@@ -178,11 +178,12 @@ def catch_up(spark: SparkSession, given: Arguments) -> None:
     System(spark, given.root).catch_up(given.feed, given.post_topic, watchlist, given.pairs)
 
 
-@command("archive", "prefix", "candles", "start-day")
+@command("archive", "prefix", "candles", "start-day", "mark")
 def backfill_candles(spark: SparkSession, given: Arguments) -> None:
     """Fold a numbered archive into the candle table, from a start day on."""
     archive = NumberedArchive(given.archive, given.prefix)
-    candle_jobs.backfill_candles(archive, candle_table(spark, given.candles), given.start_day)
+    table = candle_table(spark, given.candles)
+    candle_jobs.backfill_candles(archive, table, given.start_day, given.mark)
 
 
 @command("archive", "prefix", "candles", "current-day", "mark")

@@ -1,6 +1,6 @@
 """Batch jobs that maintain the candle table.
 
-The jobs that read a numbered archive commit a mark for each day together with the candles. So no
+The jobs that read a numbered archive commit the names of its files together with the candles. So no
 file counts twice, whichever job runs next and wherever the last one failed; see `folded_files`.
 """
 
@@ -16,45 +16,57 @@ from tapetalk.functions.instants import parse_day
 from tapetalk.operators.candles import fold_candles, ohlcv_all_grains
 from tapetalk.operators.ingest import trades_between
 from tapetalk.schemas import CANDLE, ROLLUP_ORDER
-from tapetalk.sources.archive import NO_MARK, FileRange, NumberedArchive
-from tapetalk.sources.folded_files import FoldedFiles, batch_progress
-from tapetalk.sources.keyed_table import KeyedTable
+from tapetalk.sources.archive import FILE_KEY, FileRange, NumberedArchive
+from tapetalk.sources.folded_files import FoldedFiles
+from tapetalk.sources.keyed_table import KeyedTable, Progress
+from tapetalk.sources.tables import AdditiveTable
 
 
 def backfill_candles(
-    archive: NumberedArchive, table: KeyedTable, start_day: str | date | None
+    archive: NumberedArchive,
+    table: AdditiveTable,
+    start_day: str | date | None,
+    mark: int | None = None,
 ) -> list[FileRange]:
-    """Fold in every file from `start_day` on that the table has not seen. Returns those files."""
-    first = parse_day(start_day)
+    """Fold in every file from `first_folder` on that the table has not seen. Returns their ranges.
+
+    `mark` hands over the progress of whatever filled the table before: files up to it are skipped.
+    """
+    first = first_folder(start_day, mark)
     days = [day for day in archive.days(table.spark) if day >= first]
-    return _fold_new_files(archive, table, days, NO_MARK)
+    return fold_files(archive, table, archive.listing(table.spark, days), mark)
 
 
 def resume_candles(
-    archive: NumberedArchive, table: KeyedTable, current_day: str | date, mark: int | None = None
+    archive: NumberedArchive, table: AdditiveTable, current_day: str | date, mark: int | None = None
 ) -> list[FileRange]:
-    """Fold in the new files of `current_day`, and those left over from the day before.
-
-    `mark` hands over the progress of whatever filled the table before: files up to it are skipped.
-    Returns the files that were taken.
-    """
+    """`backfill_candles` for the files of `current_day` and those left over from the day before."""
     today = parse_day(current_day)
-    return _fold_new_files(archive, table, [today - DAY, today], NO_MARK if mark is None else mark)
+    return fold_files(archive, table, archive.listing(table.spark, [today - DAY, today]), mark)
+
+
+def first_folder(start_day: str | date | None, mark: int | None) -> date:
+    """The start day, or with a mark the day before, whose last files may have come after it."""
+    return parse_day(start_day) if mark is None else parse_day(start_day) - DAY
 
 
-def _fold_new_files(
-    archive: NumberedArchive, table: KeyedTable, days: list[date], lowest_mark: int
+def fold_files(
+    archive: NumberedArchive,
+    table: AdditiveTable,
+    listing: DataFrame,
+    mark: int | None = None,
+    progress: Progress | None = None,
 ) -> list[FileRange]:
-    folded = FoldedFiles(table.progress())
-    folded.check_unclaimed(max(days, default=date.min))
-    saved = folded.day_marks()
-    marks = {day: max(lowest_mark, saved.get(day, NO_MARK)) for day in days}
-    ranges = archive.new_files(table.spark, marks)
-    # A mark that was handed over is saved too, also for a day that has no file above it.
-    marks |= {files.day: files.last for files in ranges}
-    if progress := batch_progress(marks):
-        table.add(ohlcv_all_grains(archive.read_files(table.spark, ranges)), progress)
-    return ranges
+    """Fold in the files of `listing` that the table lacks, in one commit that has `progress` too.
+
+    Only the ranges around those files are opened, and they are returned. The list of the files is a
+    written table, so Spark broadcasts it to the trades as long as its size allows.
+    """
+    intake = FoldedFiles(table).prepare(listing, mark)
+    if progress := {**intake.progress, **(progress or {})}:
+        nearby = archive.read_files(table.spark, intake.ranges)
+        table.add(ohlcv_all_grains(nearby.join(intake.files, FILE_KEY, "left_semi")), progress)
+    return intake.ranges
 
 
 def repair_candles(

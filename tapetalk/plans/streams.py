@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapetalk.functions.grains import utc_date
+from tapetalk.functions.instants import parse_day
+from tapetalk.jobs.candles import backfill_candles
 from tapetalk.jobs.system import System
 from tapetalk.jobs.trades import quarantine_table
 from tapetalk.operators import ingest
@@ -17,8 +19,9 @@ from tapetalk.operators.candles import SERIES_KEY
 from tapetalk.operators.dashboard import candles_with_mentions
 from tapetalk.operators.mentions import score_posts
 from tapetalk.schemas import OHLCV, POST, ROLLUP_KEY, TRADE, TRADE_FIELDS
-from tapetalk.sources.archive import PartitionedArchive
+from tapetalk.sources.archive import PartitionedArchive, numbered_file_columns
 from tapetalk.sources.capture import Capture
+from tapetalk.sources.folded_files import FoldedFiles
 from tapetalk.sources.keyed_table import KeyedTable
 from tapetalk.sources.replay import Replay, unpack_archive
 from tapetalk.sources.scratch import scratch_folder
@@ -93,6 +96,36 @@ def incremental_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read().select(*ROLLUP_KEY, *OHLCV)
 
 
+def candle_follow_job(
+    spark: SparkSession,
+    data_dir: str,
+    start_day: str = "2025/1/10",
+    mark: int | None = 1736424000,
+    stages: Sequence[str] = ("2025/1/11", "2025/1/12", "2025/1/13"),
+) -> DataFrame:
+    """The candle table and its next mark, after a backfill, a stream and a backfill took turns.
+
+    The archive grows up to each day of `stages` in turn. A backfill takes the first stage, the
+    stream follows the others, and a second backfill takes whatever comes after them.
+    """
+    capture, (root, run) = Capture(spark, data_dir), _workspace(spark)
+    table, waiting = capture.restore_candles(f"{root}/candles"), capture.table("archive_lines")
+    folder_date = numbered_file_columns("file_path")["arrival_date"]
+    for stage, last_day in enumerate(stages):
+        due = (folder_date <= parse_day(last_day)).eqNullSafe(True)
+        archive, _ = unpack_archive(waiting.where(due), folder=root)
+        waiting = waiting.where(~due)
+        if stage == 0:
+            backfill_candles(archive, table, start_day, mark)
+        else:
+            stream = candles.start_archive_candles(spark, archive, table, run, start_day, mark=mark)
+            stream.awaitTermination()
+    archive, _ = unpack_archive(waiting, folder=root)
+    backfill_candles(archive, table, start_day, mark)
+    next_mark = F.lit(FoldedFiles(table).next_mark()).cast("long")
+    return table.read().select(*ROLLUP_KEY, *OHLCV, next_mark.alias("next_mark"))
+
+
 def post_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mention table after the post job has consumed the topic."""
     capture, (root, run) = Capture(spark, data_dir), _workspace(spark)

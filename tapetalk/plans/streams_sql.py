@@ -1,6 +1,7 @@
 """The results of `plans.streams`, stated in DuckDB SQL as single passes over the whole input."""
 
 from tapetalk.plans.shared_sql import (
+    ARCHIVE_LINES,
     ARCHIVE_TRADES,
     FEED_TRADES,
     FIRST_FIVE_PAIRS,
@@ -13,6 +14,7 @@ from tapetalk.plans.shared_sql import (
     candles,
     color,
     mentions,
+    merged_candles,
     merged_mentions,
     ohlcv,
     score,
@@ -48,6 +50,15 @@ FROM {TOPIC_TRADES}
 
 INCREMENTAL_CANDLES = f"SELECT * FROM {candles(ARCHIVE_TRADES, 'trade_time, price')}"
 
+CANDLE_FOLLOW_JOB = f"""
+WITH taken AS (
+    SELECT * FROM {ARCHIVE_LINES} WHERE arrival_date >= '2025-01-09' AND file_epoch > 1736424000
+), usable AS (SELECT * FROM taken WHERE reason IS NULL)
+SELECT * EXCLUDE (open_ms, close_ms),
+       (SELECT coalesce(max(file_epoch), 1736424000) FROM taken) AS next_mark
+FROM {merged_candles("usable", "trade_time, price")}
+"""
+
 POST_STREAM_JOB = merged_mentions(TOPIC_POSTS)
 
 POST_STREAM_RESTART = f"""

@@ -8,7 +8,7 @@ closed. Both read as `arrival_date`, `source_file` and the four trade fields.
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from datetime import date
 from typing import Protocol
@@ -31,6 +31,7 @@ DEFAULT_FILE_PREFIX = "tradeData"
 _TEXT_COLUMNS = ("symbol_text", "price_text", "quantity_text", "time_text")
 _CSV_SCHEMA = ", ".join(f"{name} string" for name in _TEXT_COLUMNS)
 _LINE_SCHEMA = "line_text string"
+_LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 # A bad line is dropped, but an unreadable file has to fail the job: it may hold trades.
 _EVERY_FILE = {"ignoreCorruptFiles": False, "ignoreMissingFiles": False}
 _DATE_PARTS = ("year", "month", "day")
@@ -39,6 +40,8 @@ _DAY_FOLDER = r"([1-9][0-9]{0,3})/([1-9][0-9]?)/([1-9][0-9]?)"
 
 # File numbers are never negative, so every file is above this mark.
 NO_MARK = -1
+# What tells the files of a numbered archive apart, wherever the archive is mounted.
+FILE_KEY = ["arrival_date", "file_epoch"]
 
 
 class Archive(Protocol):
@@ -87,6 +90,12 @@ class FileRange:
     last: int
 
 
+def file_ranges(files: DataFrame) -> list[FileRange]:
+    """For each day of a listing, the narrowest range that holds its `files`."""
+    days = files.groupBy("arrival_date").agg(F.min("file_epoch") - 1, F.max("file_epoch"))
+    return [FileRange(*day) for day in sorted(days.collect())]
+
+
 def next_mark(ranges: list[FileRange]) -> int | None:
     """The highest file number in `ranges`, from which the next scan can start."""
     return max((files.last for files in ranges), default=None)
@@ -113,26 +122,28 @@ class NumberedArchive:
         found = (_folder_date(folder) for folder in files.folders(f"{self.root}/*/*/*"))
         return sorted(day for day in found if day is not None)
 
+    def listing(self, spark: SparkSession, days: Iterable[date]) -> DataFrame:
+        """The `FILE_KEY` of each file that the folders of `days` hold now. None is opened."""
+        folders = [self._folder(day) for day in sorted(set(days) & set(self.days(spark)))]
+        found = spark.read.format("binaryFile").schema(_LISTING_SCHEMA).load(folders)
+        # Spark sizes tasks by the bytes in the files, which would make one task for each name.
+        return self._names(found).coalesce(spark.sparkContext.defaultParallelism)
+
+    def arrivals(self, spark: SparkSession, max_files_per_batch: int | None = None) -> DataFrame:
+        """The `listing` of all days as a stream, which has each file once, as it appears."""
+        reader = file_stream(spark, _LISTING_SCHEMA, max_files_per_batch).format("binaryFile")
+        return self._names(reader.options(**self._options()).load(self._any_folder()))
+
     def new_files(self, spark: SparkSession, marks: Mapping[date, int]) -> list[FileRange]:
         """For each day in `marks` that has files above its mark, the range of those files.
 
         Only names are listed. Fixing the upper end here means that a file which lands while the
         job runs is left for the next run, instead of being counted by both.
         """
-        days = sorted(marks.keys() & set(self.days(spark)))
-        if not days:
-            return []
-        listing = spark.read.format("binaryFile").load([self._folder(day) for day in days])
-        newest = (
-            listing.where(is_numbered_file("path", self.prefix))
-            .withColumns(numbered_file_columns("path"))
-            .groupBy("arrival_date")
-            .agg(F.max("file_epoch"))
-        )
         return [
-            FileRange(day, marks[day], last)
-            for day, last in sorted(newest.collect())
-            if last > marks[day]
+            FileRange(files.day, marks[files.day], files.last)
+            for files in file_ranges(self.listing(spark, marks))
+            if files.last > marks[files.day]
         ]
 
     def read_files(self, spark: SparkSession, ranges: list[FileRange]) -> DataFrame:
@@ -151,10 +162,16 @@ class NumberedArchive:
 
     def stream(self, spark: SparkSession, max_files_per_batch: int | None = None) -> DataFrame:
         reader = file_stream(spark, _LINE_SCHEMA, max_files_per_batch)
-        folders = "/".join(_digits_glob(most, first="[1-9]") for most in (4, 2, 2))
-        lines = reader.options(**self._options()).text(f"{self.root}/{folders}")
+        lines = reader.options(**self._options()).text(self._any_folder())
         return self._trades(lines).where("arrival_date IS NOT NULL")
 
+    def _names(self, found: DataFrame) -> DataFrame:
+        numbered = found.select("path").where(is_numbered_file("path", self.prefix))
+        return numbered.withColumns(numbered_file_columns("path")).select(*FILE_KEY)
+
+    def _any_folder(self) -> str:
+        return "/".join([self.root, *(_digits_glob(most, first="[1-9]") for most in (4, 2, 2))])
+
     def _folder(self, day: date) -> str:
         return f"{self.root}/{day.year}/{day.month}/{day.day}"
 

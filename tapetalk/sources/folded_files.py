@@ -1,63 +1,94 @@
 """Which files of a numbered archive a candle table has taken in.
 
-The record is part of the table's progress, so it commits together with the candles. Batch jobs
-keep a mark for each day: the highest file number that they folded in. A stream skips what those
-marks cover. It takes files in any order and remembers them in its checkpoint, so no mark can
-describe its work. Instead it claims all days from its first on, and other jobs are refused there.
+Batch jobs and streams share this one record, so they can take turns on a table, and files may
+appear in any order. Before a job adds candles, it writes a numbered Parquet list of all files that
+the table will then hold for the days concerned. The commit of the candles names that list in the
+table's progress. The record is therefore never ahead of the candles, nor behind them: the list of a
+job that failed is named by nothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable
 from dataclasses import dataclass
-from datetime import date
+from itertools import count
 
-from tapetalk.sources.archive import NO_MARK
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tapetalk.sources.archive import FILE_KEY, NO_MARK, FileRange, file_ranges, next_mark
+from tapetalk.sources.filesystem import FileSystem
 from tapetalk.sources.keyed_table import Progress
+from tapetalk.sources.tables import AdditiveTable
 
-_DAY_MARK = "archive/"
-_STREAM_MARK = "archive-mark"
-# Progress only moves up, so a claim is stored as its first day's ordinal with the sign turned.
-_CLAIM = "archive-claim/"
+_LIST_OF_DAY = "archive-list/"
+_HANDED_OVER = "archive-mark"
+_NEWEST = "archive-newest"
+_LIST_SCHEMA = "arrival_date date, file_epoch bigint, is_new boolean"
 
 
 @dataclass(frozen=True)
-class FoldedFiles:
-    """The record within a table's `progress`."""
+class Intake:
+    """New `files`, the `ranges` that they lie in, and the `progress` to commit with them."""
 
+    files: DataFrame
+    ranges: list[FileRange]
     progress: Progress
 
-    def day_marks(self) -> dict[date, int]:
-        """For each day, the file number up to which batch jobs have got."""
-        return {date.fromisoformat(day): mark for day, mark in self._named(_DAY_MARK).items()}
-
-    def stream_mark(self) -> int:
-        """The file number above which a stream was told to start."""
-        return self.progress.get(_STREAM_MARK, NO_MARK)
-
-    def check_unclaimed(self, last_day: date, own: Progress | None = None) -> None:
-        """Refuse if a stream, other than the one making the progress `own`, claims such days."""
-        for stream, claim in self._named(_CLAIM).items():
-            if stream not in (own or {}) and -claim <= last_day.toordinal():
-                raise RuntimeError(
-                    f"{stream} already feeds this table from the archive; restart it from its "
-                    "checkpoint, since any other job would count its files again"
-                )
-
-    def _named(self, prefix: str) -> dict[str, int]:
-        return {
-            name.removeprefix(prefix): position
-            for name, position in self.progress.items()
-            if name.startswith(prefix)
-        }
-
-
-def batch_progress(marks: Mapping[date, int]) -> Progress:
-    """What a batch job commits once it has folded in each day up to its mark."""
-    return {f"{_DAY_MARK}{day}": mark for day, mark in marks.items() if mark != NO_MARK}
 
+class FoldedFiles:
+    """The record of `table` as it stands now."""
+
+    def __init__(self, table: AdditiveTable) -> None:
+        self._spark = table.spark
+        self._folder = f"{table.path}/folded_files"
+        self._progress = table.progress()
+        self._lists = {
+            name.removeprefix(_LIST_OF_DAY): number
+            for name, number in self._progress.items()
+            if name.startswith(_LIST_OF_DAY)
+        }
 
-def stream_progress(batch: Progress, first_day: date, mark: int) -> Progress:
-    """What a stream commits with a `batch`: its number, the stream's claim and its mark."""
-    claims = {f"{_CLAIM}{stream}": -first_day.toordinal() for stream in batch}
-    return {**batch, **claims, _STREAM_MARK: mark}
+    def next_mark(self) -> int | None:
+        """The highest file number that was taken or handed over, if there is one."""
+        marks = (self._progress[name] for name in (_HANDED_OVER, _NEWEST) if name in self._progress)
+        return max(marks, default=None)
+
+    def prepare(self, offered: DataFrame, mark: int | None = None) -> Intake:
+        """List those of the `offered` files that the table lacks.
+
+        Files numbered up to `mark` count as taken by whatever filled the table before. The mark
+        goes into the progress too, so later runs need not repeat it.
+        """
+        progress = {} if mark is None else {_HANDED_OVER: mark}
+        lowest = max([self._progress.get(_HANDED_OVER, NO_MARK), *progress.values()])
+        offered = offered.where(F.col("file_epoch") > lowest).select(*FILE_KEY)
+        known = self._known_around(offered)
+        new = offered.join(known, FILE_KEY, "left_anti")
+        ranges = file_ranges(new)
+        if not ranges:
+            return Intake(new, ranges, progress)
+
+        carried = known.where(F.col("arrival_date").isin([files.day for files in ranges]))
+        listed = new.withColumn("is_new", F.lit(True))
+        number = self._write(listed.union(carried.distinct().withColumn("is_new", F.lit(False))))
+        progress |= {f"{_LIST_OF_DAY}{files.day}": number for files in ranges}
+        progress[_NEWEST] = next_mark(ranges)
+        return Intake(self._read([number]).where("is_new"), ranges, progress)
+
+    def _known_around(self, files: DataFrame) -> DataFrame:
+        """At least the recorded files that share a day with one of `files`."""
+        days = files.select("arrival_date").distinct().collect() if self._lists else []
+        numbers = {self._lists.get(str(day)) for (day,) in days} - {None}
+        return self._read(numbers).select(*FILE_KEY) if numbers else files.limit(0)
+
+    def _read(self, numbers: Iterable[int]) -> DataFrame:
+        folders = (f"{self._folder}/{number}" for number in numbers)
+        return self._spark.read.schema(_LIST_SCHEMA).parquet(*folders)
+
+    def _write(self, listed: DataFrame) -> int:
+        folders = FileSystem(self._spark, self._folder)
+        unnamed = count(max(self._lists.values(), default=0) + 1)
+        number = next(n for n in unnamed if not folders.exists(f"{self._folder}/{n}"))
+        listed.hint("rebalance").write.parquet(f"{self._folder}/{number}")
+        return number

@@ -55,15 +55,15 @@ class Replay:
 
 
 def unpack_archive(
-    lines: DataFrame, prefix: str = DEFAULT_FILE_PREFIX
+    lines: DataFrame, prefix: str = DEFAULT_FILE_PREFIX, folder: str | None = None
 ) -> tuple[NumberedArchive, int]:
-    """Write a captured archive, one row per line, back out as files in a scratch folder.
+    """Write a captured archive, one row per line, back out as files in `folder` or a new one.
 
     Returns the archive and its number of files. Paths come from the data, so only plain names four
     levels below the archive's root are written; nothing else could be an archive file.
     """
     spark = lines.sparkSession
-    root = scratch_folder(spark)
+    root = folder or scratch_folder(spark)
     files = FileSystem(spark, root)
     files.make_folder(f"{root}/{prefix}")
     uri = files.uri(root)

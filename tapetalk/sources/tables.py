@@ -57,7 +57,13 @@ def post_table(spark: SparkSession, path: str) -> KeyedTable:
 
 
 class AdditiveTable(Protocol):
-    """Anywhere that a job can add a batch's posts or partial rollups."""
+    """Anywhere that a job can add a batch's posts or partial rollups.
+
+    `path` is the folder in which its progress is kept.
+    """
+
+    spark: SparkSession
+    path: str
 
     def progress(self) -> dict[str, int]:
         """The furthest position that has been committed under each name."""
@@ -124,7 +130,6 @@ class ServingStore:
         return ConnectorTable(spark, columns, options, self.format, latest_by)
 
 
-@dataclass(frozen=True)
 class MirroredTable:
     """One of the three tables, whose changed rows are copied to a serving `store`.
 
@@ -132,8 +137,9 @@ class MirroredTable:
     failed between the two writes.
     """
 
-    table: KeyedTable
-    store: TotalsTable
+    def __init__(self, table: KeyedTable, store: TotalsTable) -> None:
+        self.spark, self.path = table.spark, table.path
+        self.table, self.store = table, store
 
     def progress(self) -> dict[str, int]:
         return self.table.progress()

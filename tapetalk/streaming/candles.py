@@ -11,12 +11,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tapetalk.functions.grains import GRAINS, MINUTE, check_grains, floor_time, micros
-from tapetalk.functions.instants import parse_day
+from tapetalk.jobs.candles import first_folder, fold_files
 from tapetalk.operators.candles import SERIES_KEY, fold_candles, ohlcv_all_grains, partial_candles
 from tapetalk.operators.ingest import parse_trade_records
 from tapetalk.schemas import CANDLE_VALUES, TRADE, TRADE_FIELDS
-from tapetalk.sources.archive import NO_MARK, Archive, NumberedArchive, mark_of_day
-from tapetalk.sources.folded_files import FoldedFiles, stream_progress
+from tapetalk.sources.archive import Archive, NumberedArchive, file_ranges
 from tapetalk.sources.keyed_table import KeyedTable, Progress, reached
 from tapetalk.sources.tables import AdditiveTable
 from tapetalk.sources.topics import Topic
@@ -38,35 +37,28 @@ def start_archive_candles(
     """Fold each archive file from `start_day` on into the candle table, exactly once.
 
     The job holds no state and never reads the table's rows: a batch adds its own partial candles.
-    In a numbered archive it carries on from where the batch jobs stopped. It also skips the files
-    up to `mark`, which hands over the progress of whatever else filled the table.
+    On a numbered archive it may take turns with `backfill_candles`, whose `mark` it shares. There a
+    batch checks its file names first, so that a backfilled history is not read a second time.
     """
-    first_day = date.min if start_day is None else parse_day(start_day)
-    trades = archive.stream(spark, max_files_per_batch)
+    wanted = F.lit(True)
     if start_day is not None:
-        trades = trades.where(F.col("arrival_date") >= first_day)
+        wanted = F.col("arrival_date") >= first_folder(start_day, mark)
     if not isinstance(archive, NumberedArchive):
         if mark is not None:
             raise ValueError("only the files of a numbered archive can be compared with a mark")
         return run.for_each_batch(
-            trades.select(*TRADE_FIELDS),
+            archive.stream(spark, max_files_per_batch).where(wanted).select(*TRADE_FIELDS),
             lambda batch, progress: table.add(ohlcv_all_grains(batch), progress),
         )
 
-    folded = FoldedFiles(table.progress())
-    lowest = max(folded.stream_mark(), NO_MARK if mark is None else mark)
-    covered = F.greatest(mark_of_day(folded.day_marks(), F.col("arrival_date")), F.lit(lowest))
+    def fold(files: DataFrame, progress: Progress) -> None:
+        if reached(table.progress(), progress):
+            # The table skips a repeated batch, but a mirror of it may still lack those candles.
+            table.add(ohlcv_all_grains(archive.read_files(spark, file_ranges(files))), progress)
+        else:
+            fold_files(archive, table, files, mark, progress)
 
-    def fold(batch: DataFrame, progress: Progress) -> None:
-        committed = table.progress()
-        FoldedFiles(committed).check_unclaimed(date.max, own=progress)
-        # A repeated batch must bring nothing new, or the table would not recognise it.
-        if not reached(committed, progress):
-            progress = stream_progress(progress, first_day, lowest)
-        table.add(ohlcv_all_grains(batch), progress)
-
-    unread = trades.where(F.col("file_epoch") > covered)
-    return run.for_each_batch(unread.select(*TRADE_FIELDS), fold)
+    return run.for_each_batch(archive.arrivals(spark, max_files_per_batch).where(wanted), fold)
 
 
 def start_live_candles(

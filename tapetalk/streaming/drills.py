@@ -8,8 +8,9 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tapetalk.sources.keyed_table import KeyedTable, Progress
+from tapetalk.sources.keyed_table import Progress
 from tapetalk.sources.replay import Replay
+from tapetalk.sources.tables import AdditiveTable
 
 
 class PlannedCrash(RuntimeError):
@@ -20,8 +21,9 @@ class CrashingTable:
     """Passes `add` on to `table`, but fails before or after the calls with the given numbers."""
 
     def __init__(
-        self, table: KeyedTable, before: Collection[int] = (), after: Collection[int] = ()
+        self, table: AdditiveTable, before: Collection[int] = (), after: Collection[int] = ()
     ) -> None:
+        self.spark, self.path = table.spark, table.path
         self._table, self._before, self._after = table, before, after
         self._calls = 0
 

@@ -17,6 +17,7 @@ from tapetalk.operators.ingest import parse_trade_records
 from tapetalk.operators.mentions import score_posts
 from tapetalk.schemas import CAPTURED, POST, RECORD, TRADE
 from tapetalk.sources.archive import NumberedArchive, PartitionedArchive
+from tapetalk.sources.folded_files import FoldedFiles
 from tapetalk.sources.replay import Replay
 from tapetalk.sources.tables import MirroredTable, candle_table, mention_table, post_table
 from tapetalk.sources.topics import FolderTopic, stream_folder
@@ -77,7 +78,7 @@ def test_a_batch_that_is_replayed_adds_no_volume(spark, tmp_path, run):
     assert values(table.read(), "open", "close", "volume") == [(2, 3, 11)] * 6
 
 
-def test_the_stream_carries_on_after_a_backfill_and_then_owns_the_archive(spark, tmp_path, run):
+def test_batch_jobs_and_streams_take_turns_on_one_table(spark, tmp_path, run):
     root, table = tmp_path / "archive", candle_table(spark, str(tmp_path / "candles"))
     archive = NumberedArchive(str(root))
     write_archive_file(root, "2025/1/9/tradeData.2", "AB,3,7,5")
@@ -87,14 +88,57 @@ def test_the_stream_carries_on_after_a_backfill_and_then_owns_the_archive(spark,
     candles.start_archive_candles(spark, archive, table, run, "2025/1/9").awaitTermination()
 
     for batch_job in (backfill_candles, resume_candles):
-        with pytest.raises(RuntimeError, match="already feeds"):
-            batch_job(archive, table, "2025/1/10")
-    assert resume_candles(archive, table, "2025/1/8") == []
+        assert batch_job(archive, table, "2025/1/10") == []
     second = StreamRun(str(tmp_path / "another checkpoint"))
-    with pytest.raises(StreamingQueryException, match="already feeds"):
-        candles.start_archive_candles(spark, archive, table, second).awaitTermination()
+    candles.start_archive_candles(spark, archive, table, second).awaitTermination()
     assert values(table.read(), "volume") == [(117,)] * 6
 
+    # These two lie on either side of files that were already taken.
+    write_archive_file(root, "2025/1/9/tradeData.1", "AB,3,1000,5")
+    write_archive_file(root, "2025/1/9/tradeData.4", "AB,3,10000,5")
+    backfill_candles(archive, table, "2025/1/9")
+    candles.start_archive_candles(spark, archive, table, run, "2025/1/9").awaitTermination()
+    assert values(table.read(), "volume") == [(11117,)] * 6
+
+
+def test_a_batch_that_failed_is_left_to_whichever_job_runs_next(spark, tmp_path, run):
+    root, table = tmp_path / "archive", candle_table(spark, str(tmp_path / "candles"))
+    archive, crashing = NumberedArchive(str(root)), CrashingTable(table, before={1})
+    for name, quantity in {"8/tradeData.9": 1, "9/tradeData.5": 10, "9/tradeData.6": 100}.items():
+        write_archive_file(root, f"2025/1/{name}", f"AB,3,{quantity},5")
+    start = partial(candles.start_archive_candles, spark, archive, crashing, run, "2025/1/10")
+    with pytest.raises(StreamingQueryException):
+        start(mark=5).awaitTermination()
+    assert FoldedFiles(table).next_mark() is None
+
+    backfill_candles(archive, table, "2025/1/10", mark=5)
+    write_archive_file(root, "2025/1/10/tradeData.7")
+    start(mark=5).awaitTermination()
+    assert values(table.read(), "volume") == [(100,)] * 6
+    assert FoldedFiles(table).next_mark() == 7
+
+
+def test_the_stream_does_not_open_backfilled_files(spark, tmp_path, run):
+    root, table = tmp_path / "archive", candle_table(spark, str(tmp_path / "candles"))
+    archive = NumberedArchive(str(root))
+    write_archive_file(root, "2025/1/9/tradeData.1", "AB,3,1,5")
+    backfill_candles(archive, table, "2025/1/9")
+    # A made-up checksum file that does not match, so that opening the data would fail.
+    (root / "2025/1/9/.tradeData.1.crc").write_bytes(b"crc\0" + (512).to_bytes(4) + bytes(4))
+    write_archive_file(root, "2025/1/9/tradeData.2", "AB,3,10,5")
+    candles.start_archive_candles(spark, archive, table, run).awaitTermination()
+    assert values(table.read(), "volume") == [(11,)] * 6
+
+
+def test_a_repeated_archive_batch_makes_up_a_mirrors_missing_copy(spark, tmp_path, run):
+    write_archive_file(tmp_path / "archive", "2025/1/9/tradeData.1", "AB,3,7,5")
+    table, store = (candle_table(spark, str(tmp_path / name)) for name in ("table", "store"))
+    start = partial(candles.start_archive_candles, spark, NumberedArchive(f"{tmp_path}/archive"))
+    with pytest.raises(StreamingQueryException):
+        start(CrashingTable(table, after={1}), run).awaitTermination()
+    start(MirroredTable(table, store), run).awaitTermination()
+    assert values(store.read(), "volume") == [(7,)] * 6
+
 
 def test_the_stream_remembers_the_mark_that_it_was_given(spark, tmp_path, run):
     root, table = tmp_path / "archive", candle_table(spark, str(tmp_path / "candles"))
