@@ -19,21 +19,23 @@ from tapetalk.functions.instants import parse_day, parse_instant
 from tapetalk.jobs import candles as candle_jobs
 from tapetalk.jobs import trades as trade_jobs
 from tapetalk.jobs.posts import rebuild_mention_history
+from tapetalk.jobs.rollover import PostTables, roll_over
 from tapetalk.jobs.system import System
 from tapetalk.operators import dashboard
 from tapetalk.plans.catalog import all_plans
 from tapetalk.schemas import CAPTURED
 from tapetalk.session import build_session
 from tapetalk.sources.archive import DEFAULT_FILE_PREFIX, NumberedArchive, PartitionedArchive
+from tapetalk.sources.keyed_table import KeyedTable
+from tapetalk.sources.stores import MirroredTable, ServingStore, StoreBackedTable
 from tapetalk.sources.tables import (
     LAYOUTS,
     AdditiveTable,
-    MirroredTable,
-    ServingStore,
     blocks_between,
     candle_table,
     mention_table,
     open_table,
+    post_table,
 )
 from tapetalk.sources.topics import open_topic
 from tapetalk.sources.watchlist import read_watchlist
@@ -52,11 +54,19 @@ Command = Callable[[SparkSession, Arguments], DataFrame | StreamingQuery | None]
 
 
 def serving_store(text: str) -> ServingStore:
-    """Read a store from a JSON object: its `format`, beside the data source's own options."""
-    options = {name: str(value) for name, value in dict(json.loads(text)).items()}
-    if "format" not in options:
+    """Read a store from a JSON object: its `format`, beside the data source's own options.
+
+    An object under `candles`, `mentions` or `posts` holds options for that table alone.
+    """
+
+    def as_text(options: dict) -> dict[str, str]:
+        return {name: str(value) for name, value in dict(options).items()}
+
+    given = dict(json.loads(text))
+    if "format" not in given:
         raise ValueError("a store needs a format")
-    return ServingStore(options.pop("format"), options)
+    own = {kind: as_text(given.pop(kind)) for kind in LAYOUTS if kind in given}
+    return ServingStore(str(given.pop("format")), as_text(given), own)
 
 
 _TOPIC = {"type": open_topic, "required": True, "help": "a folder, or kafka://servers/topic"}
@@ -99,6 +109,9 @@ _OPTIONS: dict[str, dict] = {
     "arguments": {"type": json.loads, "default": {}, "help": "the plan's arguments, as JSON"},
     "output": {"help": "write the result to this new Parquet folder, instead of printing CSV"},
     "quarantine": {"help": "a table's folder, for the trades that no line can carry"},
+    "cutoff": _TIME | {"required": True},
+    "history": {"required": True, "help": "the folder with the historical posts and mentions"},
+    "journal": {"help": "the progress folder of tables that live in --store alone"},
     "store": {
         "type": serving_store,
         "help": 'a serving store, such as {"format": "orc", "path": "/serving/{table}"}',
@@ -120,8 +133,16 @@ def command(*options: str) -> Callable[[Command], Command]:
 
 def question(*options: str) -> Callable[[Command], Command]:
     """A `command` that only reads tables, each from its folder or else from `--store`."""
-    relaxed = (f"{name}?" if name in LAYOUTS else name for name in options)
-    return command(*relaxed, "store", "output")
+    return command(*_with_optional_tables(options), "history?", "store", "output")
+
+
+def table_job(*options: str) -> Callable[[Command], Command]:
+    """A `command` that adds to tables, each in its folder, in `--store`, or in both."""
+    return command(*_with_optional_tables(options), "store", "journal")
+
+
+def _with_optional_tables(options: Sequence[str]) -> list[str]:
+    return [f"{name}?" if name in LAYOUTS else name for name in options]
 
 
 @command("feed", "watchlist", "pairs", "trade-topic", "quarantine", "checkpoint", "interval")
@@ -146,9 +167,7 @@ def archive_trades(spark: SparkSession, given: Arguments) -> StreamingQuery:
     return start_trade_archiver(spark, given.trade_topic, archive, _run(given))
 
 
-@command(
-    "archive", "layout", "prefix", "candles", "start-day", "mark", "store", "checkpoint", "interval"
-)
+@table_job("archive", "layout", "prefix", "candles", "start-day", "mark", "checkpoint", "interval")
 def stream_candles(spark: SparkSession, given: Arguments) -> StreamingQuery:
     """Fold archive files into the candle table as they appear, also after a backfill."""
     table, run = _writable(spark, given, "candles"), _run(given)
@@ -157,14 +176,14 @@ def stream_candles(spark: SparkSession, given: Arguments) -> StreamingQuery:
     )
 
 
-@command("trade-topic", "candles", "store", "checkpoint", "interval")
+@table_job("trade-topic", "candles", "checkpoint", "interval")
 def live_candles(spark: SparkSession, given: Arguments) -> StreamingQuery:
     """Build candles straight from the trade topic, into a table of their own."""
     table = _writable(spark, given, "candles")
     return start_live_candles(spark, given.trade_topic, table, _run(given))
 
 
-@command("post-topic", "position", "posts", "mentions", "store", "checkpoint", "interval")
+@table_job("post-topic", "position", "posts", "mentions", "checkpoint", "interval")
 def stream_posts(spark: SparkSession, given: Arguments) -> StreamingQuery:
     """Store posts and keep the mention table current."""
     posts, mentions = _writable(spark, given, "posts"), _writable(spark, given, "mentions")
@@ -178,20 +197,18 @@ def catch_up(spark: SparkSession, given: Arguments) -> None:
     System(spark, given.root).catch_up(given.feed, given.post_topic, watchlist, given.pairs)
 
 
-@command("archive", "prefix", "candles", "start-day", "mark")
+@table_job("archive", "prefix", "candles", "start-day", "mark")
 def backfill_candles(spark: SparkSession, given: Arguments) -> None:
     """Fold a numbered archive into the candle table, from a start day on."""
     archive = NumberedArchive(given.archive, given.prefix)
-    table = candle_table(spark, given.candles)
-    candle_jobs.backfill_candles(archive, table, given.start_day, given.mark)
+    candle_jobs.backfill_candles(archive, _batch_candles(spark, given), given.start_day, given.mark)
 
 
-@command("archive", "prefix", "candles", "current-day", "mark")
+@table_job("archive", "prefix", "candles", "current-day", "mark")
 def resume_candles(spark: SparkSession, given: Arguments) -> None:
     """Fold in a numbered archive's new files of one day and the day before."""
     archive = NumberedArchive(given.archive, given.prefix)
-    table = candle_table(spark, given.candles)
-    candle_jobs.resume_candles(archive, table, given.current_day, given.mark)
+    candle_jobs.resume_candles(archive, _batch_candles(spark, given), given.current_day, given.mark)
 
 
 @command("trades", "candles", "start-day", "last-day")
@@ -208,6 +225,14 @@ def rebuild_mentions(spark: SparkSession, given: Arguments) -> None:
     rebuild_mention_history(given.post_topic, mention_table(spark, given.mentions))
 
 
+@command("posts", "mentions", "history", "cutoff")
+def rollover(spark: SparkSession, given: Arguments) -> None:
+    """Move old posts and ended mention buckets from the live tables to history."""
+    live = PostTables(post_table(spark, given.posts), mention_table(spark, given.mentions))
+    history = PostTables(_history(spark, given, "posts"), _history(spark, given, "mentions"))
+    roll_over(live, history, given.cutoff)
+
+
 @command("trade-topic", "root")
 def quarantine_trades(spark: SparkSession, given: Arguments) -> None:
     """Split the trade topic into accepted trades and rejected records."""
@@ -235,7 +260,7 @@ def export_table(spark: SparkSession, given: Arguments) -> None:
     """Copy a whole table to a serving store, to fill it at first or after a batch job."""
     if given.store is None:
         raise SystemExit("export-table needs --store")
-    given.store.table(spark, given.kind).upsert(open_table(spark, given.kind, given.root).read())
+    given.store.load(given.kind, open_table(spark, given.kind, given.root).read())
 
 
 @question("mentions", "posts", "now", "minutes", "symbol-limit", "tweet-limit")
@@ -243,7 +268,7 @@ def overview(spark: SparkSession, given: Arguments) -> DataFrame:
     """Show the most mentioned symbols of the last minutes, and the newest posts."""
     now, look_back = given.now or datetime.now(UTC), timedelta(minutes=given.minutes)
     mentions = _stored(spark, given, "mentions", blocks_between(now - look_back))
-    if given.posts:
+    if given.posts and not given.history:
         posts = open_table(spark, "posts", given.posts).read_last(given.tweet_limit)
     else:
         posts = _stored(spark, given, "posts")
@@ -319,15 +344,33 @@ def _print_csv(result: DataFrame) -> None:
 
 
 def _writable(spark: SparkSession, given: Arguments, kind: str) -> AdditiveTable:
-    table = open_table(spark, kind, getattr(given, kind))
-    return MirroredTable(table, given.store.table(spark, kind)) if given.store else table
+    if folder := getattr(given, kind):
+        table = open_table(spark, kind, folder)
+        return MirroredTable(table, given.store.table(spark, kind)) if given.store else table
+    if not (given.store and given.journal):
+        raise SystemExit(f"give --{kind}, or --store with --journal")
+    return StoreBackedTable(spark, given.store, kind, f"{given.journal}/{kind}")
+
+
+def _batch_candles(spark: SparkSession, given: Arguments) -> AdditiveTable:
+    # A mirror relies on a failed batch being repeated, which only a stream does.
+    if given.candles and given.store:
+        raise SystemExit("give either --candles or --store; export-table copies one to the other")
+    return _writable(spark, given, "candles")
+
+
+def _history(spark: SparkSession, given: Arguments, kind: str) -> KeyedTable:
+    return open_table(spark, kind, f"{given.history}/{kind}")
 
 
 def _stored(
     spark: SparkSession, given: Arguments, kind: str, blocks: range | None = None
 ) -> DataFrame:
     if folder := getattr(given, kind):
-        return open_table(spark, kind, folder).read(blocks)
+        table = open_table(spark, kind, folder)
+        if given.history and kind != "candles":
+            return table.read_with(_history(spark, given, kind), blocks)
+        return table.read(blocks)
     if given.store is None:
         raise SystemExit(f"give --{kind} or --store")
     return given.store.table(spark, kind).read()

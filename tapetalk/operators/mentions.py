@@ -54,6 +54,13 @@ def surviving_posts(posts: DataFrame) -> DataFrame:
     return posts.groupBy(*POST_KEY).agg(newest).select(*POST_KEY, "newest.content", "newest.seq")
 
 
+def posts_beside_mentions(posts: DataFrame, mentions: DataFrame) -> DataFrame:
+    """The rows of both tables, told apart by `table_name`. Posts get the frequency `raw`."""
+    sums = mentions.selectExpr("'mentions' AS table_name", *ROLLUP_KEY, "tweet_count", "sentiment")
+    texts = posts.selectExpr("'posts' AS table_name", "'raw' AS frequency", *POST_KEY, "content")
+    return sums.unionByName(texts, allowMissingColumns=True)
+
+
 def distinct_posts(posts: DataFrame, *columns: str) -> DataFrame:
     """Each post once, as its `seq` and `columns`. Rows that share a `seq` are redeliveries."""
     return posts.select("seq", *columns).distinct()

@@ -10,14 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapetalk.functions.grains import utc_date
-from tapetalk.functions.instants import parse_day
+from tapetalk.functions.instants import parse_day, parse_instant
 from tapetalk.jobs.candles import backfill_candles
+from tapetalk.jobs.rollover import PostTables, roll_over
 from tapetalk.jobs.system import System
 from tapetalk.jobs.trades import quarantine_table
 from tapetalk.operators import ingest
-from tapetalk.operators.candles import SERIES_KEY
+from tapetalk.operators.candles import SERIES_KEY, stack_rollups
 from tapetalk.operators.dashboard import candles_with_mentions
-from tapetalk.operators.mentions import score_posts
+from tapetalk.operators.mentions import posts_beside_mentions, score_posts
 from tapetalk.schemas import OHLCV, POST, ROLLUP_KEY, TRADE, TRADE_FIELDS
 from tapetalk.sources.archive import PartitionedArchive, numbered_file_columns
 from tapetalk.sources.capture import Capture
@@ -25,14 +26,8 @@ from tapetalk.sources.folded_files import FoldedFiles
 from tapetalk.sources.keyed_table import KeyedTable
 from tapetalk.sources.replay import Replay, unpack_archive
 from tapetalk.sources.scratch import scratch_folder
-from tapetalk.sources.tables import (
-    MirroredTable,
-    ServingStore,
-    candle_table,
-    mention_table,
-    open_table,
-    post_table,
-)
+from tapetalk.sources.stores import MirroredTable, ServingStore, StoreBackedTable
+from tapetalk.sources.tables import LAYOUTS, candle_table, mention_table, open_table, post_table
 from tapetalk.sources.topics import FolderTopic
 from tapetalk.streaming import candles, live_views, posts, trades
 from tapetalk.streaming.drills import CrashingTable, run_replay, run_through_crashes
@@ -193,6 +188,58 @@ def serving_store_chart(
     return candles_with_mentions(*minutes).select(*SERIES_KEY, *OHLCV, "tweet_count")
 
 
+def connector_store_job(
+    spark: SparkSession,
+    data_dir: str,
+    start_day: str = "2024/12/20",
+    store_format: str = "parquet",
+    table_options: Mapping[str, Mapping[str, str]] | None = None,
+) -> DataFrame:
+    """All three tables of an external store, after the candle and post jobs have run against it."""
+    capture, (root, run) = Capture(spark, data_dir), _workspace(spark)
+    in_scratch = {kind: {"path": f"{root}/store/{kind}"} for kind in LAYOUTS}
+    store = ServingStore(store_format, table_options=table_options or in_scratch)
+    for kind in LAYOUTS:
+        store.load(kind, capture.table(f"stored_{kind}"))
+    prices, kept, mentions = (
+        StoreBackedTable(spark, store, kind, f"{root}/journal/{kind}")
+        for kind in ("candles", "posts", "mentions")
+    )
+    archive, _ = unpack_archive(capture.table("archive_lines"))
+    backfill_candles(archive, prices, start_day)
+    source = Replay(capture.table("post_records"))
+    job = partial(posts.start_post_job, spark, source.topic(), kept, mentions, run, "earliest")
+    run_replay(job, source)
+    return stack_rollups(
+        prices.store.read().selectExpr("'candles' AS table_name", *ROLLUP_KEY, *OHLCV),
+        posts_beside_mentions(kept.store.read(), mentions.store.read()),
+    )
+
+
+def live_table_rollover(
+    spark: SparkSession, data_dir: str, cutoff: str = "2025-01-08T00:00:00.000Z"
+) -> DataFrame:
+    """The live and history tables of the post job, rolled over before and after it has run."""
+    capture, (root, run) = Capture(spark, data_dir), _workspace(spark)
+    kept = capture.restore_posts(f"{root}/live/posts")
+    mentions = capture.restore_mentions(f"{root}/live/mentions")
+    live, old = PostTables(kept, mentions), f"{root}/history"
+    history = PostTables(post_table(spark, f"{old}/posts"), mention_table(spark, f"{old}/mentions"))
+    source = Replay(capture.table("post_records"), batches=2)
+    job = partial(posts.start_post_job, spark, source.topic(), kept, mentions, run, "earliest")
+
+    roll_over(live, history, parse_instant(cutoff))
+    run_replay(job, source)
+    roll_over(live, history, parse_instant(cutoff))
+
+    def rows(tables: PostTables, place: str) -> DataFrame:
+        both = posts_beside_mentions(tables.posts.read(), tables.mentions.read())
+        values = "tweet_count", "sentiment", "content"
+        return both.select("table_name", *ROLLUP_KEY, F.lit(place).alias("place"), *values)
+
+    return rows(live, "live").union(rows(history, "history"))
+
+
 def running_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running mention totals at the end of the post stream."""
     root, run = _workspace(spark)

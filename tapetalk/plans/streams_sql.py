@@ -1,5 +1,6 @@
 """The results of `plans.streams`, stated in DuckDB SQL as single passes over the whole input."""
 
+from tapetalk.plans.jobs_sql import CANDLE_BACKFILL_JOB, RECENT_POSTS_UPSERT
 from tapetalk.plans.shared_sql import (
     ARCHIVE_LINES,
     ARCHIVE_TRADES,
@@ -13,6 +14,7 @@ from tapetalk.plans.shared_sql import (
     TRADES,
     candles,
     color,
+    grains,
     mentions,
     merged_candles,
     merged_mentions,
@@ -71,6 +73,29 @@ FEED_TO_DASHBOARD = _chart(_WATCHED_FEED, "trade_time, price", "hour")
 
 SERVING_STORE_CHART = _chart(TOPIC_TRADES, "trade_time, seq", "minute")
 
+_POST_JOB_TABLES = f"""(
+    SELECT 'mentions' AS table_name, * FROM ({POST_STREAM_JOB})
+    UNION ALL BY NAME
+    SELECT 'posts' AS table_name, 'raw' AS frequency, * FROM ({RECENT_POSTS_UPSERT}))"""
+
+CONNECTOR_STORE_JOB = f"""
+SELECT 'candles' AS table_name, * FROM ({CANDLE_BACKFILL_JOB})
+UNION ALL BY NAME
+SELECT * FROM {_POST_JOB_TABLES}
+"""
+
+LIVE_TABLE_ROLLOVER = f"""
+WITH ends AS (
+    SELECT t.*, date_trunc(grains.frequency, recorded_time) + ('1 ' || grains.frequency)::INTERVAL
+               AS bucket_end
+    FROM {_POST_JOB_TABLES} t LEFT JOIN {grains()} ON grains.frequency = t.frequency)
+SELECT table_name, symbol, frequency, recorded_time,
+       CASE WHEN table_name = 'posts' AND recorded_time < '2025-01-08' THEN 'history'
+            WHEN bucket_end <= '2025-01-08' THEN 'history' ELSE 'live' END AS place,
+       tweet_count, sentiment, content
+FROM ends
+"""
+
 RUNNING_MENTIONS = f"SELECT * FROM {mentions(POSTS)}"
 
 SLIDING_TRENDING_STREAM = f"""

@@ -24,7 +24,7 @@ from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
 from typing import Literal
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampType
 
@@ -62,6 +62,8 @@ class _Manifest:
     version: int = 0
     layers: tuple[_Layer, ...] = ()
     progress: Progress = field(default_factory=dict)
+    # The progress that another table commits when it takes the rows last moved out of this one.
+    last_move: Progress = field(default_factory=dict)
 
 
 def reached(committed: Progress, progress: Progress | None) -> bool:
@@ -71,6 +73,29 @@ def reached(committed: Progress, progress: Progress | None) -> bool:
     )
 
 
+def block_ranges(rows: DataFrame, block: str, position: str) -> dict[int, str]:
+    """For each `block` of `rows`, SQL that tests for their range of `position` in it.
+
+    `position` names an integer or timestamp column.
+    """
+    is_time = rows.schema[position].dataType == TimestampType()
+    number, value = ("unix_micros", "timestamp_micros") if is_time else ("bigint", "bigint")
+    ranges = rows.groupBy(F.expr(block)).agg(
+        F.expr(f"min({number}({position}))"), F.expr(f"max({number}({position}))")
+    )
+    return {
+        found: f"{position} BETWEEN {value}({low}L) AND {value}({high}L)"
+        for found, low, high in ranges.collect()
+    }
+
+
+def within(rows: DataFrame, ranges: Mapping[int, str]) -> DataFrame:
+    """At least those of `rows` that lie in one of the `block_ranges`."""
+    if len(ranges) > _MAX_RANGES:
+        return rows
+    return rows.where(" OR ".join(ranges.values()) or "false")
+
+
 class KeyedTable:
     """The table in the folder `path`, with one row per `key`.
 
@@ -81,6 +106,8 @@ class KeyedTable:
 
     # The generation of a layer that holds the whole table. Only `compact` rewrites such a layer.
     _BASE = -1
+    # The generation of a layer that `move_to` has set apart. Nothing rewrites such a layer.
+    _LEAVING = -2
 
     def __init__(
         self,
@@ -123,17 +150,22 @@ class KeyedTable:
 
         `position` names the integer or timestamp key column whose range is meant.
         """
-        is_time = self.schema[position].dataType == TimestampType()
-        number, value = ("unix_micros", "timestamp_micros") if is_time else ("bigint", "bigint")
-        ranges = rows.groupBy(F.expr(self._block)).agg(
-            F.expr(f"min({number}({position}))"), F.expr(f"max({number}({position}))")
+        ranges = block_ranges(rows, self._block, position)
+        return within(self.read(ranges.keys()), ranges)
+
+    def read_with(self, other: KeyedTable, blocks: Container[int] | None = None) -> DataFrame:
+        """`read` as if nothing had been moved to `other`, also while a move is unfinished."""
+        mine, theirs = self._latest(), other._latest()
+        while (newer := self._latest()) != mine:
+            mine, theirs = newer, other._latest()
+        arrived = reached(theirs.progress, mine.last_move)
+        layers = [one for one in mine.layers if not arrived or one.generation != self._LEAVING]
+        held, all_theirs = (
+            {block for layer in side for block in layer.blocks if blocks is None or block in blocks}
+            for side in (layers, theirs.layers)
         )
-        tests = {
-            block: f"{position} BETWEEN {value}({low}L) AND {value}({high}L)"
-            for block, low, high in ranges.collect()
-        }
-        near = self.read(tests.keys())
-        return near.where(" OR ".join(tests.values())) if 0 < len(tests) <= _MAX_RANGES else near
+        shared = self._combine(layers, held).union(other._combine(theirs.layers, held))
+        return other._combine(theirs.layers, all_theirs - held).unionByName(self._fold(shared))
 
     def progress(self) -> dict[str, int]:
         """The furthest position that has been committed under each name."""
@@ -162,12 +194,40 @@ class KeyedTable:
         if not reached(manifest.progress, progress):
             self._commit(manifest, [self._write(manifest, rows, "inserted", self._BASE)], progress)
 
+    def advance(self, progress: Progress) -> None:
+        """Commit `progress` without changing a row."""
+        manifest = self._latest()
+        self._commit(manifest, manifest.layers, progress)
+
+    def move_to(self, other: KeyedTable, condition: Column) -> None:
+        """Add the rows that meet `condition` to `other`, and only then drop them here.
+
+        They are first set apart in a layer of their own. If the move fails after that, the next one
+        starts by finishing it with exactly those rows, whatever was added here in between.
+        """
+        if self._files.uri(self.path) == other._files.uri(other.path):
+            raise ValueError(f"the table at {self.path} cannot move rows to itself")
+        self._finish_move(other)
+        manifest = self._latest()
+        rows = self._combine(manifest.layers)
+        if rows.where(condition).isEmpty():
+            return
+        layers = [
+            self._write(manifest, rows.where(condition), "inserted", self._LEAVING),
+            self._write(manifest, rows.where(~condition.eqNullSafe(True)), "inserted", self._BASE),
+        ]
+        name = next(iter(manifest.last_move), f"moves/{uuid.uuid4().hex}")
+        self._commit(replace(manifest, last_move={name: manifest.version + 1}), layers, None)
+        self._finish_move(other)
+
     def compact(self) -> None:
         """Rewrite the table as one layer in key order.
 
         It is then read without a shuffle, and a lookup finds its rows in one or two files.
         """
         manifest = self._latest()
+        if any(layer.generation == self._LEAVING for layer in manifest.layers):
+            raise RuntimeError(f"finish moving rows out of {self.path} before compacting it")
         rows = self._with_block(self._combine(manifest.layers))
         ordered = rows.repartitionByRange(*self._file_order)
         self._commit(manifest, [self._write(manifest, ordered, "inserted", self._BASE)], None)
@@ -182,11 +242,21 @@ class KeyedTable:
         folders = self._files.folders(f"{self.path}/data/layer=*")
         return [folder for folder in folders if folder.rsplit("/", 1)[-1] not in live]
 
-    def _append(self, rows: DataFrame, kind: _Kind, progress: Progress | None) -> DataFrame:
+    def _finish_move(self, other: KeyedTable) -> None:
+        manifest = self._latest()
+        if manifest.layers and manifest.layers[0].generation == self._LEAVING:
+            leaving, *staying = manifest.layers
+            # No key repeats among these rows, so they count as a layer that was already merged.
+            other._append(self._combine([leaving]), "added", manifest.last_move, generation=1)
+            self._commit(manifest, staying, None)
+
+    def _append(
+        self, rows: DataFrame, kind: _Kind, progress: Progress | None, generation: int = 0
+    ) -> DataFrame:
         manifest = self._latest()
         if reached(manifest.progress, progress):
             return rows
-        written = self._write(manifest, rows, kind)
+        written = self._write(manifest, rows, kind, generation)
         layers = [*manifest.layers, written]
         while len(layers) >= LAYERS_PER_MERGE:
             newest = layers[-LAYERS_PER_MERGE:]
@@ -272,7 +342,7 @@ class KeyedTable:
         positions = dict(manifest.progress)
         for name, position in (progress or {}).items():
             positions[name] = max(position, positions.get(name, position))
-        committed = _Manifest(manifest.version + 1, tuple(layers), positions)
+        committed = _Manifest(manifest.version + 1, tuple(layers), positions, manifest.last_move)
         text = json.dumps(asdict(committed))
         self._files.publish_text(self._manifest_path(committed.version), text)
         self._manifest = committed
@@ -288,7 +358,7 @@ class KeyedTable:
         if version != self._manifest.version:
             stored = json.loads(self._files.read_text(self._manifest_path(version)))
             layers = tuple(_Layer(**layer) for layer in stored["layers"])
-            self._manifest = _Manifest(version, layers, stored["progress"])
+            self._manifest = _Manifest(**stored | {"layers": layers})
         return self._manifest
 
     def _folder(self, layer: _Layer) -> str:

@@ -1,16 +1,12 @@
-"""The system's three stored tables, and their counterparts in a serving store."""
+"""The system's three stored tables. `stores` has their counterparts in an external store."""
 
 from __future__ import annotations
 
 import sys
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
 from datetime import datetime
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, SparkSession
 
 from tapetalk.operators.candles import fold_candles
 from tapetalk.operators.mentions import fold_mentions, surviving_posts
@@ -25,14 +21,13 @@ LAYOUTS = {
 }
 
 _WEEK_SECONDS = 7 * 24 * 3600
-_FILE_FORMATS = ("parquet", "orc")
+WEEK_BLOCK = f"floor(unix_seconds(recorded_time) / {_WEEK_SECONDS})"
 
 
 def open_table(spark: SparkSession, kind: str, path: str) -> KeyedTable:
     """The table of a `kind` in `LAYOUTS`, partitioned into blocks of seven days."""
     schema, key, fold = LAYOUTS[kind]
-    week = f"floor(unix_seconds(recorded_time) / {_WEEK_SECONDS})"
-    return KeyedTable(spark, path, schema, key, fold=fold, block=week)
+    return KeyedTable(spark, path, schema, key, fold=fold, block=WEEK_BLOCK)
 
 
 def blocks_between(start: datetime, end: datetime | None = None) -> range:
@@ -80,72 +75,3 @@ class TotalsTable(Protocol):
 
     def upsert(self, totals: DataFrame, progress: Progress | None = None) -> None:
         """Put `totals` in place of the rows with the same key."""
-
-
-@dataclass(frozen=True)
-class ConnectorTable:
-    """A table behind a Spark connector whose appends overwrite by primary key, like Cassandra's.
-
-    Such a store cannot add rows up, so it is given absolute totals. Writing those twice is
-    harmless, and no progress needs storing. `columns` maps our names to the store's.
-
-    For a format that only ever appends, give `latest_by`. Rows are then stamped with the time of
-    writing, and reads keep the latest row for each value of those columns.
-    """
-
-    spark: SparkSession
-    columns: Mapping[str, str]
-    options: Mapping[str, str] = field(default_factory=dict)
-    format: str = "org.apache.spark.sql.cassandra"
-    latest_by: Sequence[str] = ()
-
-    def read(self) -> DataFrame:
-        stored = self.spark.read.format(self.format).options(**self.options).load()
-        if self.latest_by:
-            versions = Window.partitionBy(*(self.columns[name] for name in self.latest_by))
-            age = F.row_number().over(versions.orderBy(F.desc("written_at")))
-            stored = stored.withColumn("age", age).where("age = 1")
-        return stored.select(*self.columns.values()).toDF(*self.columns)
-
-    def upsert(self, totals: DataFrame, progress: Progress | None = None) -> None:
-        rows = totals.select(*self.columns).toDF(*self.columns.values())
-        if self.latest_by:
-            rows = rows.withColumn("written_at", F.current_timestamp())
-        rows.write.format(self.format).options(**self.options).mode("append").save()
-
-
-@dataclass(frozen=True)
-class ServingStore:
-    """A Spark data source and its `options`, in which `{table}` stands for a table's kind."""
-
-    format: str
-    options: Mapping[str, str]
-
-    def table(self, spark: SparkSession, kind: str) -> ConnectorTable:
-        """The store's copy of the table of a `kind` in `LAYOUTS`."""
-        schema, key, _ = LAYOUTS[kind]
-        columns = {name: name for name in StructType.fromDDL(schema).names}
-        options = {name: value.replace("{table}", kind) for name, value in self.options.items()}
-        latest_by = key if self.format in _FILE_FORMATS else ()
-        return ConnectorTable(spark, columns, options, self.format, latest_by)
-
-
-class MirroredTable:
-    """One of the three tables, whose changed rows are copied to a serving `store`.
-
-    The copy is made even when the table skips a repeated batch, since the first attempt may have
-    failed between the two writes.
-    """
-
-    def __init__(self, table: KeyedTable, store: TotalsTable) -> None:
-        self.spark, self.path = table.spark, table.path
-        self.table, self.store = table, store
-
-    def progress(self) -> dict[str, int]:
-        return self.table.progress()
-
-    def add(self, partials: DataFrame, progress: Progress | None = None) -> DataFrame:
-        added = self.table.add(partials, progress)
-        nearby = self.table.read_near(added, "recorded_time")
-        self.store.upsert(nearby.join(added, list(self.table.key), "semi"), progress)
-        return added

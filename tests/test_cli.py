@@ -68,6 +68,30 @@ def test_jobs_feed_a_serving_store_and_questions_print_all_of_it(spark, tmp_path
         assert [row["content"] for row in newest] == [essay, "first"]
 
 
+def test_jobs_can_keep_their_tables_in_a_store_alone(spark, tmp_path, run, capsys):
+    store = '--store {"format":"json","path":"~/store/{table}","candles":{"path":"~/bars"}}'
+    records(spark, ['"ab","buy"'] * 3).write.parquet(f"{tmp_path}/talk")
+    write_archive_file(tmp_path / "old", "2024/1/1/tradeData.7", "AB,5,1,1704067200000")
+    for _ in range(2):
+        run(f"backfill-candles --archive ~/old --start-day 2024/1/1 {store} --journal ~/j")
+        source = "--post-topic ~/talk --position earliest --checkpoint ~/1"
+        run(f"stream-posts {source} {store} --journal ~/j")
+    run(f"price-series --symbol ab --frequency day {store}")
+    (day,) = csv.DictReader(capsys.readouterr().out.splitlines())
+    assert (day["volume"], day["tweet_count"]) == ("1.0", "3")
+    assert list((tmp_path / "bars").glob("*.json"))
+
+
+def test_questions_see_rolled_over_rows_through_the_history(spark, tmp_path, run, capsys):
+    days = [(n, at("2024-01-01") + timedelta(days=n), b'"ab","buy"') for n in (0, 1, 30)]
+    frame(spark, RECORD, days).write.parquet(f"{tmp_path}/talk")
+    run("rebuild-mentions --post-topic ~/talk --mentions ~/m")
+    run("rollover --posts ~/p --mentions ~/m --history ~/h --cutoff 2024-01-02T00:00:00.0Z")
+    for option, buckets in [("", 2), ("--history ~/h", 3)]:
+        run(f"mention-series --mentions ~/m --symbol ab --frequency day {option}")
+        assert len(list(csv.DictReader(capsys.readouterr().out.splitlines()))) == buckets
+
+
 def test_a_plan_takes_its_arguments_as_json(spark, tmp_path, captures, run):
     data = f"{captures}/sf0.001"
     run(f'plan --name latest_posts --data {data} --arguments {{"limit":3}} --output ~/out')
@@ -79,6 +103,7 @@ def test_a_plan_takes_its_arguments_as_json(spark, tmp_path, captures, run):
     [
         "backfill-candles --archive ~/a --candles ~/c",
         "backfill-candles --archive ~/a --candles ~/c --start-day 2024-01-01",
+        "backfill-candles --archive ~/a --start-day 2024/1/1",
         "trending --mentions ~/m --start 2024-01-01 --end 2024-01-02T00:00:00.0Z",
         "mention-series --mentions ~/m --symbol ab --frequency daily",
         "overview --mentions ~/m --posts ~/p --symbol-limit ten",

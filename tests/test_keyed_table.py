@@ -12,7 +12,8 @@ from tapetalk.operators.dashboard import latest_posts
 from tapetalk.schemas import POST
 from tapetalk.sources import keyed_table
 from tapetalk.sources.keyed_table import KeyedTable
-from tapetalk.sources.tables import ConnectorTable, blocks_between, post_table
+from tapetalk.sources.stores import ConnectorTable
+from tapetalk.sources.tables import blocks_between, post_table
 from tests.rows import at, frame, values
 
 SCHEMA = "name string, total bigint"

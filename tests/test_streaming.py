@@ -19,7 +19,8 @@ from tapetalk.schemas import CAPTURED, POST, RECORD, TRADE
 from tapetalk.sources.archive import NumberedArchive, PartitionedArchive
 from tapetalk.sources.folded_files import FoldedFiles
 from tapetalk.sources.replay import Replay
-from tapetalk.sources.tables import MirroredTable, candle_table, mention_table, post_table
+from tapetalk.sources.stores import MirroredTable
+from tapetalk.sources.tables import candle_table, mention_table, post_table
 from tapetalk.sources.topics import FolderTopic, stream_folder
 from tapetalk.streaming import candles, live_views, posts, trades
 from tapetalk.streaming.drills import CrashingTable, run_replay, run_through_crashes
