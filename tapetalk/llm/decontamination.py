@@ -100,22 +100,31 @@ def _words(text: bytes) -> list[bytes]:
 
 
 def _window_set(items: DataFrame, width: int) -> tuple[list, list[bytes], dict]:
-    """The items' ids and folded texts, and per window length the sorted hashes with their items."""
+    """The items' ids and folded texts, and a table for each window length.
+
+    Its rows are the sorted hashes, each item that holds them, and the byte at which it first does.
+    """
     table = items.toArrow()
     ids, texts, found = table["item_id"].to_pylist(), [], defaultdict(list)
     for first, chunk in chunks(table["text"]):
         split = [_words(text) for text in chunk]
         texts += [b" %b " % b" ".join(words) for words in split]
+        spaces = (np.frombuffer(text, np.uint8) == ord(" ") for text in texts[first:])
+        offsets = np.concatenate([word_starts(is_space) - 1 for is_space in spaces])
         words = HashedWords(split)
         lengths = np.minimum(words.counts, width)
         for length in np.unique(lengths[lengths > 0]).tolist():
-            owners, _, hashes = words.windows(length)
-            pairs = np.column_stack([hashes.view(np.int64), first + owners])
-            found[length].append(pairs[lengths[owners] == length])
-    tables = {
-        length: np.unique(np.vstack(pairs), axis=0).T.copy() for length, pairs in found.items()
-    }
-    return ids, texts, tables
+            owners, starts, hashes = words.windows(length)
+            entries = hashes.view(np.int64), first + owners, offsets[words.firsts[owners] + starts]
+            found[length].append(np.stack(entries)[:, lengths[owners] == length])
+    return ids, texts, {length: _first_places(np.hstack(some)) for length, some in found.items()}
+
+
+def _first_places(entries: np.ndarray) -> np.ndarray:
+    """`entries`, which come in text order, sorted by hash and with each (hash, item) once."""
+    entries = entries[:, np.argsort(entries[0], kind="stable")]
+    differs = (entries[:2, 1:] != entries[:2, :-1]).any(axis=0)
+    return np.ascontiguousarray(entries[:, np.append(True, differs)])
 
 
 def _marks(windows: Broadcast) -> Column:
@@ -131,21 +140,33 @@ def _scan(texts: list[bytes], ids: list, items: list[bytes], tables: dict) -> It
     """The word count, the hit words and the ids of the items found, for each text."""
     split = [_words(text) for text in texts]
     words = HashedWords(split)
-    hit_words, hit_items = defaultdict(set), defaultdict(set)
-    for length, (known, holders) in tables.items():
+    hit_words, hit_windows, holders_of = defaultdict(set), defaultdict(set), {}
+    for length, table in tables.items():
         owners, starts, hashes = words.windows(length)
-        hashes = hashes.view(np.int64)
+        known, hashes = table[0], hashes.view(np.int64)
         firsts = np.searchsorted(known, hashes)
         matches = np.flatnonzero(known.take(firsts, mode="clip") == hashes)
         lasts = np.searchsorted(known, hashes[matches], "right")
         found = np.column_stack([owners[matches], starts[matches], firsts[matches], lasts])
         for owner, start, first, last in found.tolist():
             window = b" %b " % b" ".join(split[owner][start : start + length])
-            if verified := [item for item in holders[first:last].tolist() if window in items[item]]:
+            if window not in holders_of:
+                holders_of[window] = _verified(window, table[1:, first:last], items)
+            if holders_of[window]:
                 hit_words[owner].update(range(start, start + length))
-                hit_items[owner].update(ids[item] for item in verified)
+                hit_windows[owner].add(window)
     for owner, count in enumerate(words.counts.tolist()):
-        yield count, np.array(sorted(hit_words[owner]), np.int32), sorted(hit_items[owner] - {None})
+        named = {ids[item] for window in hit_windows[owner] for item in holders_of[window]}
+        yield count, np.array(sorted(hit_words[owner]), np.int32), sorted(named - {None})
+
+
+def _verified(window: bytes, places: np.ndarray, items: list[bytes]) -> list[int]:
+    """The items at `places` that hold `window`. Only a hash collision makes it search a text."""
+    return [
+        item
+        for item, offset in zip(*places.tolist())
+        if items[item].startswith(window, offset) or window in items[item]
+    ]
 
 
 def _cut(texts: pa.Array, hit_words: pa.Array) -> pa.Array:

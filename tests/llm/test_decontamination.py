@@ -14,6 +14,7 @@ from tests.llm.corpus import (
     clashing_columns_survive,
     documents,
     plan_text,
+    prose,
     with_clashing_columns,
 )
 from tests.rows import frame, sorted_values, values
@@ -50,6 +51,15 @@ def test_marks_equal_those_of_a_full_comparison(spark, monkeypatch, max_bytes, c
     assert sorted_values(marked) == [(n, *brute_force(words, 5)) for n, words in enumerate(TEXTS)]
 
 
+def test_a_very_long_item_and_a_prompt_that_many_items_share(spark):
+    book, prompt = " ".join(prose(0, 50_000)), " ".join(prose(1, 10))
+    items = [book, *(f"{prompt} question{n}" for n in range(1, 2000))]
+    docs = documents(spark, [f"foreword {book}", f"{prompt} again " * 500])
+    marked = decontamination.mark_contamination(docs, frame(spark, ITEM, enumerate(items)))
+    counts = marked.selectExpr("doc_id", "n_words", "size(hit_words)", "size(item_ids)")
+    assert sorted_values(counts) == [(0, 50_001, 50_000, 1), (1, 5500, 5000, 1999)]
+
+
 def test_spans_or_documents_are_removed(spark):
     benchmark = frame(spark, ITEM, [(None, "What is 2+2?"), (1, None), (1, "größte Stadt")])
     rows = [(1, "Q: what IS 2 + 2? Four."), (1, "Die größte Stadt"), (None, "what is 2"), (2, None)]
