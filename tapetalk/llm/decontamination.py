@@ -12,7 +12,6 @@ listed once. See `documents` for nulls, repeated rows and other columns.
 
 from __future__ import annotations
 
-import math
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import reduce
@@ -25,10 +24,12 @@ from pyspark.sql import functions as F
 
 from tapetalk.llm.documents import KEY, document_key, unused_name, whole_text, with_findings
 from tapetalk.llm.words import HashedWords, chunks, without_words, word_starts
+from tapetalk.operators.running import sum_of, with_running
 from tapetalk.sources.scratch import materialize
 
 MAX_BROADCAST_BYTES = 16 << 20
 
+_ITEM_BYTES = "octet_length(concat_ws(' ', item_id, text))"
 _FOLD = bytes(code if code > 127 or chr(code).isalnum() else 32 for code in range(256)).lower()
 _MARKS = pa.struct(
     {"n_words": pa.int64(), "hit_words": pa.list_(pa.int32()), "item_ids": pa.list_(pa.string())}
@@ -44,7 +45,7 @@ def mark_contamination(
     """Add `n_words`, the `hit_words` inside any benchmark window, and those windows' `item_ids`.
 
     `benchmark` has `item_id` and `text`. `hit_words` are ascending positions from 0, and `item_ids`
-    are sorted strings. About `max_broadcast_bytes` of benchmark text are broadcast at a time.
+    are sorted strings. A broadcast holds at most `max_broadcast_bytes` of text, plus one item.
     """
     name = unused_name(docs, "marks")
     marked = _with_marks(docs, name, benchmark, width, max_broadcast_bytes)
@@ -67,6 +68,13 @@ def cut_contamination(docs: DataFrame, benchmark: DataFrame, width: int = 10) ->
     return marked.withColumn("text", cut).drop(name)
 
 
+def benchmark_parts(items: DataFrame, max_bytes: int) -> DataFrame:
+    """Give each item a `part`. Without its last item, a part has less than `max_bytes`."""
+    drawn = materialize(items.withColumn("draw", F.xxhash64("item_id", "text")))
+    placed = with_running(drawn, [], ["draw"], earlier=sum_of(_ITEM_BYTES))
+    return materialize(placed.selectExpr("item_id", "text", f"earlier DIV {max_bytes} AS part"))
+
+
 def _with_marks(
     docs: DataFrame, name: str, benchmark: DataFrame, width: int, max_bytes: int
 ) -> DataFrame:
@@ -74,15 +82,12 @@ def _with_marks(
         raise ValueError("width must be positive")
     context = docs.sparkSession.sparkContext
     items = benchmark.select(F.col("item_id").cast("string"), whole_text().alias("text")).distinct()
-    size = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")))).first()[0]
-    parts = math.ceil((size or 1) / max_bytes)
-    if parts == 1:
+    if items.selectExpr(f"coalesce(sum({_ITEM_BYTES}), 0)").first()[0] <= max_bytes:
         return docs.withColumn(name, _marks(context.broadcast(_window_set(items, width))))
 
-    findings = []
-    for part in range(parts):
-        share = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part)
-        windows = context.broadcast(_window_set(share, width))
+    parts, findings = benchmark_parts(items, max_bytes), []
+    for (part,) in sorted(parts.select("part").distinct().collect()):
+        windows = context.broadcast(_window_set(parts.where(F.col("part") == part), width))
         marked = docs.select(*document_key(), _marks(windows).alias("marks"))
         findings.append(materialize(marked.select(*KEY, "marks.*")))
         windows.destroy()

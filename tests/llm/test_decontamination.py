@@ -60,6 +60,14 @@ def test_a_very_long_item_and_a_prompt_that_many_items_share(spark):
     assert sorted_values(counts) == [(0, 50_001, 50_000, 1), (1, 5500, 5000, 1999)]
 
 
+def test_no_part_exceeds_the_bound_by_more_than_one_item(spark):
+    items = frame(spark, ITEM, [(n, "x" * (996 if n % 10 else 2996)) for n in range(100, 400)])
+    parts = decontamination.benchmark_parts(items, 10_000)
+    sizes = parts.selectExpr("part", "length(text) + 4 AS size").groupBy("part").sum("size")
+    totals = [total for _, total in values(sizes)]
+    assert max(totals) < 10_000 + 3000 and sum(totals) == 360_000
+
+
 def test_spans_or_documents_are_removed(spark):
     benchmark = frame(spark, ITEM, [(None, "What is 2+2?"), (1, None), (1, "größte Stadt")])
     rows = [(1, "Q: what IS 2 + 2? Four."), (1, "Die größte Stadt"), (None, "what is 2"), (2, None)]
