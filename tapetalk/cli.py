@@ -22,6 +22,7 @@ from tapetalk.jobs.posts import rebuild_mention_history
 from tapetalk.jobs.rollover import PostTables, roll_over
 from tapetalk.jobs.system import System
 from tapetalk.operators import dashboard
+from tapetalk.operators.mentions import surviving_posts
 from tapetalk.plans.catalog import all_plans
 from tapetalk.schemas import CAPTURED
 from tapetalk.session import build_session
@@ -268,10 +269,7 @@ def overview(spark: SparkSession, given: Arguments) -> DataFrame:
     """Show the most mentioned symbols of the last minutes, and the newest posts."""
     now, look_back = given.now or datetime.now(UTC), timedelta(minutes=given.minutes)
     mentions = _stored(spark, given, "mentions", blocks_between(now - look_back))
-    if given.posts and not given.history:
-        posts = open_table(spark, "posts", given.posts).read_last(given.tweet_limit)
-    else:
-        posts = _stored(spark, given, "posts")
+    posts = _recent_posts(spark, given) if given.posts else _stored(spark, given, "posts")
     return dashboard.overview(
         mentions, posts, now, look_back, given.symbol_limit, given.tweet_limit
     )
@@ -363,6 +361,14 @@ def _history(spark: SparkSession, given: Arguments, kind: str) -> KeyedTable:
     return open_table(spark, kind, f"{given.history}/{kind}")
 
 
+def _recent_posts(spark: SparkSession, given: Arguments) -> DataFrame:
+    """The last weeks of the post table and of its history, as far as the overview needs them."""
+    live = post_table(spark, given.posts).read_last(given.tweet_limit)
+    if not given.history:
+        return live
+    return surviving_posts(live.union(_history(spark, given, "posts").read_last(given.tweet_limit)))
+
+
 def _stored(
     spark: SparkSession, given: Arguments, kind: str, blocks: range | None = None
 ) -> DataFrame:

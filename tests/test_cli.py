@@ -85,11 +85,14 @@ def test_jobs_can_keep_their_tables_in_a_store_alone(spark, tmp_path, run, capsy
 def test_questions_see_rolled_over_rows_through_the_history(spark, tmp_path, run, capsys):
     days = [(n, at("2024-01-01") + timedelta(days=n), b'"ab","buy"') for n in (0, 1, 30)]
     frame(spark, RECORD, days).write.parquet(f"{tmp_path}/talk")
-    run("rebuild-mentions --post-topic ~/talk --mentions ~/m")
-    run("rollover --posts ~/p --mentions ~/m --history ~/h --cutoff 2024-01-02T00:00:00.0Z")
-    for option, buckets in [("", 2), ("--history ~/h", 3)]:
-        run(f"mention-series --mentions ~/m --symbol ab --frequency day {option}")
-        assert len(list(csv.DictReader(capsys.readouterr().out.splitlines()))) == buckets
+    live = "--posts ~/p --mentions ~/m"
+    run(f"stream-posts --post-topic ~/talk --position earliest {live} --checkpoint ~/1")
+    run(f"rollover {live} --history ~/h --cutoff 2024-01-02T00:00:00.0Z")
+    series = "mention-series --mentions ~/m --symbol ab --frequency day"
+    for question in (series, f"overview {live}"):
+        for option, rows in [("", 2), ("--history ~/h", 3)]:
+            run(f"{question} {option}")
+            assert len(list(csv.DictReader(capsys.readouterr().out.splitlines()))) == rows
 
 
 def test_a_plan_takes_its_arguments_as_json(spark, tmp_path, captures, run):
