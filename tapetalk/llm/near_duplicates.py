@@ -5,14 +5,16 @@ their word shingles reaches the threshold. A class is a connected component of t
 
 The pairs in a bucket are never listed. Each bucket joins the *star* of its most central member,
 the *hub*, so every candidate pair lies in some star. Members are compared with their hub first,
-which settles a group of copies in linear time. Only the *strays* that fail are compared with the
-other members. All comparisons run in tiles of bounded size, each of which emits a spanning forest.
+which settles a group of copies in linear time. In a large star their distances from the hub also
+prove which groups lie too far apart to be linked. Only the *strays* that remain are compared with
+the other members. All comparisons run in tiles of bounded size, each emitting a spanning forest.
 
 See `documents` for nulls, repeated rows and other columns.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -37,6 +39,9 @@ from tapetalk.operators.graphs import connected_components
 from tapetalk.operators.skew import join_groups
 from tapetalk.sources.scratch import materialize
 
+# Distances from a hub, which run from 0 to 1, are told apart in this many steps.
+_RINGS = 64
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -150,24 +155,94 @@ def _stars(nodes: DataFrame) -> DataFrame:
 def _links(members: DataFrame, similarity: Similarity) -> DataFrame:
     """Enough (`source`, `target`) links to connect all similar texts within every star."""
     stars = materialize(_blocks(members, similarity, "blocks"))
-    placed = join_groups(members, stars, ["hub"], "size").drop("size")
+    placed = join_groups(members, stars, ["hub"], "size")
     placed = placed.withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
-    # The hub goes to every block. A star of one block compares its strays in the same tile.
-    around_hubs = placed.selectExpr(
+    # A star of one block is one tile, in which any member may look for its links.
+    small = placed.where("blocks = 1").selectExpr(
         "hub",
-        "explode(if(node = hub, sequence(0, blocks - 1), array(block))) AS block",
+        "block",
         "0 AS probe_block",
         "node",
         "text",
         "node = hub AS settled",
-        "node = hub OR blocks = 1 AS probe",
+        "true AS stray",
+        "true AS probe",
     )
-    links = materialize(_compare_tiles(around_hubs, similarity))
+    links = materialize(_compare_tiles(small, similarity))
     if stars.where("blocks > 1").isEmpty():
         return links
-    linked = links.selectExpr("source AS hub", "target AS node", "true AS settled").distinct()
-    large = placed.where("blocks > 1 AND node != hub").join(linked, ["hub", "node"], "left")
-    return links.union(_stray_links(materialize(large.fillna({"settled": False})), similarity))
+    large = placed.where("blocks > 1")
+    spokes = materialize(_compare_with_hubs(large, similarity))
+    links = links.union(spokes.where("settled AND node != hub").select("hub", "node"))
+    roles = materialize(_with_strays(_in_cells(spokes), similarity))
+    if roles.where("stray").isEmpty():
+        return links
+    large = materialize(large.drop("size").join(roles, ["hub", "node"]))
+    return links.union(_stray_links(large, similarity))
+
+
+def _compare_with_hubs(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each member's `ring` of distance from its hub, and whether it is `settled`: like the hub."""
+
+    def measure(tile: pa.Table) -> pa.Table:
+        tile = tile.sort_by([("probe", "descending")])
+        index = _ShingleIndex(tile, similarity)
+        overlaps, sums = index.overlaps(0), index.totals + index.totals[0]
+        rings = (_RINGS * (1 - overlaps / (sums - overlaps))).astype(np.int32)
+        found = {"ring": rings, "settled": overlaps >= similarity.least_overlap * sums}
+        return pa.table({name: tile[name] for name in ("hub", "node", "size")} | found)[1:]
+
+    carried = "hub", "node", "size", "text"
+    hubs = members.where("node = hub").selectExpr(
+        *carried, "explode(sequence(0, blocks - 1)) AS block", "true AS probe"
+    )
+    return (
+        hubs.union(members.selectExpr(*carried, "block", "false AS probe"))
+        .groupBy("hub", "block")
+        .applyInArrow(measure, "hub binary, node binary, size long, ring int, settled boolean")
+    )
+
+
+def _in_cells(spokes: DataFrame) -> DataFrame:
+    """The members besides the hubs, each with an `anchor`: a text known to be in its class.
+
+    That is the hub of the largest star that settled it. The settled members of one star all take
+    the anchor of its hub. A *cell* is the members of a star that share ring and anchor.
+    """
+    largest = F.max(F.when(F.col("settled"), F.struct("size", "hub")))["hub"]
+    anchors = spokes.groupBy("node").agg(F.coalesce(largest, "node").alias("anchor"))
+    anchored = materialize(spokes.join(anchors, "node"))
+    hubs = anchored.where("node = hub").selectExpr("hub", "size", "anchor AS centre")
+    return join_groups(anchored.where("node != hub").drop("size"), hubs, ["hub"], "size").select(
+        *spokes.columns, F.expr("if(settled, centre, anchor) AS anchor")
+    )
+
+
+def _with_strays(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Whether each member is a `stray`, which has to be compared with the rest of its star.
+
+    Jaccard distance is a metric, so similar texts lie in rings within a known reach of each other.
+    Of any two cells within reach that have different anchors, the smaller one holds strays. So no
+    link is lost, while a crowd of copies is compared neither with itself nor with a distant crowd.
+    The two largest cells of each ring are enough to tell, as at least one has another anchor.
+    """
+    members, cell = materialize(members), ["hub", "ring", "anchor"]
+    cells = members.groupBy(*cell, "size").agg(F.count("*").alias("crowd"))
+    cells = materialize(cells.withColumn("own", F.struct("crowd", "ring", "anchor")))
+    rank = F.row_number().over(Window.partitionBy("hub", "ring").orderBy(F.desc("own")))
+    stars = (
+        cells.withColumn("rank", rank)
+        .where("rank <= 2")
+        .groupBy("hub", "size")
+        .agg(F.collect_list("own").alias("largest"))
+    )
+    reach = math.ceil(_RINGS * (1 - similarity.threshold) + 1e-6)
+    rival = f"other > own AND other.anchor != anchor AND abs(other.ring - ring) <= {reach}"
+    verdicts = join_groups(cells.drop("size"), materialize(stars), ["hub"], "size").selectExpr(
+        *cell, "crowd", f"exists(largest, other -> {rival}) AS stray"
+    )
+    judged = join_groups(members, materialize(verdicts), cell, "crowd")
+    return judged.select("hub", "node", "settled", "stray")
 
 
 def _blocks(members: DataFrame, similarity: Similarity, name: str) -> DataFrame:
@@ -180,7 +255,7 @@ def _stray_links(members: DataFrame, similarity: Similarity) -> DataFrame:
     """Links from the strays of large stars, each block of them against each block of members."""
     strays = materialize(_hopeful_strays(members, similarity))
     stars = materialize(_blocks(strays, similarity, "probe_blocks"))
-    carried = "node", "text", "settled"
+    carried = "node", "text", "settled", "stray"
     probes = join_groups(strays, stars, ["hub"], "size").selectExpr(
         "hub",
         "explode(sequence(0, blocks - 1)) AS block",
@@ -210,7 +285,7 @@ def _hopeful_strays(members: DataFrame, similarity: Similarity) -> DataFrame:
                 yield pa.record_batch(keys | {"shingle": elements.view(np.int64), "own": weights})
 
     unshared = (
-        members.selectExpr("hub", "if(settled, NULL, node) AS stray", "text")
+        members.selectExpr("hub", "if(stray, node, NULL) AS stray", "text")
         .mapInArrow(explode, "hub binary, stray binary, shingle long, own double")
         .groupBy("shingle", "hub")
         .agg(F.count("*").alias("holders"), F.max("stray").alias("node"), F.max("own").alias("own"))
@@ -221,7 +296,7 @@ def _hopeful_strays(members: DataFrame, similarity: Similarity) -> DataFrame:
     stars = members.groupBy("hub").agg(F.count("*").alias("size"), F.min("weight").alias("least"))
     shared = F.col("weight") - F.zeroifnull("own")
     return (
-        join_groups(members.where("NOT settled"), materialize(stars), ["hub"], "size")
+        join_groups(members.where("stray"), materialize(stars), ["hub"], "size")
         .join(unshared, ["hub", "node"], "left")
         .where(shared >= similarity.least_overlap * (F.col("weight") + F.greatest("least", shared)))
         .select(*members.columns)
@@ -236,31 +311,46 @@ def _compare_tiles(tiles: DataFrame, similarity: Similarity) -> DataFrame:
     return grouped.applyInArrow(forest, "source binary, target binary")
 
 
+class _ShingleIndex:
+    """The shingles of a tile's texts, in an order in which they can be looked up."""
+
+    def __init__(self, tile: pa.Table, similarity: Similarity) -> None:
+        texts = tile["text"].cast(pa.binary()).to_pylist()
+        self.sets = weighted_shingles(texts, similarity.shingle_words)
+        self.totals = self.sets.totals()
+        self.bounds = np.searchsorted(self.sets.owners, np.arange(len(tile) + 1))
+        order = np.argsort(self.sets.elements)
+        self.holders, self.elements, self.weights = (column[order] for column in self.sets)
+
+    def overlaps(self, row: int) -> np.ndarray:
+        """The weight that each text has in common with the one at `row`."""
+        own = slice(self.bounds[row], self.bounds[row + 1])
+        firsts = np.searchsorted(self.elements, self.sets.elements[own], "left")
+        lasts = np.searchsorted(self.elements, self.sets.elements[own], "right")
+        shingles, nth = unroll(lasts - firsts)
+        found = firsts[shingles] + nth
+        common = np.minimum(self.sets.weights[own][shingles], self.weights[found])
+        return np.bincount(self.holders[found], common, len(self.totals))
+
+
 def _spanning_links(tile: pa.Table, similarity: Similarity) -> pa.Table:
     """Compare each `probe` with all rows of the tile, and link it once to each class it matches.
 
     `settled` rows are known to be in the hub's class. A probe that has joined that class is passed
-    over, because any row outside it is a probe itself and finds the link from its side.
+    over if every row outside it is a `stray`, which finds the link from its own side.
     """
     tile = tile.sort_by([("settled", "descending")])
     settled, probes = tile["settled"].to_numpy(), np.flatnonzero(tile["probe"].to_numpy())
-    sets = weighted_shingles(tile["text"].cast(pa.binary()).to_pylist(), similarity.shingle_words)
-    totals, bounds = sets.totals(), np.searchsorted(sets.owners, np.arange(len(tile) + 1))
-    order = np.argsort(sets.elements)
-    holders, elements, weights = (column[order] for column in sets)
+    passive = np.flatnonzero(~tile["stray"].to_numpy())
+    index = _ShingleIndex(tile, similarity)
 
     classes = np.where(settled, -1, np.arange(len(tile)))
     sources, targets = [], []
     for probe in probes:
-        if classes[probe] == -1 and not settled[probe]:
+        if classes[probe] == -1 and not settled[probe] and (classes[passive] == -1).all():
             continue
-        own = slice(bounds[probe], bounds[probe + 1])
-        firsts = np.searchsorted(elements, sets.elements[own], "left")
-        shingles, nth = unroll(np.searchsorted(elements, sets.elements[own], "right") - firsts)
-        found = firsts[shingles] + nth
-        common = np.minimum(sets.weights[own][shingles], weights[found])
-        overlaps = np.bincount(holders[found], common, len(tile))
-        alike = overlaps >= similarity.least_overlap * (totals + totals[probe])
+        sums = index.totals + index.totals[probe]
+        alike = index.overlaps(probe) >= similarity.least_overlap * sums
         matches = np.flatnonzero(alike & (classes != classes[probe]))
         joined, examples = np.unique(classes[matches], return_index=True)
         sources += [probe] * len(joined)

@@ -10,6 +10,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from tapetalk.llm import near_duplicates
 from tapetalk.llm.darts import Shingles, dart_minhash, weighted_shingles
 from tapetalk.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_classes
 from tests.llm.corpus import (
@@ -71,6 +72,36 @@ def test_classes_equal_those_of_all_pairs(spark, as_if_large, block_weight):
     assert sorted_values(found) == [(n, c, expected.count(c)) for n, c in enumerate(expected)]
 
 
+def two_crowds(copies: int) -> tuple[list[str], list[str]]:
+    """Copies of two texts that are two thirds alike, and a chain of edits from one to the other."""
+    shared, first, second = prose(0, 160), prose(1, 40), prose(2, 40)
+    crowds = [[*shared, *end, f"copy{n}"] for end in (first, second) for n in range(copies)]
+    bridge = [shared + second[:cut] + first[cut:] for cut in (13, 27)]
+    return [" ".join(words) for words in crowds], [" ".join(words) for words in bridge]
+
+
+@pytest.mark.parametrize("bridged, n_classes", [(0, 2), (1, 2), (2, 1)])
+def test_overlapping_crowds_meet_only_through_their_outliers(
+    spark, as_if_large, monkeypatch, bridged, n_classes
+):
+    strays, mark_strays = [], near_duplicates._with_strays
+
+    def counting(members, similarity):
+        roles = mark_strays(members, similarity)
+        strays.append(roles.selectExpr("count_if(NOT settled)", "count_if(stray)").first())
+        return roles
+
+    monkeypatch.setattr(near_duplicates, "_with_strays", counting)
+    crowds, bridge = two_crowds(60)
+    texts = crowds + bridge[:bridged]
+    found = near_duplicate_classes(documents(spark, texts), Similarity(block_weight=4000))
+    expected = brute_force_classes(texts)
+    assert len(set(expected)) == n_classes
+    assert sorted_values(found) == [(n, c, expected.count(c)) for n, c in enumerate(expected)]
+    [(unlike_their_hub, compared_with_all)] = strays
+    assert unlike_their_hub >= 50 and compared_with_all <= 2 * bridged
+
+
 def test_one_row_of_each_class_stays(spark):
     text = " ".join(prose(0, 50))
     rows = [(7, text), (7, text), (None, text), (8, text.upper().replace(" ", "\n ")), (7, "other")]
