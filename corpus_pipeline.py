@@ -4,12 +4,14 @@ Each stage takes a session, the documents that the stage before it kept, and the
 `labels` and `benchmark` tables. All but the last return the columns that they were given.
 `tapetalk.llm.documents` has the rules for nulls, repeated rows, other columns and empty tables.
 
-Run it as `python corpus_pipeline.py CORPUS OUTPUT`, or through `spark-submit`.
+Run it as `python corpus_pipeline.py CORPUS OUTPUT [--stages FOLDER]`, or through `spark-submit`.
 """
 
 from __future__ import annotations
 
 import argparse
+import uuid
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +23,8 @@ from tapetalk.llm.near_duplicates import drop_near_duplicates
 from tapetalk.llm.plans import TRAINING_MIXTURE, read_table
 from tapetalk.llm.quality import fit_quality, keep_good
 from tapetalk.session import build_session
-from tapetalk.sources.scratch import materialize
+from tapetalk.sources.filesystem import FileSystem
+from tapetalk.sources.scratch import materialize, scratch_table
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,10 +63,33 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to `documents`. Each is written to the shared folder and read back."""
+    """Apply all stages to `documents`. Each is written to the shared folder and read back.
+
+    A stage's files go once the next has been written, so at most two stages are stored at a time.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    *filters, (_, last) = STAGES
+    with ExitStack() as stored:
+        for _, stage in filters:
+            with stored.pop_all():
+                docs = stored.enter_context(scratch_table(stage(spark, docs, sf_dir)))
+        return materialize(last(spark, docs, sf_dir))
+
+
+def resume(spark: SparkSession, sf_dir: str, folder: str) -> DataFrame:
+    """`run`, but each stage's result stays in `folder` under its name, and is not computed twice.
+
+    A result gets its name only when it is whole, so a job that died starts again at the stage that
+    it was in. `folder` belongs to one corpus: changes to the inputs are not noticed.
+    """
+    docs, files = read_table(spark, sf_dir, "documents"), FileSystem(spark, folder)
+    for name, stage in STAGES:
+        path = f"{folder}/{name}"
+        if not files.exists(path):
+            draft = f"{folder}/_{name}-{uuid.uuid4().hex}"
+            stage(spark, docs, sf_dir).write.parquet(draft)
+            files.publish(draft, path)
+        docs = spark.read.parquet(path)
     return docs
 
 
@@ -71,8 +97,11 @@ def main() -> None:
     parser = argparse.ArgumentParser(description="Turn raw documents into a training mix.")
     parser.add_argument("corpus", help="a folder with documents, labels and benchmark in Parquet")
     parser.add_argument("output", help="a new folder for the mix")
+    parser.add_argument("--stages", help="keep each stage's result here, and reuse those found")
     given = parser.parse_args()
-    run(build_session("corpus pipeline"), given.corpus).write.parquet(given.output)
+    spark = build_session("corpus pipeline")
+    mixed = resume(spark, given.corpus, given.stages) if given.stages else run(spark, given.corpus)
+    mixed.write.parquet(given.output)
 
 
 if __name__ == "__main__":
