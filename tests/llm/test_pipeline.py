@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+import pytest
+from pyspark.errors import PySparkException
+
 import corpus_pipeline
+from tapetalk.sources.filesystem import FileSystem
 from tapetalk.sources.scratch import materialize
+from tests.compare import assert_same_table
 from tests.llm.corpus import as_dicts, clashing_columns_survive, prose, with_clashing_columns
 from tests.rows import frame
 
@@ -45,3 +50,39 @@ def test_the_decisions_of_every_stage_take_effect(spark, tmp_path):
 
 def test_an_empty_corpus_passes_through(spark, empty_corpus):
     assert corpus_pipeline.run(spark, empty_corpus).collect() == []
+
+
+def test_a_stage_is_stored_only_until_the_next_is_written(spark, awkward_corpus, monkeypatch):
+    files, inputs, stored = FileSystem(spark, awkward_corpus), [], []
+
+    def watch(spark, docs, sf_dir):
+        inputs.append(docs.inputFiles()[0])
+        stored.append([files.exists(path) for path in inputs])
+        return docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("watch", watch)] * 4)
+    result = corpus_pipeline.run(spark, awkward_corpus)
+    assert stored[-1] == [True, False, False, True]
+    assert [files.exists(path) for path in inputs] == [True, False, False, False]
+    assert result.count() == spark.read.parquet(inputs[0]).count()
+
+
+def test_a_job_that_died_resumes_at_its_stage(spark, awkward_corpus, tmp_path, monkeypatch):
+    expected, started = corpus_pipeline.run(spark, awkward_corpus).toArrow(), []
+
+    def failing_once(name, stage):
+        def attempt(spark, docs, sf_dir):
+            started.append(name)
+            if name == "decontamination" and started.count(name) == 1:
+                return docs.where("if(doc_id = 0, true, boolean(raise_error('disk is gone')))")
+            return stage(spark, docs, sf_dir)
+
+        return name, attempt
+
+    stages = [failing_once(*entry) for entry in corpus_pipeline.STAGES]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    with pytest.raises(PySparkException):
+        corpus_pipeline.resume(spark, awkward_corpus, str(tmp_path))
+    resumed = corpus_pipeline.resume(spark, awkward_corpus, str(tmp_path))
+    assert started == ["quality", "line_dedup", "near_dedup", *["decontamination"] * 2, "mixing"]
+    assert_same_table(resumed.toArrow(), expected)
