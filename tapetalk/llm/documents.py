@@ -26,6 +26,11 @@ KEY = ["id", "tag"]
 LARGEST_ID = 2**63 - 1
 WHITESPACE = " \t\n\x0b\x0c\r"
 
+# A Bloom filter in 64-bit words. Up to four million keys, about one in 200 others slips through.
+_MAX_FILTER_WORDS = 1 << 20
+_KEYS_PER_WORD = 4
+_BITS_PER_KEY = 4
+
 
 def whole_text(column: str = "text") -> Column:
     """The text as operators see it: never null, and valid UTF-8."""
@@ -75,9 +80,44 @@ def with_findings(
     return joined.withColumns(dict(apply(F.col(found)))).drop(key, found)
 
 
+def with_sparse_findings(
+    docs: DataFrame, findings: DataFrame, apply: Callable[[Column], Mapping[str, Column]]
+) -> DataFrame:
+    """`with_findings` for a written table that leaves out many documents, which stay unshuffled."""
+    if fits_broadcast(findings):
+        return with_findings(docs, F.broadcast(findings), apply)
+    suspects, others = split_documents(docs, findings)
+    # A join to no rows is optimized away, and leaves a null of the right type.
+    untouched = with_findings(others, findings.limit(0), apply)
+    return untouched.union(with_findings(suspects, findings, apply))
+
+
 def with_texts(wanted: DataFrame, docs: DataFrame) -> DataFrame:
     """Add its document's `text` to each row of `wanted`, a written table with the columns `KEY`."""
     texts = docs.select(*document_key(), whole_text().alias("text"))
     if fits_broadcast(wanted):
         texts = texts.join(F.broadcast(wanted.select(*KEY)), KEY, "left_semi")
     return texts.dropDuplicates(KEY).join(wanted, KEY)
+
+
+def split_documents(docs: DataFrame, listed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of `docs` that may be in `listed`, and those that surely are not. No text moves.
+
+    `listed` is a written table with the columns `KEY`. Only a Bloom filter of bounded size is
+    broadcast, so an exact join has to follow on the first part. Keys beyond the filter's capacity
+    make that part larger, and change no result.
+    """
+    n_words = min(listed.count() // _KEYS_PER_WORD + 1, _MAX_FILTER_WORDS)
+    hashed, word, bits = (unused_name(docs, name) for name in ("hashed", "word", "bits"))
+    place = F.pmod(F.shiftright(hashed, 6 * _BITS_PER_KEY), F.lit(n_words))
+    mask = F.expr(" | ".join(f"(1L << (({hashed} >> {6 * n}) & 63))" for n in range(_BITS_PER_KEY)))
+    words = (
+        listed.select(F.xxhash64(*KEY).alias(hashed))
+        .groupBy(place.alias(word))
+        .agg(F.bit_or(mask).alias(bits))
+    )
+    probed = docs.withColumn(hashed, F.xxhash64(*document_key())).withColumn(word, place)
+    probed = probed.join(F.broadcast(words), word, "left")
+    suspect = F.col(bits).bitwiseAND(mask).eqNullSafe(mask)
+    added = hashed, word, bits
+    return probed.where(suspect).drop(*added), probed.where(~suspect).drop(*added)

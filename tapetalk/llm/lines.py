@@ -7,9 +7,16 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapetalk.llm.documents import KEY, WHITESPACE, digest, document_key, whole_text, with_findings
+from tapetalk.llm.documents import (
+    KEY,
+    WHITESPACE,
+    digest,
+    document_key,
+    whole_text,
+    with_sparse_findings,
+)
 from tapetalk.operators.skew import join_groups
-from tapetalk.sources.scratch import materialize
+from tapetalk.sources.scratch import materialize, scratch_table
 
 
 def drop_common_lines(docs: DataFrame, min_documents: int = 5, min_chars: int = 40) -> DataFrame:
@@ -20,7 +27,7 @@ def drop_common_lines(docs: DataFrame, min_documents: int = 5, min_chars: int =
     documents stays only in the one with the largest id. A null or empty text is one empty line.
     See `documents` for repeated rows and other columns.
 
-    Only line digests and positions are shuffled to decide. Texts move once, whole.
+    Only line digests and positions are shuffled to decide. Texts that lose a line move once, whole.
     """
 
     def apply(found: Column) -> dict[str, Column]:
@@ -30,13 +37,15 @@ def drop_common_lines(docs: DataFrame, min_documents: int = 5, min_chars: int =
             "n_dropped": F.zeroifnull(F.array_size(found["positions"])).cast("long"),
         }
 
-    return with_findings(docs, _drops(docs, min_documents, min_chars), apply)
+    return with_sparse_findings(docs, _drops(docs, min_documents, min_chars), apply)
 
 
 def without_common_lines(docs: DataFrame, min_documents: int = 5, min_chars: int = 40) -> DataFrame:
     """The same as `drop_common_lines`, but no column is added."""
     drops = _drops(docs, min_documents, min_chars)
-    return with_findings(docs, drops, lambda found: {"text": _remaining_text(found["positions"])})
+    return with_sparse_findings(
+        docs, drops, lambda found: {"text": _remaining_text(found["positions"])}
+    )
 
 
 def _lines() -> Column:
@@ -46,7 +55,7 @@ def _lines() -> Column:
 def _drops(docs: DataFrame, min_documents: int, min_chars: int) -> DataFrame:
     """The `positions` of the lines to drop, for each document that loses any."""
     folded = F.translate("line", ascii_uppercase, ascii_lowercase)
-    holdings = materialize(
+    holdings = (
         docs.select(*document_key(), "text")
         .select(*KEY, F.posexplode(_lines()).alias("position", "line"))
         .withColumn("line", F.btrim("line", F.lit(WHITESPACE)))
@@ -54,17 +63,19 @@ def _drops(docs: DataFrame, min_documents: int, min_chars: int) -> DataFrame:
         .groupBy(digest(folded).alias("digest"), *KEY)
         .agg(F.collect_set("position").alias("positions"))
     )
-    common = materialize(
-        holdings.groupBy("digest")
-        .agg(F.count("*").alias("documents"), F.max(F.struct(*KEY)).alias("keeper"))
-        .where(F.col("documents") >= min_documents)
-    )
-    return materialize(
-        join_groups(holdings, common, ["digest"], "documents")
-        .where(F.struct(*KEY) != F.col("keeper"))
-        .groupBy(*KEY)
-        .agg(F.flatten(F.collect_list("positions")).alias("positions"))
-    )
+    with scratch_table(holdings) as holdings:
+        common = (
+            holdings.groupBy("digest")
+            .agg(F.count("*").alias("documents"), F.max(F.struct(*KEY)).alias("keeper"))
+            .where(F.col("documents") >= min_documents)
+        )
+        with scratch_table(common) as common:
+            return materialize(
+                join_groups(holdings, common, ["digest"], "documents")
+                .where(F.struct(*KEY) != F.col("keeper"))
+                .groupBy(*KEY)
+                .agg(F.flatten(F.collect_list("positions")).alias("positions"))
+            )
 
 
 def _remaining_text(dropped: Column) -> Column:

@@ -30,6 +30,7 @@ from tapetalk.llm.documents import (
     LARGEST_ID,
     digest,
     document_key,
+    split_documents,
     unused_name,
     whole_text,
     with_texts,
@@ -37,7 +38,7 @@ from tapetalk.llm.documents import (
 from tapetalk.llm.words import chunks
 from tapetalk.operators.graphs import connected_components
 from tapetalk.operators.skew import join_groups
-from tapetalk.sources.scratch import materialize
+from tapetalk.sources.scratch import materialize, scratch_table
 
 # Distances from a hub, which run from 0 to 1, are told apart in this many steps.
 _RINGS = 64
@@ -79,39 +80,58 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """One row for each class of `near_duplicate_classes`: that with the least id."""
-    key = unused_name(docs, "key")
-    leaders = _with_leaders(docs, similarity).where(F.struct(*KEY) == F.col("leader"))
-    return (
-        docs.withColumn(key, F.struct(*document_key()))
-        .dropDuplicates([key])
-        .join(leaders.select(F.col("leader").alias(key)).distinct(), key, "left_semi")
-        .drop(key)
+    """One row for each class of `near_duplicate_classes`: that with the least id.
+
+    Only documents that may lose a row are shuffled. The others pass through where they are.
+    """
+    leads = F.bool_or(F.struct(*KEY) == F.col("leader")).alias("leads")
+    losing = materialize(
+        _with_leaders(docs, similarity)
+        .where("class_size > 1")
+        .groupBy(*KEY)
+        .agg(F.count("*").alias("repeats"), leads)
+        .where("repeats > 1 OR NOT leads")
+    )
+    suspects, others = split_documents(docs, losing)
+    # With plain key columns, unlike with a struct of them, both steps share one shuffle.
+    key = [unused_name(docs, name) for name in KEY]
+    kept = (
+        suspects.withColumns(dict(zip(key, document_key())))
+        .dropDuplicates(key)
+        .join(losing.where("NOT leads").select(*KEY).toDF(*key), key, "left_anti")
     )
+    return others.union(kept.drop(*key))
 
 
 def _with_leaders(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Every row's key, with the least key of its class as `leader`. A `node` is a distinct text."""
-    rows = materialize(_signed(docs, similarity))
-    nodes = materialize(
-        rows.groupBy("node").agg(
-            F.count("*").alias("copies"),
-            F.min("id").alias("id"),
-            *(F.first(name).alias(name) for name in ("tag", "weight", "buckets")),
+    with scratch_table(_signed(docs, similarity)) as rows:
+        rooted = _rooted_nodes(rows, docs, similarity)
+        classes = rooted.groupBy("root").agg(
+            F.min(F.struct(*KEY)).alias("leader"), F.sum("copies").alias("class_size")
         )
+        led = join_groups(rooted.drop(*KEY), materialize(classes), ["root"], "class_size")
+        found = join_groups(rows.drop("buckets"), materialize(led.drop("root")), ["node"], "copies")
+        return materialize(found.select("doc_id", *KEY, "leader", "class_size"))
+
+
+def _rooted_nodes(rows: DataFrame, docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each node of the signed `rows`, with its least key, its `copies` and its class's `root`."""
+    nodes = rows.groupBy("node").agg(
+        F.count("*").alias("copies"),
+        F.min("id").alias("id"),
+        *(F.first(name).alias(name) for name in ("tag", "weight", "buckets")),
     )
-    members = materialize(with_texts(_stars(nodes), docs).drop(*KEY))
-    roots = connected_components(_links(members, similarity))
-    rooted = materialize(
-        nodes.join(roots, "node", "left").select(
-            "node", *KEY, "copies", F.coalesce("root", "node").alias("root")
+    with scratch_table(nodes) as nodes:
+        stars = _stars(nodes)
+        candidates, _ = split_documents(docs, stars)
+        with scratch_table(with_texts(stars, candidates).drop(*KEY)) as members:
+            roots = connected_components(_links(members, similarity))
+        return materialize(
+            nodes.join(roots, "node", "left").select(
+                "node", *KEY, "copies", F.coalesce("root", "node").alias("root")
+            )
         )
-    )
-    classes = rooted.groupBy("root").agg(
-        F.min(F.struct(*KEY)).alias("leader"), F.sum("copies").alias("class_size")
-    )
-    led = join_groups(rooted.drop(*KEY), materialize(classes), ["root"], "class_size")
-    return join_groups(rows.drop("buckets"), materialize(led.drop("root")), ["node"], "copies")
 
 
 def _signed(docs: DataFrame, similarity: Similarity) -> DataFrame:
