@@ -197,8 +197,11 @@ def _links(members: DataFrame, similarity: Similarity) -> DataFrame:
     roles = materialize(_with_strays(_in_cells(spokes), similarity))
     if roles.where("stray").isEmpty():
         return links
-    large = materialize(large.drop("size").join(roles, ["hub", "node"]))
-    return links.union(_stray_links(large, similarity))
+    with (
+        scratch_table(large.drop("size").join(roles, ["hub", "node"])) as large,
+        scratch_table(_hopeful_strays(large, similarity)) as strays,
+    ):
+        return links.union(materialize(_stray_links(large, strays, similarity)))
 
 
 def _compare_with_hubs(members: DataFrame, similarity: Similarity) -> DataFrame:
@@ -271,9 +274,8 @@ def _blocks(members: DataFrame, similarity: Similarity, name: str) -> DataFrame:
     return members.groupBy("hub").agg(F.count("*").alias("size"), blocks.alias(name))
 
 
-def _stray_links(members: DataFrame, similarity: Similarity) -> DataFrame:
+def _stray_links(members: DataFrame, strays: DataFrame, similarity: Similarity) -> DataFrame:
     """Links from the strays of large stars, each block of them against each block of members."""
-    strays = materialize(_hopeful_strays(members, similarity))
     stars = materialize(_blocks(strays, similarity, "probe_blocks"))
     carried = "node", "text", "settled", "stray"
     probes = join_groups(strays, stars, ["hub"], "size").selectExpr(

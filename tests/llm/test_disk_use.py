@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from tapetalk.llm import near_duplicates
 from tapetalk.llm.documents import document_key, split_documents
 from tapetalk.llm.lines import drop_common_lines, without_common_lines
-from tapetalk.llm.near_duplicates import drop_near_duplicates
+from tapetalk.llm.near_duplicates import Similarity, drop_near_duplicates
 from tapetalk.sources import scratch
 from tests.llm.corpus import DOCUMENT, documents, prose, with_clashing_columns
 from tests.rows import frame, sorted_values
@@ -71,6 +71,16 @@ def test_no_texts_signatures_or_line_digests_stay_behind(spark, tmp_path, monkey
     assert kept.count() == (1 if operator is drop_near_duplicates else 6)
 
 
+def test_no_texts_of_a_large_group_with_outliers_stay_behind(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(scratch, "shared_folder", lambda spark: tmp_path.as_uri())
+    outlier = " ".join(prose(0, 400)[:345] + prose(1, 55))
+    texts = [outlier, f"{outlier} more", *(f"{TEXTS[0]} {n}" for n in range(20))]
+    kept = drop_near_duplicates(documents(spark, texts), Similarity(block_weight=4000))
+    stored = {name for path in tmp_path.rglob("*.parquet") for name in pq.read_schema(path).names}
+    assert "probe_blocks" in stored and "text" not in stored
+    assert sorted_values(kept) == [(0, texts[0]), (2, texts[2])]
+
+
 @pytest.mark.parametrize("listed", ["false", "doc_id IS NULL OR doc_id % 3 = 0", "true"])
 def test_a_split_keeps_every_row_and_misses_no_listed_document(spark, listed):
     rows = [*((n, str(n)) for n in range(3000)), (3, "3"), (3, "other"), (None, "x"), (6, None)]
