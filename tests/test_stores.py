@@ -5,9 +5,12 @@ from __future__ import annotations
 from math import inf, nan
 
 import pytest
+from pyspark.sql import functions as F
 
 from tapetalk.jobs.candles import backfill_candles
-from tapetalk.schemas import CAPTURED, MENTION, POST
+from tapetalk.operators.candles import ohlcv_all_grains
+from tapetalk.operators.mentions import mention_stats_all_grains
+from tapetalk.schemas import CAPTURED, MENTION, POST, TRADE
 from tapetalk.sources.archive import NumberedArchive
 from tapetalk.sources.stores import ConnectorTable, ServingStore, StoreBackedTable
 from tapetalk.streaming.drills import PlannedCrash
@@ -53,6 +56,45 @@ def test_earlier_totals_come_from_the_store_and_a_repeat_adds_nothing(spark, tmp
     assert totals == [("a", 7), ("b", 7), ("c", 20)]
 
 
+@pytest.mark.parametrize(
+    "kind, roll_up, count",
+    [
+        ("candles", ohlcv_all_grains, "trade_count"),
+        ("mentions", mention_stats_all_grains, "tweet_count"),
+    ],
+)
+def test_the_rows_behind_a_batch_are_read_once(spark, tmp_path, store, kind, roll_up, count):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(symbol):
+        reads.add(1)
+        return symbol
+
+    schema = f"{TRADE}, recorded_time timestamp, sentiment int"
+    rows = frame(spark, schema, [(seq, "AB", 5.0, 1.0, NOON, NOON, 1) for seq in range(10)])
+    table = StoreBackedTable(spark, store, kind, str(tmp_path / "journal"))
+    table.add(roll_up(rows))
+    table.add(roll_up(rows.withColumn("symbol", counted("symbol"))))
+    assert values(table.store.read(), count) == [(20,)] * 6
+    assert reads.value == 10
+
+
+def test_only_the_latest_totals_of_touched_keys_are_added_to(spark, tmp_path, store):
+    def batch(*counts):
+        return frame(spark, MENTION, [(name, "hour", NOON, n, None) for name, n in counts])
+
+    store.load("mentions", batch(("a", 100), ("b", 100), (None, 100)))
+    store.load("mentions", batch(("a", 5), ("a", 5), ("b", 7), ("", None)))
+    table = StoreBackedTable(spark, store, "mentions", str(tmp_path / "journal"))
+    table.add(batch(("a", 1), ("a", 1), ("", 3), (None, 2), (None, 2)))
+    table.add(batch())
+    # A null key matches no stored row, so its new total takes the place of the old one.
+    expected = {"a": 7, "b": 7, "": 3, None: 4}
+    assert dict(values(table.store.read(), "symbol", "tweet_count")) == expected
+    assert spark.read.parquet(table.store.options["path"]).count() == 3 + 4 + 3
+
+
 def test_a_write_that_reached_the_store_in_part_is_finished(spark, tmp_path, store, monkeypatch):
     write_archive_file(tmp_path / "archive", "2025/1/9/tradeData.1", f"AB,5,7,{millis(NOON)}")
     upsert = ConnectorTable.upsert
