nearest_vectors: read a shard's segments once per batch of queries

Symptom: Vector search spent over four fifths of its CPU in Python, nearly all of it in the stage that searches the shards.
Evidence: In a profile, possible_members took 95% of the search: every query by itself gathered about 60% of the shard's postings and counted them twice.
Fix: A batch of queries shares one reading of the impact-ordered segments and gets its bounds from a matrix product over what has been read; a step that is too early for its first queries is not tried by the rest. Each query still stops at its own proof and scores the survivors exactly.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 166 -> 164 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 4267 -> 586 s, shuffle 1.37 -> 1.37 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.77 GB, longest task 27 -> 5 s, peak JVM execution memory of a task 102 -> 102 MB; with hot keys, at 0.6 GB of input CPU 168 -> 146 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -1,15 +1,17 @@
 """Exact top-k inner-product search over an impact-ordered index, read one score at a time.
 
 Vectors are dealt into shards of bounded size. Within a shard, the postings of each dimension are
-grouped into segments of equal quantised value. A query reads segments in descending order of their
-impact on its score and keeps an upper bound for every vector. It stops once the bounds prove that
-only a few vectors can still be among the best, and scores those exactly. Each task takes one shard
-and one block of queries, and the shards' winners are merged per query.
+grouped into segments of equal quantised value. A batch of queries reads segments together, in
+descending order of their impact on its scores, which gives each query an upper bound for every
+vector. A query stops once its bounds prove that only a few vectors can still be among the best, and
+scores those exactly. Each task takes one shard and one block of queries, and the shards' winners
+are merged per query.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +29,9 @@ _LONG = np.iinfo(np.int64)
 _IMPACT_LEVELS = 32
 _PROOF_ATTEMPTS = 8
 _RESCORED_SHARE = 1 / 16
+# How many pairs of a query and a vector share a reading of the segments, and have bounds at once.
+_PAIRS_PER_READING = 1 << 21
+_PAIRS_PER_PROOF = 1 << 17
 _INDEX = (
     "shard long, vec_ids array<long>, components array<long>, postings array<int>, "
     "segments array<struct<dimension: int, low: long, high: long, size: int>>"
@@ -81,8 +86,9 @@ def search(
         found = [np.empty((3, 0), np.int64)]
         if len(shard):
             reader = Shard(shard)
-            vectors = _matrix(block["vector"], reader.vectors.shape[1])
-            found += [reader.best(*query, k) for query in zip(block["vec_id"].to_numpy(), vectors)]
+            for batch in _batches(block, _PAIRS_PER_READING // len(reader.ids)):
+                vectors = _matrix(batch["vector"], reader.vectors.shape[1])
+                found += reader.best(batch["vec_id"].to_numpy(), vectors, k)
         return pa.table(list(np.hstack(found)), ["query_id", "vec_id", "score"])
 
     ranking = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
@@ -103,6 +109,12 @@ def _in_blocks(vectors: DataFrame, components: int, name: str) -> tuple[DataFram
     return vectors.withColumn(name, F.pmod(F.xxhash64("vec_id", "vector"), F.lit(count))), count
 
 
+def _batches(rows: pa.Table | np.ndarray, size: int) -> list:
+    """`rows` cut into runs of `size`, or of one if that is more."""
+    size = max(size, 1)
+    return [rows[first : first + size] for first in range(0, len(rows), size)]
+
+
 def _matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
     """`vectors` as rows of exactly `width` components."""
     rows, columns = unroll(pc.list_value_length(vectors).to_numpy())
@@ -154,46 +166,99 @@ class Shard:
         )
         self.magnitudes = np.maximum(-self.lows, self.highs)
         self.largest = self.magnitudes.max(initial=0)
-        self.postings = np.split(postings.astype(np.intp), np.cumsum(self.sizes))
-        self.nonzeros = np.count_nonzero(self.vectors, axis=1)
-
-    def best(self, query_id: int, query: np.ndarray, k: int) -> np.ndarray:
-        """The query id, vector id and score of the shard's `k` best, as three rows."""
-        possible = self.possible_members(query, np.flatnonzero(self.ids != query_id), k)
-        scores = self._scores(possible, query)
-        top = np.argsort(~scores, kind="stable")[:k]
-        return np.stack([np.full(len(top), query_id), self.ids[possible[top]], scores[top]])
-
-    def possible_members(self, query: np.ndarray, possible: np.ndarray, k: int) -> np.ndarray:
-        """Narrow the rows `possible` down to a few, by proving that the others cannot rank."""
-        factors = query[self.dimensions].astype(float)
-        impacts = np.abs(factors) * self.magnitudes
-        gains = np.maximum(factors * self.lows, factors * self.highs)
+        self.postings = np.split(postings, np.cumsum(self.sizes))
+
+    def best(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> Iterator[np.ndarray]:
+        """For each query, its id and the id and score of the shard's `k` best, as three rows."""
+        # Vectors with a query's own id are dropped after the proof, which leaves room for them.
+        own = np.searchsorted(self.ids, query_ids, "right") - np.searchsorted(self.ids, query_ids)
+        rows = np.arange(len(self.ids), dtype=np.int32)
+        members = self.possible_members(queries, rows, k + int(own.max()))
+        for query_id, query, possible in zip(query_ids, queries, members):
+            possible = possible[self.ids[possible] != query_id]
+            scores = self._scores(possible, query)
+            top = np.argsort(~scores, kind="stable")[:k]
+            yield np.stack([np.full(len(top), query_id), self.ids[possible[top]], scores[top]])
+
+    def possible_members(
+        self, queries: np.ndarray, possible: np.ndarray, k: int
+    ) -> list[np.ndarray] | np.ndarray:
+        """Narrow the ascending rows `possible` down to a few, by proving that no others can rank.
+
+        A matrix of queries gives a list with the rows of each.
+        """
+        if queries.ndim == 1:
+            return self.possible_members(queries[None], possible, k)[0]
+        lengths = np.maximum(np.linalg.norm(queries, axis=1), 1)
+        factors = queries / lengths[:, None]
+        weights = np.linalg.norm(factors, axis=0)
+        # By Cauchy-Schwarz, the unread part of a vector adds at most `reach` times its length.
+        reach = np.linalg.norm(factors / np.where(weights, weights, 1), axis=1)
+        factors = np.column_stack([factors, reach]).astype(np.float32)
+
+        few = max(k, _RESCORED_SHARE * len(self.ids))
+        size = _PAIRS_PER_PROOF // max(len(self.ids), k * len(weights))
+        left = np.ones((len(queries), len(possible)), bool)
+        unproven = np.full(len(queries), len(possible) > few)
+        for known, is_last in self._read(weights, possible):
+            for batch in _batches(np.flatnonzero(unproven), size):
+                ceilings = factors[batch] @ known
+                bars = self._bars(queries[batch], possible, ceilings, k) / lengths[batch]
+                left[batch] = ceilings >= bars.astype(np.float32)[:, None]
+                unproven[batch] = [np.count_nonzero(left[number]) > few for number in batch]
+                # If it was too early for all of these queries, the others wait for the next step.
+                if unproven[batch].all() and not is_last:
+                    break
+            if not unproven.any():
+                break
+        return [possible[mask] for mask in left]
+
+    def _read(self, weights: np.ndarray, rows: np.ndarray) -> Iterator[tuple[np.ndarray, bool]]:
+        """Read the segments in a few steps, by their impact under the dimensions' `weights`.
+
+        Each step gives a column for each of `rows`: the quantised components that have been read,
+        and then a bound on the weighted length of what they leave out. The last step is flagged.
+        """
+        impacts = weights[self.dimensions] * self.magnitudes
+        middles = self.lows / 2 + self.highs / 2
+        errors = weights[self.dimensions] * (self.highs - middles)
         order = np.argsort(-impacts)[: np.count_nonzero(impacts)]
         read = np.cumsum(self.sizes[order])
-        goals = np.linspace(0, read.max(initial=0), _PROOF_ATTEMPTS + 1)
-        stops = np.searchsorted(read, goals, "right")
-        next_impacts = np.append(impacts[order], 0)
-        rounding = 1e-9 * len(query) * next_impacts[0]
-
-        gained, unread = np.zeros(len(self.ids)), self.nonzeros.copy()
-        for start, stop in zip(stops, stops[1:]):
-            if len(possible) <= max(k, _RESCORED_SHARE * len(self.ids)):
-                break
-            if start == stop:
-                continue
-            segments = order[start:stop]
-            rows = np.concatenate([self.postings[segment] for segment in segments.tolist()])
-            amounts = np.repeat(gains[segments], self.sizes[segments])
-            gained += np.bincount(rows, amounts, len(self.ids))
-            unread -= np.bincount(rows, minlength=len(self.ids))
-            # Any k exact scores bound the kth best from below, and no unread posting adds more
-            # than the next segment's impact.
-            leaders = possible[np.argpartition(gained[possible], -k)[-k:]]
-            bar = self._scores(leaders, query).min()
-            ceilings = gained[possible] + unread[possible] * next_impacts[stop]
-            possible = possible[np.maximum(ceilings + rounding, _LONG.min) >= bar]
-        return possible
+        # A proof costs the same however few postings there are, so sparse shards take fewer steps.
+        goals = np.linspace(0, self.vectors.size, _PROOF_ATTEMPTS + 1)
+        steps = list(filter(len, np.split(order, np.searchsorted(read, goals, "right"))))
+
+        def posted(segments: np.ndarray) -> np.ndarray:
+            return np.concatenate([self.postings[segment] for segment in segments.tolist()])
+
+        def spread(amounts: np.ndarray, segments: np.ndarray) -> np.ndarray:
+            return np.repeat(amounts[segments], self.sizes[segments])
+
+        unread = np.zeros(len(self.ids))
+        for segments in steps:
+            unread += np.bincount(posted(segments), spread(impacts**2, segments), len(unread))
+        rounding = 2 * (len(weights) + 4) * np.finfo(np.float32).eps * np.sqrt(unread)
+
+        known = np.zeros((len(weights) + 1, len(self.ids)), np.float32)
+        wanted = slice(None) if len(rows) == len(self.ids) else rows
+        for segments in steps:
+            postings = posted(segments)
+            known[spread(self.dimensions, segments), postings] = spread(middles, segments)
+            unread -= np.bincount(postings, spread(impacts**2 - errors**2, segments), len(unread))
+            known[-1] = np.sqrt(unread.clip(0)) + rounding
+            yield known[:, wanted], False
+        # An outlier can make the quantisation too coarse for any proof.
+        known[:-1], known[-1] = self.vectors.T, rounding
+        yield known[:, wanted], True
+
+    def _bars(
+        self, queries: np.ndarray, rows: np.ndarray, ceilings: np.ndarray, k: int
+    ) -> np.ndarray:
+        """A score that each query's kth best reaches. Any `k` exact scores give one."""
+        leaders = rows[np.argpartition(ceilings, -k)[:, -k:]]
+        bars = self._scores(leaders, queries[:, :, None]).min(axis=(1, 2))
+        # Every score below the range of a long ties with its lowest value.
+        return np.where(bars > _LONG.min, bars, -np.inf)
 
     def _scores(self, rows: np.ndarray, query: np.ndarray) -> np.ndarray:
         if self.largest * np.abs(query.astype(float)).sum() < 2.0**62:

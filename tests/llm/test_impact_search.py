@@ -39,6 +39,41 @@ def test_the_proof_leaves_few_vectors_to_rescore(spark):
     assert max(len(shard.possible_members(query, np.arange(900), 5)) for query in matrix) < 60
 
 
+def test_queries_share_one_reading_of_the_segments_which_ends_early(spark, monkeypatch):
+    steps, read = spark.sparkContext.accumulator(0), Shard._read
+
+    class CountingShard(Shard):
+        def _read(self, *arguments):
+            for step in read(self, *arguments):
+                steps.add(1)
+                yield step
+
+    monkeypatch.setattr("tapetalk.llm.impact_search.Shard", CountingShard)
+    vectors = frame(spark, VECTOR, enumerate(MATRICES["dense"].astype(np.int64).tolist()))
+    assert len(search(build_index(vectors), vectors.where("vec_id < 100")).collect()) == 500
+    assert 0 < steps.value < 8
+
+
+@pytest.mark.parametrize("k", [1, 6, 500])
+def test_repeated_ids_close_scores_and_outliers_in_one_batch_of_queries(spark, k):
+    small = np.random.default_rng(1).integers(-9, 10, (300, 5)).tolist()
+    close = [[2**30 + x for x in vector] for vector in small[:40]]
+    odd = [[], [0] * 5, [3], [2**61, 1], [-(2**61)] * 5]
+    rows = {(n % 150, tuple(vector)) for n, vector in enumerate([*odd, *small, *close])}
+    rows |= {(7, tuple(20 * x for x in vector)) for vector in small[:60]}
+    vectors = frame(spark, VECTOR, [(n, list(vector)) for n, vector in [*rows, *rows]])
+
+    def score(query, vector):
+        return min(max(sum(a * b for a, b in zip(query, vector)), -(2**63)), 2**63 - 1)
+
+    expected = []
+    for query_id in range(10):
+        queries = [vector for n, vector in rows if n == query_id]
+        best = sorted((-score(q, v), n) for q in queries for n, v in rows if n != query_id)[:k]
+        expected += [(query_id, rank, n, -negated) for rank, (negated, n) in enumerate(best, 1)]
+    assert sorted_values(search(build_index(vectors), vectors.where("vec_id < 10"), k)) == expected
+
+
 def test_odd_rows(spark):
     rows = [(1, [1.0, 2.0]), (2, [-0.5]), (2, [-0.5]), (3, []), (None, [9.0]), (4, [1e30])]
     embeddings = with_clashing_columns(frame(spark, "vec_id long, embedding array<float>", rows))
