token_counts: cut the cost of each word for byte-level tokenizers

Symptom: Counting tokens spent nine tenths of its CPU in the Python step that encodes new texts.
Evidence: In a profile, two thirds of that step went to a full tokenizer encoding of every new word, again for each punctuation mark after it, and the rest to splitting and looking up words one by one in Python.
Fix: Words are split, deduplicated and looked up with Arrow's built-ins, 2 MB of text at a time. A plain word is counted apart from its punctuation and goes straight to the tokenizer's own model; anything else still gets the full encoding.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 603 -> 272 s, shuffle 0.72 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 1.26 -> 1.26 GB, longest task 35 -> 10 s, peak JVM execution memory of a task 152 -> 152 MB; at 6 GB of input CPU 4960 -> 1715 s, shuffle 7.46 -> 7.46 GB, spill 0.00 -> 0.00 GB, read 12.73 -> 12.73 GB, longest task 28 -> 9 s, peak JVM execution memory of a task 237 -> 237 MB; with hot keys, at 0.6 GB of input CPU 320 -> 262 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 138 -> 138 MB.

@@ -7,17 +7,19 @@ appends those counts and answers from the cache. On a warm cache no text is shuf
 
 from __future__ import annotations
 
+import codecs
 import hashlib
 import json
 import os
-import re
+import string
 import uuid
 from collections.abc import Callable, Iterator
 from importlib import metadata
-from itertools import chain
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tokenizers
 from pyspark.sql import DataFrame, SparkSession
@@ -34,9 +36,13 @@ MAX_TOKENIZER_BYTES = 64 << 20
 _LIBRARIES = {".json": "tokenizers", ".model": "sentencepiece"}
 _REMEMBERED_WORDS = 500_000
 _LONGEST_REMEMBERED = 32
-_SPACE_AFTER_WORD = re.compile(r" (?<=\S )")
+_BYTES_SPLIT_AT_ONCE = 1 << 21
+# A byte that UTF-8 never holds marks where a text is cut. A run of whitespace is never cut.
+_CUT = b"\xff"
+_WHITESPACE = "|".join(filter(str.isspace, map(chr, range(ord("\N{IDEOGRAPHIC SPACE}") + 1))))
+_CUT_AFTER_WHITESPACE = f"({_WHITESPACE})".encode() + _CUT
 
-Counter = Callable[[list[str]], list[int]]
+Counter = Callable[[pa.Array], np.ndarray]
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str, cache_path: str) -> DataFrame:
@@ -71,8 +77,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache_path: str) -> DataF
         def n_tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             count = text_counter(library, shipped.value)
             for batch in batches:
-                counts = (count([text.decode() for text in texts]) for _, texts in chunks(batch))
-                yield pa.array(chain.from_iterable(counts), pa.int64())
+                yield pa.array(count(batch), pa.int64())
 
         encoded = with_texts(misses, docs).select("digest", n_tokens("text").alias("n_tokens"))
         _append(encoded, folder)
@@ -106,22 +111,32 @@ def _append(counts: DataFrame, folder: str) -> None:
     FileSystem(counts.sparkSession, folder).publish(f"{folder}/_{name}", f"{folder}/{name}")
 
 
-def text_counter(library: str, model: bytes) -> Counter:
+def text_counter(library: str, model: bytes) -> Callable[[pa.Array | list[str]], list[int]]:
     """A function from texts to their token counts, for the contents of a tokenizer file."""
     if library == "sentencepiece":
         pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
-        return lambda texts: list(map(len, pieces.encode(texts, num_threads=1)))
+        count = _whole(lambda texts: pieces.encode(texts, num_threads=1))
+    else:
+        # Spark already runs a task on every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        separable = _stops_at_word_ends(json.loads(model))
+        tokenizer = tokenizers.Tokenizer.from_buffer(model)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        count = _whole(lambda texts: tokenizer.encode_batch_fast(texts, add_special_tokens=False))
+        if separable:
+            count = _word_by_word(tokenizer, count)
+    return lambda texts: count(pa.array(texts)).tolist() if len(texts) else []
 
-    # Spark already runs a task on every core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer = tokenizers.Tokenizer.from_buffer(model)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
 
-    def count(texts: list[str]) -> list[int]:
-        return list(map(len, tokenizer.encode_batch_fast(texts, add_special_tokens=False)))
+def _whole(encode: Callable[[list[str]], list]) -> Counter:
+    """Count the tokens that `encode` makes of each text."""
 
-    return _word_by_word(count) if _stops_at_word_ends(json.loads(model)) else count
+    def count(texts: pa.Array) -> np.ndarray:
+        decoded = ([text.decode() for text in chunk] for _, chunk in chunks(texts))
+        return np.fromiter((len(tokens) for chunk in decoded for tokens in encode(chunk)), np.int64)
+
+    return count
 
 
 def _stops_at_word_ends(definition: dict) -> bool:
@@ -139,21 +154,101 @@ def _stops_at_word_ends(definition: dict) -> bool:
     )
 
 
-def _word_by_word(count: Counter) -> Counter:
+def _word_by_word(tokenizer: tokenizers.Tokenizer, count: Counter) -> Counter:
     """`count` as a sum over words, each encoded once. Most words of a text have been seen."""
-    known: dict[str, int] = {}
+    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    breaks = [char.encode() for char in " \n" if char not in "".join(added)]
+    count_words = _stems_apart(tokenizer, added, count)
+
+    def summed(texts: pa.Array) -> np.ndarray:
+        # Arrow would otherwise hold on to the working arrays of earlier slices.
+        pa.default_memory_pool().release_unused()
+        split = _split_before(texts, breaks)
+        words = split.values.dictionary_encode()
+        counts = count_words(words.dictionary.cast(pa.large_string()))[words.indices.to_numpy()]
+        return np.add.reduceat(counts, split.offsets.to_numpy()[:-1])
+
+    def by_words(texts: pa.Array) -> np.ndarray:
+        sizes = pc.binary_length(texts).to_numpy()
+        slices = (np.cumsum(sizes) - sizes) // _BYTES_SPLIT_AT_ONCE
+        _, firsts, lengths = np.unique(slices, return_index=True, return_counts=True)
+        return np.concatenate([summed(texts.slice(*rows)) for rows in zip(firsts, lengths)])
+
+    return by_words
+
+
+def _split_before(texts: pa.Array, breaks: list[bytes]) -> pa.ListArray:
+    """Cut `texts` before each of the `breaks` that ends a word. An empty text is one empty word."""
+    marked = texts.cast(pa.large_binary())
+    for char in breaks:
+        marked = pc.replace_substring(marked, char, _CUT + char)
+    marked = pc.replace_substring_regex(marked, _CUT_AFTER_WHITESPACE, rb"\1")
+    return pc.split_pattern(marked, _CUT)
+
+
+def _remembering(count: Counter) -> Counter:
+    """`count`, asked only about distinct words, and about short ones only the first time."""
+    nothing = pa.chunked_array([], pa.large_string()), np.empty(0, np.int32)
+    known, known_counts = nothing
 
-    def by_words(texts: list[str]) -> list[int]:
+    def look_up(words: pa.Array) -> np.ndarray:
+        nonlocal known, known_counts
         if len(known) > _REMEMBERED_WORDS:
-            known.clear()
-        split = [_SPACE_AFTER_WORD.split(text) for text in texts]
-        leads = count([words.pop(0) for words in split])
-        new = list(set(chain.from_iterable(split)).difference(known))
-        known.update(zip(new, count([f" {word}" for word in new])))
-        counts = [lead + sum(map(known.__getitem__, words)) for lead, words in zip(leads, split)]
-        for word in new:
-            if len(word) > _LONGEST_REMEMBERED:
-                del known[word]
+            known, known_counts = nothing
+        encoded = words.dictionary_encode()
+        distinct = encoded.dictionary
+        places = pc.index_in(known, distinct).fill_null(-1).to_numpy()
+        counts = np.full(len(distinct), -1)
+        counts[places[places >= 0]] = known_counts[places >= 0]
+        new = counts < 0
+        counts[new] = count(distinct.filter(new))
+        kept = new & (pc.utf8_length(distinct).to_numpy() <= _LONGEST_REMEMBERED)
+        if kept.any():
+            known = pa.chunked_array([*known.chunks, distinct.filter(kept)])
+            known_counts = np.append(known_counts, counts[kept].astype(np.int32))
+        return counts[encoded.indices.to_numpy()]
+
+    return look_up
+
+
+def _stems_apart(tokenizer: tokenizers.Tokenizer, added: list[str], count: Counter) -> Counter:
+    """`count` for words, most of which are a stem (a space and letters) and maybe punctuation.
+
+    The byte-level splitter makes one piece of such a stem, unless an `added` token starts in it. So
+    the stem goes straight to the tokenizer's model, at a fraction of the cost of a full encoding.
+    """
+    without_openers = str.maketrans("", "", "".join(token[:1] for token in added))
+    letters = _letters(tokenizer).translate(without_openers)
+    punctuation = string.punctuation.translate(without_openers)
+    tokenize, alphabet = tokenizer.model.tokenize, _byte_alphabet()
+
+    def by_model(stems: pa.Array) -> np.ndarray:
+        utf8 = stems.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+        spelled = (codecs.charmap_decode(stem, "strict", alphabet)[0] for stem in utf8)
+        return np.fromiter(map(len, map(tokenize, spelled)), np.int64)
+
+    count_stems, count_rest = _remembering(by_model), _remembering(count)
+
+    def by_stems(words: pa.Array) -> np.ndarray:
+        stems = pc.utf8_rtrim(words, punctuation)
+        plain = pc.and_(pc.equal(pc.utf8_rtrim(stems, letters), " "), pc.not_equal(stems, " "))
+        counts = count_rest(pc.if_else(plain, pc.utf8_ltrim(words, f" {letters}"), words))
+        counts[plain.to_numpy(zero_copy_only=False)] += count_stems(stems.filter(plain))
         return counts
 
-    return by_words
+    return by_stems
+
+
+def _letters(tokenizer: tokenizers.Tokenizer) -> str:
+    """The letters below the surrogates, by the splitter's own version of Unicode."""
+    split = tokenizer.pre_tokenizer.pre_tokenize_str
+    chars = "".join(map(chr, range(ord("A"), 0xD800)))
+    runs = (chars[start:end] for _, (start, end) in split(chars))
+    return "".join(run for run in runs if len(split(f"a{run[0]}")) == 1)
+
+
+def _byte_alphabet() -> str:
+    """The character that stands for each byte in a byte-level vocabulary."""
+    chars = tokenizers.pre_tokenizers.ByteLevel.alphabet()
+    stand_ins = (char for char in sorted(chars) if ord(char) > 255)
+    return "".join(char if char in chars else next(stand_ins) for char in map(chr, range(256)))

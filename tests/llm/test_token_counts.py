@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import os
+from itertools import product
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
 import sentencepiece
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 from tapetalk.llm.token_counts import count_tokens, text_counter
 from tests.llm.corpus import DOCUMENT, documents, prose, with_clashing_columns
@@ -66,6 +68,55 @@ def test_counting_word_by_word_equals_encoding_the_whole_text():
     check()
 
 
+def test_plain_words_skip_the_full_encoding_and_reach_the_model_once(monkeypatch):
+    path = tokenizer_file("byte_bpe_50k.json")
+    stems = ["".join(letters) for letters in product("taéж語", repeat=4)]
+    texts = [f"So {f'{mark} '.join(stems)}\n" for mark in ("", ",", "?!")]
+    expected = list(map(library_counter(path), texts))
+
+    spy = Mock(wraps=Tokenizer.from_file(path))
+    monkeypatch.setattr("tokenizers.Tokenizer", Mock(from_buffer=lambda model: spy))
+    count = text_counter("tokenizers", Path(path).read_bytes())
+    assert count(texts[:2]) + count(texts[2:]) == expected
+    encoded = [text for call in spy.encode_batch_fast.call_args_list for text in call.args[0]]
+    assert sorted(encoded) == ["", "\n", ",", "?!", "So"]
+    assert spy.model.tokenize.call_count == len(stems)
+
+
+@pytest.mark.parametrize(
+    "added", [[], ["he.", "c++", ".\n", "\n\n"], [AddedToken(x, single_word=True) for x in "é!"]]
+)
+def test_added_tokens_slices_and_forgotten_words_change_no_count(monkeypatch, added):
+    monkeypatch.setattr("tapetalk.llm.token_counts._BYTES_SPLIT_AT_ONCE", 20)
+    monkeypatch.setattr("tapetalk.llm.token_counts._REMEMBERED_WORDS", 30)
+    tokenizer = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
+    tokenizer.add_tokens(added)
+    ours = text_counter("tokenizers", tokenizer.to_str().encode())
+    parts = [" the", " c", " é", " ÿÅ", " 語", " " + "x" * 40, "++", "'s", "<|endoftext|>"]
+    parts += list(" \n\r\xa0\u3000\0.!'_7²\u0301")
+    text = st.lists(st.sampled_from(parts) | st.text(max_size=1), max_size=12).map("".join)
+
+    @settings(max_examples=300, deadline=None, database=None)
+    @given(st.lists(text, max_size=6))
+    def check(texts):
+        assert ours(texts) == [len(tokenizer.encode(x, add_special_tokens=False)) for x in texts]
+
+    check()
+
+
+def test_null_blank_invalid_and_repeated_rows_keep_their_counts(spark, tmp_path):
+    # The invalid UTF-8 is made up for this test.
+    texts = [None, b"", b" ", b"\n \n", b" a\xff b\xff", b"a\0 b", b"a   b ", b"a   b "]
+    rows = [(doc_id, text) for doc_id in (1, None) for text in texts]
+    docs = frame(spark, "doc_id long, text binary", rows)
+    path = tokenizer_file("byte_bpe_50k.json")
+    count = library_counter(path)
+    read = [(doc_id, (text or b"").decode(errors="replace")) for doc_id, text in rows]
+    expected = [(doc_id, len(text.encode()), count(text)) for doc_id, text in read]
+    found = values(count_tokens(docs, path, str(tmp_path)))
+    assert sorted(found, key=str) == sorted(expected, key=str)
+
+
 def test_an_unknown_kind_of_file_is_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="json"):
         count_tokens(documents(spark, []), tokenizer_file("byte_bpe_50k.tiktoken"), str(tmp_path))
